@@ -1,0 +1,5 @@
+-- Each performance group and the percentage from which it applies.
+FROM (
+    VALUES (90::DOUBLE, 'A - Alto desempenho'), (70, 'B - Bom desempenho'),
+           (50, 'C - Desempenho intermediario'), (0, 'D - Baixo desempenho')
+) AS bands (lowest, grupo_performance)

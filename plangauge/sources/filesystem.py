@@ -1,0 +1,45 @@
+"""The few file operations that DataFrames lack, on whatever file system Spark can reach."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+class FileSystem:
+    """The Hadoop file system (local, HDFS or object store) that holds a path."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at the path."""
+        return self._hadoop.exists(self._path(path))
+
+    def is_file(self, path: str) -> bool:
+        """Whether the path is a single file."""
+        return self._hadoop.isFile(self._path(path))
+
+    def names_like(self, pattern: str) -> list[str]:
+        """The last name of each path that matches a glob pattern."""
+        matches = self._hadoop.globStatus(self._path(pattern)) or []
+        return [match.getPath().getName() for match in matches]
+
+    def read_text(self, path: str) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._hadoop.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, path: str, text: str) -> None:
+        """Write a small new file so that it appears whole or not at all."""
+        unfinished = self._path(f"{path}.part")
+        stream = self._hadoop.create(unfinished, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        if not self._hadoop.rename(unfinished, self._path(path)):
+            raise OSError(f"could not create {path}")
