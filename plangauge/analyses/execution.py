@@ -14,9 +14,9 @@ from plangauge.operators.periods import POSITION, per_period, spanning
 from plangauge.params import Params, Period
 from plangauge.plans.deliveries import (
     cycle_totals,
+    delivery_plans,
     due_deliveries,
     eligible_deliveries,
-    owned_plans,
     rated_units,
     totals_of,
 )
@@ -98,7 +98,7 @@ def attainment_percentiles(tables: Tables, params: Params, accuracy: int = 1000)
 
 def completion_by_cycle(tables: Tables, params: Params, cycles: Sequence[Period]) -> DataFrame:
     """Each sigla's completion rate in several cycles, from one pass over the deliveries."""
-    plans = per_period(owned_plans(tables, spanning(params, cycles)), cycles)
+    plans = per_period(delivery_plans(tables, spanning(params, cycles)), cycles)
     totals = totals_of(plans, tables, params, keys=[POSITION]).where(F.col("total_no_ciclo") > 0)
     cycle = label_at(POSITION, cycles).alias("ciclo")
     return totals.select(cycle, "unidade_sigla", "total_no_ciclo", "total_concluidas", _RATE)

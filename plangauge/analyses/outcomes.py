@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plangauge.functions.arithmetic import percentage
 from plangauge.functions.bands import band_up_to
 from plangauge.functions.periods import within
-from plangauge.indicators.workload import LOAD, against_unit_mean, team_size_band
-from plangauge.operators.joins import sum_by
+from plangauge.indicators.workload import LOAD, against_unit_mean, mean_loads, team_size_band
+from plangauge.operators.joins import join_parents, sum_by
 from plangauge.params import Params
 from plangauge.plans.deliveries import (
     attainment_ratio,
@@ -30,7 +30,10 @@ def completion_by_team_size(tables: Tables, params: Params) -> DataFrame:
     """The completion rate of the cycle's deliveries by how many people, of any unit, work on them."""
     teams = team_sizes(tables, params)
     staffed = eligible_deliveries(tables, params).join(teams, "id_entrega", "left")
-    counts = _count_completed(staffed.fillna(0, "qtd_servidores").groupBy(team_size_band()))
+    bands = staffed.fillna(0, "qtd_servidores").groupBy(team_size_band())
+    counts = bands.agg(
+        F.count("*").alias("total_entregas"), F.count_if(is_complete()).alias("total_concluidas")
+    )
     return _with_rate(counts, "total_entregas")
 
 
@@ -42,11 +45,11 @@ def completion_by_person_load(tables: Tables, params: Params) -> DataFrame:
     """
     person = ["unidade_sigla", "id_servidor"]
     due = live_deliveries(tables, params).where(is_eligible() & within("prazo", params.period))
+    outcomes = due.select("id_entrega", is_complete().alias("concluida"))
+    assignments = unit_assignments(tables, params).select(*person, "id_entrega").distinct()
+    means = mean_loads(assignments.groupBy(*person).agg(F.count("*").alias(LOAD)))
     loads = (
-        unit_assignments(tables, params)
-        .select(*person, "id_entrega")
-        .distinct()
-        .join(due.select("id_entrega", is_complete().alias("concluida")), "id_entrega", "left")
+        join_parents(assignments, outcomes, "id_entrega", "left")
         .groupBy(*person)
         .agg(
             F.count("*").alias(LOAD),
@@ -54,7 +57,7 @@ def completion_by_person_load(tables: Tables, params: Params) -> DataFrame:
             F.count_if("concluida").alias("total_concluidas"),
         )
     )
-    with_due = against_unit_mean(loads, tables).where(F.col("total_atribuicoes") > 0)
+    with_due = against_unit_mean(loads, means, tables).where(F.col("total_atribuicoes") > 0)
     counts = sum_by(with_due, ["posicao_relativa_media"], ["total_atribuicoes", "total_concluidas"])
     return _with_rate(counts, "total_atribuicoes")
 
@@ -73,11 +76,5 @@ def attainment_by_hours(tables: Tables, params: Params) -> DataFrame:
     )
 
 
-def _count_completed(groups: GroupedData) -> DataFrame:
-    return groups.agg(
-        F.count("*").alias("total_entregas"), F.count_if(is_complete()).alias("total_concluidas")
-    )
-
-
 def _with_rate(counts: DataFrame, total: str) -> DataFrame:
     return counts.withColumn("taxa_cumprimento_perc", percentage("total_concluidas", total))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from plangauge.functions.arithmetic import percentage
 from plangauge.functions.periods import label_at
-from plangauge.indicators.workload import LOAD, UNIT_MEAN, against_unit_mean, unit_teams
+from plangauge.indicators.workload import LOAD, UNIT_MEAN, against_unit_mean, mean_loads, unit_teams
 from plangauge.operators.components import connected_groups
 from plangauge.operators.joins import lookup
 from plangauge.operators.periods import POSITION, change_from_previous, per_period, spanning
@@ -66,8 +66,9 @@ def overloaded_sole_owners(tables: Tables, params: Params) -> DataFrame:
             F.count("sem_cobertura").alias("entregas_sem_cobertura"),
         )
     )
-    loads = against_unit_mean(assignments.groupBy(*person).agg(F.count("*").alias(LOAD)), tables)
-    overloaded = in_chosen_units(loads.where(F.col(LOAD) > F.col(UNIT_MEAN)), params)
+    loads = assignments.groupBy(*person).agg(F.count("*").alias(LOAD))
+    compared = against_unit_mean(loads, mean_loads(loads), tables)
+    overloaded = in_chosen_units(compared.where(F.col(LOAD) > F.col(UNIT_MEAN)), params)
     return with_person_name(overloaded.join(exclusive, person), tables).select(
         *person, "nome_servidor", LOAD, UNIT_MEAN, "entregas_exclusivas", "entregas_sem_cobertura"
     )

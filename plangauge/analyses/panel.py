@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from plangauge.functions.arithmetic import difference, percentage
 from plangauge.functions.text import NOT_INFORMED
-from plangauge.indicators.hours import hours_share, planned_hours
+from plangauge.indicators.hours import delivery_hours, hours_share
 from plangauge.indicators.regime import regime_share_by_unit
-from plangauge.indicators.workload import UNIT_MEAN, mean_loads, person_loads
+from plangauge.indicators.workload import UNIT_MEAN, unit_mean_loads
 from plangauge.operators.reshape import stack
 from plangauge.params import Params
 from plangauge.plans.deliveries import rated_units
@@ -47,7 +47,7 @@ def unit_panel(tables: Tables, params: Params) -> DataFrame:
     execution = rated_units(tables, params).select(
         _SIGLA, "taxa_cumprimento_perc", "score_atingimento_perc"
     )
-    workload = mean_loads(person_loads(tables, params)).toDF(_SIGLA, "media_entregas")
+    workload = unit_mean_loads(tables, params).toDF(_SIGLA, "media_entregas")
     individual = pooled(work_plan_grades(tables, params), tables, params, [_SIGLA]).select(
         _SIGLA,
         mean_grade().alias("media_nota_pt"),
@@ -136,8 +136,8 @@ def _headline_figures(tables: Tables, params: Params) -> DataFrame:
         "i01": (regime_share_by_unit(tables, params), "total_servidores"),
         "i02": (execution, "taxa_cumprimento_perc"),
         "i04": (execution, "score_atingimento_perc"),
-        "i05": (mean_loads(person_loads(tables, params)), UNIT_MEAN),
-        "i07": (planned_hours(tables, params), "total_horas_planejadas_entrega"),
+        "i05": (unit_mean_loads(tables, params), UNIT_MEAN),
+        "i07": (delivery_hours(tables, params), "total_horas_planejadas_entrega"),
         "i09": (grades, TOTAL),
     }
     parts = stack(

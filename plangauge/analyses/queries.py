@@ -2,18 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from plangauge.analyses import execution, grading, hierarchy, outcomes, ownership, panel, workforce
-from plangauge.params import STANDARD, Params, Period, half_years, planning_cycles
+from plangauge.params import STANDARD, TWO_YEARS, Params, half_years, planning_cycles
 from plangauge.sources.tables import Tables
 
-RECENT_CYCLES = tuple(planning_cycles(2024, 2025))
-TWO_YEARS = Params(Period(date(2024, 1, 1), date(2025, 12, 31)))
-
 
 def execution_diagnosis(spark: SparkSession, data_dir: str, params: Params = STANDARD) -> DataFrame:
     """Each unit's execution pattern."""
@@ -55,9 +49,9 @@ def grading_diagnosis(spark: SparkSession, data_dir: str, params: Params = STAND
 
 
 def grade_trend(spark: SparkSession, data_dir: str, params: Params = STANDARD) -> DataFrame:
-    """Each unit's grades in the two halves of the year in which the period starts."""
-    halves = half_years(params.period.start.year)
-    return grading.grade_trend(Tables.read(spark, data_dir), params, *halves)
+    """Each unit's grades in the first and the last half-year of the period."""
+    halves = half_years(params.period)
+    return grading.grade_trend(Tables.read(spark, data_dir), params, halves[0], halves[-1])
 
 
 def single_owner_share(spark: SparkSession, data_dir: str, params: Params = STANDARD) -> DataFrame:
@@ -65,13 +59,9 @@ def single_owner_share(spark: SparkSession, data_dir: str, params: Params = STAN
     return ownership.single_owner_share(Tables.read(spark, data_dir), params)
 
 
-def single_owner_trend(
-    spark: SparkSession,
-    data_dir: str,
-    params: Params = STANDARD,
-    cycles: Sequence[Period] = RECENT_CYCLES,
-) -> DataFrame:
-    """That share across planning cycles."""
+def single_owner_trend(spark: SparkSession, data_dir: str, params: Params = TWO_YEARS) -> DataFrame:
+    """Each unit's share of deliveries that depend on one person, cycle by cycle."""
+    cycles = planning_cycles(params.period)
     return ownership.single_owner_trend(Tables.read(spark, data_dir), params, cycles)
 
 

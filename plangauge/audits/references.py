@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,33 +17,28 @@ from plangauge.plans.deliveries import (
 )
 from plangauge.plans.scope import in_chosen_units, with_unit
 from plangauge.plans.work import staffed_plans, with_links
-from plangauge.sources.schemas import FOREIGN_KEYS
+from plangauge.sources.schemas import FOREIGN_KEYS, ForeignKey
 from plangauge.sources.tables import Tables
 
+# What is counted of an id's references; ``excluido`` is null when no row has the id.
+_FINDINGS = {
+    "total": "true",
+    "nulos": "id IS NULL",
+    "orfaos": "id IS NOT NULL AND excluido IS NULL",
+    "para_excluidos": "excluido",
+}
+
 
 def broken_references(tables: Tables) -> DataFrame:
     """Null, dangling and deleted references along every relation.
 
-    They silently drop rows from the indicators or blank their names. Each referring table is read
-    once, and references are counted per value before they are looked up.
+    They silently drop rows from the indicators or blank their names. References and the ids they
+    point at meet in one aggregation by id, which takes one shuffle and no join.
     """
-    referring = dict.fromkeys(key.table for key in FOREIGN_KEYS)
-    referred = dict.fromkeys(key.target for key in FOREIGN_KEYS)
-    uses = stack(_references_of(tables, name) for name in referring)
-    counted = uses.groupBy("relacao", "alvo", "id").count()
-    found = counted.join(stack(_ids_of(tables, name) for name in referred), ["alvo", "id"], "left")
-    findings = {
-        "total": F.lit(True),
-        "nulos": F.col("id").isNull(),
-        "orfaos": F.col("id").isNotNull() & F.col("excluido").isNull(),
-        "para_excluidos": F.col("excluido"),
-    }
-    totals = found.groupBy("relacao").agg(
-        *(F.sum(F.when(test, F.col("count"))).alias(name) for name, test in findings.items())
-    )
-    names = ", ".join(f"({n}, '{key.table}', '{key.column}')" for n, key in enumerate(FOREIGN_KEYS))
-    relations = totals.sparkSession.sql(f"VALUES {names} AS relations (relacao, tabela, coluna)")
-    return relations.join(totals, "relacao", "left").drop("relacao").fillna(0)
+    by_target: dict[str, list[ForeignKey]] = {}
+    for key in FOREIGN_KEYS:
+        by_target.setdefault(key.target, []).append(key)
+    return stack(_references_to(target, keys, tables) for target, keys in by_target.items())
 
 
 def owner_versus_executor(tables: Tables, params: Params) -> DataFrame:
@@ -78,16 +75,23 @@ def unstaffed_deliveries(tables: Tables, params: Params) -> DataFrame:
     )
 
 
-def _references_of(tables: Tables, name: str) -> DataFrame:
-    """One row per row of a table and reference column: relation number, target table and value."""
-    references = (
-        f"named_struct('relacao', {number}, 'alvo', '{key.target}', 'id', {key.column})"
-        for number, key in enumerate(FOREIGN_KEYS)
-        if key.table == name
+def _references_to(target: str, keys: Sequence[ForeignKey], tables: Tables) -> DataFrame:
+    """The findings of all the reference columns that point at one table."""
+    deleted = "deleted_at IS NOT NULL" if "deleted_at" in tables[target].columns else "false"
+    ids = tables[target].selectExpr("id", f"{deleted} AS excluido")
+    uses = (
+        tables[key.table].selectExpr(f"{key.column} AS id", f"true AS uso_{number}")
+        for number, key in enumerate(keys)
     )
-    return tables[name].selectExpr(f"inline(array({', '.join(references)}))")
+    counts = (F.expr(f"count(uso_{number}) AS uso_{number}") for number in range(len(keys)))
+    per_id = stack([ids, *uses]).groupBy("id").agg(F.max("excluido").alias("excluido"), *counts)
 
+    def findings(number: int, key: ForeignKey) -> str:
+        sums = (
+            f"coalesce(sum(uso_{number}) FILTER (WHERE {test}), 0) AS {name}"
+            for name, test in _FINDINGS.items()
+        )
+        return f"struct('{key.table}' AS tabela, '{key.column}' AS coluna, {', '.join(sums)})"
 
-def _ids_of(tables: Tables, name: str) -> DataFrame:
-    deleted = "deleted_at IS NOT NULL" if "deleted_at" in tables[name].columns else "false"
-    return tables[name].selectExpr(f"'{name}' AS alvo", "id", f"{deleted} AS excluido")
+    relations = ", ".join(findings(number, key) for number, key in enumerate(keys))
+    return per_id.selectExpr(f"array({relations}) AS relacoes").select(F.inline("relacoes"))

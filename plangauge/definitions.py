@@ -8,7 +8,7 @@ them. A line ``-- uses: a, b`` makes other definitions available as tables.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import cache
 from pathlib import Path
 
@@ -17,11 +17,17 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 def definition_of(query: Callable) -> str | None:
     """One self-contained SQL statement for a query; ``None`` if SQL cannot state its result."""
-    if query.__name__ not in _files():
-        return None
-    parts = _in_order(query.__name__, {})
-    tables = ",\n".join(f"{name} AS (\n{sql})" for name, sql in parts.items())
-    return f"WITH {tables}\nSELECT * FROM {query.__name__}"
+    name = query.__name__
+    return with_definitions(f"SELECT * FROM {name}", [name]) if name in _files() else None
+
+
+def with_definitions(statement: str, names: Iterable[str]) -> str:
+    """A SELECT statement preceded by the named definitions and all that they use."""
+    found: dict[str, str] = {}
+    for name in names:
+        _add_in_order(name, found)
+    tables = ",\n".join(f"{name} AS (\n{sql})" for name, sql in found.items())
+    return f"WITH {tables}\n{statement}"
 
 
 @cache
@@ -29,12 +35,11 @@ def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
-def _in_order(name: str, found: dict[str, str]) -> dict[str, str]:
+def _add_in_order(name: str, found: dict[str, str]) -> None:
     """Add a definition to ``found``, after those that it uses."""
     if name not in found:
         sql = _files()[name].read_text(encoding="utf-8")
         for names in _USES.findall(sql):
             for used in names.split(", "):
-                _in_order(used, found)
+                _add_in_order(used, found)
         found[name] = sql
-    return found

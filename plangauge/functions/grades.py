@@ -28,8 +28,6 @@ def json_unquote(text: Column) -> Column:
 
 def grade_value(stored: Column) -> Column:
     """The grade 1 to 5 that a stored label or digit stands for; null for any other spelling."""
-    scale = {
-        spelling: grade for grade, label in GRADE_LABELS.items() for spelling in (label, str(grade))
-    }
-    entries = (F.lit(part) for entry in scale.items() for part in entry)
-    return F.try_element_at(F.create_map(*entries), F.btrim(json_unquote(stored), F.lit('"')))
+    entries = (f"'{label}', {grade}, '{grade}', {grade}" for grade, label in GRADE_LABELS.items())
+    scale = F.expr(f"map({', '.join(entries)})")
+    return F.try_element_at(scale, F.btrim(json_unquote(stored), F.lit('"')))

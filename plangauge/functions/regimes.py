@@ -31,7 +31,7 @@ def standard_regime(name: Column, overrides: Mapping[str, str] | None = None) ->
     plain = F.regexp_replace(plain, r"\p{M}", "")
     remote, on_site = plain.rlike(_REMOTE_WORDS), plain.rlike(_ON_SITE_WORDS)
     rules = {
-        NOT_INFORMED: name.isNull() | (F.trim(name) == ""),
+        NOT_INFORMED: name.isNull() | F.trim(name).isin("", NOT_INFORMED),
         HYBRID: plain.rlike(_HYBRID_WORDS) | (remote & (on_site | plain.rlike(_PARTIAL_WORDS))),
         REMOTE: remote,
         ON_SITE: on_site,

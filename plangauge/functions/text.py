@@ -19,7 +19,8 @@ def or_not_informed(text: Column | str) -> Column:
 
 def trimmed_or_null(text: Column | str) -> Column:
     """The text without outer spaces; null when nothing is left."""
-    return F.nullif(F.trim(text), F.lit(""))
+    trimmed = F.trim(text)
+    return F.when(trimmed != "", trimmed)
 
 
 def delivery_name() -> Column:

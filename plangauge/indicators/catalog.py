@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from plangauge.indicators import evaluation, execution, hours, regime, workload
 from plangauge.params import Params
+from plangauge.plans.deliveries import cycle_totals
+from plangauge.plans.evaluations import work_plan_grades
+from plangauge.plans.hours import unit_delivery_effort
 from plangauge.sources.tables import Tables
 
 
@@ -18,11 +21,13 @@ class Indicator:
     """One official result set. In ``order``, a leading minus means descending.
 
     Each order ends in the result's key, so the same data always gives the same export.
+    ``basis`` is a summary that ``compute`` builds on and shares with other indicators.
     """
 
     name: str
     compute: Callable[[Tables, Params], DataFrame]
     order: tuple[str, ...]
+    basis: Callable[[Tables, Params], DataFrame] | None = None
 
     @property
     def code(self) -> str:
@@ -49,6 +54,7 @@ COMPLETION_RATE = Indicator(
     "i02_completion_rate",
     execution.completion_rate,
     ("-taxa_cumprimento_perc", "unidade_sigla"),
+    basis=cycle_totals,
 )
 DELIVERY_ATTAINMENT = Indicator(
     "i03_delivery_attainment",
@@ -59,6 +65,7 @@ ATTAINMENT_INDEX = Indicator(
     "i04_attainment_index",
     execution.attainment_index,
     ("-score_atingimento_perc", "unidade_sigla"),
+    basis=cycle_totals,
 )
 DELIVERIES_PER_PERSON = Indicator(
     "i05_deliveries_per_person",
@@ -74,31 +81,37 @@ PLANNED_HOURS = Indicator(
     "i07_planned_hours",
     hours.planned_hours,
     ("unidade_sigla", "-total_horas_planejadas_entrega", "unidade_nome", "id_entrega"),
+    basis=unit_delivery_effort,
 )
 HOURS_SHARE = Indicator(
     "i08_hours_share",
     hours.hours_share,
     ("unidade_sigla", "-proporcao_horas_perc", "nome_entrega"),
+    basis=unit_delivery_effort,
 )
 MEAN_GRADES = Indicator(
     "i09_mean_grade",
     evaluation.mean_grades,
     ("-media_nota_pt", "unidade_sigla", "unidade_nome"),
+    basis=work_plan_grades,
 )
 INADEQUATE_SHARE = Indicator(
     "i10_inadequate_share",
     evaluation.inadequate_share,
     ("-perc_inadequado", "unidade_sigla", "unidade_nome"),
+    basis=work_plan_grades,
 )
 EXCEPTIONAL_SHARE = Indicator(
     "i11_exceptional_share",
     evaluation.exceptional_share,
     ("-perc_excepcional", "unidade_sigla", "unidade_nome"),
+    basis=work_plan_grades,
 )
 GRADE_COHERENCE = Indicator(
     "i12_pt_pe_coherence",
     evaluation.grade_coherence,
     ("-diferenca_absoluta", "unidade_sigla", "unidade_id"),
+    basis=work_plan_grades,
 )
 
 REGIME_AXIS = (REGIME_SHARE, REGIME_SHARE_BY_UNIT)

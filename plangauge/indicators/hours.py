@@ -32,6 +32,12 @@ def plan_hours(tables: Tables, params: Params) -> DataFrame:
     )
 
 
+def delivery_hours(tables: Tables, params: Params) -> DataFrame:
+    """Only the figures of ``planned_hours``, without looking the deliveries up."""
+    total = rounded(hours("esforco", params)).alias("total_horas_planejadas_entrega")
+    return unit_delivery_effort(tables, params).select(*UNIT, "id_entrega", total)
+
+
 def planned_hours(tables: Tables, params: Params) -> DataFrame:
     """The hours that each unit's people plan to spend on each delivery.
 
@@ -44,14 +50,14 @@ def planned_hours(tables: Tables, params: Params) -> DataFrame:
         F.col("data_fim").cast("date").alias("fim_vigencia_plano_entrega"),
     )
     return (
-        _with_delivery(unit_delivery_effort(tables, params), tables)
+        _with_delivery(delivery_hours(tables, params), tables)
         .join(delivery_plans, F.col(DELIVERY_PLAN) == F.col("id_plano_entrega"), "left")
         .select(
             *UNIT,
             "id_entrega",
             "nome_entrega",
             *delivery_plans.columns,
-            rounded(hours("esforco", params)).alias("total_horas_planejadas_entrega"),
+            "total_horas_planejadas_entrega",
         )
     )
 

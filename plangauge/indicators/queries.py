@@ -6,7 +6,6 @@ there, so they are computed once. The variants are returned lazily.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
@@ -14,11 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plangauge.functions.business_days import movable_holidays
 from plangauge.indicators import catalog, evaluation, execution, hours, regime, workload
-from plangauge.params import STANDARD, Params, Period, half_years
+from plangauge.params import STANDARD, TWO_YEARS, Params, Period, half_years
 from plangauge.sources.exports import export_csv
 from plangauge.sources.tables import Tables
 
-RECENT_HALF_YEARS = tuple(half_years(2024, 2025))
 ACROSS_YEAR_END = Params(Period(date(2025, 4, 1), date(2026, 6, 30)))
 FOUR_YEARS_OF_SHORT_DAYS = Params(Period(date(2023, 1, 1), date(2026, 12, 31)), hours_per_day=6)
 
@@ -146,13 +144,11 @@ def regime_share_ignoring_spelling(
 
 
 def regime_share_by_period(
-    spark: SparkSession,
-    data_dir: str,
-    params: Params = STANDARD,
-    periods: Sequence[Period] = RECENT_HALF_YEARS,
+    spark: SparkSession, data_dir: str, params: Params = TWO_YEARS
 ) -> DataFrame:
-    """Regime shares of consecutive half-years side by side."""
-    return regime.regime_share_by_period(Tables.read(spark, data_dir), params, periods)
+    """Regime shares of the period's half-years side by side."""
+    halves = half_years(params.period)
+    return regime.regime_share_by_period(Tables.read(spark, data_dir), params, halves)
 
 
 def standard_regime_share(

@@ -29,8 +29,10 @@ def deliveries_per_person(
 
     With ``include_unlinked``, people whose plans name no delivery show with 0 and lower the mean.
     """
-    loads = against_unit_mean(person_loads(tables, params, include_unlinked), tables)
-    return with_person_name(loads, tables).select(
+    loads = person_loads(unit_assignments(tables, params, keep_unlinked=include_unlinked))
+    # With the means reading every column of the loads too, Spark computes the loads only once.
+    means = mean_loads(loads, counting="unidade_nome")
+    return with_person_name(against_unit_mean(loads, means, tables), tables).select(
         *UNIT, "id_servidor", "nome_servidor", LOAD, UNIT_MEAN, "posicao_relativa_media"
     )
 
@@ -48,27 +50,30 @@ def responsibility_size(tables: Tables, params: Params) -> DataFrame:
     return bands.select(*UNIT, "tamanho_grupo_responsavel", "total_entregas_na_categoria")
 
 
-def person_loads(tables: Tables, params: Params, include_unlinked: bool = False) -> DataFrame:
+def person_loads(assignments: DataFrame) -> DataFrame:
     """The number of distinct deliveries per sigla and person."""
-    assignments = unit_assignments(tables, params, keep_unlinked=include_unlinked)
     return assignments.groupBy("unidade_sigla", "id_servidor").agg(
         F.min("unidade_nome").alias("unidade_nome"), F.countDistinct("id_entrega").alias(LOAD)
     )
 
 
-def mean_loads(loads: DataFrame) -> DataFrame:
-    """The mean of ``person_loads`` per sigla."""
-    return loads.groupBy("unidade_sigla").agg(quotient(F.sum(LOAD), F.count("*")).alias(UNIT_MEAN))
+def mean_loads(loads: DataFrame, counting: str = "*") -> DataFrame:
+    """The mean load per sigla. People are counted as rows, or by a column that is never null."""
+    mean = quotient(F.sum(LOAD), F.count(counting))
+    return loads.groupBy("unidade_sigla").agg(mean.alias(UNIT_MEAN))
 
 
-def against_unit_mean(loads: DataFrame, tables: Tables) -> DataFrame:
+def unit_mean_loads(tables: Tables, params: Params) -> DataFrame:
+    """Only the siglas' means of ``deliveries_per_person``."""
+    return mean_loads(person_loads(unit_assignments(tables, params)))
+
+
+def against_unit_mean(loads: DataFrame, means: DataFrame, tables: Tables) -> DataFrame:
     """Add the sigla's rounded mean load and where each person stands against it."""
     load, mean = F.col(LOAD), F.col(UNIT_MEAN)
-    position = first_match(
-        {"Acima da media": load > mean, "Abaixo da media": load < mean}, "Na media"
-    )
-    compared = with_unit_figures(loads, mean_loads(loads), tables, spread_by="id_servidor")
-    return compared.withColumn("posicao_relativa_media", position)
+    positions = {"Acima da media": load > mean, "Abaixo da media": load < mean}
+    compared = with_unit_figures(loads, means, tables, spread_by="id_servidor")
+    return compared.withColumn("posicao_relativa_media", first_match(positions, "Na media"))
 
 
 def unit_teams(assignments: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -5,20 +5,15 @@ Without an ``output`` they write to a new folder under ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from plangauge.jobs import axes, history, report, snapshot
-from plangauge.params import STANDARD, Params, Period, planning_cycles
-from plangauge.sources.schemas import SNAPSHOT_TABLES
+from plangauge.params import STANDARD, TWO_YEARS, Params, planning_cycles
 from plangauge.sources.store import Store
 from plangauge.sources.tables import Tables
 from plangauge.sources.workspace import new_folder
 
-REPORT_TABLES = tuple(name for name in SNAPSHOT_TABLES if name != "tipos_avaliacoes")
-HEAD_OFFICE_FIRST_CYCLE = Params(planning_cycles(2025)[0], siglas=("CENTRAL",))
-RECENT_CYCLES = tuple(planning_cycles(2024, 2025))
+HEAD_OFFICE_FIRST_CYCLE = Params(planning_cycles(STANDARD.period)[0], siglas=("CENTRAL",))
 
 
 def load_snapshot(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -30,7 +25,8 @@ def full_report(
     spark: SparkSession, data_dir: str, params: Params = STANDARD, output: str | None = None
 ) -> DataFrame:
     """Check the tables, export all indicators and summarise the exports."""
-    return report.full_report(Tables.read(spark, data_dir, check=REPORT_TABLES), params, output)
+    tables = Tables.read(spark, data_dir, check=report.REPORT_TABLES)
+    return report.full_report(tables, params, output)
 
 
 def answer_request(
@@ -73,18 +69,14 @@ def evaluation_axis(
 
 
 def completion_history(
-    spark: SparkSession,
-    data_dir: str,
-    params: Params = STANDARD,
-    output: str | None = None,
-    cycles: Sequence[Period] = RECENT_CYCLES,
+    spark: SparkSession, data_dir: str, params: Params = TWO_YEARS, output: str | None = None
 ) -> DataFrame:
-    """Backfill the earlier cycles, then close the last one, and return the stored history.
+    """Backfill the period's earlier cycles, close the last one, and return the stored history.
 
     Closing a cycle also redoes the one before it, to pick up progress that was entered late.
     """
     store = Store(spark, output or new_folder(spark, "history"))
-    tables = Tables.read(spark, data_dir)
+    tables, cycles = Tables.read(spark, data_dir), planning_cycles(params.period)
     if len(cycles) > 1:
         history.record_cycles(store, tables, params, cycles[:-1])
     history.record_cycles(store, tables, params, cycles[-2:])

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections import Counter
+from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,20 +13,31 @@ from plangauge.indicators.catalog import INDICATORS, REGIME_SHARE, Indicator, fi
 from plangauge.operators.reshape import stack
 from plangauge.params import Params
 from plangauge.sources.exports import export_csv
+from plangauge.sources.schemas import SNAPSHOT_TABLES
 from plangauge.sources.store import Version
 from plangauge.sources.tables import Tables
+from plangauge.sources.workspace import cached
+
+REPORT_TABLES = tuple(name for name in SNAPSHOT_TABLES if name != "tipos_avaliacoes")
 
 
 def export_indicators(
-    indicators: Iterable[Indicator],
+    indicators: Sequence[Indicator],
     tables: Tables,
     params: Params,
     output: str | None,
     audits: Mapping[str, DataFrame] | None = None,
 ) -> Version:
-    """Export indicators, each in its order, together with any audits."""
-    results = {indicator.name: indicator.ordered(tables, params) for indicator in indicators}
-    return export_csv({**results, **(audits or {})}, params, output)
+    """Export indicators, each in its order, together with any audits.
+
+    A summary that several of them build on is cached for the run, so it is computed only once.
+    """
+    uses = Counter(indicator.basis for indicator in indicators if indicator.basis)
+    with ExitStack() as caches:
+        for basis in (basis for basis, count in uses.items() if count > 1):
+            caches.enter_context(cached(basis(tables, params)))
+        results = {indicator.name: indicator.ordered(tables, params) for indicator in indicators}
+        return export_csv({**results, **(audits or {})}, params, output)
 
 
 def full_report(tables: Tables, params: Params, output: str | None = None) -> DataFrame:

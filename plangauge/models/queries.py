@@ -10,7 +10,7 @@ from plangauge.models import grading_styles as styles
 from plangauge.params import STANDARD, Params, half_years
 from plangauge.sources.tables import Tables
 
-SECOND_HALF_YEAR = Params(half_years(2025)[1])
+SECOND_HALF_YEAR = Params(half_years(STANDARD.period)[1])
 
 
 def completion_risk(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plangauge.operators.hierarchy import resolve_roots
+from plangauge.operators.hierarchy import chain_ends
 from plangauge.sources.workspace import materialize
 
 
@@ -41,14 +41,7 @@ def _merge_into_least_neighbour(edges: DataFrame) -> DataFrame:
 
     Every node with an edge merges within two such steps, so the steps are logarithmic in number.
     """
-    downward = edges.select(F.col("high").alias("id"), F.col("low").alias("parent"))
-    lower_ends = edges.select(F.col("low").alias("id"))
-    nodes = (
-        downward.unionByName(lower_ends, allowMissingColumns=True)
-        .groupBy("id")
-        .agg(F.min("parent").alias("parent"))
-    )
-    return materialize(resolve_roots(materialize(nodes)).select("id", "root"))
+    return chain_ends(edges.groupBy(F.col("high").alias("id")).agg(F.min("low").alias("parent")))
 
 
 def _rename(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:

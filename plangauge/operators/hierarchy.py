@@ -1,6 +1,6 @@
 """Walking parent references to any depth, loops included.
 
-Both operators double the distance covered in each step, so a chain of a thousand levels takes ten
+The operators double the distance covered in each step, so a chain of a thousand levels takes ten
 steps. Each step is written to the shared folder, which keeps plans short and restartable.
 """
 
@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plangauge.operators.joins import join_parents
 from plangauge.sources.workspace import materialize
 
 
@@ -25,9 +26,7 @@ def resolve_roots(nodes: DataFrame) -> DataFrame:
         F.col("label").alias("above"),
         F.col("parent").isNull().alias("at_top"),
     )
-    first_steps = nodes.join(parents, "parent").select(
-        "id", F.col("parent").alias("reached"), F.lit(1).alias("depth"), "above", "at_top"
-    )
+    first_steps = nodes.join(parents, "parent").withColumnRenamed("parent", "reached")
     walked = nodes.join(_climb(first_steps), "id", "left")
     rooted = F.coalesce("at_top", F.lit(True))
     resolved = walked.select(
@@ -39,29 +38,32 @@ def resolve_roots(nodes: DataFrame) -> DataFrame:
     return resolved if labelled else resolved.drop("path")
 
 
-def _climb(walks: DataFrame) -> DataFrame:
+def chain_ends(pointers: DataFrame) -> DataFrame:
+    """For each ``id``, the ``root`` at which its chain of non-null, loop-free ``parent`` ends."""
+    first_steps = pointers.selectExpr("id", "parent AS reached", "'' AS above", "false AS at_top")
+    return _climb(first_steps).selectExpr("id", "reached AS root")
+
+
+def _climb(first_steps: DataFrame) -> DataFrame:
     """Extend each unfinished walk by the walk of the node it has reached, until none finishes.
 
     Of the walks that can finish, the one nearest the top always does so in the next step. So a
     step that finishes none leaves only loops.
     """
-    walks = materialize(walks)
-    unfinished, previously = walks.where(~F.col("at_top")).count(), None
+    walks = materialize(first_steps.selectExpr("id", "reached", "1 AS depth", "above", "at_top"))
+    unfinished, previously = walks.where("NOT at_top").count(), None
     while unfinished not in (0, previously):
-        onward = walks.select(F.col("id").alias("reached"), F.struct("*").alias("next"))
-        extended = (
-            walks.where(~F.col("at_top"))
-            .join(onward, "reached", "left")
-            .select(
-                "id",
-                F.coalesce("next.reached", "reached").alias("reached"),
-                (F.col("depth") + F.coalesce("next.depth", F.lit(0))).alias("depth"),
-                F.concat_ws("", "next.above", "above").alias("above"),
-                F.coalesce("next.at_top", F.lit(True)).alias("at_top"),
-            )
+        onward = walks.selectExpr("id AS reached", "struct(*) AS onward")
+        joined = join_parents(walks.where("NOT at_top"), onward, "reached", "left")
+        extended = joined.selectExpr(
+            "id",
+            "coalesce(onward.reached, reached) AS reached",
+            "depth + coalesce(onward.depth, 0) AS depth",
+            "concat_ws('', onward.above, above) AS above",
+            "coalesce(onward.at_top, true) AS at_top",
         )
         walks = materialize(walks.where("at_top").unionByName(extended))
-        unfinished, previously = walks.where(~F.col("at_top")).count(), unfinished
+        unfinished, previously = walks.where("NOT at_top").count(), unfinished
     return walks
 
 

@@ -5,7 +5,7 @@ Beyond that size there are three ways to keep a hot key out of a single task:
 
 * ``lookup`` salts the key, for a table far smaller than the rows that refer to it;
 * ``roll_up`` adds the rows up per key first, where only totals are wanted;
-* a plain join of two large scans is left to adaptive execution, which splits skewed partitions.
+* ``join_parents`` leaves it to adaptive execution, where both sides are too large to copy.
 """
 
 from __future__ import annotations
@@ -19,9 +19,23 @@ SALTS = 16
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate, taken from the files, is within the session's threshold."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether all the stored data behind the rows is within the session's broadcast threshold.
+
+    Spark's own estimate multiplies the sides of a join, so it gives up after a single lookup.
+    A source of unknown size, such as JDBC, never fits.
+    """
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    stored = sum(sources.apply(each).stats().sizeInBytes() for each in range(sources.size()))
+    return stored <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def join_parents(rows: DataFrame, parents: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Inner or left join to a large table with one row per key.
+
+    Unless the table fits a broadcast, both sides go straight from a shuffle into the join. That is
+    the shape in which adaptive execution splits a hot key's partition over many tasks.
+    """
+    return rows.join(F.broadcast(parents) if fits_broadcast(parents) else parents, key, how)
 
 
 def lookup(
@@ -41,7 +55,7 @@ def lookup(
         spread_by: a column of ``rows`` that varies within a key. The salt is its hash, not a
             random number, so a task that is run again sends its rows to the same place.
         no_larger_than: a stored table whose size bounds that of ``table``. Give it when ``table``
-            is an aggregate, whose size Spark cannot estimate.
+            is a small summary of large tables.
     """
     keyed, same_key = table.withColumnRenamed(key, "_key"), f"{key} <=> _key"
     if fits_broadcast(table if no_larger_than is None else no_larger_than):
@@ -57,11 +71,15 @@ def roll_up(rows: DataFrame, parents: DataFrame, key: str, measures: Sequence[st
     If the join has to shuffle, the rows are first summed per key. The join reuses that shuffle,
     and a hot key reaches it as a single row.
     """
-    if not fits_broadcast(parents):
-        rows = sum_by(rows, [name for name in rows.columns if name not in measures], measures)
-    return rows.join(parents, key).drop(key)
+    if fits_broadcast(parents):
+        return rows.join(F.broadcast(parents), key).drop(key)
+    sums = sum_by(rows, [name for name in rows.columns if name not in measures], measures)
+    return sums.join(parents, key).drop(key)
 
 
-def sum_by(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """The measures summed per key, under their own names."""
-    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in measures))
+def sum_by(
+    rows: DataFrame, keys: Sequence[str], measures: Sequence[str], *others: Column
+) -> DataFrame:
+    """The measures summed per key, under their own names, beside any other aggregates."""
+    sums = (F.expr(f"sum({name}) AS {name}") for name in measures)
+    return rows.groupBy(*keys).agg(*sums, *others)

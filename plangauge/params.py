@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date, timedelta
 from decimal import Decimal
+from itertools import pairwise
 
 
 @dataclass(frozen=True)
@@ -28,38 +30,30 @@ class Period:
 
     def months(self) -> list[Period]:
         """The calendar months that the period touches, cut to the period."""
-        first = self.start.year * 12 + self.start.month - 1
-        last = self.end.year * 12 + self.end.month - 1
-        whole = [_run_of_months(index, 1) for index in range(first, last + 1)]
         return [
             Period(max(start, self.start), min(end, self.end), f"{start:%Y-%m}")
-            for start, end in whole
+            for start, end, _ in _year_parts(self, months=1)
         ]
 
 
-def half_years(*years: int) -> list[Period]:
-    """The two halves of each year, labelled like ``2025-S1``."""
-    return _split_years(years, parts=2, letter="S")
+def half_years(period: Period) -> list[Period]:
+    """The whole half-years that a period touches, labelled like ``2025-S1``."""
+    parts = _year_parts(period, months=6)
+    return [Period(start, end, f"{start.year}-S{number}") for start, end, number in parts]
 
 
-def planning_cycles(*years: int) -> list[Period]:
-    """The three four-month planning cycles of each year, labelled like ``2025-Q1``."""
-    return _split_years(years, parts=3, letter="Q")
+def planning_cycles(period: Period) -> list[Period]:
+    """The whole four-month planning cycles that a period touches, labelled like ``2025-Q1``."""
+    parts = _year_parts(period, months=4)
+    return [Period(start, end, f"{start.year}-Q{number}") for start, end, number in parts]
 
 
-def _split_years(years: tuple[int, ...], parts: int, letter: str) -> list[Period]:
-    length = 12 // parts
-    return [
-        Period(*_run_of_months(year * 12 + part * length, length), f"{year}-{letter}{part + 1}")
-        for year in years
-        for part in range(parts)
-    ]
-
-
-def _run_of_months(index: int, length: int) -> tuple[date, date]:
-    """First and last day of ``length`` months, starting ``index`` months after year zero."""
-    start, after = (date(month // 12, month % 12 + 1, 1) for month in (index, index + length))
-    return start, after - timedelta(days=1)
+def _year_parts(period: Period, months: int) -> Iterator[tuple[date, date, int]]:
+    """First day, last day and number in its year of each run of months that the period touches."""
+    first, last = ((day.year * 12 + day.month - 1) // months for day in (period.start, period.end))
+    starts = (divmod(part * months, 12) for part in range(first, last + 2))
+    for start, after in pairwise(date(year, month + 1, 1) for year, month in starts):
+        yield start, after - timedelta(days=1), (start.month - 1) // months + 1
 
 
 @dataclass(frozen=True)
@@ -91,5 +85,7 @@ class Params:
             raise ValueError(f"siglas takes a tuple of unit codes, such as ({self.siglas!r},)")
 
 
-# The settings of the ready-made queries, unless the caller passes others.
+# The settings of the ready-made queries, and of those that follow a figure over time, unless the
+# caller passes others.
 STANDARD = Params(Period.year(2025))
+TWO_YEARS = Params(Period(date(2024, 1, 1), date(2025, 12, 31)))

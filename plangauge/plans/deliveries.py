@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from plangauge.functions.arithmetic import percentage
 from plangauge.functions.periods import overlaps, within
 from plangauge.functions.text import delivery_name, or_not_informed, trimmed_or_null
-from plangauge.operators.joins import roll_up, sum_by
+from plangauge.operators.joins import join_parents, roll_up, sum_by
 from plangauge.params import Params
-from plangauge.plans.scope import UNIT, in_chosen_units, live, with_unit
+from plangauge.plans.scope import in_chosen_units, live, with_unit
 from plangauge.sources.tables import Tables
 
 DELIVERY_PLAN = "plano_entrega_id"
@@ -80,7 +80,7 @@ def owned_plans(tables: Tables, params: Params, any_date: bool = False) -> DataF
 
 def cycle_deliveries(tables: Tables, params: Params) -> DataFrame:
     """The deliveries of the period's cycle, eligible or not, with the owning unit."""
-    return live_deliveries(tables, params).join(owned_plans(tables, params), DELIVERY_PLAN)
+    return join_parents(live_deliveries(tables, params), owned_plans(tables, params), DELIVERY_PLAN)
 
 
 def eligible_deliveries(tables: Tables, params: Params) -> DataFrame:
@@ -90,23 +90,20 @@ def eligible_deliveries(tables: Tables, params: Params) -> DataFrame:
 
 def due_deliveries(tables: Tables, params: Params) -> DataFrame:
     """The eligible deliveries due in the period, with owning unit and ``taxa_atingimento_perc``."""
-    return (
-        live_deliveries(tables, params)
-        .where(is_eligible() & within("prazo", params.period))
-        .join(owned_plans(tables, params, any_date=True), DELIVERY_PLAN)
-        .withColumn("taxa_atingimento_perc", attainment_percentage())
-    )
+    due = live_deliveries(tables, params).where(is_eligible() & within("prazo", params.period))
+    owned = join_parents(due, owned_plans(tables, params, any_date=True), DELIVERY_PLAN)
+    return owned.withColumn("taxa_atingimento_perc", attainment_percentage())
 
 
 def cycle_totals(tables: Tables, params: Params) -> DataFrame:
     """Counts, sums, completion rate and attainment score of each sigla's cycle, in one pass."""
-    return totals_of(owned_plans(tables, params), tables, params)
+    return totals_of(delivery_plans(tables, params), tables, params)
 
 
 def totals_of(
     plans: DataFrame, tables: Tables, params: Params, keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Add up the deliveries of the given owned plans per sigla and further ``keys`` of the plans.
+    """Add up the deliveries of the given plans per owning sigla and further ``keys`` of the plans.
 
     A sigla without eligible deliveries has a row, with null rate and score.
     """
@@ -126,13 +123,10 @@ def totals_of(
     }
     names = list(measures)
     rows = live_deliveries(tables, params).withColumns(measures).select(DELIVERY_PLAN, *names)
-    owned = roll_up(rows, plans.select(DELIVERY_PLAN, *keys, *UNIT), DELIVERY_PLAN, names)
-    # Taking the least name needs a sort, so the rows are first reduced by hashing.
-    per_name = sum_by(owned, [*keys, *UNIT], names)
-    totals = per_name.groupBy(*keys, "unidade_sigla").agg(
-        F.min(F.when(F.col("total_no_ciclo") > 0, F.col("unidade_nome"))).alias("unidade_nome"),
-        *(F.sum(name).alias(name) for name in names),
-    )
+    rows = roll_up(rows, plans.select(DELIVERY_PLAN, *keys, "unidade_id"), DELIVERY_PLAN, names)
+    per_unit = with_unit(sum_by(rows, [*keys, "unidade_id"], names), tables, required=True)
+    least_name = F.expr("min(unidade_nome) FILTER (WHERE total_no_ciclo > 0) AS unidade_nome")
+    totals = sum_by(in_chosen_units(per_unit, params), [*keys, "unidade_sigla"], names, least_name)
     return totals.withColumns(
         {
             "taxa_cumprimento_perc": percentage("total_concluidas", "total_no_ciclo"),

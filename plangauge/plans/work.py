@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from plangauge.functions.periods import overlaps
 from plangauge.functions.text import NOT_INFORMED
-from plangauge.operators.joins import lookup
+from plangauge.operators.joins import join_parents, lookup
+from plangauge.operators.reshape import stack
 from plangauge.params import Params
 from plangauge.plans.scope import in_chosen_units, live, with_unit
 from plangauge.sources.tables import Tables, undeleted
@@ -61,8 +62,12 @@ def delivery_links(tables: Tables) -> DataFrame:
 
 
 def with_links(plans: DataFrame, tables: Tables, keep_unlinked: bool = False) -> DataFrame:
-    """One row per link of the plans; optionally one with a null delivery for a plan without."""
-    return plans.join(delivery_links(tables), PLAN, "left" if keep_unlinked else "inner")
+    """One row per link of the plans; with ``keep_unlinked`` also one per plan, without delivery.
+
+    An outer join would do the same, but could not be split on a plan with very many links.
+    """
+    linked = join_parents(delivery_links(tables), plans, PLAN)
+    return stack([linked, plans]) if keep_unlinked else linked
 
 
 def unit_assignments(tables: Tables, params: Params, keep_unlinked: bool = False) -> DataFrame:

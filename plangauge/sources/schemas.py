@@ -19,7 +19,7 @@ TEXT = StringType()
 SERIAL = LongType()
 MOMENT = TimestampNTZType()
 AMOUNT = DecimalType(5, 2)
-_TRAIL = {"created_at": MOMENT, "updated_at": MOMENT, "deleted_at": MOMENT}
+TRAIL = {"created_at": MOMENT, "updated_at": MOMENT, "deleted_at": MOMENT}
 
 
 def _table(**columns: DataType) -> StructType:
@@ -27,8 +27,8 @@ def _table(**columns: DataType) -> StructType:
 
 
 SCHEMAS = {
-    "unidades": _table(sigla=TEXT, nome=TEXT, unidade_pai_id=TEXT, **_TRAIL),
-    "usuarios": _table(nome=TEXT, matricula=TEXT, situacao_funcional=TEXT, **_TRAIL),
+    "unidades": _table(sigla=TEXT, nome=TEXT, unidade_pai_id=TEXT, **TRAIL),
+    "usuarios": _table(nome=TEXT, matricula=TEXT, situacao_funcional=TEXT, **TRAIL),
     "tipos_modalidades": _table(nome=TEXT, descricao=TEXT, deleted_at=MOMENT),
     "planos_entregas": _table(
         numero=SERIAL,
@@ -37,7 +37,7 @@ SCHEMAS = {
         unidade_id=TEXT,
         data_inicio=MOMENT,
         data_fim=MOMENT,
-        **_TRAIL,
+        **TRAIL,
     ),
     "planos_entregas_entregas": _table(
         plano_entrega_id=TEXT,
@@ -50,7 +50,7 @@ SCHEMAS = {
         homologado=BooleanType(),
         data_inicio=MOMENT,
         data_fim=MOMENT,
-        **_TRAIL,
+        **TRAIL,
     ),
     "planos_entregas_entregas_progressos": _table(
         plano_entrega_entrega_id=TEXT,
@@ -68,23 +68,23 @@ SCHEMAS = {
         status=TEXT,
         data_inicio=MOMENT,
         data_fim=MOMENT,
-        **_TRAIL,
+        **TRAIL,
     ),
     "planos_trabalhos_entregas": _table(
         plano_trabalho_id=TEXT,
         plano_entrega_entrega_id=TEXT,
         forca_trabalho=AMOUNT,
         descricao=TEXT,
-        **_TRAIL,
+        **TRAIL,
     ),
-    "planos_trabalhos_consolidacoes": _table(plano_trabalho_id=TEXT, **_TRAIL),
+    "planos_trabalhos_consolidacoes": _table(plano_trabalho_id=TEXT, **TRAIL),
     "avaliacoes": _table(
         plano_trabalho_consolidacao_id=TEXT,
         plano_entrega_id=TEXT,
         tipo_avaliacao_id=TEXT,
         tipo_avaliacao_nota_id=TEXT,
         avaliador_id=TEXT,
-        **_TRAIL,
+        **TRAIL,
     ),
     "tipos_avaliacoes": _table(nome=TEXT, descricao=TEXT, deleted_at=MOMENT),
     "tipos_avaliacoes_notas": _table(nota=TEXT, descricao=TEXT),
@@ -103,6 +103,9 @@ CORE_TABLES = (
 # What all indicators and audits need: every table but the progress history.
 SNAPSHOT_TABLES = tuple(name for name in SCHEMAS if name != "planos_entregas_entregas_progressos")
 
+# The tables that stamp every insert, update and deletion, and so can be refreshed by their changes.
+TRAILED_TABLES = tuple(name for name, schema in SCHEMAS.items() if set(TRAIL) <= set(schema.names))
+
 
 class ForeignKey(NamedTuple):
     """``table.column`` refers to ``target.id``. Nothing guarantees that the row exists."""

@@ -25,7 +25,8 @@ _ROW = rf"\((?:[^()']++|{_QUOTED})*+\)"
 _VALUE = rf"(?s)(?:[^(),']++|{_QUOTED})++"
 _NAME = r"(?:`?\w+`?\.)?`?(\w+)`?"
 _INSERT = rf"(?is)\A(?:INSERT|REPLACE)(?:\s+IGNORE)?\s+INTO\s+{_NAME}\s*(?:\(([^)]*)\))?\s*VALUES"
-_ALL_ROWS = rf"(?s)\A\s*+{_ROW}(?:\s*+,\s*+{_ROW})*+\s*+;\s*+\z"
+# The next row with the comma or final semicolon after it. Whatever else remains gives an empty row.
+_NEXT_ROW = rf"(?s)\s*+({_ROW})\s*+(?:,(?!\s*+\z)|;\s*+\z)|.+"
 
 # The lines of a table definition: its opening, one per column, and the closing bracket.
 _DEFINITION_LINE = r"\A(?:CREATE TABLE |\s+`\w+` |\))"
@@ -45,11 +46,10 @@ def read_dump(spark: SparkSession, path: str, names: Sequence[str]) -> dict[str,
     its type fails the Spark job with a message that names it; no row is skipped.
     """
     staged = new_folder(spark, "dump-rows")
-    _split_statements(spark.read.text(path), names).write.partitionBy("tabela").parquet(staged)
+    split = _split_statements(spark.read.text(path), names)
+    split.write.partitionBy("tabela").parquet(staged)
+    pieces = spark.read.schema(split.schema).parquet(staged)
     found = FileSystem(spark, staged).names_like(f"{staged}/tabela=*")
-    if not found:
-        raise SourceError(f"{path} holds no table definitions and no rows")
-    pieces = spark.read.parquet(staged)
     defined = _defined_columns(pieces.where(F.col("tabela") == _DEFINITIONS))
     missing = [name for name in names if name not in defined and f"tabela={name}" not in found]
     if missing:
@@ -76,14 +76,9 @@ def _split_statements(lines: DataFrame, names: Sequence[str]) -> DataFrame:
         F.regexp_replace(F.regexp_extract(line, _INSERT, 2), r"[`\s]", "").alias("colunas"),
         F.regexp_replace(line, _INSERT, "").alias("corpo"),
     )
-    body = F.col("corpo")
-    cut_off = F.format_string("an INSERT into %s is cut off or not on one line", "tabela")
-    pieces = (
-        F.when(F.col("lugar").isNotNull(), F.array(body))
-        .when(body.rlike(_ALL_ROWS), F.regexp_extract_all(body, F.lit(f"(?s){_ROW}"), 0))
-        .otherwise(F.raise_error(cut_off))
-    )
-    return statements.select("tabela", "lugar", "colunas", F.explode(pieces).alias("texto"))
+    rows = F.regexp_extract_all("corpo", F.lit(_NEXT_ROW), 1)
+    pieces = F.when(F.col("lugar").isNull(), rows).otherwise(F.array("corpo"))
+    return statements.select("tabela", "lugar", "colunas", F.explode_outer(pieces).alias("texto"))
 
 
 def _defined_columns(lines: DataFrame) -> dict[str, list[str]]:
@@ -97,8 +92,10 @@ def _typed_rows(rows: DataFrame, table: str, defined: Sequence[str]) -> DataFram
     """Split rows into values and convert them. A statement's own column list wins."""
     listed = F.col("colunas")
     layout = F.when(listed == "", ",".join(defined)).otherwise(listed)
+    cut_off = f"an INSERT into {table} is cut off or not on one line"
+    text = _or_fail(F.col("texto"), F.col("texto") != "", F.lit(cut_off))
     split = rows.select(
-        layout.alias("colunas"), F.regexp_extract_all("texto", F.lit(_VALUE), 0).alias("valores")
+        layout.alias("colunas"), F.regexp_extract_all(text, F.lit(_VALUE), 0).alias("valores")
     )
     fits = F.size("valores") == F.size(F.split("colunas", ","))
     mismatch = f"a row of {table} does not have one value for each of its columns"
