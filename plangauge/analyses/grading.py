@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plangauge.functions.bands import first_match
+from plangauge.functions.periods import label_at
 from plangauge.indicators.evaluation import both_sides
-from plangauge.operators.periods import POSITION, per_period, spanning
+from plangauge.operators.periods import POSITION, change_from_previous, per_period, spanning
 from plangauge.params import Params, Period
 from plangauge.plans.evaluations import (
     GRADE_COUNTS,
@@ -69,28 +72,31 @@ def grading_diagnosis(tables: Tables, params: Params) -> DataFrame:
     return sides.select("unidade_id", "unidade_sigla", mean, top, gap, diagnosis)
 
 
+def grades_by_period(tables: Tables, params: Params, periods: Sequence[Period]) -> DataFrame:
+    """Each unit's mean grade and extreme shares in consecutive periods, and how the mean moved."""
+    figures = _period_figures(tables, params, periods)
+    return figures.select(
+        label_at(POSITION, periods).alias("periodo"),
+        *UNIT,
+        F.col("total").alias("total_avaliacoes_pt"),
+        F.col("media").alias("media_nota_pt"),
+        F.col("inadequado").alias("perc_inadequado"),
+        F.col("excepcional").alias("perc_excepcional"),
+        change_from_previous("media", *UNIT).alias("variacao_media"),
+    )
+
+
 def grade_trend(tables: Tables, params: Params, earlier: Period, later: Period) -> DataFrame:
     """Each unit's grades in two periods (``_s1``, ``_s2``).
 
     More top grades with a higher mean is improvement; without one, it may be leniency.
     """
-    periods = [earlier, later]
-    plans = per_period(plans_in_period(tables, spanning(params, periods)), periods)
-    grades = sum_over_work_plans(
-        graded_evaluations(tables, params), plans.select(PLAN, "unidade_id", POSITION), tables
-    )
-    figures = {
-        "total": F.col(TOTAL),
-        "media": mean_grade(),
-        "inadequado": inadequate_percentage(),
-        "excepcional": exceptional_percentage(),
-    }
     side_by_side = (
-        F.max(F.when(F.col(POSITION) == position, figure)).alias(f"{name}_s{position + 1}")
-        for name, figure in figures.items()
-        for position in range(len(periods))
+        F.expr(f"max({figure}) FILTER (WHERE {POSITION} = {place}) AS {figure}_s{place + 1}")
+        for figure in ("total", "media", "inadequado", "excepcional")
+        for place in (0, 1)
     )
-    units = pooled(grades, tables, params, [*UNIT, POSITION]).groupBy(*UNIT).agg(*side_by_side)
+    units = _period_figures(tables, params, [earlier, later]).groupBy(*UNIT).agg(*side_by_side)
     more_top_grades = F.col("excepcional_s2") > F.col("excepcional_s1")
     readings = {
         "Sem comparacao": F.col("media_s1").isNull() | F.col("media_s2").isNull(),
@@ -99,3 +105,18 @@ def grade_trend(tables: Tables, params: Params, earlier: Period, later: Period)
     }
     counted = units.fillna(0, ["total_s1", "total_s2"])
     return counted.withColumn("leitura", first_match(readings, "Sem alta"))
+
+
+def _period_figures(tables: Tables, params: Params, periods: Sequence[Period]) -> DataFrame:
+    """Grade figures per unit and period. An evaluation counts in each period that its plan overlaps."""
+    plans = per_period(plans_in_period(tables, spanning(params, periods)), periods)
+    grades = sum_over_work_plans(
+        graded_evaluations(tables, params), plans.select(PLAN, "unidade_id", POSITION), tables
+    )
+    figures = {
+        "total": F.col(TOTAL),
+        "media": mean_grade(),
+        "inadequado": inadequate_percentage(),
+        "excepcional": exceptional_percentage(),
+    }
+    return pooled(grades, tables, params, [*UNIT, POSITION]).withColumns(figures)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plangauge.functions.arithmetic import percentage
+from plangauge.functions.arithmetic import percentage, rounded
 from plangauge.functions.periods import label_at
 from plangauge.indicators.workload import LOAD, UNIT_MEAN, against_unit_mean, mean_loads, unit_teams
 from plangauge.operators.components import connected_groups
@@ -47,6 +47,31 @@ def single_owner_trend(tables: Tables, params: Params, cycles: Sequence[Period])
     )
 
 
+def single_owner_hours(tables: Tables, params: Params) -> DataFrame:
+    """The part of each sigla's allocated hours that goes to deliveries with one person behind them.
+
+    Counting such deliveries overstates the risk where they are small, and understates it where
+    they are large.
+    """
+    alone = F.col("qtd_servidores") == 1
+    totals = (
+        _staffed_effort(tables, params)
+        .groupBy("unidade_sigla")
+        .agg(
+            F.count_if(alone).alias("responsavel_unico"),
+            hours(F.sum("esforco"), params).alias("todas"),
+            hours(F.sum(F.when(alone, F.col("esforco")).otherwise(0)), params).alias("sozinhas"),
+        )
+    )
+    return totals.select(
+        "unidade_sigla",
+        "responsavel_unico",
+        rounded("todas").alias("horas_alocadas"),
+        rounded("sozinhas").alias("horas_responsavel_unico"),
+        percentage("sozinhas", "todas").alias("perc_horas_responsavel_unico"),
+    )
+
+
 def overloaded_sole_owners(tables: Tables, params: Params) -> DataFrame:
     """People above their sigla's mean load who are also alone on some deliveries.
 
@@ -76,10 +101,7 @@ def overloaded_sole_owners(tables: Tables, params: Params) -> DataFrame:
 
 def dominant_deliveries(tables: Tables, params: Params, dominant_above: float = 50) -> DataFrame:
     """The delivery that takes most of each sigla's hours, who sustains it and how far it got."""
-    links = link_effort(unit_worked_plans(tables, params), tables)
-    per_delivery = links.groupBy("unidade_sigla", "id_entrega").agg(
-        F.sum("esforco").alias("esforco"), F.countDistinct("id_servidor").alias("qtd_servidores")
-    )
+    per_delivery = _staffed_effort(tables, params)
     rank = F.struct(-F.col("esforco"), "id_entrega", "esforco", "qtd_servidores")
     heaviest = per_delivery.groupBy("unidade_sigla").agg(F.min(rank).alias("entrega"))
     share = percentage(hours("esforco", params), "horas_disponiveis")
@@ -109,6 +131,14 @@ def collaboration_groups(tables: Tables, params: Params) -> DataFrame:
     return sized.select("id_servidor", "grupo_id", "tamanho_grupo").fillna(1)
 
 
+def _staffed_effort(tables: Tables, params: Params) -> DataFrame:
+    """``esforco`` per sigla and delivery, and the distinct people behind it."""
+    links = link_effort(unit_worked_plans(tables, params), tables)
+    return links.groupBy("unidade_sigla", "id_entrega").agg(
+        F.sum("esforco").alias("esforco"), F.countDistinct("id_servidor").alias("qtd_servidores")
+    )
+
+
 def _single_owner_counts(assignments: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     counts = (
         unit_teams(assignments, keys)

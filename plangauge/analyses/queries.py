@@ -54,6 +54,12 @@ def grade_trend(spark: SparkSession, data_dir: str, params: Params = STANDARD) -
     return grading.grade_trend(Tables.read(spark, data_dir), params, halves[0], halves[-1])
 
 
+def grades_by_cycle(spark: SparkSession, data_dir: str, params: Params = TWO_YEARS) -> DataFrame:
+    """Each unit's grade figures in every planning cycle of the period."""
+    cycles = planning_cycles(params.period)
+    return grading.grades_by_period(Tables.read(spark, data_dir), params, cycles)
+
+
 def single_owner_share(spark: SparkSession, data_dir: str, params: Params = STANDARD) -> DataFrame:
     """Each unit's share of deliveries that depend on one person."""
     return ownership.single_owner_share(Tables.read(spark, data_dir), params)
@@ -65,6 +71,11 @@ def single_owner_trend(spark: SparkSession, data_dir: str, params: Params = TWO_
     return ownership.single_owner_trend(Tables.read(spark, data_dir), params, cycles)
 
 
+def single_owner_hours(spark: SparkSession, data_dir: str, params: Params = STANDARD) -> DataFrame:
+    """Each unit's hours on deliveries that depend on one person."""
+    return ownership.single_owner_hours(Tables.read(spark, data_dir), params)
+
+
 def overloaded_sole_owners(
     spark: SparkSession, data_dir: str, params: Params = STANDARD
 ) -> DataFrame:
@@ -113,6 +124,11 @@ def monthly_headcount(spark: SparkSession, data_dir: str, params: Params = TWO_Y
     return workforce.monthly_headcount(Tables.read(spark, data_dir), params)
 
 
+def person_hours(spark: SparkSession, data_dir: str, params: Params = STANDARD) -> DataFrame:
+    """Each person's hours beside their number of deliveries."""
+    return workforce.person_hours(Tables.read(spark, data_dir), params)
+
+
 def load_by_regime(spark: SparkSession, data_dir: str, params: Params = STANDARD) -> DataFrame:
     """Deliveries per person under each regime."""
     return workforce.load_by_regime(Tables.read(spark, data_dir), params)

@@ -9,7 +9,13 @@ from plangauge.functions.arithmetic import quotient, rounded
 from plangauge.functions.periods import month_at, month_position
 from plangauge.operators.ordering import value_changes
 from plangauge.params import Params, Period
-from plangauge.plans.hours import calendar_of, hours, unit_worked_plans, with_daily_effort
+from plangauge.plans.hours import (
+    calendar_of,
+    hours,
+    link_effort,
+    unit_worked_plans,
+    with_daily_effort,
+)
 from plangauge.plans.work import PLAN, staffed_plans, with_links, with_regime
 from plangauge.sources.tables import Tables
 
@@ -58,6 +64,31 @@ def monthly_headcount(tables: Tables, params: Params) -> DataFrame:
     )
 
 
+def person_hours(tables: Tables, params: Params) -> DataFrame:
+    """Each person's available and allocated hours in a sigla, beside their number of deliveries.
+
+    Many deliveries are an overload only if they leave little time for each.
+    """
+    plans = unit_worked_plans(tables, params).where(F.col("id_servidor").isNotNull())
+    is_plan_row = F.col("id_entrega").isNull()
+    days = F.sum(F.when(is_plan_row, F.col("dias_uteis")))
+    totals = (
+        link_effort(plans, tables, keep_unlinked=True)
+        .groupBy("unidade_sigla", "id_servidor")
+        .agg(
+            F.countDistinct("id_entrega").alias("qtd_entregas"),
+            (days * params.hours_per_day).alias("horas_disponiveis"),
+            hours(F.sum("esforco"), params).alias("horas"),
+        )
+    )
+    figures = {
+        "horas_alocadas": rounded("horas"),
+        "perc_alocado": percentage("horas", "horas_disponiveis"),
+        "horas_por_entrega": quotient("horas", "qtd_entregas"),
+    }
+    return totals.withColumns(figures).drop("horas")
+
+
 def load_by_regime(tables: Tables, params: Params) -> DataFrame:
     """How many deliveries people carry under each regime, and how many carry none."""
     plans = with_regime(staffed_plans(tables, params), tables)

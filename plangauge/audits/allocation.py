@@ -114,6 +114,20 @@ def hours_on_closed_plans(tables: Tables, params: Params) -> DataFrame:
     )
 
 
+def zero_hour_deliveries(tables: Tables, params: Params) -> DataFrame:
+    """Deliveries that a sigla's people are linked to without any of them stating a positive share.
+
+    They weigh in the workload indicators, yet add nothing to the planned hours.
+    """
+    links = with_links(unit_worked_plans(tables, params), tables)
+    per_delivery = links.groupBy("unidade_sigla", "id_entrega").agg(
+        F.count("*").alias("total_vinculos"),
+        F.count_if(F.col("forca_trabalho").isNull()).alias("sem_forca_trabalho"),
+        F.count_if(F.col("forca_trabalho") > 0).alias("positivos"),
+    )
+    return per_delivery.where(F.col("positivos") == 0).drop("positivos")
+
+
 def _day_bits(offset: int) -> Column:
     """One bit for each business day of a plan among the word's days from ``offset`` on."""
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plangauge.audits import allocation, completeness, grading, listings, references
+from plangauge.audits import allocation, completeness, consistency, grading, listings, references
 from plangauge.params import STANDARD, Params
 from plangauge.sources.schemas import SNAPSHOT_TABLES
 from plangauge.sources.tables import Tables
@@ -30,6 +30,11 @@ def regime_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return completeness.regime_fill(Tables.read(spark, data_dir))
 
 
+def regime_fill_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each unit's active work plans record a regime."""
+    return completeness.regime_fill_by_unit(Tables.read(spark, data_dir))
+
+
 def plans_per_regime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active work plans per regime over the whole history."""
     return completeness.plans_per_regime(Tables.read(spark, data_dir))
@@ -129,3 +134,29 @@ def hours_on_closed_plans(
 ) -> DataFrame:
     """Each unit's hours on deliveries whose plan has ended."""
     return allocation.hours_on_closed_plans(Tables.read(spark, data_dir), params)
+
+
+def zero_hour_deliveries(
+    spark: SparkSession, data_dir: str, params: Params = STANDARD
+) -> DataFrame:
+    """Deliveries that have people but no planned hours."""
+    return allocation.zero_hour_deliveries(Tables.read(spark, data_dir), params)
+
+
+def execution_consistency(
+    spark: SparkSession, data_dir: str, params: Params = STANDARD
+) -> DataFrame:
+    """Whether the three execution indicators agree for each unit."""
+    return consistency.execution_consistency(Tables.read(spark, data_dir), params)
+
+
+def deliveries_without_target(
+    spark: SparkSession, data_dir: str, params: Params = STANDARD
+) -> DataFrame:
+    """The deliveries that completion rates leave out for lack of a target."""
+    return consistency.deliveries_without_target(Tables.read(spark, data_dir), params)
+
+
+def shared_siglas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Siglas that stand for several units."""
+    return consistency.shared_siglas(Tables.read(spark, data_dir))

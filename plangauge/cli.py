@@ -18,11 +18,12 @@ from plangauge.functions.business_days import movable_holidays
 from plangauge.indicators import queries as indicators
 from plangauge.jobs import axes, history, report, snapshot
 from plangauge.models import queries as models
-from plangauge.params import Params, Period, planning_cycles
+from plangauge.params import Params, Period, half_years, planning_cycles
 from plangauge.registry import queries_in
 from plangauge.session import build_session
 from plangauge.sources.database import Database
-from plangauge.sources.exports import export_csv
+from plangauge.sources.exports import export
+from plangauge.sources.formats import FORMATS
 from plangauge.sources.schemas import SCHEMAS, SNAPSHOT_TABLES, TRAILED_TABLES
 from plangauge.sources.store import Store
 from plangauge.sources.tables import Tables
@@ -35,6 +36,7 @@ PASSWORD_VARIABLE = "PLANGAUGE_JDBC_PASSWORD"
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
 _QUERIES = queries_in(indicators, audits, analyses, models)
+_SPLITS = {"month": Period.months, "cycle": planning_cycles, "half-year": half_years}
 _AXES = {
     "regime": axes.regime_axis,
     "execution": axes.execution_axis,
@@ -50,13 +52,17 @@ _LIVE_TABLES = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and print the first rows of its result. Returns the exit status."""
+    """Run one command, print the first rows of its result and where the files are."""
     args = _parser().parse_args(argv)
     try:
-        args.command(build_session(), args).show(truncate=60)
+        spark = build_session()
+        args.command(spark, args).show(truncate=60)
     except ValueError as problem:
         print(f"plangauge: {problem}", file=sys.stderr)
         return 2
+    stored = Store(spark, args.output).latest()
+    for name in stored.names:
+        print(f"{name}: {', '.join(stored.folders(name))}")
     return 0
 
 
@@ -68,7 +74,11 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _indicator(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """export one indicator for a period and, optionally, some units"""
-    return report.answer_request(_tables(spark, args), _params(args), args.name, args.output)
+    tables, params = _tables(spark, args), _params(args)
+    periods = _SPLITS[args.by](params.period) if args.by else ()
+    return report.answer_request(
+        tables, params, args.name, args.output, periods=periods, file_format=args.format
+    )
 
 
 def _axis(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -83,7 +93,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     rows = query(spark, args.data, **accepted)
     if "output" in accepted:
         return rows
-    return export_csv({args.name: rows}, params, args.output).read(args.name)
+    return export({args.name: rows}, params, args.output).read(args.name)
 
 
 def _history(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -105,8 +115,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """check a folder of Parquet tables and store it as a snapshot"""
-    return snapshot.load_folder(Store(spark, args.output), args.data, args.tables)
+    """check a folder of Parquet or CSV tables and store it as a snapshot"""
+    return snapshot.load_folder(Store(spark, args.output), args.data, args.tables, args.format)
 
 
 def _restore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -165,20 +175,25 @@ def _parser() -> argparse.ArgumentParser:
 
     computing = (_data_option, _period_options, _view_options)
     add(_report, *computing)
-    add(_indicator, *computing).add_argument("name", help="a code such as i05, or a full name")
     add(_axis, *computing).add_argument("name", choices=_AXES)
     add(_query, _data_option, _period_options).add_argument(
         "name", choices=_QUERIES, metavar="name", help=", ".join(_QUERIES)
     )
     add(_history, *computing)
 
+    indicator = add(_indicator, *computing)
+    indicator.add_argument("name", help="a code such as i05, or a full name")
+    indicator.add_argument("--by", choices=_SPLITS, help="show parts of the period side by side")
+    indicator.add_argument("--format", choices=FORMATS, default="csv")
+
     stream = add(_stream, *computing)
     stream.add_argument("name", choices=_LIVE_TABLES)
     stream.add_argument("--arrivals", help="folder in which new files arrive (default: --data)")
     stream.add_argument("--every", help="keep running at an interval such as '5 minutes'")
     stream.add_argument("--files-per-batch", type=int)
 
-    add(_load, _data_option, _table_options)
+    load = add(_load, _data_option, _table_options)
+    load.add_argument("--format", choices=FORMATS, default="parquet")
     add(_restore, _table_options).add_argument("--dump", required=True, help="file or folder")
     extract = add(_extract, _table_options)
     extract.add_argument("--url", required=True, help="JDBC URL")

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plangauge.indicators import evaluation, execution, hours, regime, workload
-from plangauge.params import Params
+from plangauge.operators.reshape import stack
+from plangauge.params import Params, Period
 from plangauge.plans.deliveries import cycle_totals
 from plangauge.plans.evaluations import work_plan_grades
 from plangauge.plans.hours import unit_delivery_effort
@@ -36,8 +37,24 @@ class Indicator:
 
     def ordered(self, tables: Tables, params: Params) -> DataFrame:
         """The result in the order of its export."""
-        keys = [F.desc(key[1:]) if key.startswith("-") else F.asc(key) for key in self.order]
-        return self.compute(tables, params).orderBy(*keys)
+        return self.compute(tables, params).orderBy(*self._sort_keys())
+
+    def by_period(self, tables: Tables, params: Params, periods: Sequence[Period]) -> DataFrame:
+        """The results of several periods as one, told apart by ``periodo``.
+
+        Each period is computed on its own, but within one plan, so Spark reads and shuffles only
+        once what does not depend on the period, such as the links and evaluations.
+        """
+        results = (
+            self.compute(tables, replace(params, period=period)).select(
+                F.lit(period.label).alias("periodo"), "*"
+            )
+            for period in periods
+        )
+        return stack(results).orderBy("periodo", *self._sort_keys())
+
+    def _sort_keys(self) -> list[Column]:
+        return [F.desc(key[1:]) if key.startswith("-") else F.asc(key) for key in self.order]
 
 
 REGIME_SHARE = Indicator(

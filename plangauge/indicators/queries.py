@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plangauge.functions.business_days import movable_holidays
 from plangauge.indicators import catalog, evaluation, execution, hours, regime, workload
 from plangauge.params import STANDARD, TWO_YEARS, Params, Period, half_years
-from plangauge.sources.exports import export_csv
+from plangauge.sources.exports import export
 from plangauge.sources.tables import Tables
 
 ACROSS_YEAR_END = Params(Period(date(2025, 4, 1), date(2026, 6, 30)))
@@ -30,7 +30,7 @@ def export_indicator(
 ) -> DataFrame:
     """Compute one official result, export it in its order and read it back."""
     rows = indicator.ordered(Tables.read(spark, data_dir), params)
-    return export_csv({indicator.name: rows}, params, output).read(indicator.name)
+    return export({indicator.name: rows}, params, output).read(indicator.name)
 
 
 def regime_share(

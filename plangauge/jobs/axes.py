@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plangauge.audits import allocation, completeness, grading, listings
+from plangauge.audits.consistency import reconcile_execution
 from plangauge.functions.grades import GRADES
 from plangauge.functions.text import NOT_INFORMED
 from plangauge.indicators import catalog
 from plangauge.jobs.report import export_indicators
-from plangauge.operators.joins import sum_by
 from plangauge.operators.reshape import stack
 from plangauge.params import Params
 from plangauge.plans.deliveries import DELIVERY_PLAN
@@ -58,31 +58,6 @@ def execution_axis(tables: Tables, params: Params, output: str | None = None) ->
     return reconcile_execution(*(exports.read(each.name) for each in catalog.EXECUTION_AXIS))
 
 
-def reconcile_execution(rates: DataFrame, deliveries: DataFrame, scores: DataFrame) -> DataFrame:
-    """Compare completion rates, delivery attainments and attainment scores per sigla.
-
-    Rate and score must cover the same deliveries, and the score can never be below the rate. The
-    due counts differ, legitimately, where a delivery falls due outside its own plan's dates.
-    """
-    counts = ["ciclo_i02", "ciclo_i04", "vence_i02", "linhas_i03"]
-    rate, score = "taxa_cumprimento_perc", "score_atingimento_perc"
-    renamed = {"total_no_ciclo": "ciclo_i02", "total_vence_no_periodo": "vence_i02"}
-    parts = [
-        rates.withColumnsRenamed(renamed),
-        scores.withColumnRenamed("total_no_ciclo", "ciclo_i04"),
-        deliveries.select("unidade_sigla", F.lit(1).alias("linhas_i03")),
-    ]
-    # Grouping, unlike joining, lets the null sigla match itself.
-    per_sigla = sum_by(stack(parts), ["unidade_sigla"], [*counts, rate, score])
-    return per_sigla.fillna(0, counts).withColumns(
-        {
-            "ciclo_confere": F.col("ciclo_i02") == F.col("ciclo_i04"),
-            "score_confere": F.col(score) >= F.col(rate),
-            "prazo_confere": F.col("vence_i02") == F.col("linhas_i03"),
-        }
-    )
-
-
 def workload_axis(tables: Tables, params: Params, output: str | None = None) -> DataFrame:
     """Export the four workload indicators, and check that links and effort shares are filled in."""
     audits = {

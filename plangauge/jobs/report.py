@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from plangauge.indicators.catalog import INDICATORS, REGIME_SHARE, Indicator, find_indicator
 from plangauge.operators.reshape import stack
 from plangauge.params import Params
-from plangauge.sources.exports import export_csv
+from plangauge.sources.exports import export
 from plangauge.sources.schemas import SNAPSHOT_TABLES
 from plangauge.sources.store import Version
 from plangauge.sources.tables import Tables
@@ -37,7 +37,7 @@ def export_indicators(
         for basis in (basis for basis, count in uses.items() if count > 1):
             caches.enter_context(cached(basis(tables, params)))
         results = {indicator.name: indicator.ordered(tables, params) for indicator in indicators}
-        return export_csv({**results, **(audits or {})}, params, output)
+        return export({**results, **(audits or {})}, params, output)
 
 
 def full_report(tables: Tables, params: Params, output: str | None = None) -> DataFrame:
@@ -47,16 +47,24 @@ def full_report(tables: Tables, params: Params, output: str | None = None) -> Da
 
 
 def answer_request(
-    tables: Tables, params: Params, indicator: str, output: str | None = None
+    tables: Tables,
+    params: Params,
+    indicator: str,
+    output: str | None = None,
+    *,
+    periods: Sequence[Period] = (),
+    file_format: str = "csv",
 ) -> DataFrame:
     """Export one indicator, given by code or name, for the period and siglas of ``params``.
 
-    Returns the exported rows. An unknown sigla gives none; an unknown indicator is an error.
+    With ``periods`` the export holds those side by side instead. Returns the exported rows.
+    An unknown sigla gives none; an unknown indicator is an error.
     """
     chosen = find_indicator(indicator)
     if chosen is REGIME_SHARE and params.siglas:
         raise ValueError(f"{chosen.name} covers the whole organisation; ask for {chosen.code}")
-    return export_indicators([chosen], tables, params, output).read(chosen.name)
+    rows = chosen.by_period(tables, params, periods) if periods else chosen.ordered(tables, params)
+    return export({chosen.name: rows}, params, output, file_format).read(chosen.name)
 
 
 def _summary(exports: Version, name: str) -> DataFrame:

@@ -30,7 +30,7 @@ def per_period(plans: DataFrame, periods: Sequence[Period]) -> DataFrame:
     return tagged.where(F.col(POSITION).isNotNull())
 
 
-def change_from_previous(figure: str, key: str) -> Column:
+def change_from_previous(figure: str, *key: str) -> Column:
     """A figure minus the same key's in the period just before; null if it has no row there."""
-    just_before = Window.partitionBy(key).orderBy(POSITION).rangeBetween(-1, -1)
+    just_before = Window.partitionBy(*key).orderBy(POSITION).rangeBetween(-1, -1)
     return difference(figure, F.first(figure).over(just_before))

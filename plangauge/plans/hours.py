@@ -61,9 +61,10 @@ def unit_worked_plans(tables: Tables, params: Params) -> DataFrame:
     return by_unit(worked_plans(tables, params), tables, params)
 
 
-def link_effort(plans: DataFrame, tables: Tables) -> DataFrame:
-    """One row per link of the given worked plans, with its ``esforco``."""
-    return with_links(plans, tables).withColumn("esforco", F.col("dias_uteis") * daily_effort())
+def link_effort(plans: DataFrame, tables: Tables, keep_unlinked: bool = False) -> DataFrame:
+    """``with_links`` of the given worked plans, each link with its ``esforco``."""
+    links = with_links(plans, tables, keep_unlinked)
+    return links.withColumn("esforco", F.col("dias_uteis") * daily_effort())
 
 
 def with_daily_effort(plans: DataFrame, tables: Tables) -> DataFrame:

@@ -1 +1 @@
-"""Getting the source tables in (Parquet, SQL dump, JDBC) and results out (Parquet, CSV)."""
+"""Getting the source tables in (Parquet, CSV, SQL dump, JDBC) and results out (Parquet, CSV)."""

@@ -1,4 +1,4 @@
-"""CSV exports for people and spreadsheets."""
+"""Exports of results: CSV for people and spreadsheets, Parquet for further processing."""
 
 from __future__ import annotations
 
@@ -12,8 +12,10 @@ from plangauge.sources.store import Store, Version
 from plangauge.sources.workspace import new_folder
 
 
-def export_csv(results: Mapping[str, DataFrame], params: Params, output: str | None) -> Version:
-    """Write each result as UTF-8 CSV with a header, and publish them all together.
+def export(
+    results: Mapping[str, DataFrame], params: Params, output: str | None, file_format: str = "csv"
+) -> Version:
+    """Write each result, by default as UTF-8 CSV with a header, and publish them all together.
 
     The exports go to a new version folder of ``output``, or of a new folder in the shared one if
     there is none. Its manifest records the settings behind each. A run that stops publishes
@@ -21,6 +23,6 @@ def export_csv(results: Mapping[str, DataFrame], params: Params, output: str | N
     """
     spark = next(iter(results.values())).sparkSession
     with Store(spark, output or new_folder(spark, "exports")).change() as draft:
-        draft.replace_all(results, "csv")
+        draft.replace_all(results, file_format)
         draft.notes.update({name: asdict(params) for name in results})
     return draft

@@ -22,10 +22,9 @@ class FileFormat:
         """Write a new folder of part files; sorted rows are in order across the sorted names."""
         rows.write.format(self.source).options(**self.write_options).save(path)
 
-    def read(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-        """Read a folder written by ``write``."""
-        reader = spark.read.format(self.source).schema(schema).options(**self.read_options)
-        return reader.load(path)
+    def read(self, spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+        """Read a file or folder; without a schema, with the columns that the files state."""
+        return spark.read.load(path, self.source, schema, **self.read_options)
 
 
 # RFC 4180 in UTF-8 with a header. Spark's defaults would trim spaces and escape by backslash.
@@ -33,17 +32,19 @@ _CSV_DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
-    "lineSep": "\n",
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "lineSep": "\n",
 }
-
-# Null is written as an empty field and empty text as "". The reader keeps the two apart only
-# when its own null marker is a text that does not occur.
-_CSV_READING = {"multiLine": "true", "nullValue": f"null-{uuid.uuid4().hex}"}
-
-FORMATS = {
-    "parquet": FileFormat("parquet"),
-    "csv": FileFormat("csv", _CSV_DIALECT, {**_CSV_DIALECT, **_CSV_READING}),
+_CSV_WRITING = {**_CSV_DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+_CSV_READING = {
+    **_CSV_DIALECT,
+    "multiLine": "true",
+    "mode": "FAILFAST",
+    # Null is written as an empty field and empty text as "". The reader keeps the two apart only
+    # when its own null marker is a text that does not occur.
+    "nullValue": f"null-{uuid.uuid4().hex}",
 }
+
+FORMATS = {"parquet": FileFormat("parquet"), "csv": FileFormat("csv", _CSV_WRITING, _CSV_READING)}

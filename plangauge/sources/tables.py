@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
+from functools import cache
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from plangauge.operators.spelling import unify_spelling
 from plangauge.sources.concurrency import map_concurrently
+from plangauge.sources.formats import FORMATS
 from plangauge.sources.schemas import SCHEMAS, SourceError, schema_problems
 from plangauge.sources.store import Store
 
@@ -51,9 +53,30 @@ class Tables:
         if snapshot.names:
             _check(spark, check, snapshot.schema)
             return cls(snapshot.read)
-        _check(spark, check, lambda name: _stored_schema(spark, folder, name))
+        _check(spark, check, lambda name: _stored_schema(spark, folder, name, "parquet"))
         return cls(lambda name: spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name)))
 
+    @classmethod
+    def read_csv(cls, spark: SparkSession, folder: str, names: Iterable[str]) -> Tables:
+        """Open and check ``<folder>/<table>.csv``, in the dialect of the exports.
+
+        Columns are found by their header, and a value that does not fit its type fails the job.
+        Texts may span lines, so each file is read by one task: split large tables into several.
+        """
+
+        @cache
+        def typed_header(name: str) -> StructType:
+            declared = {field.name: field for field in SCHEMAS[name]}
+            header = _stored_schema(spark, folder, name, "csv")
+            return StructType([declared.get(field.name, field) for field in header])
+
+        def open_table(name: str) -> DataFrame:
+            rows = FORMATS["csv"].read(spark, table_path(folder, name, "csv"), typed_header(name))
+            return rows.select(SCHEMAS[name].names)
+
+        _check(spark, names, typed_header)
+        return cls(open_table)
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             self._opened[name] = self._open_table(name)
@@ -96,15 +119,15 @@ def undeleted(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("deleted_at").isNull())
 
 
-def table_path(folder: str, name: str) -> str:
-    """Where a source table lies in a folder of Parquet tables."""
-    return f"{folder.rstrip('/')}/{name}.parquet"
+def table_path(folder: str, name: str, file_format: str = "parquet") -> str:
+    """Where a source table lies in a folder of tables."""
+    return f"{folder.rstrip('/')}/{name}.{file_format}"
 
 
-def _stored_schema(spark: SparkSession, folder: str, name: str) -> StructType:
-    """A Parquet table's schema as its footers state it."""
+def _stored_schema(spark: SparkSession, folder: str, name: str, file_format: str) -> StructType:
+    """A table's columns as its files state them."""
     try:
-        return spark.read.parquet(table_path(folder, name)).schema
+        return FORMATS[file_format].read(spark, table_path(folder, name, file_format)).schema
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise SourceError(f"table {name} is missing from {folder}") from error

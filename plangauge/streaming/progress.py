@@ -53,25 +53,18 @@ def live_latest_progress(entries: DataFrame, tables: Tables) -> LiveTable:
 
 
 def live_monthly_reports(entries: DataFrame, tables: Tables) -> LiveTable:
-    """Progress entries per month and owning sigla, and how many were entered in a later month.
-
-    An entry may be sent again at any time, so every id is remembered, in state kept on disk.
-    """
+    """Progress entries per month and owning sigla, and how many were entered in a later month."""
     counts = ["total_registros", "registros_tardios"]
     month = F.trunc(F.col("data_progresso").cast("date"), "month")
     late = F.trunc(F.col("created_at").cast("date"), "month") > month
-    first_arrivals = (
-        progress_entries(undeleted(entries))
-        .where(F.col("data_progresso").isNotNull())
-        .select(
-            "id_progresso",
-            "id_entrega",
-            month.alias("mes"),
-            F.lit(1).alias("total_registros"),
-            F.when(late, 1).otherwise(0).alias("registros_tardios"),
-        )
-        .dropDuplicates(["id_progresso"])
+    dated = progress_entries(undeleted(entries)).where(F.col("data_progresso").isNotNull())
+    reports = dated.select(
+        "id_progresso",
+        "id_entrega",
+        month.alias("mes"),
+        F.when(late, 1).otherwise(0).alias("registros_tardios"),
     )
+    first_arrivals = _first_arrivals(reports).withColumn("total_registros", F.lit(1))
     steps = {
         "id_entrega": tables.deliveries.selectExpr("id AS id_entrega", DELIVERY_PLAN),
         DELIVERY_PLAN: tables.delivery_plans.selectExpr(f"id AS {DELIVERY_PLAN}", "unidade_id"),
@@ -84,3 +77,15 @@ def live_monthly_reports(entries: DataFrame, tables: Tables) -> LiveTable:
         return sum_by(per_unit, ["mes", "unidade_sigla"], counts)
 
     return running_totals("monthly_reports", first_arrivals, summarise, ["mes", "unidade_sigla"])
+
+
+def _first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the micro-batch in which it first comes.
+
+    A row may be sent again at any time, so all are remembered, in state kept on disk.
+    ``dropDuplicates`` would shuffle every copy of a row to one task; an aggregation merges copies
+    first. The current time is that of the micro-batch, so only a new row has just one.
+    """
+    stamped = stream.withColumn("_batch", F.current_timestamp()).groupBy(stream.columns)
+    seen = stamped.agg((F.min("_batch") == F.max("_batch")).alias("_new"))
+    return seen.where("_new").drop("_new")

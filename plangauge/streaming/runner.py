@@ -63,9 +63,9 @@ class LiveTable:
                 draft.notes["batch"] = number
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
+        writer = self.stream.writeStream.outputMode("update").foreachBatch(on_batch)
         with _state_on_disk(self.stream.sparkSession):
-            return writer.option("checkpointLocation", f"{store.root}/_checkpoint").start()
+            return writer.trigger(**trigger).start(checkpointLocation=f"{store.root}/_checkpoint")
 
     def catch_up(self, store: Store) -> DataFrame:
         """Process all that has arrived since the last run, and return the stored table."""

@@ -84,6 +84,19 @@ def test_requests_are_checked_before_anything_runs(spark, small_dir, store):
     assert report.answer_request(tables, one_unit, "I02", store.root).collect() == []
 
 
+def test_any_indicator_can_be_split_into_periods(spark, small_dir, store):
+    tables, cycles = Tables.read(spark, small_dir), planning_cycles(STANDARD.period)
+    together = report.answer_request(
+        tables, STANDARD, "i07", store.root, periods=cycles, file_format="parquet"
+    )
+    apart = [
+        (cycle.label, *row)
+        for cycle in cycles
+        for row in catalog.PLANNED_HOURS.compute(tables, Params(cycle)).collect()
+    ]
+    assert_same_rows(together.collect(), apart)
+
+
 def test_a_rerun_cycle_is_replaced_and_the_others_are_left_alone(tables_of, store):
     def with_progress(*levels):
         common = {"plano_entrega_id": "pe", "progresso_esperado": 1}
@@ -112,6 +125,23 @@ def test_loading_twice_stores_every_value_once(spark, odd_dir, store):
         Tables.read(spark, store.root, check=["unidades"])
 
 
+def test_csv_tables_are_loaded_by_header_and_must_fit_their_types(store, tmp_path):
+    name, path = "tipos_modalidades", tmp_path / "tipos_modalidades.csv"
+
+    def load(text):
+        path.write_text(text, encoding="utf-8")
+        snapshot.load_folder(store, str(tmp_path), [name], "csv")
+
+    header = "nome,extra,id,deleted_at,descricao\n"
+    load(f'{header}" Híbrido,\n""a""",9,1,2025-03-11 10:20:30,""\n,9,2,,\n')
+    with pytest.raises(SourceError, match="tipos_modalidades.descricao is missing"):
+        load("id,nome,deleted_at\n")
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        load(f"{header}a,9,1,soon,b\n")
+    expected = [("1", ' Híbrido,\n"a"', "", datetime(2025, 3, 11, 10, 20, 30)), ("2", *[None] * 3)]
+    assert_same_rows(store.latest().read(name).collect(), expected)
+
+
 def test_a_load_names_everything_that_is_wrong(store, tmp_path):
     good, bad = Path(write_tables(tmp_path / "good")), tmp_path / "bad"
     bad.mkdir()
