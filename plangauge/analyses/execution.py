@@ -68,7 +68,7 @@ def coverage_alerts(
 
 
 def execution_drilldown(tables: Tables, params: Params) -> DataFrame:
-    """The due deliveries to look at: unmet ones in weak units, overshot ones where targets are low."""
+    """Due deliveries to look at: unmet ones in weak units, overshot ones where targets are low."""
     extreme = rated_units(tables, params).where(_mostly_unmet() | _targets_look_low())
     figures = extreme.select("unidade_sigla", _RATE, _SCORE)
     attained = F.col("taxa_atingimento_perc")

@@ -108,7 +108,7 @@ def grade_trend(tables: Tables, params: Params, earlier: Period, later: Period)
 
 
 def _period_figures(tables: Tables, params: Params, periods: Sequence[Period]) -> DataFrame:
-    """Grade figures per unit and period. An evaluation counts in each period that its plan overlaps."""
+    """Grade figures per unit and period. A plan counts in each period that it overlaps."""
     plans = per_period(plans_in_period(tables, spanning(params, periods)), periods)
     grades = sum_over_work_plans(
         graded_evaluations(tables, params), plans.select(PLAN, "unidade_id", POSITION), tables

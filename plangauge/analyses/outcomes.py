@@ -27,7 +27,7 @@ HOUR_BANDS = (0, 8, 40, 160, 1920)
 
 
 def completion_by_team_size(tables: Tables, params: Params) -> DataFrame:
-    """The completion rate of the cycle's deliveries by how many people, of any unit, work on them."""
+    """The completion rate of the cycle's deliveries by their number of people, of any unit."""
     teams = team_sizes(tables, params)
     staffed = eligible_deliveries(tables, params).join(teams, "id_entrega", "left")
     bands = staffed.fillna(0, "qtd_servidores").groupBy(team_size_band())

@@ -34,7 +34,7 @@ def single_owner_share(tables: Tables, params: Params) -> DataFrame:
 
 
 def single_owner_trend(tables: Tables, params: Params, cycles: Sequence[Period]) -> DataFrame:
-    """``single_owner_share`` in consecutive cycles, with the change in points from the one before."""
+    """``single_owner_share`` in consecutive cycles, with the change from the one before."""
     plans = by_unit(staffed_plans(tables, spanning(params, cycles)), tables, params)
     shares = _single_owner_counts(per_period(with_links(plans, tables), cycles), [POSITION])
     return shares.select(

@@ -141,7 +141,7 @@ def _headline_figures(tables: Tables, params: Params) -> DataFrame:
         "i09": (grades, TOTAL),
     }
     parts = stack(
-        rows.selectExpr(f"'{code}' AS indicador", _SIGLA, f"CAST({name} AS DECIMAL(24, 2)) AS valor")
+        rows.selectExpr(f"'{code}' AS indicador", _SIGLA, f"{name}::DECIMAL(24, 2) AS valor")
         for code, (rows, name) in sources.items()
     )
     return parts.groupBy("indicador", _SIGLA).agg(F.sum("valor").cast("double").alias("valor"))

@@ -13,7 +13,7 @@ WITH figures AS (
 )
 SELECT ciclo AS periodo, unidade_sigla, unidade_nome, n AS total_avaliacoes_pt,
        mean / 100 AS media_nota_pt, low_share / 100 AS perc_inadequado,
-       top_share / 100 AS perc_excepcional, (mean - earlier_mean) / 100 AS variacao_media
+       top_share / 100 AS perc_excepcional, (mean - earlier) / 100 AS variacao_media
 FROM figures
-LEFT JOIN (SELECT place + 1 AS place, unidade_sigla, unidade_nome, mean AS earlier_mean FROM figures)
+LEFT JOIN (SELECT place + 1 AS place, unidade_sigla, unidade_nome, mean AS earlier FROM figures)
     USING (place, unidade_sigla, unidade_nome)

@@ -8,7 +8,8 @@ FROM (
     SELECT unidade_sigla, count(DISTINCT id_entrega) FILTER (people = 1) AS responsavel_unico,
            sum(allotted) AS total, ifnull(sum(allotted) FILTER (people = 1), 0) AS part
     FROM (
-        SELECT *, count(DISTINCT id_servidor) OVER (PARTITION BY unidade_sigla, id_entrega) AS people
+        SELECT *,
+               count(DISTINCT id_servidor) OVER (PARTITION BY unidade_sigla, id_entrega) AS people
         FROM link_hours
     )
     GROUP BY ALL

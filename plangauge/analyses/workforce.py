@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plangauge.functions.arithmetic import quotient, rounded
+from plangauge.functions.arithmetic import percentage, quotient, rounded
 from plangauge.functions.periods import month_at, month_position
 from plangauge.operators.ordering import value_changes
 from plangauge.params import Params, Period

@@ -61,7 +61,7 @@ def capacity_balance(tables: Tables, params: Params, low_below: float = 40) -> D
 
 
 def overcommitted_plans(tables: Tables) -> DataFrame:
-    """Active work plans whose shares exceed 100 percent, and whether deleted or repeated links do it."""
+    """Active plans shared out beyond 100 percent, with the part of deleted and repeated links."""
     share = F.coalesce("forca_trabalho", F.lit(0).cast("decimal(5,2)"))
     delivery = "plano_entrega_entrega_id"
     sums = tables.links.groupBy(PLAN).agg(

@@ -28,7 +28,7 @@ def delivery_sample(tables: Tables, size: int = 200) -> DataFrame:
 
 
 def delivery_directory(tables: Tables) -> DataFrame:
-    """Every delivery with its record status and the unit that executes it, not the one owning it."""
+    """Every delivery with its record status and the unit that executes (not owns) it."""
     rows = lookup(tables.deliveries, unit_names(tables), "unidade_id", "left", spread_by="id")
     status = F.when(F.col("deleted_at").isNull(), "ATIVO").otherwise("EXCLUIDO")
     return rows.select(

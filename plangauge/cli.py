@@ -210,7 +210,14 @@ def _data_option(parser: argparse.ArgumentParser) -> None:
 
 
 def _table_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--tables", nargs="+", choices=SCHEMAS, default=SNAPSHOT_TABLES, metavar="T")
+    parser.add_argument(
+        "--tables",
+        nargs="+",
+        choices=SCHEMAS,
+        default=SNAPSHOT_TABLES,
+        metavar="TABLE",
+        help="default: all but the progress history",
+    )
 
 
 def _period_options(parser: argparse.ArgumentParser) -> None:

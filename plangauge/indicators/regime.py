@@ -79,7 +79,7 @@ def latest_regime_share(tables: Tables, params: Params) -> DataFrame:
 
 
 def regime_share_of_headcount(tables: Tables, params: Params) -> DataFrame:
-    """People per regime as a share of all distinct people; regime changers lift the sum over 100."""
+    """People per regime as a share of distinct people; regime changers lift the sum over 100."""
     plans = with_regime(staffed_plans(tables, params), tables)
     counts = plans.rollup("modalidade").agg(_people())
     return (
@@ -124,7 +124,7 @@ def _people() -> Column:
 
 
 def _share_within(key: str) -> Column:
-    """A regime's share of a group. The window holds one row per regime, whatever the group's size."""
+    """A regime's share of a group. The window holds one row per regime, however many people."""
     return percentage("total_servidores", F.sum("total_servidores").over(Window.partitionBy(key)))
 
 

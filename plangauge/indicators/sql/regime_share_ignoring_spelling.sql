@@ -5,10 +5,10 @@ FROM (
     SELECT sigla, regime, count(DISTINCT id_servidor) AS n
     FROM (
         SELECT id_servidor,
-               min(unidade_sigla) OVER (PARTITION BY lower(strip_accents(rtrim(unidade_sigla, ' '))))
-                   AS sigla,
-               min(modalidade) OVER (PARTITION BY lower(strip_accents(rtrim(modalidade, ' '))))
-                   AS regime
+               min(unidade_sigla)
+                   OVER (PARTITION BY lower(strip_accents(rtrim(unidade_sigla, ' ')))) AS sigla,
+               min(modalidade)
+                   OVER (PARTITION BY lower(strip_accents(rtrim(modalidade, ' ')))) AS regime
         FROM staffed_plans
     )
     GROUP BY ALL

@@ -28,5 +28,5 @@ def grading_styles(
         .withColumns({name: count / F.col("total_notas") for name, count in fractions.items()})
         .select("unidade_id", "total_notas", *fractions)
     )
-    grouped = k_means(materialize(profiles), "unidade_id", list(fractions), styles)
-    return grouped.selectExpr("unidade_id", "total_notas", "group AS grupo", "distance AS distancia")
+    units = k_means(materialize(profiles), "unidade_id", list(fractions), styles)
+    return units.selectExpr("unidade_id", "total_notas", "group AS grupo", "distance AS distancia")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plangauge.operators.hierarchy import chain_ends
+from plangauge.operators.joins import join_parents
 from plangauge.sources.workspace import materialize
 
 
@@ -18,17 +19,24 @@ def connected_groups(memberships: DataFrame) -> DataFrame:
     memberships = materialize(memberships.select("member", "item").distinct())
     hubs = materialize(memberships.groupBy("item").agg(F.min("member").alias("hub")))
     edges = _distinct_edges(memberships.join(hubs, "item"), "member", "hub")
+    members = memberships.selectExpr("member", "member AS group").distinct()
+    least = _least_reachable(edges)
+    return members if least is None else _rename(members, "group", least).select("member", "group")
 
-    merges = []
-    while not edges.isEmpty():
-        merge = _merge_into_least_neighbour(edges)
-        merges.append(merge)
-        edges = _distinct_edges(_rename(_rename(edges, "high", merge), "low", merge), "high", "low")
 
-    groups = memberships.select("member").distinct().withColumn("group", F.col("member"))
-    for merge in merges:
-        groups = _rename(groups, "group", merge)
-    return groups.select("member", "group")
+def _least_reachable(edges: DataFrame) -> DataFrame | None:
+    """Map each ``id`` to the least node of its group as ``root``; ``None`` if there are no edges.
+
+    Each node merges into the end of its chain of ever smaller neighbours, and the much smaller
+    graph that remains is solved the same way. Every node with an edge merges within two such
+    steps, so their number is logarithmic.
+    """
+    if edges.isEmpty():
+        return None
+    merged = chain_ends(edges.groupBy(F.col("high").alias("id")).agg(F.min("low").alias("parent")))
+    renamed = _rename(_rename(edges, "high", merged), "low", merged)
+    rest = _least_reachable(_distinct_edges(renamed, "high", "low"))
+    return merged if rest is None else materialize(_rename(merged, "root", rest).unionByName(rest))
 
 
 def _distinct_edges(rows: DataFrame, one: str, other: str) -> DataFrame:
@@ -36,14 +44,7 @@ def _distinct_edges(rows: DataFrame, one: str, other: str) -> DataFrame:
     return materialize(rows.where(F.col(one) != F.col(other)).select(*ends).distinct())
 
 
-def _merge_into_least_neighbour(edges: DataFrame) -> DataFrame:
-    """Map each node to the end of its chain of ever smaller neighbours.
-
-    Every node with an edge merges within two such steps, so the steps are logarithmic in number.
-    """
-    return chain_ends(edges.groupBy(F.col("high").alias("id")).agg(F.min("low").alias("parent")))
-
-
-def _rename(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
-    merged = rows.join(merge.withColumnRenamed("id", column), column, "left")
-    return merged.withColumn(column, F.coalesce("root", column)).drop("root")
+def _rename(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+    """Replace the nodes in a column by their roots, where they have one."""
+    renamed = join_parents(rows, roots.selectExpr(f"id AS {column}", "root AS _to"), column, "left")
+    return renamed.withColumn(column, F.coalesce("_to", column)).drop("_to")

@@ -50,7 +50,7 @@ def exceptional_percentage() -> Column:
 
 
 def graded_evaluations(tables: Tables, params: Params) -> DataFrame:
-    """The evaluations that have a grade row, each with its ``valor_nota`` and a histogram of one."""
+    """The evaluations that have a grade row, each with ``valor_nota`` and a histogram of one."""
     scale = tables.grade_rows.select(
         F.col("id").alias(GRADE_ROW), grade_value(F.col("nota")).alias("valor_nota")
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -20,10 +22,10 @@ class FileSystem:
         """Whether the path is a single file."""
         return self._hadoop.isFile(self._path(path))
 
-    def names_like(self, pattern: str) -> list[str]:
-        """The last name of each path that matches a glob pattern."""
+    def names_like(self, pattern: str) -> Iterator[str]:
+        """The last name of each path that matches a glob pattern, greatest first."""
         matches = self._hadoop.globStatus(self._path(pattern)) or []
-        return [match.getPath().getName() for match in matches]
+        return (match.getPath().getName() for match in reversed(matches))
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""

@@ -49,7 +49,7 @@ def read_dump(spark: SparkSession, path: str, names: Sequence[str]) -> dict[str,
     split = _split_statements(spark.read.text(path), names)
     split.write.partitionBy("tabela").parquet(staged)
     pieces = spark.read.schema(split.schema).parquet(staged)
-    found = FileSystem(spark, staged).names_like(f"{staged}/tabela=*")
+    found = set(FileSystem(spark, staged).names_like(f"{staged}/tabela=*"))
     defined = _defined_columns(pieces.where(F.col("tabela") == _DEFINITIONS))
     missing = [name for name in names if name not in defined and f"tabela={name}" not in found]
     if missing:

@@ -9,7 +9,6 @@ A store expects one writer at a time.
 from __future__ import annotations
 
 import json
-import re
 import uuid
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
@@ -27,7 +26,7 @@ from plangauge.sources.formats import FORMATS
 from plangauge.sources.schemas import SourceError
 
 MANIFEST = "_manifest.json"
-_VERSION_FOLDER = re.compile(r"v\d{8}-[0-9a-f]{8}")
+_VERSION_FOLDERS = "v????????-????????"
 
 # A table is rewritten as a whole once this many sets of changes have piled up on it.
 MAX_PENDING_CHANGES = 8
@@ -126,7 +125,7 @@ class Store:
 
     def latest(self) -> Version:
         """The newest finished version; an empty one if nothing was stored yet."""
-        for folder in reversed(self._version_folders()):
+        for folder in self._files.names_like(f"{self.root}/{_VERSION_FOLDERS}"):
             path = f"{self.root}/{folder}/{MANIFEST}"
             if self._files.exists(path):
                 return Version(self.spark, self.root, json.loads(self._files.read_text(path)))
@@ -143,9 +142,6 @@ class Store:
         manifest = json.dumps(draft.manifest(), default=str)
         self._files.create_text(f"{self.root}/{draft.folder}/{MANIFEST}", manifest)
 
-    def _version_folders(self) -> list[str]:
-        return sorted(filter(_VERSION_FOLDER.fullmatch, self._files.names_like(f"{self.root}/v*")))
-
 
 def _apply_changes(base: DataFrame, changes: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
     """Overlay sets of changes, oldest first. A window holds at most one row from each set."""

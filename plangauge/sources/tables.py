@@ -134,7 +134,9 @@ def _stored_schema(spark: SparkSession, folder: str, name: str, file_format: str
         raise
 
 
-def _check(spark: SparkSession, names: Iterable[str], schema_of: Callable[[str], StructType]) -> None:
+def _check(
+    spark: SparkSession, names: Iterable[str], schema_of: Callable[[str], StructType]
+) -> None:
     def problems(name: str) -> list[str]:
         try:
             return schema_problems(name, schema_of(name))

@@ -46,7 +46,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors while a block uses them several times. Lost parts are recomputed."""
+    """Keep rows on the executors for the length of a block. Lost parts are recomputed."""
     try:
         yield rows.persist()
     finally:

@@ -30,26 +30,23 @@ def live_latest_progress(entries: DataFrame, tables: Tables) -> LiveTable:
         "sem_data": F.col("data_progresso").isNull(),
         "sem_valor": F.col("progresso_realizado").isNull(),
         "sem_entrega": F.col("id_entrega").isNull(),
-        "entrega_desconhecida": F.col("existe").isNull(),
     }
-    reached = F.when(is_eligible(), F.col("novo.progresso_realizado") >= F.col("meta_planejada"))
+    judged = progress_entries(undeleted(entries)).select(
+        "id_entrega", *ENTRY, first_match(defects, None).alias("motivo")
+    )
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        matched = batch.join(targets, "id_entrega", "left")
-        with cached(matched.withColumn("motivo", first_match(defects, None))) as judged:
-            set_aside = judged.where(F.col("motivo").isNotNull()).select(*batch.columns, "motivo")
-            draft.upsert(QUARANTINE, set_aside.distinct(), ["id_progresso"])
-
-            usable = judged.where(F.col("motivo").isNull())
-            newest = usable.groupBy("id_entrega", "meta_planejada").agg(latest_entry().alias("novo"))
-            if LATEST in draft.names:
-                stored = draft.read(LATEST).select("id_entrega", F.struct(*ENTRY).alias("atual"))
-                is_news = F.col("atual").isNull() | (F.col("novo") > F.col("atual"))
-                newest = newest.join(stored, "id_entrega", "left").where(is_news)
-            rows = newest.select("id_entrega", "novo.*", reached.alias("concluida"))
-            draft.upsert(LATEST, rows, ["id_entrega"])
+        sound = batch.where(F.col("motivo").isNull())
+        newest = sound.groupBy("id_entrega").agg(latest_entry().alias("novo"))
+        with cached(newest.join(targets, "id_entrega", "left")) as matched:
+            unknown = matched.where(F.col("existe").isNull())
+            orphans = sound.join(unknown, "id_entrega", "left_semi")
+            set_aside = batch.where(F.col("motivo").isNotNull()).unionByName(orphans).distinct()
+            reasons = set_aside.fillna("entrega_desconhecida", "motivo")
+            draft.upsert(QUARANTINE, reasons, ["id_progresso"])
+            _store_newer(matched.where(F.col("existe").isNotNull()), draft)
 
-    return LiveTable(LATEST, progress_entries(undeleted(entries)).select("id_entrega", *ENTRY), apply)
+    return LiveTable(LATEST, judged, apply)
 
 
 def live_monthly_reports(entries: DataFrame, tables: Tables) -> LiveTable:
@@ -79,6 +76,17 @@ def live_monthly_reports(entries: DataFrame, tables: Tables) -> LiveTable:
     return running_totals("monthly_reports", first_arrivals, summarise, ["mes", "unidade_sigla"])
 
 
+def _store_newer(candidates: DataFrame, draft: Draft) -> None:
+    """Upsert each delivery's entry ``novo``, unless the stored one is at least as recent."""
+    if LATEST in draft.names:
+        stored = draft.read(LATEST).select("id_entrega", F.struct(*ENTRY).alias("atual"))
+        is_newer = F.col("atual").isNull() | (F.col("novo") > F.col("atual"))
+        candidates = candidates.join(stored, "id_entrega", "left").where(is_newer)
+    reached = F.when(is_eligible(), F.col("novo.progresso_realizado") >= F.col("meta_planejada"))
+    rows = candidates.select("id_entrega", "novo.*", reached.alias("concluida"))
+    draft.upsert(LATEST, rows, ["id_entrega"])
+
+
 def _first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the micro-batch in which it first comes.
 

@@ -29,7 +29,9 @@ def least_connected(memberships: Iterable[tuple[str, str]]) -> dict[str, str]:
     return {member: min(group) for group in groups for member in group}
 
 
-def assert_settled_clusters(points: list[tuple], groups: list[int], gaps: list[float], k: int) -> None:
+def assert_settled_clusters(
+    points: list[tuple], groups: list[int], gaps: list[float], k: int
+) -> None:
     """No group is empty, gaps are to the group's mean, and no other mean is clearly nearer."""
     assert set(groups) == set(range(min(k, len(set(points)))))
     assert len(set(zip(points, groups))) == len(set(points))

@@ -54,6 +54,6 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture
-def tables_of(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., Tables]:
+def tables_of(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable:
     """Make tables from rows given by table name; the others are empty."""
     return lambda **rows: Tables.read(spark, write_tables(tmp_path_factory.mktemp("rows"), **rows))

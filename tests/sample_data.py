@@ -156,20 +156,20 @@ def odd_rows(seed: int) -> dict[str, list[dict]]:
         if draw.random() < (0.88 if column == "deleted_at" else 0.08):
             return None
         if column in targets:
-            referred = 0 if draw.random() < 1 / 3 else draw.randrange(_ROW_COUNTS[targets[column]] + 2)
-            return f"{referred:04d}"
+            any_or_none = draw.randrange(_ROW_COUNTS[targets[column]] + 2)
+            return f"{0 if draw.random() < 1 / 3 else any_or_none:04d}"
         if column == "sigla":
             return _SIGLAS[number % len(_SIGLAS)]
         if kind == MOMENT:
             pick = {"data_inicio": min, "data_fim": max}.get(column, draw.choice)
             return pick(draw.choices(_MOMENTS, k=2))
-        others = {"numero": [number], "homologado": [True, False], "matricula": "ABCDEFGHIJKLMNOPQ "}
+        others = {"numero": [number], "homologado": [True, False], "matricula": "ABCDEFGH "}
         return draw.choice(_AMOUNTS if kind == AMOUNT else others.get(column, AWKWARD_TEXTS))
 
-    tables = {
-        name: [{column: value(name, column, n) for column in SCHEMAS[name].names} for n in range(count)]
-        for name, count in _ROW_COUNTS.items()
-    }
+    def row(table: str, number: int) -> dict:
+        return {column: value(table, column, number) for column in SCHEMAS[table].names}
+
+    tables = {name: [row(name, n) for n in range(count)] for name, count in _ROW_COUNTS.items()}
     entries = tables["planos_entregas_entregas_progressos"]
     entries += draw.choices(entries, k=60) + entries[:1] * 300
     return tables

@@ -20,8 +20,8 @@ def run(spark, small_dir, tmp_path):
 
 
 def test_options_become_the_settings_of_the_export(run):
-    options = ("--sigla", "CENTRAL", "--hours-per-day", "7.5", "--movable-holidays")
-    exports = run("indicator", "i08", *YEAR, *options, "--holiday", "2025-03-04", "--strict-deletes")
+    calendar = ("--hours-per-day", "7.5", "--movable-holidays", "--holiday", "2025-03-04")
+    exports = run("indicator", "i08", *YEAR, *calendar, "--sigla", "CENTRAL", "--strict-deletes")
     (name,) = exports.names
     assert exports.notes[name]["hours_per_day"] == "7.5"
     assert exports.notes[name]["extra_holidays"] == ["2025-03-04", "2025-04-18", "2025-06-19"]

@@ -1,4 +1,4 @@
-"""Extracting over JDBC, from the Derby engine that Spark bundles and runs inside its own process."""
+"""Extracting over JDBC, from the Derby engine that runs inside Spark's own process."""
 
 import pytest
 
@@ -76,4 +76,5 @@ def test_any_id_falls_in_exactly_one_range(spark, count):
 
 def test_credentials_stay_out_of_logs():
     # The password is made up for the test.
-    assert "not-a-secret" not in repr(Database("jdbc:x?p=not-a-secret", {"password": "not-a-secret"}))
+    password = "not-a-secret"
+    assert password not in repr(Database(f"jdbc:x?password={password}", {"password": password}))

@@ -1,7 +1,7 @@
 """Estimates, models and open-ended queries, against exact figures worked out separately."""
 
 import bisect
-from collections import Counter, defaultdict
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -33,7 +33,7 @@ def test_percentiles_are_rates_at_about_the_right_rank(source):
     sql = "SELECT unidade_sigla, list_sort(list(taxa_atingimento_perc)) FROM delivery_attainment"
     rates = dict(exact(source[1], f"{sql} GROUP BY ALL", "delivery_attainment"))
     rows = analyses.attainment_percentiles(*source).collect()
-    assert_same_rows((row[:2] for row in rows), ((sigla, len(each)) for sigla, each in rates.items()))
+    assert_same_rows((row[:2] for row in rows), ((sigla, len(rates[sigla])) for sigla in rates))
     for sigla, count, *estimates in rows:
         assert estimates == sorted(estimates)
         for level, estimate in zip((0.1, 0.5, 0.9), estimates):
@@ -84,7 +84,7 @@ def test_grading_styles_are_settled_clusters_of_the_profiles(source):
     """
     grades = dict(exact(source[1], sql, "grade_figures"))
     rows = models.grading_styles(*source).collect()
-    assert_same_rows((row[:2] for row in rows), ((unit, len(each)) for unit, each in grades.items()))
+    assert_same_rows((row[:2] for row in rows), ((unit, len(grades[unit])) for unit in grades))
     profiles = [
         tuple(grades[row.unidade_id].count(grade) / row.total_notas for grade in range(1, 6))
         for row in rows
@@ -114,7 +114,8 @@ def test_attainment_factors_without_deliveries(spark, empty_dir):
 
 
 def area_under_curve(scored):
-    completed, others = (np.array([p for done, p in scored if done == side]) for side in (True, False))
+    completed = np.array([score for done, score in scored if done])
+    others = np.array([score for done, score in scored if not done])
     return np.mean(np.sign(completed[:, None] - others[None]) + 1) / 2
 
 
@@ -144,16 +145,16 @@ def test_risk_is_reproducible_and_blind_to_upcoming_progress(spark, cluster_like
 
     tables = Tables.read(cluster_like, odd_dir)
     known = F.expr("if(data_fim < TIMESTAMP_NTZ '2025-07-01', progresso_realizado, NULL)")
-    hidden = {"planos_entregas_entregas": tables.deliveries.withColumn("progresso_realizado", known)}
+    hidden = tables.deliveries.withColumn("progresso_realizado", known)
     usual = probabilities(Tables.read(spark, odd_dir))
     assert usual and None not in usual.values()
-    assert probabilities(tables.replacing(hidden)) == usual
+    assert probabilities(tables.replacing({"planos_entregas_entregas": hidden})) == usual
 
 
 @pytest.mark.parametrize("progress", [[], [0, 0], [5, 5], [0, 5]])
 def test_risk_with_next_to_nothing_to_learn_from(tables_of, progress):
     delivery = {"plano_entrega_id": "pe", "progresso_esperado": 5}
-    past = [{**delivery, "data_fim": "2025-03-01", "progresso_realizado": done} for done in progress]
+    past = [{**delivery, "data_fim": "2025-03-01", "progresso_realizado": n} for n in progress]
     tables = tables_of(
         planos_entregas=[{"id": "pe"}], planos_entregas_entregas=[whole_year(**delivery), *past]
     )

@@ -27,7 +27,7 @@ def rows_of(result, *columns):
 def deliveries(*pairs, **columns):
     """Deliveries of plan ``pe`` from (progress, target) pairs."""
     plan = whole_year(**{"plano_entrega_id": "pe", **columns})
-    return [{**plan, "progresso_realizado": done, "progresso_esperado": goal} for done, goal in pairs]
+    return [{**plan, "progresso_realizado": n, "progresso_esperado": of} for n, of in pairs]
 
 
 def link(plan, delivery, share=None, **columns):
@@ -98,10 +98,11 @@ def test_three_ways_to_count_someone_who_changed_regime(tables_of):
 
 def test_loads_are_compared_with_the_units_mean(tables_of):
     loads = {"ana": 2, "bia": 4, "caio": 6, "dora": 0}
+    links = [link(who, str(n)) for who in loads for n in range(loads[who])]
     tables = tables_of(
         unidades=UNITS,
         planos_trabalhos=[whole_year(id=who, usuario_id=who, unidade_id="u") for who in loads],
-        planos_trabalhos_entregas=[link(who, str(n)) for who in loads for n in range(loads[who])] * 2,
+        planos_trabalhos_entregas=links * 2,
     )
     columns = ("id_servidor", workload.UNIT_MEAN, "posicao_relativa_media")
     assert rows_of(workload.deliveries_per_person(tables, STANDARD), *columns) == [
@@ -116,11 +117,12 @@ def test_loads_are_compared_with_the_units_mean(tables_of):
 @pytest.fixture
 def easter_week(tables_of):
     """One plan from Monday 14 to Monday 21 April 2025, a fixed holiday: five business days."""
-    plan = {"id": "pt", "unidade_id": "u", "data_inicio": "2025-04-14 18:00", "data_fim": "2025-04-21"}
+    week = {"data_inicio": "2025-04-14 18:00", "data_fim": "2025-04-21"}
+    links = [link("pt", "d", 40), link("pt", "d", 10, deleted_at="2025-05-01")]
     return tables_of(
         unidades=UNITS,
-        planos_trabalhos=[plan],
-        planos_trabalhos_entregas=[link("pt", "d", 40), link("pt", "d", 10, deleted_at="2025-05-01")],
+        planos_trabalhos=[{"id": "pt", "unidade_id": "u", **week}],
+        planos_trabalhos_entregas=links,
     )
 
 
@@ -181,14 +183,14 @@ def test_grades_off_the_scale_count_in_totals_only(tables_of):
 
 
 def test_a_delivery_can_fall_back_from_complete(tables_of):
-    reports = [("2024-12-01", 10), ("2025-02-28 23:59:59", 4), ("2025-04-01", 10), ("2025-04-16", 0)]
+    reports = {"2024-12-01": 10, "2025-02-28 23:59:59": 4, "2025-04-01": 10, "2025-04-16": 0}
     tables = tables_of(
         unidades=UNITS,
         planos_entregas=[whole_year(id="pe", unidade_id="u")],
         planos_entregas_entregas=deliveries((0, 10), id="d") + deliveries((10, 10)),
         planos_entregas_entregas_progressos=[
-            {"plano_entrega_entrega_id": "d", "data_progresso": moment, "progresso_realizado": level}
-            for moment, level in reports
+            {"plano_entrega_entrega_id": "d", "data_progresso": at, "progresso_realizado": level}
+            for at, level in reports.items()
         ],
     )
     result = completion_at_month_ends(tables, Params(Period(date(2025, 1, 1), date(2025, 4, 15))))

@@ -66,7 +66,7 @@ def test_a_report_that_fails_publishes_nothing_and_its_rerun_everything(spark, s
     ],
     ids=["regime", "execution", "workload", "evaluation"],
 )
-def test_an_axis_exports_its_audits_and_indicators(spark, small_dir, store, run, indicators, audits):
+def test_an_axis_exports_audits_and_indicators(spark, small_dir, store, run, indicators, audits):
     run(Tables.read(spark, small_dir), STANDARD, store.root)
     version = store.latest()
     assert len(set(version.names) - {each.name for each in indicators}) == audits

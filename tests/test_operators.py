@@ -22,7 +22,7 @@ from tests.comparison import assert_same_rows
 PARENTS = {
     **{f"chain{n}": f"chain{n - 1}" if n else None for n in range(130)},
     **{f"leaf{n}": "chain0" for n in range(80)},
-    **{f"loop{size}.{n}": f"loop{size}.{(n + 1) % size}" for size in (1, 2, 7, 8) for n in range(size)},
+    **{f"loop{of}.{n}": f"loop{of}.{(n + 1) % of}" for of in (1, 2, 7, 8) for n in range(of)},
     **{f"tail{n}": f"tail{n - 1}" if n else "loop7.3" for n in range(12)},
     "orphan": "nobody",
     "below orphan": "orphan",
@@ -126,7 +126,8 @@ def test_fewer_distinct_points_than_groups(spark):
 
 
 def fit(spark, rows):
-    frame = spark.createDataFrame([tuple(map(float, row)) for row in rows], "a double, b double, y double")
+    doubles = [tuple(map(float, row)) for row in rows]
+    frame = spark.createDataFrame(doubles, "a double, b double, y double")
     return least_squares(frame, ["a", "b"], "y")
 
 

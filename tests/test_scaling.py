@@ -14,7 +14,7 @@ from plangauge.sources.workspace import cached
 from tests.sample_data import whole_year, write_tables
 
 ITERATIVE = {"unit_paths", "unit_rollup", "cascade_hours", "collaboration_groups"}
-LAZY = {name: query for name, query in queries_in(audits, analyses).items() if name not in ITERATIVE}
+LAZY = {name: run for name, run in queries_in(audits, analyses).items() if name not in ITERATIVE}
 
 
 def plan_of(rows):
@@ -23,7 +23,7 @@ def plan_of(rows):
 
 
 @pytest.mark.parametrize("name", LAZY)
-def test_no_query_forces_a_broadcast_pairs_all_rows_or_leaves_the_jvm(cluster_like, small_dir, name):
+def test_no_query_forces_a_broadcast_pairs_all_rows_or_calls_python(cluster_like, small_dir, name):
     plan = plan_of(LAZY[name](cluster_like, small_dir))
     assert not re.findall("Broadcast|Cartesian|Python", plan)
 
@@ -74,4 +74,5 @@ def test_links_are_joined_once_and_a_hot_plan_is_split(spark, tmp_path, include_
     tables = tables.replacing({"planos_trabalhos_entregas": links})
     loads = workload.deliveries_per_person(tables, STANDARD, include_unlinked)
     assert sum(row[workload.LOAD] for row in loads.collect()) == 6000
-    assert re.findall(r"Join(\(skew=true\))? \[plano_trabalho_id", plan_of(loads)) == ["(skew=true)"]
+    joins_on_plan = re.findall(r"Join(\(skew=true\))? \[plano_trabalho_id", plan_of(loads))
+    assert joins_on_plan == ["(skew=true)"]

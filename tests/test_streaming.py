@@ -90,7 +90,8 @@ def test_late_entries_do_not_overwrite_and_unusable_ones_are_set_aside(spark, tm
     output = str(tmp_path / "live")
     assert queries.live_latest_progress(spark, arrivals.folder, output).collect() == []
 
-    good = {"plano_entrega_entrega_id": "d", "data_progresso": "2025-03-01", "progresso_realizado": 10}
+    reading = {"data_progresso": "2025-03-01", "progresso_realizado": 10}
+    good = {"plano_entrega_entrega_id": "d", **reading}
     bad = [
         {**good, "id": "sem_data", "data_progresso": None},
         {**good, "id": "sem_valor", "progresso_realizado": None},
