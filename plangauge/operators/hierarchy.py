@@ -50,20 +50,19 @@ def _climb(first_steps: DataFrame) -> DataFrame:
     Of the walks that can finish, the one nearest the top always does so in the next step. So a
     step that finishes none leaves only loops.
     """
-    walks = materialize(first_steps.selectExpr("id", "reached", "1 AS depth", "above", "at_top"))
-    unfinished, previously = walks.where("NOT at_top").count(), None
-    while unfinished not in (0, previously):
+    latest = materialize(first_steps.selectExpr("id", "reached", "1 AS depth", "above", "at_top"))
+    walks, previously = latest, None
+    while (count := (unfinished := latest.where("NOT at_top")).count()) not in (0, previously):
         onward = walks.selectExpr("id AS reached", "struct(*) AS onward")
-        joined = join_parents(walks.where("NOT at_top"), onward, "reached", "left")
-        extended = joined.selectExpr(
+        extended = join_parents(unfinished, onward, "reached", "left").selectExpr(
             "id",
             "coalesce(onward.reached, reached) AS reached",
             "depth + coalesce(onward.depth, 0) AS depth",
             "concat_ws('', onward.above, above) AS above",
             "coalesce(onward.at_top, true) AS at_top",
         )
-        walks = materialize(walks.where("at_top").unionByName(extended))
-        unfinished, previously = walks.where("NOT at_top").count(), unfinished
+        latest, previously = materialize(extended), count
+        walks = walks.where("at_top").unionByName(latest)
     return walks
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -45,3 +46,20 @@ class FileSystem:
             stream.close()
         if not self._hadoop.rename(unfinished, self._path(path)):
             raise OSError(f"could not create {path}")
+
+    @contextmanager
+    def fresh_folder(self, path: str, keep: bool) -> Iterator[None]:
+        """Create a folder for a block; remove it again on error, or always unless ``keep``.
+
+        A path that already exists is refused, so only what the block wrote can be removed.
+        """
+        if self.exists(path):
+            raise FileExistsError(path)
+        self._hadoop.mkdirs(self._path(path))
+        succeeded = False
+        try:
+            yield
+            succeeded = True
+        finally:
+            if not (succeeded and keep):
+                self._hadoop.delete(self._path(path), True)

@@ -38,14 +38,17 @@ _DEFINITIONS = "table-definitions"
 _ESCAPES = {"0": "\0", "b": "\b", "t": "\t", "n": "\n", "r": "\r", "Z": "\x1a"}
 
 
-def read_dump(spark: SparkSession, path: str, names: Sequence[str]) -> dict[str, DataFrame]:
+def read_dump(
+    spark: SparkSession, path: str, names: Sequence[str], staged: str | None = None
+) -> dict[str, DataFrame]:
     """The named tables of a dump file or folder, with their declared columns and types.
 
-    The dump is scanned once, into rows of text per table in the shared folder. A missing table
-    raises a ``SourceError``. A cut-off statement, a missing column or a value that does not fit
-    its type fails the Spark job with a message that names it; no row is skipped.
+    The dump is scanned once, into rows of text per table in the new folder ``staged``, which the
+    returned tables read. A missing table raises a ``SourceError``. A cut-off statement, a missing
+    column or a value that does not fit its type fails the Spark job with a message that names it;
+    no row is skipped.
     """
-    staged = new_folder(spark, "dump-rows")
+    staged = staged or new_folder(spark, "dump-rows")
     split = _split_statements(spark.read.text(path), names)
     split.write.partitionBy("tabela").parquet(staged)
     pieces = spark.read.schema(split.schema).parquet(staged)
@@ -90,52 +93,59 @@ def _defined_columns(lines: DataFrame) -> dict[str, list[str]]:
 
 def _typed_rows(rows: DataFrame, table: str, defined: Sequence[str]) -> DataFrame:
     """Split rows into values and convert them. A statement's own column list wins."""
-    listed = F.col("colunas")
-    layout = F.when(listed == "", ",".join(defined)).otherwise(listed)
-    cut_off = f"an INSERT into {table} is cut off or not on one line"
-    text = _or_fail(F.col("texto"), F.col("texto") != "", F.lit(cut_off))
+    listed, text = F.col("colunas"), F.col("texto")
+    whole = _or_fail(text, text != "", f"an INSERT into {table} is cut off or not on one line")
     split = rows.select(
-        layout.alias("colunas"), F.regexp_extract_all(text, F.lit(_VALUE), 0).alias("valores")
+        F.when(listed == "", ",".join(defined)).otherwise(listed).alias("colunas"),
+        F.transform(F.regexp_extract_all(whole, F.lit(_VALUE), 0), _decode).alias("valores"),
     )
     fits = F.size("valores") == F.size(F.split("colunas", ","))
     mismatch = f"a row of {table} does not have one value for each of its columns"
-    checked = split.withColumn("valores", _or_fail(F.col("valores"), fits, F.lit(mismatch)))
+    return (
+        split.withColumn("valores", _or_fail(F.col("valores"), fits, mismatch))
+        .selectExpr(*(_pick(table, field.name) for field in SCHEMAS[table]))
+        .selectExpr(*(_convert(table, field) for field in SCHEMAS[table]))
+    )
 
-    def literal(column: str) -> Column:
-        position = F.find_in_set(F.lit(column), listed)
-        found = _or_fail(position, position > 0, F.lit(f"column {table}.{column} is missing"))
-        return F.trim(F.element_at("valores", found)).alias(column)
 
-    literals = checked.select(*map(literal, SCHEMAS[table].names))
-    return literals.select(*(_convert(table, field) for field in SCHEMAS[table]))
+def _pick(table: str, column: str) -> str:
+    """A column's text among the values of a row."""
+    position = f"nullif(find_in_set('{column}', colunas), 0)"
+    missing = f"raise_error('column {table}.{column} is missing')"
+    return f"element_at(valores, coalesce({position}, {missing})) AS {column}"
 
 
-def _convert(table: str, field: StructField) -> Column:
-    """The value that a SQL literal stands for. The all-zero date is the database's unknown one."""
-    literal = F.col(field.name)
-    is_null = literal.isin("NULL", "null")
-    if field.dataType == MOMENT:
-        is_null |= literal.startswith("'0000-00-00")
+def _convert(table: str, field: StructField) -> str:
+    """A column's text as its declared type. The all-zero date is the database's unknown one."""
+    name = field.name
     if field.dataType == TEXT:
-        value = F.when(literal.startswith("'"), _unquote(literal)).otherwise(literal)
-    else:
-        cast = F.btrim(literal, F.lit("'")).try_cast(field.dataType)
-        problem = f"column {table}.{field.name} cannot hold %s"
-        value = _or_fail(cast, cast.isNotNull(), F.format_string(problem, literal))
-    return F.when(~is_null, value).alias(field.name)
+        return name
+    known = f"{name} NOT LIKE '0000-00-00%'" if field.dataType == MOMENT else f"{name} IS NOT NULL"
+    value = f"try_cast({name} AS {field.dataType.simpleString()})"
+    unfit = f"raise_error('column {table}.{name} cannot hold ' || quote({name}))"
+    return f"IF({known}, coalesce({value}, {unfit}), NULL) AS {name}"
 
 
-def _unquote(literal: Column) -> Column:
-    """The text between single quotes, with its escapes resolved."""
+def _decode(padded: Column) -> Column:
+    """The text that a SQL literal stands for; null for a bare NULL."""
+    literal = F.trim(padded)
     inner = F.substring(literal, 2, F.length(literal) - 2)
+    return (
+        F.when(~literal.startswith("'"), F.when(~literal.isin("NULL", "null"), literal))
+        .when(literal.contains("\\") | literal.contains("''"), _unescape(inner))
+        .otherwise(inner)
+    )
+
+
+def _unescape(text: Column) -> Column:
     # One pass from the left resolves doubled quotes and every escape that means its own letter.
-    text = F.regexp_replace(inner, r"(?s)(\\[0btnrZ\\%_])|\\(.)|'(')", "$1$2$3")
+    text = F.regexp_replace(text, r"(?s)(\\[0btnrZ\\%_])|\\(.)|'(')", "$1$2$3")
     # That frees "\/" to stand in for an escaped backslash, which then cannot start another escape.
     replacements = {"\\\\": "\\/", **{f"\\{key}": to for key, to in _ESCAPES.items()}, "\\/": "\\"}
     for escape, meaning in replacements.items():
         text = F.replace(text, F.lit(escape), F.lit(meaning))
-    return F.when(literal.contains("\\") | literal.contains("''"), text).otherwise(inner)
+    return text
 
 
-def _or_fail(value: Column, condition: Column, message: Column) -> Column:
+def _or_fail(value: Column, condition: Column, message: str) -> Column:
     return F.when(condition, value).otherwise(F.raise_error(message))

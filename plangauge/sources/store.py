@@ -2,8 +2,8 @@
 
 Each change writes into a new folder ``<root>/v<number>-<token>/`` and ends by adding a small
 manifest that lists the folders of every table. Readers follow the newest manifest. They never see
-half a change, and a rerun never has to clean up first. Nothing is overwritten or deleted.
-A store expects one writer at a time.
+half a change, and a rerun never has to clean up first. A change that fails removes its own folder;
+nothing else is ever deleted or overwritten. A store expects one writer at a time.
 """
 
 from __future__ import annotations
@@ -136,11 +136,12 @@ class Store:
         """Write the next version. It becomes the latest only if the block ends without error."""
         previous = self.latest()
         draft = Draft(self.spark, self.root, previous)
-        yield draft
-        if self.latest().number != previous.number:
-            raise RuntimeError(f"another job changed {self.root} in the meantime; run again")
-        manifest = json.dumps(draft.manifest(), default=str)
-        self._files.create_text(f"{self.root}/{draft.folder}/{MANIFEST}", manifest)
+        folder = f"{self.root}/{draft.folder}"
+        with self._files.fresh_folder(folder, keep=True):
+            yield draft
+            if self.latest().number != previous.number:
+                raise RuntimeError(f"another job changed {self.root} in the meantime; run again")
+        self._files.create_text(f"{folder}/{MANIFEST}", json.dumps(draft.manifest(), default=str))
 
 
 def _apply_changes(base: DataFrame, changes: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:

@@ -24,7 +24,7 @@ AWKWARD_TEXTS = (
     "\r",
     "a\r\nb",
     " padded ",
-    " ",
+    "\u00a0",
     "NULL",
     "null",
     "N.I.",
@@ -43,12 +43,12 @@ AWKWARD_TEXTS = (
     "');",
     "-- no comment /* nor this */",
     "#first",
-    "﻿marked",
+    "\ufeffmarked",
     "nul\x00inside",
     "\x1a\x08",
-    "line separator\x85",
+    "line\u2028separator\x85",
     "Relatório 🚚",
-    "Relatório",
+    "Relato\u0301rio",
     "long, 'quoted' \\ text\n" * 2000,
 )
 
@@ -71,7 +71,7 @@ _MOMENTS = (
     "2099-12-31 00:00:00",
 )
 _AMOUNTS = ("0", "-5", "0.01", "0.07", "3", "33.33", "50", "99.99", "100", "100.01", "999.99")
-_SIGLAS = ("CENTRAL", "central ", " CENTRAL", "SEÇ", "SEC", "seç", "N.I.", "", "A", "B", "C", "D")
+_SIGLAS = ("CENTRAL", "central ", " CENTRAL", "SEÇ", "SEC", "sec\u0327", "N.I.", "", "A", "B", "C", "D")
 _REGIMES = ("Remoto", "REMOTO ", "Híbrido", "hibrido", "Presencial", "Presencial", None, "N.I.")
 _LABELS = (
     '"Não executado"',

@@ -1,8 +1,12 @@
 """The command line, from arguments to stored results."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from plangauge.cli import main
+from plangauge.registry import ready_made_queries
 from plangauge.sources.store import Store
 
 YEAR = ("--start", "2025-01-01", "--end", "2025-12-31")
@@ -63,3 +67,8 @@ def test_a_stream_catches_up_and_stops(run):
 def test_bad_requests_end_with_a_message(spark, tmp_path, capsys, words, message):
     assert main([*words, "--data", str(tmp_path), "--output", str(tmp_path / "out")]) == 2
     assert message in capsys.readouterr().err
+
+
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)` \|", listing, re.MULTILINE)) == set(ready_made_queries())

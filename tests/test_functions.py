@@ -117,7 +117,7 @@ def test_regime_names_map_onto_the_standard_three(spark):
         "REMOTO no exterior": "Remoto",
         "Não presencial": "Remoto",
         "Teletrabalho Parcial": "Hibrido",
-        "Híbrido semanal ": "Hibrido",
+        "Hi\u0301brido semanal ": "Hibrido",
         "Semipresencial": "Hibrido",
         "Remoto e presencial": "Hibrido",
         "Trabalho Presencial": "Presencial",

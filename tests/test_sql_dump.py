@@ -85,6 +85,7 @@ def test_every_mix_of_awkward_texts_survives(spark, tmp_path):
 
 @pytest.mark.parametrize("packing", ["split", "windows", "gzip"])
 def test_the_forms_that_dump_tools_write(spark, tmp_path, packing):
+    listed = "`nome`, id, descricao, deleted_at"
     text = rf"""-- INSERT INTO `tipos_modalidades` VALUES ('comment',NULL,0,'a','b');
 /*!40101 SET NAMES utf8mb4 */;
 CREATE TABLE `feriados` (
@@ -93,7 +94,7 @@ CREATE TABLE `feriados` (
 INSERT INTO `feriados` VALUES (1),(2);
 {DEFINITION}LOCK TABLES `tipos_modalidades` WRITE;
 INSERT INTO `tipos_modalidades` VALUES ('1','0000-00-00 00:00:00',1,'it''s','a\tb\q\%');
-REPLACE INTO base.tipos_modalidades (`nome`, id,descricao,deleted_at) VALUES('NULL', '2',NULL,null) ;
+REPLACE INTO base.tipos_modalidades ({listed}) VALUES('NULL', '2', NULL, null) ;
 UNLOCK TABLES;
 /*!50003 CREATE TRIGGER `copia` AFTER INSERT ON `feriados` FOR EACH ROW BEGIN
   INSERT INTO `tipos_modalidades` VALUES (NEW.dia,NULL,0,'a','b');

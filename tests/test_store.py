@@ -10,8 +10,9 @@ from types import SimpleNamespace
 import pytest
 
 from plangauge.sources import store as store_module
+from plangauge.sources.filesystem import FileSystem
 from plangauge.sources.schemas import SourceError
-from plangauge.sources.store import Store
+from plangauge.sources.store import Draft, Store
 from plangauge.sources.workspace import shared_folder
 from tests.comparison import assert_same_rows
 from tests.sample_data import AWKWARD_TEXTS
@@ -67,6 +68,11 @@ def test_a_stopped_change_is_invisible_and_can_be_repeated(spark, store):
         draft.replace("t", pairs(spark, a=2))
         raise InterruptedError
     assert content(store) == {"a": 1}
+    assert len(list(Path(store.root).iterdir())) == 1
+
+    # A job that is killed gets no chance to remove its files.
+    Draft(spark, store.root, store.latest()).replace("t", pairs(spark, a=3))
+    assert content(store) == {"a": 1}
     with store.change() as draft:
         draft.replace("t", pairs(spark, a=2))
     assert (content(store), content(store, "other")) == ({"a": 2}, {"z": 0})
@@ -98,6 +104,13 @@ def test_a_second_writer_is_told_instead_of_losing_a_change(spark, store):
     assert content(store) == {"a": 2}
 
 
+def test_an_existing_folder_is_never_taken_as_scratch(spark, tmp_path):
+    files = FileSystem(spark, str(tmp_path))
+    with pytest.raises(FileExistsError), files.fresh_folder(str(tmp_path), keep=False):
+        pass
+    assert tmp_path.exists()
+
+
 def test_reading_an_unknown_table_names_it(store):
     with pytest.raises(SourceError, match="table t is missing"):
         store.latest().read("t")
