@@ -28,7 +28,7 @@ def monthly_capacity(tables: Tables, params: Params) -> DataFrame:
     calendar, period = calendar_of(params), params.period
     plans = _with_month_range(with_daily_effort(unit_worked_plans(tables, params), tables), period)
     first = F.greatest("dia_inicial", calendar.days_before("mes"))
-    limit = F.least("dia_limite", calendar.days_through(F.last_day("mes")))
+    limit = F.least("dia_limite", calendar.days_through("last_day(mes)"))
     effort = F.sum(F.col("dias") * F.col("esforco_diario"))
     return (
         _per_month(plans, period)

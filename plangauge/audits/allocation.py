@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from plangauge.functions.arithmetic import percentage, rounded
 from plangauge.functions.bands import first_match
-from plangauge.functions.periods import local_time
+from plangauge.functions.periods import before
 from plangauge.params import Params
 from plangauge.plans.deliveries import DELIVERY_PLAN
 from plangauge.plans.hours import (
@@ -94,7 +94,7 @@ def overlapping_plans(tables: Tables, params: Params) -> DataFrame:
 
 def hours_on_closed_plans(tables: Tables, params: Params) -> DataFrame:
     """The hours that each sigla still plans for deliveries whose plan ended before the period."""
-    ended = tables.delivery_plans.where(F.col("data_fim") < local_time(params.period.start))
+    ended = tables.delivery_plans.where(before("data_fim", params.period.start))
     closed = tables.deliveries.join(ended.selectExpr(f"id AS {DELIVERY_PLAN}"), DELIVERY_PLAN)
     effort = unit_delivery_effort(tables, params, ["unidade_sigla"]).join(
         closed.selectExpr("id AS id_entrega", "true AS encerrada"), "id_entrega", "left"

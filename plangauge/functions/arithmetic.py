@@ -41,6 +41,5 @@ def _divide(numerator: Column | str, denominator: Column | str, places: int, fac
     # The first digit beyond the wanted ones decides a rounding; the rest can be cut off.
     shift = 10 ** (places + 1)
     dividend = as_column(numerator) * F.lit(factor * shift)
-    divisor = as_column(denominator)
-    truncated = F.call_function("div", dividend, F.when(divisor != 0, divisor))
+    truncated = F.call_function("div", dividend, F.nullifzero(denominator))
     return F.round(truncated, -1) / shift

@@ -42,19 +42,20 @@ class BusinessCalendar:
         """The business days of the whole period."""
         return self._running_count[-1]
 
-    def days_before(self, moment: Column | str) -> Column:
-        """The period's business days before the day of ``moment``; null for null."""
-        return self._count_at(F.datediff(moment, F.lit(self._start)))
+    def days_before(self, column: str) -> Column:
+        """The period's business days before the day of a date or timestamp; null for null."""
+        return self._count_at(f"datediff({column}, DATE '{self._start}')")
 
-    def days_through(self, moment: Column | str) -> Column:
-        """The period's business days up to and including the day of ``moment``; null for null."""
-        return self._count_at(F.datediff(moment, F.lit(self._start)) + 1)
+    def days_through(self, column: str) -> Column:
+        """The period's business days up to and including that day; null for null."""
+        return self._count_at(f"datediff({column}, DATE '{self._start}') + 1")
 
-    def _count_at(self, offset: Column) -> Column:
+    def _count_at(self, day: str) -> Column:
         last = len(self._running_count) - 1
-        # One string literal, which Spark folds into an array, is far cheaper to send than a list.
-        counts = F.split(F.lit(",".join(map(str, self._running_count))), ",").cast("array<int>")
-        return F.get(counts, F.when(offset < 0, 0).when(offset > last, last).otherwise(offset))
+        clamped = f"CASE WHEN {day} < 0 THEN 0 WHEN {day} > {last} THEN {last} ELSE {day} END"
+        # One string, which Spark folds into an array, is far cheaper to analyse than many numbers.
+        counts = ",".join(map(str, self._running_count))
+        return F.expr(f"CAST(split('{counts}', ',') AS ARRAY<INT>)[{clamped}]")
 
 
 def movable_holidays(period: Period) -> tuple[date, ...]:

@@ -17,17 +17,22 @@ from plangauge.params import Period
 
 def local_time(moment: date | datetime) -> Column:
     """A zoneless timestamp literal; a plain date means its midnight."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment}'")
 
 
 def on_or_after(column: str, day: date) -> Column:
     """The timestamp's day is ``day`` or later."""
-    return F.col(column) >= local_time(day)
+    return F.expr(f"{column} >= TIMESTAMP_NTZ '{day}'")
+
+
+def before(column: str, day: date) -> Column:
+    """The timestamp's day is earlier than ``day``."""
+    return F.expr(f"{column} < TIMESTAMP_NTZ '{day}'")
 
 
 def on_or_before(column: str, day: date) -> Column:
     """The timestamp's day is ``day`` or earlier."""
-    return F.col(column) < local_time(day + timedelta(days=1))
+    return before(column, day + timedelta(days=1))
 
 
 def within(column: str, period: Period) -> Column:

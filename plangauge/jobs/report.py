@@ -42,8 +42,7 @@ def export_indicators(
 
 def full_report(tables: Tables, params: Params, output: str | None = None) -> DataFrame:
     """Export all thirteen result sets. Returns the rows and siglas found in each export."""
-    exports = export_indicators(INDICATORS, tables, params, output)
-    return stack(_summary(exports, indicator.name) for indicator in INDICATORS)
+    return _summary(export_indicators(INDICATORS, tables, params, output))
 
 
 def answer_request(
@@ -67,11 +66,21 @@ def answer_request(
     return export({chosen.name: rows}, params, output, file_format).read(chosen.name)
 
 
-def _summary(exports: Version, name: str) -> DataFrame:
-    rows = exports.read(name)
-    siglas = F.countDistinct("unidade_sigla") if "unidade_sigla" in rows.columns else F.lit(None)
-    return rows.select(
-        F.lit(name).alias("indicador"),
-        F.count("*").alias("total_linhas"),
-        siglas.cast("long").alias("total_siglas"),
+def _summary(exports: Version) -> DataFrame:
+    """Count the rows and siglas of every export. One uncounted row each keeps empty ones listed."""
+    names = [indicator.name for indicator in INDICATORS]
+    rows = stack(
+        exports.read(name).selectExpr(
+            f"'{name}' AS indicador",
+            "1 AS linha",
+            "NULL AS unidade_sigla" if name == REGIME_SHARE.name else "unidade_sigla",
+        )
+        for name in names
+    )
+    listed = rows.sparkSession.range(0, 1, numPartitions=1).select(F.explode(F.lit(names)))
+    siglas = F.when(F.col("indicador") != REGIME_SHARE.name, F.countDistinct("unidade_sigla"))
+    return (
+        stack([rows, listed.toDF("indicador")])
+        .groupBy("indicador")
+        .agg(F.count("linha").alias("total_linhas"), siglas.alias("total_siglas"))
     )

@@ -14,7 +14,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plangauge.functions.periods import local_time, within
+from plangauge.functions.periods import before, within
 from plangauge.operators.joins import lookup, sum_by
 from plangauge.params import Params
 from plangauge.plans.deliveries import (
@@ -47,7 +47,7 @@ def completion_risk(tables: Tables, params: Params) -> DataFrame:
         .withColumns({**features, "concluida": is_complete()})
     )
     past = materialize(
-        deliveries.where(F.col("prazo") < local_time(params.period.start))
+        deliveries.where(before("prazo", params.period.start))
         .groupBy("unidade_id", *features)
         .agg(F.count("*").alias("entregas"), F.count_if("concluida").alias("concluidas"))
     )

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plangauge.operators.joins import join_parents
-from plangauge.sources.workspace import materialize
+from plangauge.operators.reshape import stack
+from plangauge.sources.workspace import materialize, materialize_split
 
 
 def resolve_roots(nodes: DataFrame) -> DataFrame:
@@ -50,20 +51,23 @@ def _climb(first_steps: DataFrame) -> DataFrame:
     Of the walks that can finish, the one nearest the top always does so in the next step. So a
     step that finishes none leaves only loops.
     """
-    latest = materialize(first_steps.selectExpr("id", "reached", "1 AS depth", "above", "at_top"))
-    walks, previously = latest, None
-    while (count := (unfinished := latest.where("NOT at_top")).count()) not in (0, previously):
-        onward = walks.selectExpr("id AS reached", "struct(*) AS onward")
-        extended = join_parents(unfinished, onward, "reached", "left").selectExpr(
+    walks = first_steps.selectExpr("id", "reached", "1 AS depth", "above", "at_top")
+    parts = materialize_split(walks, "at_top")
+    finished = [parts.get(True, walks.limit(0))]
+    while False in parts:
+        onward = stack([*finished, parts[False]]).selectExpr("id AS reached", "struct(*) AS onward")
+        extended = join_parents(parts[False], onward, "reached", "left").selectExpr(
             "id",
             "coalesce(onward.reached, reached) AS reached",
             "depth + coalesce(onward.depth, 0) AS depth",
             "concat_ws('', onward.above, above) AS above",
             "coalesce(onward.at_top, true) AS at_top",
         )
-        latest, previously = materialize(extended), count
-        walks = walks.where("at_top").unionByName(latest)
-    return walks
+        parts = materialize_split(extended, "at_top")
+        if True not in parts:
+            return stack([*finished, parts[False]])
+        finished.append(parts[True])
+    return stack(finished)
 
 
 def ancestors(nodes: DataFrame) -> DataFrame:

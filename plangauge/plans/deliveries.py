@@ -8,7 +8,6 @@ that overlap it; the *due* deliveries are those whose own deadline lies in it, w
 from __future__ import annotations
 
 from collections.abc import Sequence
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,12 +25,12 @@ DELIVERY_PLAN = "plano_entrega_id"
 
 def is_eligible() -> Column:
     """The delivery has a target to measure against."""
-    return F.col("meta_planejada") > 0
+    return F.expr("meta_planejada > 0")
 
 
 def is_complete() -> Column:
     """The delivery's progress reaches its target."""
-    return F.col("meta_executada") >= F.col("meta_planejada")
+    return F.expr("meta_executada >= meta_planejada")
 
 
 def attainment_percentage() -> Column:
@@ -41,21 +40,24 @@ def attainment_percentage() -> Column:
 
 def attainment_ratio() -> Column:
     """What an eligible delivery adds to a score: absolute progress over target, to 8 decimals."""
-    return F.try_divide(F.abs("meta_executada"), F.col("meta_planejada")).cast("decimal(13,8)")
+    return F.expr("CAST(try_divide(abs(meta_executada), meta_planejada) AS DECIMAL(13, 8))")
 
 
 def described(deliveries: DataFrame) -> DataFrame:
     """Rows of the delivery table under their reporting names. Missing progress is 0."""
-    return deliveries.select(
-        F.col("id").alias("id_entrega"),
+    texts = {
+        "nome_entrega": or_not_informed(delivery_name()),
+        "descricao_entrega": or_not_informed(trimmed_or_null("descricao_entrega")),
+    }
+    return deliveries.withColumns(texts).selectExpr(
+        "id AS id_entrega",
         DELIVERY_PLAN,
-        F.col("unidade_id").alias("unidade_executora_id"),
-        or_not_informed(delivery_name()).alias("nome_entrega"),
-        or_not_informed(trimmed_or_null("descricao_entrega")).alias("descricao_entrega"),
-        F.col("progresso_esperado").alias("meta_planejada"),
-        F.coalesce("progresso_realizado", F.lit(Decimal("0.00"))).alias("meta_executada"),
-        F.col("data_inicio").alias("inicio"),
-        F.col("data_fim").alias("prazo"),
+        "unidade_id AS unidade_executora_id",
+        *texts,
+        "progresso_esperado AS meta_planejada",
+        "coalesce(progresso_realizado, 0.00) AS meta_executada",
+        "data_inicio AS inicio",
+        "data_fim AS prazo",
     )
 
 

@@ -29,7 +29,7 @@ def hours(effort: Column | str, params: Params) -> Column:
 
 def daily_effort() -> Column:
     """A link's ``esforco`` per business day. A missing share is 0; odd ones count as they are."""
-    return F.coalesce((F.col("forca_trabalho") * 100).cast("long"), F.lit(0))
+    return F.expr("coalesce(bigint(forca_trabalho * 100), 0)")
 
 
 def calendar_of(params: Params) -> BusinessCalendar:
@@ -51,8 +51,8 @@ def worked_plans(tables: Tables, params: Params) -> DataFrame:
     return (
         plans_in_period(tables, params)
         .withColumns(bounds)
-        .withColumn("dias_uteis", (F.col("dia_limite") - F.col("dia_inicial")).cast("long"))
-        .where(F.col("dias_uteis") > 0)
+        .withColumn("dias_uteis", F.expr("bigint(dia_limite - dia_inicial)"))
+        .where("dias_uteis > 0")
     )
 
 

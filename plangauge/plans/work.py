@@ -32,7 +32,7 @@ def plans_in_period(tables: Tables, params: Params) -> DataFrame:
 
 def staffed_plans(tables: Tables, params: Params) -> DataFrame:
     """The period's work plans that name a person."""
-    return plans_in_period(tables, params).where(F.col("id_servidor").isNotNull())
+    return plans_in_period(tables, params).where("id_servidor IS NOT NULL")
 
 
 def by_unit(plans: DataFrame, tables: Tables, params: Params) -> DataFrame:
@@ -58,7 +58,7 @@ def delivery_links(tables: Tables) -> DataFrame:
     links = tables.links.selectExpr(
         PLAN, "plano_entrega_entrega_id AS id_entrega", "forca_trabalho"
     )
-    return links.where(F.col("id_entrega").isNotNull())
+    return links.where("id_entrega IS NOT NULL")
 
 
 def with_links(plans: DataFrame, tables: Tables, keep_unlinked: bool = False) -> DataFrame:

@@ -7,7 +7,6 @@ from functools import cache
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plangauge.operators.spelling import unify_spelling
@@ -116,7 +115,7 @@ class Tables:
 
 def undeleted(rows: DataFrame) -> DataFrame:
     """The rows that are not soft-deleted."""
-    return rows.where(F.col("deleted_at").isNull())
+    return rows.where("deleted_at IS NULL")
 
 
 def table_path(folder: str, name: str, file_format: str = "parquet") -> str:

@@ -54,6 +54,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_split(rows: DataFrame, flag: str) -> dict[bool, DataFrame]:
+    """``materialize`` the rows apart by a boolean column; a value that no row has is left out."""
+    spark = rows.sparkSession
+    path = new_folder(spark, "stage")
+    rows.write.partitionBy(flag).parquet(path)
+    files, reader = FileSystem(spark, path), spark.read.schema(rows.schema).option("basePath", path)
+    folders = {True: f"{path}/{flag}=true", False: f"{path}/{flag}=false"}
+    return {value: reader.parquet(at) for value, at in folders.items() if files.exists(at)}
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block. Lost parts are recomputed."""

@@ -99,7 +99,8 @@ def test_salting_spreads_a_hot_key_over_tasks(cluster_like):
 
 
 def test_spellings_merge_on_case_accents_and_trailing_spaces_only(spark):
-    cases = {"São": "SAO ", "SAO ": "SAO ", "sa\u0303o": "SAO ", " sao": " sao", "aç": "AC", "AC": "AC"}
+    cases = {"São": "SAO ", "SAO ": "SAO ", "sa\u0303o": "SAO ", " sao": " sao"}
+    cases.update({"aç": "AC", "AC": "AC"})
     rows = spark.createDataFrame(list(enumerate([*cases, None])), "n int, text string")
     unified = unify_spelling(rows, "text", spread_by="n")
     assert_same_rows(unified.collect(), enumerate([*cases.values(), None]))
