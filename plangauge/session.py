@@ -6,23 +6,28 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
-    # Split the oversized partitions of a join, even where that costs one more shuffle.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Join by hashing instead of sorting 36-character keys, where the measured partitions fit.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+# Settings that are fixed once Spark has started.
+STARTUP_SETTINGS = {
+    # With over 2,000 partitions Spark averages block sizes, which would hide a hot key's partition.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # The indicators share much of their generated code; keep it, and share it between sessions.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Settings that apply unless the cluster or the caller has made a choice.
+SQL_DEFAULTS = {
+    # Split the oversized partitions of a join even where that costs one more shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting 36-character keys, where the measured partitions fit.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -31,4 +36,8 @@ def build_session(
     builder = SparkSession.builder.appName("plangauge")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in SQL_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

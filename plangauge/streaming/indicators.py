@@ -34,6 +34,7 @@ def live_unit_grades(evaluations: DataFrame, tables: Tables, params: Params) ->
             "perc_inadequado": inadequate_percentage(),
             "perc_excepcional": exceptional_percentage(),
         },
+        params=params,
     )
 
 
@@ -48,4 +49,5 @@ def live_delivery_hours(links: DataFrame, tables: Tables, params: Params) -> Liv
         lambda new: delivery_effort(tables.replacing({"planos_trabalhos_entregas": new}), params),
         key=["id_entrega"],
         figures={"total_horas": rounded(hours("esforco", params))},
+        params=params,
     )

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from plangauge.params import Params
 from plangauge.sources.filesystem import FileSystem
 from plangauge.sources.schemas import SCHEMAS
 from plangauge.sources.store import Draft, Store
@@ -29,7 +30,8 @@ def read_stream(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A source table as a stream of the Parquet files that arrive in it."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # By default Spark passes over a file that is dated a week before the newest one it has seen.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = table_path(folder, name)
@@ -41,17 +43,29 @@ def read_stream(
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A stored table, the stream that feeds it and how one micro-batch changes it."""
+    """A stored table, the stream that feeds it and how one micro-batch changes it.
+
+    ``params`` are the settings that ``apply`` works with, if any.
+    """
 
     name: str
     stream: DataFrame
     apply: Callable[[DataFrame, Draft], None]
+    params: Params | None = None
 
     def start(self, store: Store, every: str | None = None) -> StreamingQuery:
         """Start or resume: run ``every`` so often (``"5 minutes"``), or until caught up.
 
-        The stream's checkpoint lies in the store, which therefore serves one live table only.
+        The stream's checkpoint lies in the store, which therefore serves one live table only,
+        always with the same settings.
         """
+        checkpoint = f"{store.root}/_checkpoint"
+        identity = f"{self.name} {self.params or ''}".strip()
+        if holds := store.latest().notes.get("live_table"):
+            if holds != identity:
+                raise ValueError(f"{store.root} holds {holds}; use another output for {identity}")
+            if not FileSystem(store.spark, checkpoint).exists(checkpoint):
+                raise ValueError(f"{checkpoint} is gone, so rows would count twice; start anew")
 
         def on_batch(batch: DataFrame, number: int) -> None:
             if number <= store.latest().notes.get("batch", -1):
@@ -60,12 +74,12 @@ class LiveTable:
                 return
             with store.change() as draft:
                 self.apply(batch, draft)
-                draft.notes["batch"] = number
+                draft.notes.update(batch=number, live_table=identity)
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.stream.writeStream.outputMode("update").foreachBatch(on_batch)
         with _state_on_disk(self.stream.sparkSession):
-            return writer.trigger(**trigger).start(checkpointLocation=f"{store.root}/_checkpoint")
+            return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 
     def catch_up(self, store: Store) -> DataFrame:
         """Process all that has arrived since the last run, and return the stored table."""
@@ -82,6 +96,7 @@ def running_totals(
     summarise: Callable[[DataFrame], DataFrame],
     key: Sequence[str],
     figures: Mapping[str, Column] | None = None,
+    params: Params | None = None,
 ) -> LiveTable:
     """A live table of sums per ``key``, with ``figures`` derived from the sums.
 
@@ -98,7 +113,7 @@ def running_totals(
             totals = totals.join(stored, list(key), "left").withColumns(dict(zip(measures, sums)))
         draft.upsert(name, totals.drop("antes").withColumns(dict(figures or {})), key)
 
-    return LiveTable(name, stream, apply)
+    return LiveTable(name, stream, apply, params)
 
 
 @contextmanager

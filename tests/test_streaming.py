@@ -1,6 +1,8 @@
 """Live tables end up equal to their definitions, however the rows arrive and the job fails."""
 
+import os
 import random
+import time
 from dataclasses import replace
 
 import pytest
@@ -36,8 +38,12 @@ class Arrivals:
             write_rows(folder / f"{name}.parquet", name, fixed.get(name, []))
 
     def add(self, rows):
+        """Add a file, dated a month before the previous one as if it had been long on its way."""
         number = len(list(self._inbox.iterdir()))
-        write_rows(self._inbox / f"{number}.parquet", self._streamed, rows)
+        hidden, moment = self._inbox / "_arriving", time.time() - number * 30 * 86400
+        write_rows(hidden, self._streamed, rows)
+        os.utime(hidden, (moment, moment))
+        hidden.rename(self._inbox / f"{number}.parquet")
 
 
 @pytest.mark.parametrize("query", STREAMED, ids=lambda query: query.__name__)
@@ -84,6 +90,27 @@ def test_a_batch_that_fails_halfway_is_counted_once(spark, tmp_path):
     assert_same_rows(table.catch_up(store).select(*figures).collect(), [(3, 0.01)])
 
 
+def test_totals_are_not_continued_with_other_settings(spark, small_dir, tmp_path):
+    queries.live_delivery_hours(spark, small_dir, STANDARD, str(tmp_path))
+    shorter_days = replace(STANDARD, hours_per_day=6)
+    with pytest.raises(ValueError, match="use another output"):
+        queries.live_delivery_hours(spark, small_dir, shorter_days, str(tmp_path))
+
+
+def test_a_running_stream_picks_up_new_files(spark, tmp_path):
+    arrivals, store = Arrivals(tmp_path / "data", ENTRIES, {}), Store(spark, str(tmp_path / "live"))
+    stream = read_stream(spark, arrivals.folder, ENTRIES)
+    table = progress.live_monthly_reports(stream, Tables.read(spark, arrivals.folder))
+    running = table.start(store, every="100 milliseconds")
+    try:
+        for ids, total in (("ab", 2), ("bc", 3)):
+            arrivals.add([{"id": key, "data_progresso": "2025-03-01"} for key in ids])
+            running.processAllAvailable()
+            assert store.latest().read(table.name).first().total_registros == total
+    finally:
+        running.stop()
+
+
 def test_late_entries_do_not_overwrite_and_unusable_ones_are_set_aside(spark, tmp_path):
     delivery = whole_year(id="d", progresso_esperado=10)
     arrivals = Arrivals(tmp_path / "data", ENTRIES, {"planos_entregas_entregas": [delivery]})
