@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from plangauge.functions.arithmetic import percentage
 from plangauge.functions.bands import band_up_to
 from plangauge.functions.periods import within
-from plangauge.indicators.workload import LOAD, against_unit_mean, mean_loads, team_size_band
+from plangauge.indicators.workload import (
+    LOAD,
+    against_unit_mean,
+    mean_loads,
+    person_loads,
+    team_size_band,
+)
 from plangauge.operators.joins import join_parents, sum_by
 from plangauge.params import Params
 from plangauge.plans.deliveries import (
@@ -43,14 +49,13 @@ def completion_by_person_load(tables: Tables, params: Params) -> DataFrame:
     A person's load counts all their deliveries; the rate only those due with a target. A shared
     delivery counts once for each of its people.
     """
-    person = ["unidade_sigla", "id_servidor"]
     due = live_deliveries(tables, params).where(is_eligible() & within("prazo", params.period))
     outcomes = due.select("id_entrega", is_complete().alias("concluida"))
-    assignments = unit_assignments(tables, params).select(*person, "id_entrega").distinct()
-    means = mean_loads(assignments.groupBy(*person).agg(F.count("*").alias(LOAD)))
+    assignments = unit_assignments(tables, params)
+    means = mean_loads(person_loads(assignments))
     loads = (
         join_parents(assignments, outcomes, "id_entrega", "left")
-        .groupBy(*person)
+        .groupBy("unidade_sigla", "id_servidor")
         .agg(
             F.count("*").alias(LOAD),
             F.count("concluida").alias("total_atribuicoes"),

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from plangauge.functions.arithmetic import percentage, rounded
 from plangauge.functions.periods import label_at
-from plangauge.indicators.workload import LOAD, UNIT_MEAN, against_unit_mean, mean_loads, unit_teams
+from plangauge.indicators.workload import (
+    LOAD,
+    UNIT_MEAN,
+    against_unit_mean,
+    mean_loads,
+    person_loads,
+    unit_teams,
+)
 from plangauge.operators.components import connected_groups
 from plangauge.operators.joins import lookup
 from plangauge.operators.periods import POSITION, change_from_previous, per_period, spanning
@@ -19,6 +26,7 @@ from plangauge.plans.hours import hours, link_effort, unit_capacity, unit_worked
 from plangauge.plans.scope import for_all_units, in_chosen_units
 from plangauge.plans.work import (
     by_unit,
+    distinct_assignments,
     staffed_plans,
     unit_assignments,
     with_links,
@@ -36,7 +44,8 @@ def single_owner_share(tables: Tables, params: Params) -> DataFrame:
 def single_owner_trend(tables: Tables, params: Params, cycles: Sequence[Period]) -> DataFrame:
     """``single_owner_share`` in consecutive cycles, with the change from the one before."""
     plans = by_unit(staffed_plans(tables, spanning(params, cycles)), tables, params)
-    shares = _single_owner_counts(per_period(with_links(plans, tables), cycles), [POSITION])
+    assignments = distinct_assignments(per_period(with_links(plans, tables), cycles), [POSITION])
+    shares = _single_owner_counts(assignments, [POSITION])
     return shares.select(
         label_at(POSITION, cycles).alias("ciclo"),
         "unidade_sigla",
@@ -79,8 +88,7 @@ def overloaded_sole_owners(tables: Tables, params: Params) -> DataFrame:
     anywhere. These are the people whose absence would hurt most.
     """
     person = ["unidade_sigla", "id_servidor"]
-    everywhere = unit_assignments(tables, for_all_units(params))
-    assignments = everywhere.select(*person, "id_entrega").distinct()
+    assignments = unit_assignments(tables, for_all_units(params))
     uncovered = _held_by_one(assignments, ["id_entrega"]).withColumn("sem_cobertura", F.lit(True))
     exclusive = (
         _held_by_one(assignments, ["unidade_sigla", "id_entrega"])
@@ -91,7 +99,7 @@ def overloaded_sole_owners(tables: Tables, params: Params) -> DataFrame:
             F.count("sem_cobertura").alias("entregas_sem_cobertura"),
         )
     )
-    loads = assignments.groupBy(*person).agg(F.count("*").alias(LOAD))
+    loads = person_loads(assignments)
     compared = against_unit_mean(loads, mean_loads(loads), tables)
     overloaded = in_chosen_units(compared.where(F.col(LOAD) > F.col(UNIT_MEAN)), params)
     return with_person_name(overloaded.join(exclusive, person), tables).select(

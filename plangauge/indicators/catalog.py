@@ -14,6 +14,7 @@ from plangauge.params import Params, Period
 from plangauge.plans.deliveries import cycle_totals
 from plangauge.plans.evaluations import work_plan_grades
 from plangauge.plans.hours import unit_delivery_effort
+from plangauge.plans.work import unit_assignments
 from plangauge.sources.tables import Tables
 
 
@@ -88,11 +89,13 @@ DELIVERIES_PER_PERSON = Indicator(
     "i05_deliveries_per_person",
     workload.deliveries_per_person,
     ("unidade_sigla", "-qtd_entregas_por_servidor", "nome_servidor", "id_servidor"),
+    basis=unit_assignments,
 )
 RESPONSIBILITY_SIZE = Indicator(
     "i06_responsibility_size",
     workload.responsibility_size,
     ("unidade_sigla", "tamanho_grupo_responsavel"),
+    basis=unit_assignments,
 )
 PLANNED_HOURS = Indicator(
     "i07_planned_hours",

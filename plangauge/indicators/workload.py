@@ -51,9 +51,9 @@ def responsibility_size(tables: Tables, params: Params) -> DataFrame:
 
 
 def person_loads(assignments: DataFrame) -> DataFrame:
-    """The number of distinct deliveries per sigla and person."""
+    """The number of assigned deliveries per sigla and person."""
     return assignments.groupBy("unidade_sigla", "id_servidor").agg(
-        F.min("unidade_nome").alias("unidade_nome"), F.countDistinct("id_entrega").alias(LOAD)
+        F.min("unidade_nome").alias("unidade_nome"), F.count("id_entrega").alias(LOAD)
     )
 
 
@@ -77,10 +77,9 @@ def against_unit_mean(loads: DataFrame, means: DataFrame, tables: Tables) -> Dat
 
 
 def unit_teams(assignments: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """The number of distinct people, ``qtd_servidores``, per ``keys``, sigla and delivery."""
+    """The number of assigned people, ``qtd_servidores``, per ``keys``, sigla and delivery."""
     return assignments.groupBy(*keys, "unidade_sigla", "id_entrega").agg(
-        F.min("unidade_nome").alias("unidade_nome"),
-        F.countDistinct("id_servidor").alias("qtd_servidores"),
+        F.min("unidade_nome").alias("unidade_nome"), F.count("*").alias("qtd_servidores")
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from plangauge.indicators.catalog import INDICATORS, REGIME_SHARE, Indicator, find_indicator
 from plangauge.operators.reshape import stack
 from plangauge.params import Params, Period
+from plangauge.plans.scope import focused
 from plangauge.sources.exports import export
 from plangauge.sources.schemas import SNAPSHOT_TABLES
 from plangauge.sources.store import Version
@@ -62,6 +63,7 @@ def answer_request(
     chosen = find_indicator(indicator)
     if chosen is REGIME_SHARE and params.siglas:
         raise ValueError(f"{chosen.name} covers the whole organisation; ask for {chosen.code}")
+    tables = focused(tables, params)
     rows = chosen.by_period(tables, params, periods) if periods else chosen.ordered(tables, params)
     return export({chosen.name: rows}, params, output, file_format).read(chosen.name)
 

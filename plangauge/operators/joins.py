@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plangauge.sources.workspace import materialize
+
 # Each salt costs a copy of the small side. Adaptive execution splits further what is still large.
 SALTS = 16
 
@@ -78,6 +80,17 @@ def roll_up(rows: DataFrame, parents: DataFrame, key: str, measures: Sequence[st
     return sums.join(parents, key).drop(key)
 
 
+def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """A large table cut down to a few keys, by one scan and no shuffle; otherwise the table as is.
+
+    ``keys`` holds the key columns under the table's names. The rows found are written down, so
+    that later joins know how few they are. This only saves work and never replaces a join.
+    """
+    if fits_broadcast(table) or not fits_broadcast(keys):
+        return table
+    return materialize(table.join(F.broadcast(keys), keys.columns, "left_semi"))
+
+
 def sum_by(
     rows: DataFrame, keys: Sequence[str], measures: Sequence[str], *others: Column
 ) -> DataFrame:

@@ -7,10 +7,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plangauge.functions.text import NOT_INFORMED
-from plangauge.operators.joins import lookup
+from plangauge.functions.text import NOT_INFORMED, or_not_informed
+from plangauge.operators.joins import fits_broadcast, lookup, narrowed
 from plangauge.params import Params
 from plangauge.sources.tables import Tables, undeleted
+from plangauge.sources.workspace import materialize
 
 UNIT = ("unidade_sigla", "unidade_nome")
 
@@ -55,6 +56,31 @@ def with_unit(
     return named if required else named.fillna(NOT_INFORMED, UNIT)
 
 
+def focused(tables: Tables, params: Params) -> Tables:
+    """The tables with only the chosen units and their plans, written down when first used.
+
+    A few units have few plans. Once that is known from the size of the files, the links,
+    deliveries and evaluations are only scanned for them instead of being shuffled. Small tables
+    are left as they are.
+    """
+    if not params.siglas or fits_broadcast(tables.work_plans):
+        return tables
+
+    def open_table(name: str) -> DataFrame:
+        rows = tables[name]
+        if name == "unidades":
+            return materialize(rows.where(or_not_informed("sigla").isin(*params.siglas)))
+        if name in ("planos_trabalhos", "planos_entregas"):
+            chosen = in_chosen_units(with_unit(rows, tables, spread_by="id"), params)
+            return materialize(chosen.drop(*UNIT))
+        if name == "planos_trabalhos_consolidacoes":
+            return narrowed(rows, view.work_plans.selectExpr("id AS plano_trabalho_id"))
+        return rows
+
+    view = Tables(open_table)
+    return view
+
+
 def with_unit_figures(
     rows: DataFrame, figures: DataFrame, tables: Tables, spread_by: str
 ) -> DataFrame:

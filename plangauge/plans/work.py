@@ -6,6 +6,8 @@ not their delivery exists; see ``Tables.without_deleted`` for the stricter readi
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,8 +73,15 @@ def with_links(plans: DataFrame, tables: Tables, keep_unlinked: bool = False) ->
 
 
 def unit_assignments(tables: Tables, params: Params, keep_unlinked: bool = False) -> DataFrame:
-    """Who is linked to which delivery in which unit during the period, repeats included."""
-    return with_links(by_unit(staffed_plans(tables, params), tables, params), tables, keep_unlinked)
+    """Who is linked to which delivery in which sigla during the period, each once."""
+    plans = by_unit(staffed_plans(tables, params), tables, params)
+    return distinct_assignments(with_links(plans, tables, keep_unlinked))
+
+
+def distinct_assignments(links: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """One row per ``keys``, sigla, person and delivery, with the least unit name behind it."""
+    repeats = links.groupBy(*keys, "unidade_sigla", "id_servidor", "id_entrega")
+    return repeats.agg(F.min("unidade_nome").alias("unidade_nome"))
 
 
 def team_sizes(tables: Tables, params: Params) -> DataFrame:

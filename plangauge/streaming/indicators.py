@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from plangauge.functions.arithmetic import rounded
+from plangauge.operators.joins import narrowed
 from plangauge.params import Params
 from plangauge.plans.deliveries import DELIVERY_PLAN
 from plangauge.plans.evaluations import (
@@ -24,10 +25,20 @@ from plangauge.streaming.runner import LiveTable, running_totals
 
 def live_unit_grades(evaluations: DataFrame, tables: Tables, params: Params) -> LiveTable:
     """Each unit's grade histogram, mean and extreme shares, as evaluations arrive."""
+
+    def summarise(batch: DataFrame) -> DataFrame:
+        consolidations = narrowed(tables.consolidations, batch.select(CONSOLIDATION).toDF("id"))
+        touched = {
+            "avaliacoes": batch,
+            "planos_trabalhos_consolidacoes": consolidations,
+            "planos_trabalhos": _plans_of(consolidations, tables),
+        }
+        return unit_grades(tables.replacing(touched), params)
+
     return running_totals(
         "unit_grades",
         evaluations.select("id", CONSOLIDATION, DELIVERY_PLAN, GRADE_ROW, "deleted_at"),
-        lambda batch: unit_grades(tables.replacing({"avaliacoes": batch}), params),
+        summarise,
         key=UNIT,
         figures={
             "media_nota_pt": mean_grade(),
@@ -43,11 +54,20 @@ def live_delivery_hours(links: DataFrame, tables: Tables, params: Params) -> Liv
 
     The exact effort is stored beside the rounded hours, so rounding never accumulates.
     """
+
+    def summarise(batch: DataFrame) -> DataFrame:
+        touched = {"planos_trabalhos_entregas": batch, "planos_trabalhos": _plans_of(batch, tables)}
+        return delivery_effort(tables.replacing(touched), params)
+
     return running_totals(
         "delivery_hours",
         links.select(PLAN, "plano_entrega_entrega_id", "forca_trabalho"),
-        lambda new: delivery_effort(tables.replacing({"planos_trabalhos_entregas": new}), params),
+        summarise,
         key=["id_entrega"],
         figures={"total_horas": rounded(hours("esforco", params))},
         params=params,
     )
+
+
+def _plans_of(rows: DataFrame, tables: Tables) -> DataFrame:
+    return narrowed(tables.work_plans, rows.select(PLAN).toDF("id"))

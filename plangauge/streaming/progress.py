@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plangauge.functions.bands import first_match
-from plangauge.operators.joins import sum_by
+from plangauge.operators.joins import narrowed, sum_by
 from plangauge.plans.deliveries import DELIVERY_PLAN, described, is_eligible
 from plangauge.plans.progress import ENTRY, latest_entry, progress_entries
 from plangauge.plans.scope import with_unit
@@ -38,7 +38,8 @@ def live_latest_progress(entries: DataFrame, tables: Tables) -> LiveTable:
     def apply(batch: DataFrame, draft: Draft) -> None:
         sound = batch.where(F.col("motivo").isNull())
         newest = sound.groupBy("id_entrega").agg(latest_entry().alias("novo"))
-        with cached(newest.join(targets, "id_entrega", "left")) as matched:
+        touched = narrowed(targets, sound.select("id_entrega"))
+        with cached(newest.join(touched, "id_entrega", "left")) as matched:
             unknown = matched.where(F.col("existe").isNull())
             orphans = sound.join(unknown, "id_entrega", "left_semi")
             set_aside = batch.where(F.col("motivo").isNotNull()).unionByName(orphans).distinct()
@@ -69,7 +70,8 @@ def live_monthly_reports(entries: DataFrame, tables: Tables) -> LiveTable:
 
     def summarise(rows: DataFrame) -> DataFrame:
         for key, parents in steps.items():
-            rows = sum_by(rows, [key, "mes"], counts).join(parents, key, "left")
+            touched = narrowed(parents, rows.select(key))
+            rows = sum_by(rows, [key, "mes"], counts).join(touched, key, "left")
         per_unit = with_unit(sum_by(rows, ["unidade_id", "mes"], counts), tables)
         return sum_by(per_unit, ["mes", "unidade_sigla"], counts)
 
@@ -80,6 +82,7 @@ def _store_newer(candidates: DataFrame, draft: Draft) -> None:
     """Upsert each delivery's entry ``novo``, unless the stored one is at least as recent."""
     if LATEST in draft.names:
         stored = draft.read(LATEST).select("id_entrega", F.struct(*ENTRY).alias("atual"))
+        stored = narrowed(stored, candidates.select("id_entrega"))
         is_newer = F.col("atual").isNull() | (F.col("novo") > F.col("atual"))
         candidates = candidates.join(stored, "id_entrega", "left").where(is_newer)
     reached = F.when(is_eligible(), F.col("novo.progresso_realizado") >= F.col("meta_planejada"))

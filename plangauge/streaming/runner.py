@@ -4,23 +4,28 @@ Each micro-batch goes through the same functions as a batch run, so it is pre-ag
 on hot keys in the same way. Its effect and its number are then stored in one change, which makes
 a batch that Spark replays after a failure recognisable. No watermark is set: nothing is ever too
 late to count.
+
+The large tables that a small batch meets are first ``narrowed`` to its keys, so they are scanned
+but not shuffled for every batch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from plangauge.operators.joins import fits_broadcast, narrowed
 from plangauge.params import Params
 from plangauge.sources.filesystem import FileSystem
 from plangauge.sources.schemas import SCHEMAS
 from plangauge.sources.store import Draft, Store
 from plangauge.sources.tables import table_path
+from plangauge.sources.workspace import cached
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -72,7 +77,8 @@ class LiveTable:
                 # Already stored, but Spark rebuilds the stream's own state by running the batch.
                 batch.write.format("noop").mode("append").save()
                 return
-            with store.change() as draft:
+            held = cached(batch) if fits_broadcast(batch) else nullcontext()
+            with held, store.change() as draft:
                 self.apply(batch, draft)
                 draft.notes.update(batch=number, live_table=identity)
 
@@ -109,6 +115,7 @@ def running_totals(
         if name in draft.names:
             measures = [column for column in totals.columns if column not in key]
             stored = draft.read(name).select(*key, F.struct(*measures).alias("antes"))
+            stored = narrowed(stored, totals.select(*key))
             sums = (F.col(each) + F.zeroifnull(f"antes.{each}") for each in measures)
             totals = totals.join(stored, list(key), "left").withColumns(dict(zip(measures, sums)))
         draft.upsert(name, totals.drop("antes").withColumns(dict(figures or {})), key)

@@ -37,6 +37,14 @@ def cluster_like(spark: SparkSession) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def tight_broadcast(spark: SparkSession) -> SparkSession:
+    """A session in which most medium tables exceed a broadcast but a few of their rows fit."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "60k")
+    return session
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))

@@ -1,6 +1,7 @@
 """Properties of the query plans that decide whether they hold up on a large cluster."""
 
 import re
+from dataclasses import replace
 
 import pytest
 
@@ -9,8 +10,10 @@ from plangauge.analyses import queries as analyses
 from plangauge.audits import queries as audits
 from plangauge.indicators import catalog, hours, workload
 from plangauge.params import STANDARD
+from plangauge.plans.scope import focused
 from plangauge.registry import queries_in
 from plangauge.sources.workspace import cached
+from tests.comparison import assert_same_rows
 from tests.sample_data import whole_year, write_tables
 
 ITERATIVE = {"unit_paths", "unit_rollup", "cascade_hours", "collaboration_groups"}
@@ -76,3 +79,15 @@ def test_links_are_joined_once_and_a_hot_plan_is_split(spark, tmp_path, include_
     assert sum(row[workload.LOAD] for row in loads.collect()) == 6000
     joins_on_plan = re.findall(r"Join(\(skew=true\))? \[plano_trabalho_id", plan_of(loads))
     assert joins_on_plan == ["(skew=true)"]
+
+
+@pytest.mark.parametrize("code", ["i01", "i02", "i05", "i08", "i12"])
+def test_a_request_for_small_units_shuffles_no_large_table(tight_broadcast, medium_dir, code):
+    tables, compute = Tables.read(tight_broadcast, medium_dir), catalog.find_indicator(code).compute
+    some = tables.units.where("sigla < 'B'").select("sigla").collect()
+    params = replace(STANDARD, siglas=("N.I.", *(row.sigla for row in some)))
+    result = compute(focused(tables, params), params)
+    assert "hashpartitioning(plano_" not in plan_of(result)
+    expected = compute(tables, params).collect()
+    assert expected
+    assert_same_rows(result.collect(), expected)

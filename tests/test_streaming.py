@@ -4,15 +4,19 @@ import os
 import random
 import time
 from dataclasses import replace
+from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from plangauge import Tables
 from plangauge.definitions import definition_of
+from plangauge.operators import joins
 from plangauge.params import STANDARD
 from plangauge.sources.schemas import SCHEMAS
 from plangauge.sources.store import Store
+from plangauge.sources.tables import table_path
 from plangauge.streaming import indicators, progress, queries
 from plangauge.streaming.runner import read_stream
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -67,6 +71,19 @@ def test_shuffled_arrivals_restarts_and_a_replayed_batch(spark, tmp_path, query)
     assert Store(spark, str(output)).latest().number == 3
 
 
+@pytest.mark.parametrize("query", STREAMED, ids=lambda query: query.__name__)
+def test_small_batches_fetch_only_their_rows(tight_broadcast, medium_dir, tmp_path, query):
+    tables = {name: pq.read_table(table_path(medium_dir, name)).to_pylist() for name in SCHEMAS}
+    rows = tables[STREAMED[query]]
+    arrivals = Arrivals(tmp_path / "data", STREAMED[query], tables)
+    with mock.patch.object(joins, "materialize", wraps=joins.materialize) as fetches:
+        for batch in (rows[:80:2], rows[1:80:2]):
+            arrivals.add(batch)
+            result = query(tight_broadcast, arrivals.folder, output=str(tmp_path / "live"))
+    assert fetches.call_count >= 2
+    assert_matches_sql(result, definition_of(query), arrivals.folder)
+
+
 def test_a_batch_that_fails_halfway_is_counted_once(spark, tmp_path):
     plan = {"id": "pt", "data_inicio": "2025-01-02", "data_fim": "2025-01-02"}
     arrivals = Arrivals(tmp_path / "data", LINKS, {"planos_trabalhos": [plan]})
