@@ -174,9 +174,7 @@ def deliveries_per_person_with_unlinked(
     spark: SparkSession, data_dir: str, params: Params = STANDARD
 ) -> DataFrame:
     """Deliveries per person, people without any included."""
-    tables = Tables.read(spark, data_dir)
-    loads = workload.deliveries_per_person(tables, params, include_unlinked=True)
-    return loads.drop("unidade_nome")
+    return workload.deliveries_per_person_with_unlinked(Tables.read(spark, data_dir), params)
 
 
 def plan_hours(

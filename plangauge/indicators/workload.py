@@ -16,25 +16,26 @@ from plangauge.sources.tables import Tables
 
 LOAD = "qtd_entregas_por_servidor"
 UNIT_MEAN = "media_entregas_por_servidor_unidade"
+_PERSON_FIGURES = ("id_servidor", "nome_servidor", LOAD, UNIT_MEAN, "posicao_relativa_media")
 
 # Team size bands and the most people that each holds.
 TEAM_SIZES = {"0 servidores": 0, "1 servidor": 1, "2 servidores": 2, "3 servidores": 3}
 LARGEST_TEAMS = "4+ servidores"
 
 
-def deliveries_per_person(
-    tables: Tables, params: Params, include_unlinked: bool = False
-) -> DataFrame:
-    """The distinct deliveries that each person carries in a sigla, against the sigla's mean.
+def deliveries_per_person(tables: Tables, params: Params) -> DataFrame:
+    """The distinct deliveries that each person carries in a sigla, against the sigla's mean."""
+    loads = person_loads(unit_assignments(tables, params))
+    # With the means reading the same columns as the result, Spark computes the loads only once.
+    compared = against_unit_mean(loads, mean_loads(loads, counting="unidade_nome"), tables)
+    return with_person_name(compared, tables).select(*UNIT, *_PERSON_FIGURES)
 
-    With ``include_unlinked``, people whose plans name no delivery show with 0 and lower the mean.
-    """
-    loads = person_loads(unit_assignments(tables, params, keep_unlinked=include_unlinked))
-    # With the means reading every column of the loads too, Spark computes the loads only once.
-    means = mean_loads(loads, counting="unidade_nome")
-    return with_person_name(against_unit_mean(loads, means, tables), tables).select(
-        *UNIT, "id_servidor", "nome_servidor", LOAD, UNIT_MEAN, "posicao_relativa_media"
-    )
+
+def deliveries_per_person_with_unlinked(tables: Tables, params: Params) -> DataFrame:
+    """The same, but people whose plans name no delivery show with 0 and lower the mean."""
+    loads = person_loads(unit_assignments(tables, params, keep_unlinked=True))
+    compared = against_unit_mean(loads, mean_loads(loads), tables)
+    return with_person_name(compared, tables).select("unidade_sigla", *_PERSON_FIGURES)
 
 
 def responsibility_size(tables: Tables, params: Params) -> DataFrame:

@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plangauge.functions.bands import first_match
-from plangauge.operators.joins import narrowed, sum_by
+from plangauge.operators.joins import fits_broadcast, lookup, narrowed, sum_by
 from plangauge.plans.deliveries import DELIVERY_PLAN, described, is_eligible
 from plangauge.plans.progress import ENTRY, latest_entry, progress_entries
 from plangauge.plans.scope import with_unit
 from plangauge.sources.store import Draft
 from plangauge.sources.tables import Tables, undeleted
-from plangauge.sources.workspace import cached
+from plangauge.sources.workspace import cached, materialize
 from plangauge.streaming.runner import LiveTable, running_totals
 
 LATEST = "latest_progress"
 QUARANTINE = "quarantine"
+_ID = "id_progresso"
 
 
 def live_latest_progress(entries: DataFrame, tables: Tables) -> LiveTable:
@@ -40,11 +41,7 @@ def live_latest_progress(entries: DataFrame, tables: Tables) -> LiveTable:
         newest = sound.groupBy("id_entrega").agg(latest_entry().alias("novo"))
         touched = narrowed(targets, sound.select("id_entrega"))
         with cached(newest.join(touched, "id_entrega", "left")) as matched:
-            unknown = matched.where(F.col("existe").isNull())
-            orphans = sound.join(unknown, "id_entrega", "left_semi")
-            set_aside = batch.where(F.col("motivo").isNotNull()).unionByName(orphans).distinct()
-            reasons = set_aside.fillna("entrega_desconhecida", "motivo")
-            draft.upsert(QUARANTINE, reasons, ["id_progresso"])
+            _set_aside(batch, matched.where(F.col("existe").isNull()).select("id_entrega"), draft)
             _store_newer(matched.where(F.col("existe").isNotNull()), draft)
 
     return LiveTable(LATEST, judged, apply)
@@ -57,7 +54,7 @@ def live_monthly_reports(entries: DataFrame, tables: Tables) -> LiveTable:
     late = F.trunc(F.col("created_at").cast("date"), "month") > month
     dated = progress_entries(undeleted(entries)).where(F.col("data_progresso").isNotNull())
     reports = dated.select(
-        "id_progresso",
+        _ID,
         "id_entrega",
         month.alias("mes"),
         F.when(late, 1).otherwise(0).alias("registros_tardios"),
@@ -78,6 +75,17 @@ def live_monthly_reports(entries: DataFrame, tables: Tables) -> LiveTable:
     return running_totals("monthly_reports", first_arrivals, summarise, ["mes", "unidade_sigla"])
 
 
+def _set_aside(batch: DataFrame, unknown: DataFrame, draft: Draft) -> None:
+    """Quarantine the entries that have a defect or name one of the ``unknown`` deliveries."""
+    if not fits_broadcast(unknown):
+        # They are few as a rule, and once that is known the batch need not be shuffled.
+        unknown = materialize(unknown)
+    has_defect = F.col("motivo").isNotNull()
+    orphans = lookup(batch.where(~has_defect), unknown, "id_entrega", "inner", spread_by=_ID)
+    entries = batch.where(has_defect).unionByName(orphans.fillna("entrega_desconhecida", "motivo"))
+    draft.upsert(QUARANTINE, entries.distinct(), [_ID])
+
+
 def _store_newer(candidates: DataFrame, draft: Draft) -> None:
     """Upsert each delivery's entry ``novo``, unless the stored one is at least as recent."""
     if LATEST in draft.names:

@@ -110,7 +110,7 @@ def test_loads_are_compared_with_the_units_mean(tables_of):
         ("bia", 4.0, "Na media"),
         ("caio", 4.0, "Acima da media"),
     ]
-    everyone = workload.deliveries_per_person(tables, STANDARD, include_unlinked=True)
+    everyone = workload.deliveries_per_person_with_unlinked(tables, STANDARD)
     assert ("bia", 3.0, "Acima da media") in rows_of(everyone, *columns)
 
 

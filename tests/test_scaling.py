@@ -60,8 +60,10 @@ def test_indicators_pick_up_their_cached_basis(cluster_like, small_dir, indicato
         assert "InMemoryRelation" in plan_of(indicator.compute(tables, STANDARD))
 
 
-@pytest.mark.parametrize("include_unlinked", [False, True])
-def test_links_are_joined_once_and_a_hot_plan_is_split(spark, tmp_path, include_unlinked):
+@pytest.mark.parametrize(
+    "compute", [workload.deliveries_per_person, workload.deliveries_per_person_with_unlinked]
+)
+def test_links_are_joined_once_and_a_hot_plan_is_split(spark, tmp_path, compute):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
@@ -75,7 +77,7 @@ def test_links_are_joined_once_and_a_hot_plan_is_split(spark, tmp_path, include_
     )
     tables = Tables.read(session, write_tables(tmp_path, planos_trabalhos=plans))
     tables = tables.replacing({"planos_trabalhos_entregas": links})
-    loads = workload.deliveries_per_person(tables, STANDARD, include_unlinked)
+    loads = compute(tables, STANDARD)
     assert sum(row[workload.LOAD] for row in loads.collect()) == 6000
     joins_on_plan = re.findall(r"Join(\(skew=true\))? \[plano_trabalho_id", plan_of(loads))
     assert joins_on_plan == ["(skew=true)"]
