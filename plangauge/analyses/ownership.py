@@ -32,8 +32,8 @@ from plangauge.plans.work import (
     with_links,
     with_person_name,
 )
+from plangauge.runtime.workspace import materialize
 from plangauge.sources.tables import Tables
-from plangauge.sources.workspace import materialize
 
 
 def single_owner_share(tables: Tables, params: Params) -> DataFrame:

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plangauge.functions.arithmetic import difference, percentage
@@ -13,6 +12,7 @@ from plangauge.functions.text import NOT_INFORMED
 from plangauge.indicators.hours import delivery_hours, hours_share
 from plangauge.indicators.regime import regime_share_by_unit
 from plangauge.indicators.workload import UNIT_MEAN, unit_mean_loads
+from plangauge.operators.correlation import correlations
 from plangauge.operators.reshape import stack
 from plangauge.params import Params
 from plangauge.plans.deliveries import rated_units
@@ -73,10 +73,10 @@ def regime_performance(tables: Tables, params: Params) -> DataFrame:
     staffed = unit_panel(tables, params).where(F.col("regime_predominante").isNotNull())
     return staffed.groupBy("regime_predominante").agg(
         F.count("*").alias("total_unidades"),
-        F.avg("taxa_cumprimento_perc").alias("media_cumprimento"),
-        F.avg("score_atingimento_perc").alias("media_score"),
-        F.avg("media_entregas").alias("media_carga"),
-        F.avg("media_nota_pt").alias("media_nota"),
+        _mean("taxa_cumprimento_perc").alias("media_cumprimento"),
+        _mean("score_atingimento_perc").alias("media_score"),
+        _mean("media_entregas").alias("media_carga"),
+        _mean("media_nota_pt").alias("media_nota"),
     )
 
 
@@ -88,8 +88,9 @@ def figure_correlations(tables: Tables, params: Params) -> DataFrame:
     shares = hours_share(tables, params).groupBy(_SIGLA)
     concentration = shares.agg(F.max("proporcao_horas_perc").alias("concentracao_horas"))
     figures = unit_panel(tables, params).join(concentration, _SIGLA, "left")
-    pairs = ", ".join(_correlation(*pair) for pair in combinations(CORRELATED_FIGURES, 2))
-    return figures.selectExpr(f"array({pairs}) AS pares").select(F.inline("pares"))
+    return correlations(figures, CORRELATED_FIGURES, places=2).toDF(
+        "indicador_a", "indicador_b", "total_unidades", "correlacao"
+    )
 
 
 def deleted_rows_effect(tables: Tables, params: Params) -> DataFrame:
@@ -117,15 +118,9 @@ def _main_regimes(tables: Tables, params: Params) -> DataFrame:
     )
 
 
-def _correlation(one: str, other: str) -> str:
-    """A struct of aggregates for one pair. Spark's ``corr`` raises on a constant in ANSI mode."""
-    x, y = f"nvl2({other}, {one}, NULL)", f"nvl2({one}, {other}, NULL)"
-    varies = f"min({x}) < max({x}) AND min({y}) < max({y})"
-    pearson = f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))"
-    return (
-        f"struct('{one}' AS indicador_a, '{other}' AS indicador_b, count({x}) AS total_unidades,"
-        f" IF({varies}, {pearson}, NULL) AS correlacao)"
-    )
+def _mean(figure: str) -> Column:
+    """The mean of a rounded figure, summed as decimals so that the order of rows cannot show."""
+    return F.expr(f"try_divide(double(sum({figure}::DECIMAL(18, 2))), count({figure}))")
 
 
 def _headline_figures(tables: Tables, params: Params) -> DataFrame:

@@ -11,12 +11,17 @@ WITH figures (name) AS (
             FROM hours_share GROUP BY ALL
         ) USING (unidade_sigla)
     ) ON COLUMNS(* EXCLUDE unidade_sigla)
+), hundredths (indicador_a, indicador_b, x, y) AS (
+    SELECT a.name, b.name, (100 * one.value)::HUGEINT, (100 * other.value)::HUGEINT
+    FROM figures AS a
+    JOIN figures AS b ON a.name < b.name
+    LEFT JOIN (readings AS one JOIN readings AS other USING (unidade_sigla))
+      ON one.name = a.name AND other.name = b.name
 )
-SELECT a.name AS indicador_a, b.name AS indicador_b, count(y.value) AS total_unidades,
-       if(min(x.value) < max(x.value) AND min(y.value) < max(y.value), corr(x.value, y.value), NULL)
-           AS correlacao
-FROM figures AS a
-JOIN figures AS b ON a.name < b.name
-LEFT JOIN (readings AS x JOIN readings AS y USING (unidade_sigla))
-  ON x.name = a.name AND y.name = b.name
+SELECT indicador_a, indicador_b, count(x) AS total_unidades,
+       (count(x) * sum(x * y) - sum(x) * sum(y))::DOUBLE / nullif(sqrt(
+           (count(x) * sum(x * x) - sum(x) * sum(x))::DOUBLE
+           * (count(x) * sum(y * y) - sum(y) * sum(y))::DOUBLE
+       ), 0) AS correlacao
+FROM hundredths
 GROUP BY ALL

@@ -20,7 +20,7 @@ from plangauge.jobs import axes, history, report, snapshot
 from plangauge.models import queries as models
 from plangauge.params import Params, Period, half_years, planning_cycles
 from plangauge.registry import queries_in
-from plangauge.session import build_session
+from plangauge.runtime.session import build_session
 from plangauge.sources.database import Database
 from plangauge.sources.exports import export
 from plangauge.sources.formats import FORMATS

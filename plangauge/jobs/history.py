@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from plangauge.analyses.execution import completion_by_cycle
 from plangauge.operators.reshape import stack
 from plangauge.params import Params, Period
+from plangauge.runtime.workspace import cached
 from plangauge.sources.schemas import SourceError
 from plangauge.sources.store import Store
 from plangauge.sources.tables import Tables
-from plangauge.sources.workspace import cached
 
 HISTORY = "completion_history"
 

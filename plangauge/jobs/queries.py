@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plangauge.jobs import axes, history, report, snapshot
 from plangauge.params import STANDARD, TWO_YEARS, Params, planning_cycles
+from plangauge.runtime.workspace import new_folder
 from plangauge.sources.store import Store
 from plangauge.sources.tables import Tables
-from plangauge.sources.workspace import new_folder
 
 HEAD_OFFICE_FIRST_CYCLE = Params(planning_cycles(STANDARD.period)[0], siglas=("CENTRAL",))
 

@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plangauge.indicators.catalog import INDICATORS, REGIME_SHARE, Indicator, find_indicator
-from plangauge.operators.reshape import stack
+from plangauge.operators.reshape import one_row, stack
 from plangauge.params import Params, Period
 from plangauge.plans.scope import focused
+from plangauge.runtime.workspace import cached
 from plangauge.sources.exports import export
 from plangauge.sources.schemas import SNAPSHOT_TABLES
 from plangauge.sources.store import Version
 from plangauge.sources.tables import Tables
-from plangauge.sources.workspace import cached
 
 REPORT_TABLES = tuple(name for name in SNAPSHOT_TABLES if name != "tipos_avaliacoes")
 
@@ -79,7 +79,7 @@ def _summary(exports: Version) -> DataFrame:
         )
         for name in names
     )
-    listed = rows.sparkSession.range(0, 1, numPartitions=1).select(F.explode(F.lit(names)))
+    listed = one_row(rows.sparkSession).select(F.explode(F.lit(names)))
     siglas = F.when(F.col("indicador") != REGIME_SHARE.name, F.countDistinct("unidade_sigla"))
     return (
         stack([rows, listed.toDF("indicador")])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plangauge.operators.regression import least_squares
+from plangauge.operators.reshape import one_row
 from plangauge.params import Params
 from plangauge.plans.deliveries import eligible_deliveries
 from plangauge.plans.hours import hours, link_effort, worked_plans
@@ -36,6 +37,6 @@ def attainment_factors(tables: Tables, params: Params) -> DataFrame:
         F.struct(F.lit(term).alias("termo"), F.lit(value).cast("double").alias("coeficiente"))
         for term, value in zip(["intercepto", *predictors], fit.coefficients)
     )
-    return deliveries.sparkSession.range(0, 1, numPartitions=1).select(
+    return one_row(deliveries.sparkSession).select(
         F.inline(F.array(*terms)), F.lit(fit.rows).cast("long").alias("total_entregas")
     )

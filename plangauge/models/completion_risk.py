@@ -24,8 +24,8 @@ from plangauge.plans.deliveries import (
     is_eligible,
     live_deliveries,
 )
+from plangauge.runtime.workspace import cached, materialize
 from plangauge.sources.tables import Tables
-from plangauge.sources.workspace import cached, materialize
 
 # A unit's record is blended with this many deliveries at the overall rate, so that a unit with
 # few deliveries is not judged by chance.

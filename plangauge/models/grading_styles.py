@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from plangauge.operators.clustering import k_means
 from plangauge.params import Params
 from plangauge.plans.evaluations import GRADE_COUNTS, graded_total, work_plan_grades
+from plangauge.runtime.workspace import materialize
 from plangauge.sources.tables import Tables
-from plangauge.sources.workspace import materialize
 
 
 def grading_styles(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from plangauge.operators.hierarchy import chain_ends
 from plangauge.operators.joins import join_parents
-from plangauge.sources.workspace import materialize
+from plangauge.runtime.workspace import materialize
 
 
 def connected_groups(memberships: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from plangauge.operators.joins import join_parents
 from plangauge.operators.reshape import stack
-from plangauge.sources.workspace import materialize, materialize_split
+from plangauge.runtime.workspace import materialize, materialize_split
 
 
 def resolve_roots(nodes: DataFrame) -> DataFrame:

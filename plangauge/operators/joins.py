@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plangauge.sources.workspace import materialize
+from plangauge.runtime.workspace import materialize
 
 # Each salt costs a copy of the small side. Adaptive execution splits further what is still large.
 SALTS = 16

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -14,6 +14,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
 
 
+def one_row(spark: SparkSession) -> DataFrame:
+    """A single row without columns, to select constants from."""
+    return spark.range(0, 1, numPartitions=1).select()
+
+
 def with_overall(summary: DataFrame, name: str, aggregate: Column) -> DataFrame:
     """Put an aggregate over all rows beside each row.
 

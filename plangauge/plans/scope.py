@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from plangauge.functions.text import NOT_INFORMED, or_not_informed
 from plangauge.operators.joins import fits_broadcast, lookup, narrowed
 from plangauge.params import Params
+from plangauge.runtime.workspace import materialize
 from plangauge.sources.tables import Tables, undeleted
-from plangauge.sources.workspace import materialize
 
 UNIT = ("unidade_sigla", "unidade_nome")
 

@@ -8,8 +8,8 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame
 
 from plangauge.params import Params
+from plangauge.runtime.workspace import new_folder
 from plangauge.sources.store import Store, Version
-from plangauge.sources.workspace import new_folder
 
 
 def export(

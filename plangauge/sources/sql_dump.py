@@ -15,16 +15,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from plangauge.sources.filesystem import FileSystem
+from plangauge.runtime.filesystem import FileSystem
+from plangauge.runtime.workspace import new_folder
 from plangauge.sources.schemas import MOMENT, SCHEMAS, TEXT, SourceError
-from plangauge.sources.workspace import new_folder
 
 # The patterns are possessive, so they take linear time and constant stack on values of any length.
 _QUOTED = r"'(?:[^'\\]++|\\.)*+'"
 _ROW = rf"\((?:[^()']++|{_QUOTED})*+\)"
 _VALUE = rf"(?s)(?:[^(),']++|{_QUOTED})++"
 _NAME = r"(?:`?\w+`?\.)?`?(\w+)`?"
-_INSERT = rf"(?is)\A(?:INSERT|REPLACE)(?:\s+IGNORE)?\s+INTO\s+{_NAME}\s*(?:\(([^)]*)\))?\s*VALUES"
+_INTO = rf"(?is)\A(?:INSERT|REPLACE)(?:\s+(?:DELAYED|IGNORE))*\s+INTO\s+{_NAME}"
+_INSERT = rf"{_INTO}\s*(?:\(([^)]*)\))?\s*VALUES"
 # The next row with the comma or final semicolon after it. Whatever else remains gives an empty row.
 _NEXT_ROW = rf"(?s)\s*+({_ROW})\s*+(?:,(?!\s*+\z)|;\s*+\z)|.+"
 
@@ -33,6 +34,7 @@ _DEFINITION_LINE = r"\A(?:CREATE TABLE |\s+`\w+` |\))"
 _DEFINITION = re.compile(rf"^CREATE TABLE (?:IF NOT EXISTS )?{_NAME} \((.*?)^\)", re.M | re.S)
 _DEFINED_COLUMN = re.compile(r"^\s+`(\w+)` ", re.M)
 _DEFINITIONS = "table-definitions"
+_MAX_DEFINITION_LINES = 200_000
 
 # What a backslash and a letter stand for inside a quoted value.
 _ESCAPES = {"0": "\0", "b": "\b", "t": "\t", "n": "\n", "r": "\r", "Z": "\x1a"}
@@ -66,7 +68,7 @@ def read_dump(
 def _split_statements(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """One ``texto`` per inserted row of the named tables and per line of a table definition."""
     line = F.col("value")
-    table = F.regexp_extract(line, _INSERT, 1)
+    table = F.regexp_extract(line, _INTO, 1)
     defines = line.rlike(_DEFINITION_LINE)
     place = F.struct(
         "_metadata.file_path",
@@ -86,8 +88,10 @@ def _split_statements(lines: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def _defined_columns(lines: DataFrame) -> dict[str, list[str]]:
     """Each table's columns in order. The lines collected grow with the schema, not the data."""
-    in_order = sorted(lines.select("lugar", "texto").collect())
-    text = "\n".join(line.texto for line in in_order)
+    found = lines.select("lugar", "texto").take(_MAX_DEFINITION_LINES + 1)
+    if len(found) > _MAX_DEFINITION_LINES:
+        raise SourceError(f"over {_MAX_DEFINITION_LINES} lines look like table definitions")
+    text = "\n".join(line.texto for line in sorted(found))
     return {name: _DEFINED_COLUMN.findall(body) for name, body in _DEFINITION.findall(text)}
 
 

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plangauge.operators.reshape import stack
-from plangauge.sources.concurrency import map_concurrently
-from plangauge.sources.filesystem import FileSystem
+from plangauge.runtime.concurrency import map_concurrently
+from plangauge.runtime.filesystem import FileSystem
 from plangauge.sources.formats import FORMATS
 from plangauge.sources.schemas import SourceError
 

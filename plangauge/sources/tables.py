@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from plangauge.operators.spelling import unify_spelling
-from plangauge.sources.concurrency import map_concurrently
+from plangauge.runtime.concurrency import map_concurrently
 from plangauge.sources.formats import FORMATS
 from plangauge.sources.schemas import SCHEMAS, SourceError, schema_problems
 from plangauge.sources.store import Store

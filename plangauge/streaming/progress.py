@@ -10,9 +10,9 @@ from plangauge.operators.joins import fits_broadcast, lookup, narrowed, sum_by
 from plangauge.plans.deliveries import DELIVERY_PLAN, described, is_eligible
 from plangauge.plans.progress import ENTRY, latest_entry, progress_entries
 from plangauge.plans.scope import with_unit
+from plangauge.runtime.workspace import cached, materialize
 from plangauge.sources.store import Draft
 from plangauge.sources.tables import Tables, undeleted
-from plangauge.sources.workspace import cached, materialize
 from plangauge.streaming.runner import LiveTable, running_totals
 
 LATEST = "latest_progress"

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from plangauge.params import STANDARD, Params
 from plangauge.plans.evaluations import TOTAL
 from plangauge.plans.scope import UNIT
+from plangauge.runtime.workspace import new_folder
 from plangauge.sources.store import Store
 from plangauge.sources.tables import Tables
-from plangauge.sources.workspace import new_folder
 from plangauge.streaming import indicators, progress
 from plangauge.streaming.runner import LiveTable, read_stream
 

@@ -21,11 +21,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plangauge.operators.joins import fits_broadcast, narrowed
 from plangauge.params import Params
-from plangauge.sources.filesystem import FileSystem
+from plangauge.runtime.filesystem import FileSystem
+from plangauge.runtime.workspace import cached
 from plangauge.sources.schemas import SCHEMAS
 from plangauge.sources.store import Draft, Store
 from plangauge.sources.tables import table_path
-from plangauge.sources.workspace import cached
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

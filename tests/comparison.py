@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import math
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -36,19 +36,7 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> None:
 
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
-    """The same rows in any order; doubles may differ by the residue of summing in another order."""
-    actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
-    for got, wanted in zip(actual, expected):
-        assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
-    assert len(actual) == len(expected)
-
-
-def _sort_key(row: tuple) -> list:
-    values = (round(value, 6) if isinstance(value, float) else value for value in row)
-    return [(value is not None, value) for value in values]
-
-
-def _same(got: object, wanted: object) -> bool:
-    if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-12, abs_tol=1e-12)
-    return got == wanted
+    """Exactly the same rows, in any order."""
+    actual, expected = (Counter(map(tuple, rows)) for rows in (actual, expected))
+    extra, missing = list(actual - expected), list(expected - actual)
+    assert not extra and not missing, f"extra: {extra[:3]!s:.900}, missing: {missing[:3]!s:.900}"

@@ -9,12 +9,13 @@ import pytest
 
 from plangauge.operators.clustering import k_means
 from plangauge.operators.components import connected_groups
+from plangauge.operators.correlation import correlations
 from plangauge.operators.hierarchy import ancestors, resolve_roots
 from plangauge.operators.joins import SALTS, fits_broadcast, lookup
 from plangauge.operators.ordering import value_changes
 from plangauge.operators.regression import least_squares
 from plangauge.operators.spelling import unify_spelling
-from plangauge.sources.workspace import materialize
+from plangauge.runtime.workspace import materialize
 from tests.brute_force import assert_settled_clusters, least_connected, walk_up
 from tests.comparison import assert_same_rows
 
@@ -126,6 +127,15 @@ def test_fewer_distinct_points_than_groups(spark):
     assert_settled_clusters(points, [row.group for row in rows], [row.distance for row in rows], 4)
 
 
+def test_correlations_match_numpy_over_complete_pairs(spark):
+    data = np.random.default_rng(7).normal([9_000_000, -3], [50, 1], size=(50, 2)).round(2)
+    rows = [(a, b, 0.1) for a, b in data.tolist()] + [(None, None, 7.0), (1.0, None, 0.1)]
+    frame = spark.createDataFrame(rows, "a double, b double, c double")
+    expected = [("a", "b", 50, pytest.approx(np.corrcoef(data.T)[0, 1]))]
+    expected += [("a", "c", 51, None), ("b", "c", 50, None)]
+    assert sorted(map(tuple, correlations(frame, "abc", places=2).collect())) == expected
+
+
 def fit(spark, rows):
     doubles = [tuple(map(float, row)) for row in rows]
     frame = spark.createDataFrame(doubles, "a double, b double, y double")

@@ -12,7 +12,7 @@ from plangauge.indicators import catalog, hours, workload
 from plangauge.params import STANDARD
 from plangauge.plans.scope import focused
 from plangauge.registry import queries_in
-from plangauge.sources.workspace import cached
+from plangauge.runtime.workspace import cached
 from tests.comparison import assert_same_rows
 from tests.sample_data import whole_year, write_tables
 

@@ -130,6 +130,7 @@ def test_a_missing_table_is_named(spark, tmp_path, text):
         ("VALUES ('1',NULL,0,'a','b'),", "cut off"),
         ("VALUES ('1',NULL,0,'a','b')", "cut off"),
         ("VALUES", "cut off"),
+        ("VAL", "cut off"),
         ("VALUES ('1',NULL,0,'a');", "one value for each"),
         ("VALUES ('1','soon',0,'a','b');", "tipos_modalidades.deleted_at cannot hold 'soon'"),
         ("(id, nome, deleted_at) VALUES ('1','a',NULL);", "tipos_modalidades.descricao is missing"),

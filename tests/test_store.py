@@ -9,11 +9,11 @@ from types import SimpleNamespace
 
 import pytest
 
+from plangauge.runtime.filesystem import FileSystem
+from plangauge.runtime.workspace import shared_folder
 from plangauge.sources import store as store_module
-from plangauge.sources.filesystem import FileSystem
 from plangauge.sources.schemas import SourceError
 from plangauge.sources.store import Draft, Store
-from plangauge.sources.workspace import shared_folder
 from tests.comparison import assert_same_rows
 from tests.sample_data import AWKWARD_TEXTS
 
