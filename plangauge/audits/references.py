@@ -76,7 +76,7 @@ def unstaffed_deliveries(tables: Tables, params: Params) -> DataFrame:
 
 
 def _references_to(target: str, keys: Sequence[ForeignKey], tables: Tables) -> DataFrame:
-    """The findings of all the reference columns that point at one table."""
+    """The findings of all the columns that point at one table."""
     deleted = "deleted_at IS NOT NULL" if "deleted_at" in tables[target].columns else "false"
     ids = tables[target].selectExpr("id", f"{deleted} AS excluido")
     uses = (

@@ -89,7 +89,7 @@ def ancestors(nodes: DataFrame) -> DataFrame:
             .join(pairs.where(F.col("steps") > 0).withColumnRenamed("id", "via"), "via")
             .select("id", "ancestor", (F.col("steps") + reach).alias("steps"))
         )
-        # A walk that has gone round a loop meets known ancestors again and so stops growing.
+        # A walk that has circled a loop meets known ancestors again and so stops growing.
         nearest = pairs.unionByName(beyond).groupBy("id", "ancestor")
         pairs, reach = materialize(nearest.agg(F.min("steps").alias("steps"))), 2 * reach
     return pairs.select("id", "ancestor")

@@ -76,6 +76,11 @@ class Tables:
         _check(spark, names, typed_header)
         return cls(open_table)
 
+    @classmethod
+    def in_database(cls, spark: SparkSession, database: str) -> Tables:
+        """Open the tables of a database in Spark's catalog."""
+        return cls(lambda name: spark.table(f"{database}.{name}"))
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             self._opened[name] = self._open_table(name)

@@ -40,3 +40,8 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     actual, expected = (Counter(map(tuple, rows)) for rows in (actual, expected))
     extra, missing = list(actual - expected), list(expected - actual)
     assert not extra and not missing, f"extra: {extra[:3]!s:.900}, missing: {missing[:3]!s:.900}"
+
+
+def plan_of(rows):
+    """The physical plan as text; after a run, the one that adaptive execution ended with."""
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

@@ -12,13 +12,16 @@ from pyspark.sql import SparkSession
 from plangauge import Tables, build_session
 from tests.sample_data import odd_rows, write_tables
 
+# Thousands of tiny jobs never run long enough to repay the optimising compiler.
+_QUICK_JVM = ("-XX:+UseParallelGC", "-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m")
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(_QUICK_JVM),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -37,7 +37,7 @@ def comparisons(request):
     items = (item for item in request.session.items if "comparisons" in item.fixturenames)
     selected = [(item.callspec.params["name"], item.callspec.params["data"]) for item in items]
     fixture = request.getfixturevalue
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(8) as pool:
         yield {
             (name, data): pool.submit(compare, name, fixture(SESSIONS[data]), fixture(data))
             for name, data in selected

@@ -13,18 +13,13 @@ from plangauge.params import STANDARD
 from plangauge.plans.scope import focused
 from plangauge.registry import queries_in
 from plangauge.runtime.workspace import cached
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, plan_of
 from tests.sample_data import whole_year, write_tables
 
 ITERATIVE = {"unit_paths", "unit_rollup", "cascade_hours", "collaboration_groups"}
 LAZY = {name: run for name, run in queries_in(audits, analyses).items() if name not in ITERATIVE}
 
 
-def plan_of(rows):
-    """The physical plan as text; after a run, the one that adaptive execution ended with."""
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-
-
 @pytest.mark.parametrize("name", LAZY)
 def test_no_query_forces_a_broadcast_pairs_all_rows_or_calls_python(cluster_like, small_dir, name):
     plan = plan_of(LAZY[name](cluster_like, small_dir))
