@@ -61,7 +61,10 @@ def capacity_balance(tables: Tables, params: Params, low_below: float = 40) -> D
 
 
 def overcommitted_plans(tables: Tables) -> DataFrame:
-    """Active plans shared out beyond 100 percent, with the part of deleted and repeated links."""
+    """Active work plans whose effort shares add up to more than 100 percent.
+
+    The sum over undeleted links and the number of repeated ones show whether those are the cause.
+    """
     share = F.coalesce("forca_trabalho", F.lit(0).cast("decimal(5,2)"))
     delivery = "plano_entrega_entrega_id"
     sums = tables.links.groupBy(PLAN).agg(

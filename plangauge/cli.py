@@ -141,6 +141,8 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _tables(spark: SparkSession, args: argparse.Namespace, check: Sequence[str] = ()) -> Tables:
     tables = Tables.read(spark, args.data, check)
     if args.strict_deletes:
+        if args.include_deleted:
+            raise ValueError("--strict-deletes and --include-deleted exclude each other")
         tables = tables.without_deleted()
     return tables.with_unified_spelling() if args.ignore_spelling else tables
 

@@ -13,6 +13,7 @@ from plangauge.indicators.catalog import INDICATORS, REGIME_SHARE, Indicator, fi
 from plangauge.operators.reshape import one_row, stack
 from plangauge.params import Params, Period
 from plangauge.plans.scope import focused
+from plangauge.runtime.concurrency import map_concurrently
 from plangauge.runtime.workspace import cached
 from plangauge.sources.exports import export
 from plangauge.sources.schemas import SNAPSHOT_TABLES
@@ -33,12 +34,16 @@ def export_indicators(
 
     A summary that several of them build on is cached for the run, so it is computed only once.
     """
+
+    def planned(indicator: Indicator) -> tuple[str, DataFrame]:
+        return indicator.name, indicator.ordered(tables, params)
+
     uses = Counter(indicator.basis for indicator in indicators if indicator.basis)
     with ExitStack() as caches:
         for basis in (basis for basis, count in uses.items() if count > 1):
             caches.enter_context(cached(basis(tables, params)))
-        results = {indicator.name: indicator.ordered(tables, params) for indicator in indicators}
-        return export({**results, **(audits or {})}, params, output)
+        results = map_concurrently(tables.units.sparkSession, planned, indicators)
+        return export({**dict(results), **(audits or {})}, params, output)
 
 
 def full_report(tables: Tables, params: Params, output: str | None = None) -> DataFrame:

@@ -1,7 +1,8 @@
 """Walking parent references to any depth, loops included.
 
 The operators double the distance covered in each step, so a chain of a thousand levels takes ten
-steps. Each step is written to the shared folder, which keeps plans short and restartable.
+steps. Each step is written to the shared folder, so plans stay short and no executor holds
+the only copy.
 """
 
 from __future__ import annotations

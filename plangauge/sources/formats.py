@@ -42,6 +42,7 @@ _CSV_READING = {
     **_CSV_DIALECT,
     "multiLine": "true",
     "mode": "FAILFAST",
+    "enforceSchema": "false",
     # Null is written as an empty field and empty text as "". The reader keeps the two apart only
     # when its own null marker is a text that does not occur.
     "nullValue": f"null-{uuid.uuid4().hex}",

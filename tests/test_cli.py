@@ -41,6 +41,13 @@ def test_a_loaded_and_refreshed_snapshot_serves_as_data(run, tmp_path, capsys):
     assert "perc_nao_informado" in capsys.readouterr().out
 
 
+def test_a_dump_is_restored_into_a_snapshot(spark, tmp_path):
+    name, dump, output = "tipos_avaliacoes_notas", tmp_path / "dump.sql", str(tmp_path / "out")
+    dump.write_text(f"INSERT INTO {name} (id, nota, descricao) VALUES ('1','3',NULL);\n")
+    assert main(["restore", "--dump", str(dump), "--tables", name, "--output", output]) == 0
+    assert Store(spark, output).latest().read(name).collect() == [("1", "3", None)]
+
+
 def test_queries_with_and_without_settings_share_an_output(run):
     for name in ("completion_rate", "coverage_alerts", "link_quality"):
         exports = run("query", name, *YEAR)
@@ -61,6 +68,7 @@ def test_a_stream_catches_up_and_stops(run):
     [
         (("indicator", "i99", *YEAR), "unknown indicator"),
         (("indicator", "i02", "--start", "2025-02-01", "--end", "2025-01-01"), "before it starts"),
+        (("axis", "regime", *YEAR, "--strict-deletes", "--include-deleted"), "exclude each other"),
         (("report", *YEAR), "table unidades is missing"),
     ],
 )

@@ -3,6 +3,7 @@
 import pytest
 
 from plangauge import Tables
+from plangauge.cli import main
 from plangauge.jobs.snapshot import extract_database
 from plangauge.sources.database import Database, id_ranges
 from plangauge.sources.schemas import SourceError
@@ -53,6 +54,12 @@ def test_tables_read_in_ranges_equal_their_source(spark, source, url, tmp_path):
         assert_same_rows(stored[name].collect(), source[name].collect())
 
 
+def test_the_command_line_extracts_chosen_tables(spark, url, tmp_path):
+    output = str(tmp_path / "store")
+    assert main(["extract", "--url", url, "--tables", "unidades", "--output", output]) == 0
+    assert Store(spark, output).latest().names == ["unidades"]
+
+
 def test_only_a_table_that_moved_is_copied_again(spark, source, url, tmp_path):
     store = Store(spark, str(tmp_path / "store"))
     extract_database(store, busy_database(url, source, writes=1), NAMES)

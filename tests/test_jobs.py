@@ -142,6 +142,16 @@ def test_csv_tables_are_loaded_by_header_and_must_fit_their_types(store, tmp_pat
     assert_same_rows(store.latest().read(name).collect(), expected)
 
 
+def test_csv_parts_with_columns_in_another_order_are_refused(store, tmp_path):
+    name = "tipos_avaliacoes_notas"
+    parts = tmp_path / f"{name}.csv"
+    parts.mkdir()
+    (parts / "a.csv").write_text("id,nota,descricao\n1,3,x\n")
+    (parts / "b.csv").write_text("id,descricao,nota\n2,y,4\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        snapshot.load_folder(store, str(tmp_path), [name], "csv")
+
+
 def test_a_load_names_everything_that_is_wrong(store, tmp_path):
     good, bad = Path(write_tables(tmp_path / "good")), tmp_path / "bad"
     bad.mkdir()
