@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plangauge.functions.arithmetic import difference, percentage
 from plangauge.functions.text import NOT_INFORMED
-from plangauge.indicators.hours import delivery_hours, hours_share
+from plangauge.indicators.hours import hours_share
 from plangauge.indicators.regime import regime_share_by_unit
-from plangauge.indicators.workload import UNIT_MEAN, unit_mean_loads
+from plangauge.indicators.workload import mean_loads, person_loads
 from plangauge.operators.correlation import correlations
-from plangauge.operators.reshape import stack
 from plangauge.params import Params
 from plangauge.plans.deliveries import rated_units
 from plangauge.plans.evaluations import (
-    TOTAL,
     delivery_plan_grades,
     exceptional_percentage,
     inadequate_percentage,
@@ -25,6 +21,7 @@ from plangauge.plans.evaluations import (
     pooled,
     work_plan_grades,
 )
+from plangauge.plans.work import unit_assignments
 from plangauge.sources.tables import Tables
 
 _SIGLA = "unidade_sigla"
@@ -47,7 +44,8 @@ def unit_panel(tables: Tables, params: Params) -> DataFrame:
     execution = rated_units(tables, params).select(
         _SIGLA, "taxa_cumprimento_perc", "score_atingimento_perc"
     )
-    workload = unit_mean_loads(tables, params).toDF(_SIGLA, "media_entregas")
+    loads = person_loads(unit_assignments(tables, params))
+    workload = mean_loads(loads).toDF(_SIGLA, "media_entregas")
     individual = pooled(work_plan_grades(tables, params), tables, params, [_SIGLA]).select(
         _SIGLA,
         mean_grade().alias("media_nota_pt"),
@@ -93,18 +91,6 @@ def figure_correlations(tables: Tables, params: Params) -> DataFrame:
     )
 
 
-def deleted_rows_effect(tables: Tables, params: Params) -> DataFrame:
-    """Six figures per sigla without and with soft-deleted rows, to see what deleting changed."""
-    runs = {"valor_ativos": False, "valor_com_excluidos": True}
-    both = stack(
-        _headline_figures(tables, replace(params, include_deleted=included)).withColumnRenamed(
-            "valor", name
-        )
-        for name, included in runs.items()
-    )
-    return both.groupBy("indicador", _SIGLA).agg(*(F.max(name).alias(name) for name in runs))
-
-
 def _main_regimes(tables: Tables, params: Params) -> DataFrame:
     """The regime with most people in each sigla, the least name among equals, and its share."""
     people = F.col("total_servidores")
@@ -121,22 +107,3 @@ def _main_regimes(tables: Tables, params: Params) -> DataFrame:
 def _mean(figure: str) -> Column:
     """The mean of a rounded figure, summed as decimals so that the order of rows cannot show."""
     return F.expr(f"try_divide(double(sum({figure}::DECIMAL(18, 2))), count({figure}))")
-
-
-def _headline_figures(tables: Tables, params: Params) -> DataFrame:
-    """``indicador, unidade_sigla, valor`` with one figure per indicator and sigla."""
-    execution = rated_units(tables, params)
-    grades = pooled(work_plan_grades(tables, params), tables, params, [_SIGLA])
-    sources = {
-        "i01": (regime_share_by_unit(tables, params), "total_servidores"),
-        "i02": (execution, "taxa_cumprimento_perc"),
-        "i04": (execution, "score_atingimento_perc"),
-        "i05": (unit_mean_loads(tables, params), UNIT_MEAN),
-        "i07": (delivery_hours(tables, params), "total_horas_planejadas_entrega"),
-        "i09": (grades, TOTAL),
-    }
-    parts = stack(
-        rows.selectExpr(f"'{code}' AS indicador", _SIGLA, f"{name}::DECIMAL(24, 2) AS valor")
-        for code, (rows, name) in sources.items()
-    )
-    return parts.groupBy("indicador", _SIGLA).agg(F.sum("valor").cast("double").alias("valor"))

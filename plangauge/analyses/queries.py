@@ -4,7 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plangauge.analyses import execution, grading, hierarchy, outcomes, ownership, panel, workforce
+from plangauge.analyses import (
+    deletions,
+    execution,
+    grading,
+    hierarchy,
+    outcomes,
+    ownership,
+    panel,
+    workforce,
+)
 from plangauge.params import STANDARD, TWO_YEARS, Params, half_years, planning_cycles
 from plangauge.sources.tables import Tables
 
@@ -171,4 +180,4 @@ def figure_correlations(spark: SparkSession, data_dir: str, params: Params = STA
 
 def deleted_rows_effect(spark: SparkSession, data_dir: str, params: Params = STANDARD) -> DataFrame:
     """How soft-deleted rows move each unit's figures."""
-    return panel.deleted_rows_effect(Tables.read(spark, data_dir), params)
+    return deletions.deleted_rows_effect(Tables.read(spark, data_dir), params)

@@ -64,11 +64,6 @@ def mean_loads(loads: DataFrame, counting: str = "*") -> DataFrame:
     return loads.groupBy("unidade_sigla").agg(mean.alias(UNIT_MEAN))
 
 
-def unit_mean_loads(tables: Tables, params: Params) -> DataFrame:
-    """Only the siglas' means of ``deliveries_per_person``."""
-    return mean_loads(person_loads(unit_assignments(tables, params)))
-
-
 def against_unit_mean(loads: DataFrame, means: DataFrame, tables: Tables) -> DataFrame:
     """Add the sigla's rounded mean load and where each person stands against it."""
     load, mean = F.col(LOAD), F.col(UNIT_MEAN)

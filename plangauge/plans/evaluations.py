@@ -57,7 +57,13 @@ def graded_evaluations(tables: Tables, params: Params) -> DataFrame:
     graded = lookup(live(tables.evaluations, params), scale, GRADE_ROW, "inner", spread_by="id")
     counts = (f"IF(valor_nota = {grade}, 1, 0) AS {name}" for grade, name in GRADE_COUNTS.items())
     return graded.selectExpr(
-        CONSOLIDATION, DELIVERY_PLAN, GRADE_ROW, "valor_nota", f"1 AS {TOTAL}", *counts
+        CONSOLIDATION,
+        DELIVERY_PLAN,
+        GRADE_ROW,
+        "deleted_at IS NULL AS avaliacao_ativa",
+        "valor_nota",
+        f"1 AS {TOTAL}",
+        *counts,
     )
 
 

@@ -98,4 +98,5 @@ def _plan_columns(plans: DataFrame) -> DataFrame:
         "tipo_modalidade_id",
         "data_inicio",
         "data_fim",
+        "deleted_at IS NULL AS plano_ativo",
     )
