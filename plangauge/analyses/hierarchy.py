@@ -9,6 +9,7 @@ from plangauge.functions.arithmetic import percentage, rounded
 from plangauge.functions.text import or_not_informed
 from plangauge.operators.hierarchy import ancestors, resolve_roots
 from plangauge.operators.joins import roll_up, sum_by
+from plangauge.operators.reshape import stack
 from plangauge.params import Params
 from plangauge.plans.deliveries import (
     DELIVERY_PLAN,
@@ -44,36 +45,27 @@ def unit_paths(tables: Tables) -> DataFrame:
 def unit_rollup(tables: Tables, params: Params) -> DataFrame:
     """Headcount and completion rate of each unit together with everything below it.
 
-    Plans and deliveries are reduced per unit before they meet the tree. A person who works in
-    several units of a branch counts once in it.
+    Deliveries and people are counted per unit, and only the counts go up the tree. The exception
+    is the few people who work in several units: they go up by id, to count once in each branch.
     """
     nodes = tables.units.selectExpr("id", "unidade_pai_id AS parent")
     branches = ancestors(nodes).toDF("unidade_id", "ramo")
-    staff = staffed_plans(tables, params).select("unidade_id", "id_servidor").distinct()
-    headcounts = (
-        staff.join(branches, "unidade_id")
-        .groupBy("ramo")
-        .agg(F.countDistinct("id_servidor").alias("total_servidores"))
+    settled, movers = _staff_per_unit(tables, params)
+    own_counts = (
+        branches.withColumn("total_unidades", F.lit(1))
+        .join(_deliveries_per_unit(tables, params), "unidade_id", "left")
+        .join(settled, "unidade_id", "left")
     )
-    totals = (
-        branches.join(_deliveries_per_unit(tables, params), "unidade_id", "left")
+    movers_per_branch = (
+        movers.join(branches, "unidade_id")
         .groupBy("ramo")
-        .agg(
-            F.count("*").alias("total_unidades"),
-            *(F.sum(name).alias(name) for name in _DELIVERY_COUNTS),
-        )
-        .join(headcounts, "ramo", "left")
-        .withColumnRenamed("ramo", "unidade_id")
-        .fillna(0)
-    )
-    return in_chosen_units(with_unit(totals, tables, required=True), params).select(
-        "unidade_id",
-        "unidade_sigla",
-        "total_unidades",
-        "total_servidores",
-        *_DELIVERY_COUNTS,
-        percentage("total_concluidas", "total_no_ciclo").alias("taxa_cumprimento_perc"),
+        .agg(F.countDistinct("id_servidor").alias("total_servidores"))
     )
+    counts = ["total_unidades", "total_servidores", *_DELIVERY_COUNTS]
+    totals = sum_by(stack([own_counts, movers_per_branch]), ["ramo"], counts).fillna(0)
+    named = with_unit(totals.withColumnRenamed("ramo", "unidade_id"), tables, required=True)
+    rate = percentage("total_concluidas", "total_no_ciclo").alias("taxa_cumprimento_perc")
+    return in_chosen_units(named, params).select("unidade_id", "unidade_sigla", *counts, rate)
 
 
 def cascade_hours(tables: Tables, params: Params) -> DataFrame:
@@ -96,6 +88,16 @@ def cascade_hours(tables: Tables, params: Params) -> DataFrame:
     )
 
 
+def _staff_per_unit(tables: Tables, params: Params) -> tuple[DataFrame, DataFrame]:
+    """Per unit, the number of people who work only there; and the units of all other people."""
+    plans = staffed_plans(tables, params).where("unidade_id IS NOT NULL")
+    posts = plans.select("unidade_id", "id_servidor").distinct()
+    moved = posts.groupBy("id_servidor").count().where("count > 1")
+    settled = posts.join(moved, "id_servidor", "left_anti").groupBy("unidade_id")
+    counted = settled.agg(F.count("*").alias("total_servidores"))
+    return counted, posts.join(moved, "id_servidor", "left_semi")
+
+
 def _deliveries_per_unit(tables: Tables, params: Params) -> DataFrame:
     eligible = live_deliveries(tables, params).where(is_eligible())
     counts = eligible.select(DELIVERY_PLAN, F.lit(1), is_complete().cast("int"))

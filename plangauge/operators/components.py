@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plangauge.operators.hierarchy import chain_ends
-from plangauge.operators.joins import join_parents
+from plangauge.operators.joins import join_hot, join_parents
 from plangauge.runtime.workspace import materialize
 
 
@@ -18,9 +18,9 @@ def connected_groups(memberships: DataFrame) -> DataFrame:
     """
     memberships = materialize(memberships.select("member", "item").distinct())
     hubs = materialize(memberships.groupBy("item").agg(F.min("member").alias("hub")))
-    edges = _distinct_edges(memberships.join(hubs, "item"), "member", "hub")
+    spokes = join_hot(memberships, hubs, "item", "inner", spread_by="member")
+    least = _least_reachable(_distinct_edges(spokes, "member", "hub"))
     members = memberships.selectExpr("member", "member AS group").distinct()
-    least = _least_reachable(edges)
     return members if least is None else _rename(members, "group", least).select("member", "group")
 
 
@@ -34,9 +34,11 @@ def _least_reachable(edges: DataFrame) -> DataFrame | None:
     if edges.isEmpty():
         return None
     merged = chain_ends(edges.groupBy(F.col("high").alias("id")).agg(F.min("low").alias("parent")))
-    renamed = _rename(_rename(edges, "high", merged), "low", merged)
+    renamed = _rename(_rename(edges, "low", merged, spread_by="high"), "high", merged)
     rest = _least_reachable(_distinct_edges(renamed, "high", "low"))
-    return merged if rest is None else materialize(_rename(merged, "root", rest).unionByName(rest))
+    if rest is None:
+        return merged
+    return materialize(_rename(merged, "root", rest, spread_by="id").unionByName(rest))
 
 
 def _distinct_edges(rows: DataFrame, one: str, other: str) -> DataFrame:
@@ -44,7 +46,11 @@ def _distinct_edges(rows: DataFrame, one: str, other: str) -> DataFrame:
     return materialize(rows.where(F.col(one) != F.col(other)).select(*ends).distinct())
 
 
-def _rename(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their roots, where they have one."""
-    renamed = join_parents(rows, roots.selectExpr(f"id AS {column}", "root AS _to"), column, "left")
+def _rename(rows: DataFrame, column: str, roots: DataFrame, spread_by: str = "") -> DataFrame:
+    """Replace the nodes in a column by their roots, if any. Give ``spread_by`` where hubs occur."""
+    moves = roots.selectExpr(f"id AS {column}", "root AS _to")
+    if spread_by:
+        renamed = join_hot(rows, moves, column, "left", spread_by=spread_by)
+    else:
+        renamed = join_parents(rows, moves, column, "left")
     return renamed.withColumn(column, F.coalesce("_to", column)).drop("_to")

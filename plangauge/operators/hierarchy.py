@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plangauge.operators.joins import join_parents
+from plangauge.operators.joins import join_hot
 from plangauge.operators.reshape import stack
 from plangauge.runtime.workspace import materialize, materialize_split
 
@@ -57,7 +57,7 @@ def _climb(first_steps: DataFrame) -> DataFrame:
     finished = [parts.get(True, walks.limit(0))]
     while False in parts:
         onward = stack([*finished, parts[False]]).selectExpr("id AS reached", "struct(*) AS onward")
-        extended = join_parents(parts[False], onward, "reached", "left").selectExpr(
+        extended = join_hot(parts[False], onward, "reached", "left", spread_by="id").selectExpr(
             "id",
             "coalesce(onward.reached, reached) AS reached",
             "depth + coalesce(onward.depth, 0) AS depth",

@@ -1,9 +1,10 @@
 """Many-to-one joins on keys that may be hot, such as the head office or a catch-all delivery.
 
 Nothing is broadcast without a size check against ``spark.sql.autoBroadcastJoinThreshold``.
-Beyond that size there are three ways to keep a hot key out of a single task:
+Beyond that size there are four ways to keep a hot key out of a single task:
 
 * ``lookup`` salts the key, for a table far smaller than the rows that refer to it;
+* ``join_hot`` finds the hot keys of stored rows and salts only those;
 * ``roll_up`` adds the rows up per key first, where only totals are wanted;
 * ``join_parents`` leaves it to adaptive execution, where both sides are too large to copy.
 """
@@ -20,6 +21,10 @@ from plangauge.runtime.workspace import materialize
 # Each salt costs a copy of the small side. Adaptive execution splits further what is still large.
 SALTS = 16
 
+# A key is hot from this share of the rows, so at most a hundred rows are copied this often.
+HOT_SHARE = 0.01
+HOT_SALTS = 256
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether all the stored data behind the rows is within the session's broadcast threshold.
@@ -68,6 +73,23 @@ def lookup(
     return rows.join(copies, F.expr(f"{same_key} AND {same_salt}"), how).drop("_key", "_salt")
 
 
+def join_hot(
+    rows: DataFrame, parents: DataFrame, key: str, how: str, *, spread_by: str
+) -> DataFrame:
+    """``join_parents`` for stored rows in which a few keys are expected to dominate.
+
+    Adaptive execution goes by bytes, and narrow rows with one key compress so well that it splits
+    them too little. Finding the hot keys here costs one scan of the key column.
+    """
+    if fits_broadcast(parents):
+        return rows.join(F.broadcast(parents), key, how)
+    hot_keys = rows.freqItems([key], HOT_SHARE).first()[0]
+    salts = F.when(F.col(key).isin(hot_keys), HOT_SALTS).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    copies = parents.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
 def roll_up(rows: DataFrame, parents: DataFrame, key: str, measures: Sequence[str]) -> DataFrame:
     """Carry additive measures over to the parents' columns, to be summed further by the caller.
 

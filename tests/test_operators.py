@@ -11,7 +11,7 @@ from plangauge.operators.clustering import k_means
 from plangauge.operators.components import connected_groups
 from plangauge.operators.correlation import correlations
 from plangauge.operators.hierarchy import ancestors, resolve_roots
-from plangauge.operators.joins import SALTS, fits_broadcast, lookup
+from plangauge.operators.joins import fits_broadcast, join_hot, lookup
 from plangauge.operators.ordering import value_changes
 from plangauge.operators.regression import least_squares
 from plangauge.operators.spelling import unify_spelling
@@ -91,11 +91,13 @@ def test_lookup_gives_the_same_rows_broadcast_or_salted(spark, how):
         assert_same_rows(lookup(rows, table, "key", how, spread_by="n").collect(), expected)
 
 
-def test_salting_spreads_a_hot_key_over_tasks(cluster_like):
-    rows = cluster_like.range(100 * SALTS).selectExpr("id AS n", "if(id < 10, 'b', 'a') AS key")
-    table = cluster_like.createDataFrame([("a",), ("b",)], "key string")
-    joined = lookup(rows, table, "key", "inner", spread_by="n")
+@pytest.mark.parametrize("join", [lookup, join_hot])
+def test_salting_spreads_a_hot_key_over_tasks(cluster_like, join):
+    rows = cluster_like.range(3000).selectExpr("id AS n", "if(id < 500, id, 0) AS key")
+    table = cluster_like.range(400).toDF("key")
+    joined = join(rows, table, "key", "inner", spread_by="n")
     per_task = Counter(row[0] for row in joined.selectExpr("spark_partition_id()").collect())
+    assert per_task.total() == 2900
     assert len(per_task) == 3 and max(per_task.values()) < 0.6 * per_task.total()
 
 
