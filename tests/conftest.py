@@ -17,9 +17,10 @@ _QUICK_JVM = ("-XX:+UseParallelGC", "-XX:TieredStopAtLevel=1", "-XX:ReservedCode
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": " ".join(_QUICK_JVM),
     }
