@@ -69,7 +69,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """export all indicators for a period"""
     tables = _tables(spark, args, check=report.REPORT_TABLES)
-    return report.full_report(tables, _params(args), args.output)
+    return report.full_report(tables, _params(args), args.output).orderBy("indicador")
 
 
 def _indicator(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
