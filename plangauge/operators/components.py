@@ -24,6 +24,13 @@ def connected_groups(memberships: DataFrame) -> DataFrame:
     return members if least is None else _rename(members, "group", least).select("member", "group")
 
 
+def with_least_reachable(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
+    """Add ``group``: the least node that ``links`` (``one``, ``other``) connect to each row's."""
+    least = _least_reachable(_distinct_edges(links, "one", "other"))
+    alone = rows.withColumn("group", F.col(node))
+    return alone if least is None else _rename(alone, "group", least)
+
+
 def _least_reachable(edges: DataFrame) -> DataFrame | None:
     """Map each ``id`` to the least node of its group as ``root``; ``None`` if there are no edges.
 

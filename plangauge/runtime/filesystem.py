@@ -37,11 +37,15 @@ class FileSystem:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
+        """``create`` a UTF-8 file."""
+        self.create(path, text.encode())
+
+    def create(self, path: str, content: bytes) -> None:
         """Write a small new file so that it appears whole or not at all."""
         unfinished = self._path(f"{path}.part")
         stream = self._hadoop.create(unfinished, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if not self._hadoop.rename(unfinished, self._path(path)):

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from plangauge.runtime.filesystem import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_stages_folder: ContextVar[str | None] = ContextVar("stages_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,22 +46,48 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         yield path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove what a block has materialized when it ends; its results must be written by then."""
+    with scratch_folder(spark, "stages") as path:
+        outer = _stages_folder.set(path)
+        try:
+            yield
+        finally:
+            _stages_folder.reset(outer)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free the shuffle files of each action of a block as soon as that action ends.
+
+    Otherwise they stay on the executors' disks until the next garbage collection.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Write the rows to the shared folder and read them back.
 
     This cuts the lineage in a way that survives lost executors, and it gives the planner the
     true size of the rows, so it can tell whether they are small enough to broadcast.
+    ``options`` go to the Parquet writer.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "stage")
-    rows.write.parquet(path)
+    path = _new_stage(spark)
+    rows.write.options(**(options or {})).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize_split(rows: DataFrame, flag: str) -> dict[bool, DataFrame]:
     """``materialize`` the rows apart by a boolean column; a value that no row has is left out."""
     spark = rows.sparkSession
-    path = new_folder(spark, "stage")
+    path = _new_stage(spark)
     rows.write.partitionBy(flag).parquet(path)
     files, reader = FileSystem(spark, path), spark.read.schema(rows.schema).option("basePath", path)
     folders = {True: f"{path}/{flag}=true", False: f"{path}/{flag}=false"}
@@ -71,3 +101,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def _new_stage(spark: SparkSession) -> str:
+    return f"{_stages_folder.get() or shared_folder(spark)}/stage-{uuid.uuid4().hex}"
