@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
 from plangauge.runtime.workspace import materialize
 
@@ -25,6 +26,9 @@ SALTS = 16
 HOT_SHARE = 0.01
 HOT_SALTS = 256
 
+# Decoded rows may exceed the broadcast threshold, which is meant for files, by this factor.
+MAX_EXPANSION = 8
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether all the stored data behind the rows is within the session's broadcast threshold.
@@ -37,6 +41,19 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return stored <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def fits_broadcast_decoded(rows: DataFrame) -> bool:
+    """``fits_broadcast``, and so do the values once read. Repetitive texts compress without limit.
+
+    Measuring takes a job, but only over data that is small on disk and has values of open size.
+    """
+    if not fits_broadcast(rows):
+        return False
+    if all(isinstance(field.dataType, (NumericType, BooleanType)) for field in rows.schema):
+        return True
+    decoded = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return decoded <= MAX_EXPANSION * rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def join_parents(rows: DataFrame, parents: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Inner or left join to a large table with one row per key.
 
@@ -81,12 +98,14 @@ def join_hot(
     Adaptive execution goes by bytes, and narrow rows with one key compress so well that it splits
     them too little. Finding the hot keys here costs one scan of the key column.
     """
-    if fits_broadcast(parents):
+    if fits_broadcast_decoded(parents):
         return rows.join(F.broadcast(parents), key, how)
     hot_keys = rows.freqItems([key], HOT_SHARE).first()[0]
     salts = F.when(F.col(key).isin(hot_keys), HOT_SALTS).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copies = parents.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    if fits_broadcast(parents):
+        copies = copies.hint("merge")  # Spark itself would go by the size of the files.
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
