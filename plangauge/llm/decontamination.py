@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plangauge.llm.documents import texts_of, whole_row
-from plangauge.operators.joins import lookup
+from plangauge.operators.joins import join_hot
 from plangauge.runtime.workspace import materialize
 
 # The Bloom filter has one row of two longs per value of so many bits: 2,097,152 rows at most.
@@ -67,8 +67,8 @@ def find_overlaps(
     fewest ``substitutions``. A window that several items share is credited to the least id.
     """
     seeds = materialize(_benchmark_seeds(benchmark, overlap))
-    likely = _likely_hits(texts_of(documents), seeds, overlap)
-    hits = lookup(likely, seeds, "seed", "inner", spread_by="doc_id").withColumns(
+    likely = materialize(_likely_hits(texts_of(documents), seeds, overlap))
+    hits = join_hot(likely, seeds, "seed", "inner", spread_by="doc_id").withColumns(
         {"start": F.expr("place - offset"), "length": F.size("wanted")}
     )
     differing = F.expr(
