@@ -4,37 +4,49 @@ The dump is what ``mysqldump`` writes: UTF-8 text with table definitions and ``I
 of one line each. Line breaks inside values are escaped, so the text splits at any line and even a
 single huge file is read in parallel. Everything else in it (comments, settings, views, triggers,
 other tables) is passed over; nothing is executed.
+
+What a line means can depend on earlier ones: it may lie in a comment, in a stored routine between
+``DELIMITER`` lines, or in a table definition. So the scan also leaves a narrow *outline* of the
+lines that matter, in which this is worked out without moving any row.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from plangauge.runtime.filesystem import FileSystem
-from plangauge.runtime.workspace import new_folder
+from plangauge.operators.joins import join_parents
+from plangauge.runtime.workspace import materialize, new_folder
 from plangauge.sources.schemas import MOMENT, SCHEMAS, TEXT, SourceError
 
 # The patterns are possessive, so they take linear time and constant stack on values of any length.
 _QUOTED = r"'(?:[^'\\]++|\\.)*+'"
 _ROW = rf"\((?:[^()']++|{_QUOTED})*+\)"
 _VALUE = rf"(?s)(?:[^(),']++|{_QUOTED})++"
-_NAME = r"(?:`?\w+`?\.)?`?(\w+)`?"
-_INTO = rf"(?is)\A(?:INSERT|REPLACE)(?:\s+(?:DELAYED|IGNORE))*\s+INTO\s+{_NAME}"
-_INSERT = rf"{_INTO}\s*(?:\(([^)]*)\))?\s*VALUES"
+_LITERAL = rf"(?is)\A(?:(?:{_QUOTED})++|NULL|TRUE|FALSE|[-+]?[\d.]++(?:e[-+]?\d++)?)\z"
+_COMMENT = r"(?>/\*.*?\*/)"
+_GAP = rf"(?:\s|{_COMMENT})*+"
+_QUOTED_NAME = r'`[^`]*+`|"(?:[^"\\]++|\\.)*+"'
+_CODE = rf"""(?:[^;'"`/#-]++|{_QUOTED}|{_QUOTED_NAME}|{_COMMENT}|/(?!\*)|-(?!-(?!\S)))"""
+# The next statement of a line, cut off or not. White space and comments give empty ones.
+_NEXT_STATEMENT = (
+    rf"""(?s)[\s\uFEFF;]++|{_COMMENT}|(?:#|--(?!\S)|/\*).*|({_CODE}*+(?:;|['"`].*)?)"""
+)
+_OPENS_COMMENT = rf"(?s)\A(?:{_CODE}|;)*+/\*"
+_NAME = r'(?:[`"]?[\w$-]+[`"]?\.)?[`"]?([^\s`"(;]+)[`"]?'
+_MODIFIERS = rf"(?:{_GAP}(?:LOW_PRIORITY|HIGH_PRIORITY|DELAYED|IGNORE|INTO)\b)*+"
+_VERB = rf"(?is)\A(?:INSERT|REPLACE)\b(?!\s*\(){_MODIFIERS}{_GAP}"
+_INSERT = rf"{_VERB}{_NAME}{_GAP}(?:\(([^)]*)\))?{_GAP}VALUES?"
 # The next row with the comma or final semicolon after it. Whatever else remains gives an empty row.
 _NEXT_ROW = rf"(?s)\s*+({_ROW})\s*+(?:,(?!\s*+\z)|;\s*+\z)|.+"
 
-# The lines of a table definition: its opening, one per column, and the closing bracket.
-_DEFINITION_LINE = r"\A(?:CREATE TABLE |\s+`\w+` |\))"
-_DEFINITION = re.compile(rf"^CREATE TABLE (?:IF NOT EXISTS )?{_NAME} \((.*?)^\)", re.M | re.S)
-_DEFINED_COLUMN = re.compile(r"^\s+`(\w+)` ", re.M)
-_DEFINITIONS = "table-definitions"
-_MAX_DEFINITION_LINES = 200_000
+_DELIMITER = r"(?i)\A\s*DELIMITER\s+(\S+)"
+_CREATE_TABLE = rf"(?is)\A\uFEFF?{_GAP}CREATE TABLE{_GAP}(?:IF NOT EXISTS )?{_NAME}"
+_DEFINED_COLUMN = r"\A\s*`([^`]+)` "
+_OUTLINE = "dump-outline"
 
 # What a backslash and a letter stand for inside a quoted value.
 _ESCAPES = {"0": "\0", "b": "\b", "t": "\t", "n": "\n", "r": "\r", "Z": "\x1a"}
@@ -51,64 +63,144 @@ def read_dump(
     no row is skipped.
     """
     staged = staged or new_folder(spark, "dump-rows")
-    split = _split_statements(spark.read.text(path), names)
+    split = _split_lines(spark.read.text(path), names)
     split.write.partitionBy("tabela").parquet(staged)
     pieces = spark.read.schema(split.schema).parquet(staged)
-    found = set(FileSystem(spark, staged).names_like(f"{staged}/tabela=*"))
-    defined = _defined_columns(pieces.where(F.col("tabela") == _DEFINITIONS))
-    missing = [name for name in names if name not in defined and f"tabela={name}" not in found]
+    outline = _placed(pieces.where(F.col("tabela") == _OUTLINE).select("linha", "marcas.*"))
+    defined = _defined_columns(outline, names)
+    missing = [name for name in names if name not in defined]
     if missing:
         raise SourceError("; ".join(f"table {name} is missing from {path}" for name in missing))
+    passed_over = materialize(outline.where("inactive AND size(tables) > 0").select("linha"))
+    rows = join_parents(pieces, passed_over, "linha", "left_anti")
     return {
-        name: _typed_rows(pieces.where(F.col("tabela") == name), name, defined.get(name, []))
+        name: _typed_rows(rows.where(F.col("tabela") == name), name, defined[name])
         for name in names
     }
 
 
-def _split_statements(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One ``texto`` per inserted row of the named tables and per line of a table definition."""
+def _split_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One ``texto`` per inserted row of the named tables, and ``marcas`` per line that matters."""
     line = F.col("value")
-    table = F.regexp_extract(line, _INTO, 1)
-    defines = line.rlike(_DEFINITION_LINE)
-    place = F.struct(
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("line"),
-    )
-    statements = lines.where(defines | table.isin(*names)).select(
-        F.when(defines, _DEFINITIONS).otherwise(table).alias("tabela"),
-        F.when(defines, place).alias("lugar"),
-        F.regexp_replace(F.regexp_extract(line, _INSERT, 2), r"[`\s]", "").alias("colunas"),
-        F.regexp_replace(line, _INSERT, "").alias("corpo"),
+    closes = line.contains("*/")
+    after_close = F.when(closes, F.substr(line, F.instr(line, "*/") + 2))
+    opens = line.contains("/*") & line.rlike(_OPENS_COMMENT)
+    # What a line switches on or off for the lines after it; null where it changes nothing.
+    switches = {
+        "comment": F.when(opens, True).when(~after_close.rlike(_OPENS_COMMENT), False),
+        "routine": _group(line, _DELIMITER) != ";",
+        "definition": F.when(line.startswith(")"), "").otherwise(_group(line, _CREATE_TABLE)),
+    }
+    marks = {
+        **switches,
+        "column": _group(line, _DEFINED_COLUMN),
+        "inserts_after_close": F.when(F.size(_inserts(after_close, names)) > 0, True),
+    }
+    marked = lines.select(
+        F.monotonically_increasing_id().alias("linha"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        _inserts(line, names).alias("inserts"),
+        *(mark.alias(name) for name, mark in marks.items()),
+    ).where(" OR ".join(["size(inserts) > 0", *(f"`{name}` IS NOT NULL" for name in marks)]))
+
+    of_line = F.struct("file", "block", F.col("inserts.tabela").alias("tables"), *marks)
+    outline_entry = F.array(F.struct(F.lit(_OUTLINE).alias("tabela"), F.lit("").alias("sql")))
+    statements = marked.select(
+        "linha", of_line.alias("marcas"), F.inline(F.concat(outline_entry, "inserts"))
     )
-    rows = F.regexp_extract_all("corpo", F.lit(_NEXT_ROW), 1)
-    pieces = F.when(F.col("lugar").isNull(), rows).otherwise(F.array("corpo"))
-    return statements.select("tabela", "lugar", "colunas", F.explode_outer(pieces).alias("texto"))
+    rows = F.regexp_extract_all(F.regexp_replace("sql", _INSERT, ""), F.lit(_NEXT_ROW), 1)
+    return statements.select(
+        "tabela",
+        "linha",
+        F.when(F.col("tabela") == _OUTLINE, F.col("marcas")).alias("marcas"),
+        F.regexp_replace(F.regexp_extract("sql", _INSERT, 2), r'[`"\s]', "").alias("colunas"),
+        rows.alias("textos"),
+    ).select("tabela", "linha", "marcas", "colunas", F.explode_outer("textos").alias("texto"))
+
+
+def _inserts(line: Column, names: Sequence[str]) -> Column:
+    """A line's statements into the named tables, or into none that can be read, as an array."""
+
+    def with_table(sql: Column) -> Column:
+        table = F.when(sql.rlike(_VERB), F.regexp_extract(sql, _VERB + _NAME, 1))
+        return F.struct(table.alias("tabela"), sql.alias("sql"))
+
+    statements = F.transform(F.regexp_extract_all(line, F.lit(_NEXT_STATEMENT), 1), with_table)
+    return F.filter(statements, lambda each: each["tabela"].isin("", *names))
+
+
+def _group(text: Column, pattern: str) -> Column:
+    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
 
 
-def _defined_columns(lines: DataFrame) -> dict[str, list[str]]:
-    """Each table's columns in order. The lines collected grow with the schema, not the data."""
-    found = lines.select("lugar", "texto").take(_MAX_DEFINITION_LINES + 1)
-    if len(found) > _MAX_DEFINITION_LINES:
-        raise SourceError(f"over {_MAX_DEFINITION_LINES} lines look like table definitions")
-    text = "\n".join(line.texto for line in sorted(found))
-    return {name: _DEFINED_COLUMN.findall(body) for name, body in _DEFINITION.findall(text)}
+def _placed(outline: DataFrame) -> DataFrame:
+    """Add whether each line is ``inactive``, and the table whose definition it is in."""
+    outline = materialize(_with_state(outline, ["comment"])).fillna(False, "in_comment")
+    switches = ["routine", "definition"]
+    heeded = {name: F.when(~F.col("in_comment"), F.col(name)) for name in switches}
+    placed = _with_state(outline.withColumns(heeded), switches)
+    return materialize(placed.withColumn("inactive", F.expr("in_comment OR in_routine IS TRUE")))
+
+
+def _with_state(outline: DataFrame, switches: Sequence[str]) -> DataFrame:
+    """Add ``in_<switch>``: the value that the last earlier line of the file gave each switch.
+
+    Each block of a file is ordered on its own, and only one row per block carries the state on.
+    """
+
+    def last_before(name: str, window: Window) -> Column:
+        return F.last(name, True).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    ends = (F.expr(f"max_by({n}, IF({n} IS NULL, NULL, linha)) AS {n}") for n in switches)
+    in_file = Window.partitionBy("file").orderBy("block")
+    carried = outline.groupBy("file", "block").agg(*ends)
+    carried = carried.withColumns({f"in_{n}": last_before(n, in_file) for n in switches})
+    in_block = Window.partitionBy("file", "block").orderBy("linha")
+    states = {f"in_{n}": F.coalesce(last_before(n, in_block), f"in_{n}") for n in switches}
+    return outline.join(carried.drop(*switches), ["file", "block"]).withColumns(states)
+
+
+def _defined_columns(outline: DataFrame, names: Sequence[str]) -> dict[str, list[str]]:
+    """The columns, in order, of each named table that the dump defines or inserts into."""
+    unreadable = outline.where(
+        "NOT inactive AND array_contains(tables, '') "
+        "OR in_comment AND in_routine IS NOT TRUE AND inserts_after_close"
+    )
+    if line := unreadable.first():
+        raise SourceError(
+            f"an INSERT after byte {line.block} of {line.file} names no table on its line, "
+            "or shares that line with the end of a longer comment"
+        )
+    mentioned = F.explode(F.concat("tables", F.array(F.coalesce("definition", "in_definition"))))
+    defines = F.col("column").isNotNull() & (F.col("name") == F.col("in_definition"))
+    place = F.when(defines, F.struct("file", "block", "linha", "column"))
+    tables = (
+        outline.where("NOT inactive")
+        .withColumn("name", mentioned)
+        .where(F.col("name").isin(*names))
+        .groupBy("name")
+        .agg(F.array_distinct(F.array_sort(F.collect_list(place))["column"]))
+    )
+    return dict(tables.collect())
 
 
 def _typed_rows(rows: DataFrame, table: str, defined: Sequence[str]) -> DataFrame:
     """Split rows into values and convert them. A statement's own column list wins."""
-    listed, text = F.col("colunas"), F.col("texto")
+    listed, text, schema = F.col("colunas"), F.col("texto"), SCHEMAS[table]
     whole = _or_fail(text, text != "", f"an INSERT into {table} is cut off or not on one line")
     split = rows.select(
         F.when(listed == "", ",".join(defined)).otherwise(listed).alias("colunas"),
-        F.transform(F.regexp_extract_all(whole, F.lit(_VALUE), 0), _decode).alias("valores"),
+        F.regexp_extract_all(whole, F.lit(_VALUE), 0).alias("valores"),
     )
     fits = F.size("valores") == F.size(F.split("colunas", ","))
     mismatch = f"a row of {table} does not have one value for each of its columns"
+    declared = F.expr(f"array({', '.join(_pick(table, name) for name in schema.names)})")
     return (
         split.withColumn("valores", _or_fail(F.col("valores"), fits, mismatch))
-        .selectExpr(*(_pick(table, field.name) for field in SCHEMAS[table]))
-        .selectExpr(*(_convert(table, field) for field in SCHEMAS[table]))
+        .select(F.transform(declared, lambda value: _decode(table, value)).alias("textos"))
+        .selectExpr(*(f"textos[{at}] AS {name}" for at, name in enumerate(schema.names)))
+        .selectExpr(*(_convert(table, field) for field in schema))
     )
 
 
@@ -116,7 +208,7 @@ def _pick(table: str, column: str) -> str:
     """A column's text among the values of a row."""
     position = f"nullif(find_in_set('{column}', colunas), 0)"
     missing = f"raise_error('column {table}.{column} is missing')"
-    return f"element_at(valores, coalesce({position}, {missing})) AS {column}"
+    return f"element_at(valores, coalesce({position}, {missing}))"
 
 
 def _convert(table: str, field: StructField) -> str:
@@ -130,12 +222,14 @@ def _convert(table: str, field: StructField) -> str:
     return f"IF({known}, coalesce({value}, {unfit}), NULL) AS {name}"
 
 
-def _decode(padded: Column) -> Column:
+def _decode(table: str, padded: Column) -> Column:
     """The text that a SQL literal stands for; null for a bare NULL."""
     literal = F.trim(padded)
     inner = F.substring(literal, 2, F.length(literal) - 2)
+    not_literal = F.concat(F.lit(f"a value for {table} is not a literal: "), literal)
     return (
-        F.when(~literal.startswith("'"), F.when(~literal.isin("NULL", "null"), literal))
+        F.when(~literal.rlike(_LITERAL), F.raise_error(not_literal))
+        .when(~literal.startswith("'"), F.when(F.upper(literal) != "NULL", literal))
         .when(literal.contains("\\") | literal.contains("''"), _unescape(inner))
         .otherwise(inner)
     )

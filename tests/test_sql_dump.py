@@ -113,6 +113,54 @@ END */;;
     assert_same_rows(regimes_in(session, str(path)), expected)
 
 
+@pytest.mark.parametrize("split_bytes", ["150", "1m"])
+def test_only_real_inserts_count_wherever_they_stand(spark, tmp_path, split_bytes):
+    def insert(key, verb="INSERT INTO"):
+        return f"{verb} `tipos_modalidades` VALUES ('{key}',NULL,0,'/*;','# -- ');"
+
+    text = f"""{DEFINITION}/* It's a longer comment;
+{insert("commented")}
+DELIMITER ;;
+that ends here */ /* and another
+{insert("commented again")} */
+   {insert(1)}
+/* c */ {insert(2)} -- {insert("trailing")} /*
+LOCK TABLES `tipos_modalidades` WRITE; {insert(3)}{insert(4)} UNLOCK TABLES;
+# {insert("hashed")}
+DELIMITER ;;
+CREATE TRIGGER `copia` AFTER INSERT ON `feriados` FOR EACH ROW BEGIN
+INSERT INTO `tipos_modalidades` VALUES (NEW.id,NULL,0,'a','b');
+CREATE TABLE `tipos_modalidades` (
+  `other` int
+);
+INSERT INTO
+{insert("in a trigger")}
+END;;
+DELIMITER ;
+{insert(5, "INSERT LOW_PRIORITY INTO")}
+{insert("*/")}
+{insert(6, "insert /* c */ ignore")} /* to the end
+{insert("cut")}
+"""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    expected = [(key, "/*;", "# -- ", None) for key in (*"123456", "*/")]
+    assert_same_rows(regimes_in(session, saved(tmp_path, text)), expected)
+
+
+def test_any_number_of_other_tables_is_passed_over(spark, tmp_path):
+    columns = "".join(f"  `c{number}` int,\n" for number in range(22))
+    others = "".join(f"CREATE TABLE `t{number}` (\n{columns});\n" for number in range(9200))
+    text = f"{others}{DEFINITION}INSERT INTO tipos_modalidades VALUES ('1',NULL,b'1','a','b');"
+    assert_same_rows(regimes_in(spark, saved(tmp_path, text)), [("1", "a", "b", None)])
+
+
+@pytest.mark.parametrize("start", ["INSERT INTO\n", "/*\n*/ INSERT "])
+def test_an_insert_that_cannot_be_placed_is_refused(spark, tmp_path, start):
+    with pytest.raises(SourceError, match="an INSERT after byte 0 of .*dump.sql"):
+        regimes_in(spark, saved(tmp_path, f"{DEFINITION}{start}tipos_modalidades VALUES (1);"))
+
+
 def test_a_defined_table_without_rows_is_empty(spark, tmp_path):
     assert regimes_in(spark, saved(tmp_path, DEFINITION)) == []
 
@@ -131,6 +179,7 @@ def test_a_missing_table_is_named(spark, tmp_path, text):
         ("VALUES ('1',NULL,0,'a','b')", "cut off"),
         ("VALUES", "cut off"),
         ("VAL", "cut off"),
+        ("VALUES (NEW.id,NULL,0,'a','b');", "tipos_modalidades is not a literal: NEW.id"),
         ("VALUES ('1',NULL,0,'a');", "one value for each"),
         ("VALUES ('1','soon',0,'a','b');", "tipos_modalidades.deleted_at cannot hold 'soon'"),
         ("(id, nome, deleted_at) VALUES ('1','a',NULL);", "tipos_modalidades.descricao is missing"),
