@@ -23,10 +23,14 @@ class FileSystem:
         """Whether the path is a single file."""
         return self._hadoop.isFile(self._path(path))
 
-    def names_like(self, pattern: str) -> Iterator[str]:
-        """The last name of each path that matches a glob pattern, greatest first."""
-        matches = self._hadoop.globStatus(self._path(pattern)) or []
-        return (match.getPath().getName() for match in reversed(matches))
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._hadoop.getContentSummary(self._path(path)).getLength()
+
+    def stamp(self, path: str) -> tuple[int, int]:
+        """A file's size and the time of its last change."""
+        status = self._hadoop.getFileStatus(self._path(path))
+        return status.getLen(), status.getModificationTime()
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""

@@ -47,12 +47,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
 
 
 @contextmanager
-def temporary_stages(spark: SparkSession) -> Iterator[None]:
+def temporary_stages(spark: SparkSession) -> Iterator[str]:
     """Remove what a block has materialized when it ends; its results must be written by then."""
     with scratch_folder(spark, "stages") as path:
         outer = _stages_folder.set(path)
         try:
-            yield
+            yield path
         finally:
             _stages_folder.reset(outer)
 

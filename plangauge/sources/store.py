@@ -1,9 +1,10 @@
 """Stored tables that are replaced or updated all at once, so that a stopped job does no harm.
 
 Each change writes into a new folder ``<root>/v<number>-<token>/`` and ends by adding a small
-manifest that lists the folders of every table. Readers follow the newest manifest. They never see
-half a change, and a rerun never has to clean up first. A change that fails removes its own folder;
-nothing else is ever deleted or overwritten. A store expects one writer at a time.
+manifest, ``<root>/_manifests/<number>.json``, that lists the folders of every table. Readers follow
+the newest manifest. They never see half a change, and a rerun never has to clean up first. A change
+that fails removes its own folder; nothing else is ever deleted or overwritten. A store expects one
+writer at a time.
 """
 
 from __future__ import annotations
@@ -25,10 +26,7 @@ from plangauge.runtime.filesystem import FileSystem
 from plangauge.sources.formats import FORMATS
 from plangauge.sources.schemas import SourceError
 
-MANIFEST = "_manifest.json"
-_VERSION_FOLDERS = "v????????-????????"
-
-# A table is rewritten as a whole once this many sets of changes have piled up on it.
+# Beyond this many sets of changes on a table, the newest are merged.
 MAX_PENDING_CHANGES = 8
 
 
@@ -61,9 +59,12 @@ class Version:
 
     def read(self, name: str) -> DataFrame:
         """A table's rows, with the newest change of each key applied."""
+        return self._read_from(name, 0)
+
+    def _read_from(self, name: str, first: int) -> DataFrame:
         entry, schema = self._entry(name), self.schema(name)
-        file_format = FORMATS[entry["format"]]
-        base, *changes = (file_format.read(self._spark, at, schema) for at in self.folders(name))
+        read = FORMATS[entry["format"]].read
+        base, *changes = (read(self._spark, at, schema) for at in self.folders(name)[first:])
         return _apply_changes(base, changes, entry["key"]) if changes else base
 
     def _entry(self, name: str) -> dict[str, Any]:
@@ -100,12 +101,24 @@ class Draft(Version):
             self.replace(name, changes)
         elif lacking := set(self.schema(name).names) - set(changes.columns):
             raise SourceError(f"the changes to {name} lack {', '.join(sorted(lacking))}")
-        elif len(entry["folders"]) > MAX_PENDING_CHANGES:
-            self.replace(name, _apply_changes(self.read(name), [changes], key), entry["format"])
         else:
             added = self._write(name, changes, entry["format"])
             folders = entry["folders"] + added["folders"]
             self._tables[name] = {**added, "key": list(key), "folders": folders}
+            if len(folders) - 1 > MAX_PENDING_CHANGES:
+                self._merge_newest(name)
+
+    def _merge_newest(self, name: str) -> None:
+        """Merge from the oldest folder that is at most twice as large as all newer ones together.
+
+        A row is thus rewritten only with half as many bytes again, so a logarithmic number of times.
+        """
+        entry, files = self._tables[name], FileSystem(self._spark, self._root)
+        sizes = [files.size(folder) for folder in self.folders(name)]
+        due = (at for at, size in enumerate(sizes[:-1]) if size <= 2 * sum(sizes[at + 1 :]))
+        first = next(due, len(sizes) - 2)
+        merged = self._write(name, self._read_from(name, first), entry["format"])
+        self._tables[name] = {**entry, "folders": entry["folders"][:first] + merged["folders"]}
 
     def _write(self, name: str, rows: DataFrame, file_format: str) -> dict[str, Any]:
         self._writes[name] += 1
@@ -122,14 +135,20 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
         self._files = FileSystem(spark, root)
+        self._known = 0
 
     def latest(self) -> Version:
-        """The newest finished version; an empty one if nothing was stored yet."""
-        for folder in self._files.names_like(f"{self.root}/{_VERSION_FOLDERS}"):
-            path = f"{self.root}/{folder}/{MANIFEST}"
-            if self._files.exists(path):
-                return Version(self.spark, self.root, json.loads(self._files.read_text(path)))
-        return Version(self.spark, self.root, {})
+        """The newest finished version; an empty one if nothing was stored yet.
+
+        Nothing is listed. Manifests are numbered without gaps, so the search gallops on from the
+        last one seen: one probe if there is no newer one, a logarithmic number otherwise.
+        """
+        step = 1
+        while step:
+            found = self._files.exists(self._manifest_path(self._known + step))
+            self._known, step = (self._known + step, 2 * step) if found else (self._known, step // 2)
+        manifest = self._files.read_text(self._manifest_path(self._known)) if self._known else "{}"
+        return Version(self.spark, self.root, json.loads(manifest))
 
     @contextmanager
     def change(self) -> Iterator[Draft]:
@@ -141,7 +160,11 @@ class Store:
             yield draft
             if self.latest().number != previous.number:
                 raise RuntimeError(f"another job changed {self.root} in the meantime; run again")
-        self._files.create_text(f"{folder}/{MANIFEST}", json.dumps(draft.manifest(), default=str))
+        manifest = json.dumps(draft.manifest(), default=str)
+        self._files.create_text(self._manifest_path(draft.number), manifest)
+
+    def _manifest_path(self, number: int) -> str:
+        return f"{self.root}/_manifests/{number:08d}.json"
 
 
 def _apply_changes(base: DataFrame, changes: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:

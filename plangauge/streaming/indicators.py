@@ -7,17 +7,15 @@ from pyspark.sql import DataFrame
 from plangauge.functions.arithmetic import rounded
 from plangauge.operators.joins import narrowed
 from plangauge.params import Params
-from plangauge.plans.deliveries import DELIVERY_PLAN
 from plangauge.plans.evaluations import (
     CONSOLIDATION,
-    GRADE_ROW,
     exceptional_percentage,
     inadequate_percentage,
     mean_grade,
     unit_grades,
 )
 from plangauge.plans.hours import delivery_effort, hours
-from plangauge.plans.scope import UNIT
+from plangauge.plans.scope import UNIT, refuse_unit_filter
 from plangauge.plans.work import PLAN
 from plangauge.sources.tables import Tables
 from plangauge.streaming.runner import LiveTable, running_totals
@@ -37,7 +35,7 @@ def live_unit_grades(evaluations: DataFrame, tables: Tables, params: Params) ->
 
     return running_totals(
         "unit_grades",
-        evaluations.select("id", CONSOLIDATION, DELIVERY_PLAN, GRADE_ROW, "deleted_at"),
+        evaluations.drop("tipo_avaliacao_id", "updated_at"),
         summarise,
         key=UNIT,
         figures={
@@ -54,6 +52,7 @@ def live_delivery_hours(links: DataFrame, tables: Tables, params: Params) -> Liv
 
     The exact effort is stored beside the rounded hours, so rounding never accumulates.
     """
+    refuse_unit_filter("delivery_hours", params)
 
     def summarise(batch: DataFrame) -> DataFrame:
         touched = {"planos_trabalhos_entregas": batch, "planos_trabalhos": _plans_of(batch, tables)}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plangauge.functions.bands import first_match
-from plangauge.operators.joins import fits_broadcast, lookup, narrowed, sum_by
+from plangauge.operators.joins import HOT_SALTS, lookup, narrowed, sum_by
 from plangauge.plans.deliveries import DELIVERY_PLAN, described, is_eligible
 from plangauge.plans.progress import ENTRY, latest_entry, progress_entries
 from plangauge.plans.scope import with_unit
@@ -77,9 +77,8 @@ def live_monthly_reports(entries: DataFrame, tables: Tables) -> LiveTable:
 
 def _set_aside(batch: DataFrame, unknown: DataFrame, draft: Draft) -> None:
     """Quarantine the entries that have a defect or name one of the ``unknown`` deliveries."""
-    if not fits_broadcast(unknown):
-        # They are few as a rule, and once that is known the batch need not be shuffled.
-        unknown = materialize(unknown)
+    # They are few as a rule, and once that is known the batch need not be shuffled.
+    unknown = materialize(unknown)
     has_defect = F.col("motivo").isNotNull()
     orphans = lookup(batch.where(~has_defect), unknown, "id_entrega", "inner", spread_by=_ID)
     entries = batch.where(has_defect).unionByName(orphans.fillna("entrega_desconhecida", "motivo"))
@@ -99,12 +98,11 @@ def _store_newer(candidates: DataFrame, draft: Draft) -> None:
 
 
 def _first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the micro-batch in which it first comes.
+    """Each id once, in the micro-batch in which it first comes.
 
-    A row may be sent again at any time, so all are remembered, in state kept on disk.
-    ``dropDuplicates`` would shuffle every copy of a row to one task; an aggregation merges copies
-    first. The current time is that of the micro-batch, so only a new row has just one.
+    An entry may be sent again at any time, so all ids are remembered, in state kept on disk. The
+    copies of one id are first thinned out under the salt of the task that read them, so they
+    never all meet in one task.
     """
-    stamped = stream.withColumn("_batch", F.current_timestamp()).groupBy(stream.columns)
-    seen = stamped.agg((F.min("_batch") == F.max("_batch")).alias("_new"))
-    return seen.where("_new").drop("_new")
+    salted = stream.withColumn("_salt", F.spark_partition_id() % HOT_SALTS)
+    return salted.dropDuplicates([_ID, "_salt"]).drop("_salt").dropDuplicates([_ID])

@@ -6,23 +6,23 @@ a batch that Spark replays after a failure recognisable. No watermark is set: no
 late to count.
 
 The large tables that a small batch meets are first ``narrowed`` to its keys, so they are scanned
-but not shuffled for every batch.
+but not shuffled for every batch. What a batch writes down on its way is removed when it ends.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, nullcontext
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from plangauge.operators.joins import fits_broadcast, narrowed
+from plangauge.operators.joins import narrowed
 from plangauge.params import Params
 from plangauge.runtime.filesystem import FileSystem
-from plangauge.runtime.workspace import cached
+from plangauge.runtime.workspace import cached, temporary_stages
 from plangauge.sources.schemas import SCHEMAS
 from plangauge.sources.store import Draft, Store
 from plangauge.sources.tables import table_path
@@ -77,8 +77,7 @@ class LiveTable:
                 # Already stored, but Spark rebuilds the stream's own state by running the batch.
                 batch.write.format("noop").mode("append").save()
                 return
-            held = cached(batch) if fits_broadcast(batch) else nullcontext()
-            with held, store.change() as draft:
+            with temporary_stages(store.spark), cached(batch), store.change() as draft:
                 self.apply(batch, draft)
                 draft.notes.update(batch=number, live_table=identity)
 

@@ -6,6 +6,7 @@ from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 
@@ -68,7 +69,7 @@ def test_a_stopped_change_is_invisible_and_can_be_repeated(spark, store):
         draft.replace("t", pairs(spark, a=2))
         raise InterruptedError
     assert content(store) == {"a": 1}
-    assert len(list(Path(store.root).iterdir())) == 1
+    assert len(list(Path(store.root).glob("v*"))) == 1
 
     # A job that is killed gets no chance to remove its files.
     Draft(spark, store.root, store.latest()).replace("t", pairs(spark, a=3))
@@ -90,6 +91,28 @@ def test_the_newest_upsert_wins_before_and_after_compaction(spark, store, monkey
         assert len(store.latest().folders("t")) == step % 3 + 1
 
 
+def test_small_changes_are_merged_without_rewriting_a_large_table(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PENDING_CHANGES", 2)
+    with store.change() as draft:
+        draft.replace("t", spark.range(5000).selectExpr("md5(string(id)) AS key", "0 AS value"))
+        (base,) = draft.folders("t")
+        for step in range(5):
+            draft.upsert("t", pairs(spark, always=step), ["key"])
+            assert draft.folders("t")[0] == base and len(draft.folders("t")) <= 3
+    assert content(store)["always"] == 4
+
+
+def test_the_newest_of_many_versions_takes_few_probes(spark, store):
+    for _ in range(70):
+        with store.change():
+            pass
+    fresh = Store(spark, store.root)
+    for most_probes in (25, 1):
+        with mock.patch.object(fresh._files, "exists", wraps=fresh._files.exists) as probes:
+            assert fresh.latest().number == 70
+        assert probes.call_count <= most_probes
+
+
 def test_changes_must_bring_every_column(spark, store):
     with pytest.raises(SourceError, match="lack value"), store.change() as draft:
         draft.replace("t", pairs(spark, a=1))

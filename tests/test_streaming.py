@@ -14,6 +14,7 @@ from plangauge import Tables
 from plangauge.definitions import definition_of
 from plangauge.operators import joins
 from plangauge.params import STANDARD
+from plangauge.runtime import workspace
 from plangauge.sources.schemas import SCHEMAS
 from plangauge.sources.store import Store
 from plangauge.sources.tables import table_path
@@ -84,6 +85,22 @@ def test_small_batches_fetch_only_their_rows(tight_broadcast, medium_dir, tmp_pa
     assert_matches_sql(result, definition_of(query), arrivals.folder)
 
 
+def test_many_batches_leave_no_stage_behind(tight_broadcast, medium_dir, tmp_path, monkeypatch):
+    tables = {name: pq.read_table(table_path(medium_dir, name)).to_pylist() for name in SCHEMAS}
+    arrivals = Arrivals(tmp_path / "data", LINKS, tables)
+    for batch in range(20):
+        arrivals.add(tables[LINKS][batch:100:20])
+    stream = read_stream(tight_broadcast, arrivals.folder, LINKS, files_per_batch=1)
+    fixed = Tables.read(tight_broadcast, arrivals.folder)
+    store = Store(tight_broadcast, str(tmp_path / "live"))
+    shared = tmp_path / "shared"
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(shared))
+    with mock.patch.object(joins, "materialize", wraps=joins.materialize) as stages:
+        result = indicators.live_delivery_hours(stream, fixed, STANDARD).catch_up(store)
+    assert stages.call_count >= 20 and not list(shared.iterdir())
+    assert_matches_sql(result, definition_of(queries.live_delivery_hours), arrivals.folder)
+
+
 def test_a_batch_that_fails_halfway_is_counted_once(spark, tmp_path):
     plan = {"id": "pt", "data_inicio": "2025-01-02", "data_fim": "2025-01-02"}
     arrivals = Arrivals(tmp_path / "data", LINKS, {"planos_trabalhos": [plan]})
