@@ -26,6 +26,22 @@ def _table(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in {"id": TEXT, **columns}.items()])
 
 
+# Where units lie and which days are off there; only local calendars need these.
+CALENDAR_SCHEMAS = {
+    "cidades": _table(id=SERIAL, nome=TEXT, uf=TEXT),
+    "unidades_cidades": StructType().add("unidade_id", TEXT).add("cidade_id", SERIAL),
+    "feriados": _table(
+        id=SERIAL,
+        data_feriado=MOMENT,
+        feriado_movel=BooleanType(),
+        descricao=TEXT,
+        abrangencia=TEXT,
+        uf=TEXT,
+        cidade_id=SERIAL,
+        deleted_at=MOMENT,
+    ),
+}
+
 SCHEMAS = {
     "unidades": _table(sigla=TEXT, nome=TEXT, unidade_pai_id=TEXT, **TRAIL),
     "usuarios": _table(nome=TEXT, matricula=TEXT, situacao_funcional=TEXT, **TRAIL),
@@ -88,6 +104,7 @@ SCHEMAS = {
     ),
     "tipos_avaliacoes": _table(nome=TEXT, descricao=TEXT, deleted_at=MOMENT),
     "tipos_avaliacoes_notas": _table(nota=TEXT, descricao=TEXT),
+    **CALENDAR_SCHEMAS,
 }
 
 # What the execution and workload indicators need.
@@ -100,8 +117,10 @@ CORE_TABLES = (
     "planos_trabalhos_entregas",
 )
 
-# What all indicators and audits need: every table but the progress history.
-SNAPSHOT_TABLES = tuple(name for name in SCHEMAS if name != "planos_entregas_entregas_progressos")
+# What all indicators and audits need: every table but the progress history and the calendars.
+SNAPSHOT_TABLES = tuple(
+    name for name in SCHEMAS if name not in {"planos_entregas_entregas_progressos", *CALENDAR_SCHEMAS}
+)
 
 # The tables that stamp every insert, update and deletion, and so can be refreshed by their changes.
 TRAILED_TABLES = tuple(name for name, schema in SCHEMAS.items() if set(TRAIL) <= set(schema.names))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
-from functools import cache
+from functools import cache, lru_cache, partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from plangauge.operators.spelling import unify_spelling
 from plangauge.runtime.concurrency import map_concurrently
+from plangauge.runtime.filesystem import FileSystem
 from plangauge.sources.formats import FORMATS
 from plangauge.sources.schemas import SCHEMAS, SourceError, schema_problems
 from plangauge.sources.store import Store
@@ -35,6 +36,9 @@ class Tables:
     evaluations = _alias("avaliacoes")
     evaluation_types = _alias("tipos_avaliacoes")
     grade_rows = _alias("tipos_avaliacoes_notas")
+    cities = _alias("cidades")
+    unit_cities = _alias("unidades_cidades")
+    holidays = _alias("feriados")
 
     def __init__(self, open_table: Callable[[str], DataFrame]) -> None:
         """Take any function from table name to DataFrame, such as ``spark.table``."""
@@ -45,15 +49,21 @@ class Tables:
     def read(cls, spark: SparkSession, folder: str, check: Iterable[str] = ()) -> Tables:
         """Open ``<folder>/<table>.parquet`` with the declared schemas, or a stored snapshot.
 
-        A declared schema turns a missing column into nulls without a word. So for the tables in
-        ``check``, every missing table, missing column and wrong type raises a ``SourceError``.
+        A declared schema turns a missing column into nulls without a word. So a missing table, a
+        missing column or a wrong type raises a ``SourceError`` when the table is first used. The
+        tables in ``check`` are looked at right away, and all their problems are named together.
         """
         snapshot = Store(spark, folder).latest()
-        if snapshot.names:
-            _check(spark, check, snapshot.schema)
-            return cls(snapshot.read)
-        _check(spark, check, lambda name: _stored_schema(spark, folder, name, "parquet"))
-        return cls(lambda name: spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name)))
+        schema_of = snapshot.schema if snapshot.names else partial(_parquet_schema, spark, folder)
+
+        def open_table(name: str) -> DataFrame:
+            _check(spark, [name], schema_of)
+            if snapshot.names:
+                return snapshot.read(name)
+            return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+
+        _check(spark, check, schema_of)
+        return cls(open_table)
 
     @classmethod
     def read_csv(cls, spark: SparkSession, folder: str, names: Iterable[str]) -> Tables:
@@ -70,6 +80,7 @@ class Tables:
             return StructType([declared.get(field.name, field) for field in header])
 
         def open_table(name: str) -> DataFrame:
+            _check(spark, [name], typed_header)
             rows = FORMATS["csv"].read(spark, table_path(folder, name, "csv"), typed_header(name))
             return rows.select(SCHEMAS[name].names)
 
@@ -128,6 +139,20 @@ def table_path(folder: str, name: str, file_format: str = "parquet") -> str:
     return f"{folder.rstrip('/')}/{name}.{file_format}"
 
 
+def _parquet_schema(spark: SparkSession, folder: str, name: str) -> StructType:
+    """Reading a schema takes a job, which is spared while a table's only file stays the same."""
+    path = table_path(folder, name)
+    files = FileSystem(spark, path)
+    if files.is_file(path):
+        return _file_schema(spark, folder, name, files.stamp(path))
+    return _stored_schema(spark, folder, name, "parquet")
+
+
+@lru_cache(maxsize=256)
+def _file_schema(spark: SparkSession, folder: str, name: str, _stamp: tuple) -> StructType:
+    return _stored_schema(spark, folder, name, "parquet")
+
+
 def _stored_schema(spark: SparkSession, folder: str, name: str, file_format: str) -> StructType:
     """A table's columns as its files state them."""
     try:

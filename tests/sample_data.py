@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from plangauge.sources.schemas import AMOUNT, FOREIGN_KEYS, MOMENT, SCHEMAS
+from plangauge.sources.schemas import AMOUNT, CALENDAR_SCHEMAS, FOREIGN_KEYS, MOMENT, SCHEMAS
 
 # Deliberately awkward texts, made up to break trimming, quoting and escaping.
 AWKWARD_TEXTS = (
@@ -71,7 +71,7 @@ _MOMENTS = (
     "2099-12-31 00:00:00",
 )
 _AMOUNTS = ("0", "-5", "0.01", "0.07", "3", "33.33", "50", "99.99", "100", "100.01", "999.99")
-_SIGLAS = ("CENTRAL", "central ", " CENTRAL", "SEÇ", "SEC", "sec\u0327", "N.I.", "", *"ABCD")
+_SIGLAS = ("CENTRAL", "central ", " CENTRAL", "SEÇ", "SEC", "sec\u0327", "N.I.", "", "POS-B", *"ACD")
 _REGIMES = ("Remoto", "REMOTO ", "Híbrido", "hibrido", "Presencial", "Presencial", None, "N.I.")
 _LABELS = (
     '"Não executado"',
@@ -124,7 +124,8 @@ def typed_rows(table: str, rows: Sequence[dict]) -> list[dict]:
 
     def complete(number: int, row: dict) -> dict:
         assert set(row) <= set(SCHEMAS[table].names), f"unknown columns in {row}"
-        values = {**dict.fromkeys(SCHEMAS[table].names), "id": f"{number:04d}", **row}
+        key = number if table in CALENDAR_SCHEMAS else f"{number:04d}"
+        values = {name: key if name == "id" else None for name in SCHEMAS[table].names} | row
         for field in SCHEMAS[table]:
             if values[field.name] is not None and field.dataType in converters:
                 values[field.name] = converters[field.dataType](str(values[field.name]))
@@ -172,4 +173,25 @@ def odd_rows(seed: int) -> dict[str, list[dict]]:
     tables = {name: [row(name, n) for n in range(count)] for name, count in _ROW_COUNTS.items()}
     entries = tables["planos_entregas_entregas_progressos"]
     entries += draw.choices(entries, k=60) + entries[:1] * 300
-    return tables
+    return tables | _odd_calendars(draw)
+
+
+def _odd_calendars(draw: random.Random) -> dict[str, list[dict]]:
+    """Cities that lack a state or do not exist, and holidays that coincide or never come."""
+    cities, states = (None, *range(7)), (None, "AA", "BB", "aa")
+    holiday = {
+        "data_feriado": (None, "2024-02-29", "2020-03-03 10:00", "2025-03-03", *_MOMENTS),
+        "feriado_movel": (None, True, False),
+        "abrangencia": (None, "NACIONAL", "nacional", *["ESTADUAL", "MUNICIPAL"] * 5),
+        "uf": states,
+        "cidade_id": cities,
+        "deleted_at": (*[None] * 5, "2025-01-01"),
+    }
+    return {
+        "cidades": [{"uf": states[number % 4]} for number in range(6)],
+        "unidades_cidades": [
+            {"unidade_id": f"{number:04d}", "cidade_id": draw.choice(cities)}
+            for number in (*range(20), 25)
+        ],
+        "feriados": [{name: draw.choice(of) for name, of in holiday.items()} for _ in range(70)],
+    }
