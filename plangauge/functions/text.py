@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Shown in place of a text that is missing ("não informado").
 NOT_INFORMED = "N.I."
 
-# Compares text as the operational database does: case, accents and trailing spaces don't matter.
-SOURCE_COLLATION = "UNICODE_CI_AI_RTRIM"
+# Each lower-case Latin letter with accents, and the letter that is left without them.
+_UNACCENTED = {
+    letter: parts[0]
+    for letter in map(chr, (*range(0xC0, 0x250), *range(0x1E00, 0x1F00)))
+    if letter.islower() and len(parts := unicodedata.normalize("NFD", letter)) > 1
+}
 
 
 def or_not_informed(text: Column | str) -> Column:
@@ -29,5 +35,6 @@ def delivery_name() -> Column:
 
 
 def ignoring_spelling(text: Column | str) -> Column:
-    """The text under the source collation, for grouping spelling variants together."""
-    return F.collate(text, SOURCE_COLLATION)
+    """A key that texts share if they differ only in case, accents or trailing spaces."""
+    plain = F.translate(F.lower(text), "".join(_UNACCENTED), "".join(_UNACCENTED.values()))
+    return F.rtrim(F.regexp_replace(plain, r"\p{InCombiningDiacriticalMarks}", ""))

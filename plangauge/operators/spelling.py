@@ -19,7 +19,7 @@ def unify_spelling(
 ) -> DataFrame:
     """Replace each text by the least, by code point, of its variants in ``among`` (or ``rows``).
 
-    Variants differ only in case, accents or trailing spaces. The costly collated comparison runs
+    Variants differ only in case, accents or trailing spaces. The costly comparison runs
     once per distinct spelling, and a window holds only the spellings of one text.
     ``spread_by`` and ``no_larger_than`` are those of ``lookup``.
     """
