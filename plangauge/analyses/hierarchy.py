@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from plangauge.functions.arithmetic import percentage, rounded
 from plangauge.functions.text import or_not_informed
-from plangauge.operators.hierarchy import ancestors, resolve_roots
+from plangauge.operators.hierarchy import branch_totals, resolve_roots
 from plangauge.operators.joins import roll_up, sum_by
 from plangauge.operators.reshape import stack
 from plangauge.params import Params
@@ -19,7 +19,7 @@ from plangauge.plans.deliveries import (
     live_deliveries,
 )
 from plangauge.plans.hours import delivery_effort, hours
-from plangauge.plans.scope import in_chosen_units, with_unit
+from plangauge.plans.scope import in_chosen_units, whole_organisation, with_unit
 from plangauge.plans.work import staffed_plans
 from plangauge.sources.tables import Tables
 
@@ -49,25 +49,22 @@ def unit_rollup(tables: Tables, params: Params) -> DataFrame:
     is the few people who work in several units: they go up by id, to count once in each branch.
     """
     nodes = tables.units.selectExpr("id", "unidade_pai_id AS parent")
-    branches = ancestors(nodes).toDF("unidade_id", "ramo")
     settled, movers = _staff_per_unit(tables, params)
-    own_counts = (
-        branches.withColumn("total_unidades", F.lit(1))
-        .join(_deliveries_per_unit(tables, params), "unidade_id", "left")
-        .join(settled, "unidade_id", "left")
-    )
-    movers_per_branch = (
-        movers.join(branches, "unidade_id")
-        .groupBy("ramo")
-        .agg(F.countDistinct("id_servidor").alias("total_servidores"))
-    )
+    own = [
+        tables.units.selectExpr("id AS unidade_id", "1 AS total_unidades"),
+        _deliveries_per_unit(tables, params),
+        settled,
+        movers.withColumnRenamed("id_servidor", "member"),
+    ]
     counts = ["total_unidades", "total_servidores", *_DELIVERY_COUNTS]
-    totals = sum_by(stack([own_counts, movers_per_branch]), ["ramo"], counts).fillna(0)
-    named = with_unit(totals.withColumnRenamed("ramo", "unidade_id"), tables, required=True)
+    totals = branch_totals(nodes, stack(own).withColumnRenamed("unidade_id", "id"), counts)
+    totals = totals.withColumn("total_servidores", F.expr("total_servidores + members"))
+    named = with_unit(totals.withColumnRenamed("id", "unidade_id"), tables, required=True)
     rate = percentage("total_concluidas", "total_no_ciclo").alias("taxa_cumprimento_perc")
     return in_chosen_units(named, params).select("unidade_id", "unidade_sigla", *counts, rate)
 
 
+@whole_organisation
 def cascade_hours(tables: Tables, params: Params) -> DataFrame:
     """The hours behind each top delivery: its own, and with all that serve it at any depth."""
     nodes = tables.deliveries.selectExpr("id", "entrega_pai_id AS parent")

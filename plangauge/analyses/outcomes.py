@@ -15,7 +15,7 @@ from plangauge.indicators.workload import (
     person_loads,
     team_size_band,
 )
-from plangauge.operators.joins import join_parents, sum_by
+from plangauge.operators.joins import sum_by
 from plangauge.params import Params
 from plangauge.plans.deliveries import (
     attainment_ratio,
@@ -25,7 +25,7 @@ from plangauge.plans.deliveries import (
     live_deliveries,
 )
 from plangauge.plans.hours import delivery_effort, hours
-from plangauge.plans.work import team_sizes, unit_assignments
+from plangauge.plans.work import team_sizes, unit_assignments, with_delivery_facts
 from plangauge.sources.tables import Tables
 
 # Upper ends of the hour bands: nothing, then about a day, a week, a month and a year of one person.
@@ -54,7 +54,7 @@ def completion_by_person_load(tables: Tables, params: Params) -> DataFrame:
     assignments = unit_assignments(tables, params)
     means = mean_loads(person_loads(assignments))
     loads = (
-        join_parents(assignments, outcomes, "id_entrega", "left")
+        with_delivery_facts(assignments, outcomes, tables, spread_by="id_servidor")
         .groupBy("unidade_sigla", "id_servidor")
         .agg(
             F.count("*").alias(LOAD),

@@ -12,7 +12,7 @@ from plangauge.functions.arithmetic import percentage, rounded
 from plangauge.functions.bands import first_match
 from plangauge.functions.periods import before
 from plangauge.params import Params
-from plangauge.plans.deliveries import DELIVERY_PLAN
+from plangauge.plans.deliveries import DELIVERY_PLAN, with_plan
 from plangauge.plans.hours import (
     calendar_of,
     hours,
@@ -21,7 +21,7 @@ from plangauge.plans.hours import (
     with_daily_effort,
     worked_plans,
 )
-from plangauge.plans.scope import with_unit
+from plangauge.plans.scope import whole_organisation, with_unit
 from plangauge.plans.work import PLAN, active_plans, with_links, with_person_name
 from plangauge.sources.tables import Tables
 
@@ -77,6 +77,7 @@ def overcommitted_plans(tables: Tables) -> DataFrame:
     return plans.join(sums.where(F.col("soma_forca") > 100), PLAN).fillna(0, "soma_forca_ativos")
 
 
+@whole_organisation
 def overlapping_plans(tables: Tables, params: Params) -> DataFrame:
     """People whose work plans overlap, and the hours that unit capacity counts twice for them.
 
@@ -98,9 +99,10 @@ def overlapping_plans(tables: Tables, params: Params) -> DataFrame:
 def hours_on_closed_plans(tables: Tables, params: Params) -> DataFrame:
     """The hours that each sigla still plans for deliveries whose plan ended before the period."""
     ended = tables.delivery_plans.where(before("data_fim", params.period.start))
-    closed = tables.deliveries.join(ended.selectExpr(f"id AS {DELIVERY_PLAN}"), DELIVERY_PLAN)
+    deliveries = tables.deliveries.selectExpr("id AS id_entrega", DELIVERY_PLAN)
+    closed = with_plan(deliveries, ended.selectExpr(f"id AS {DELIVERY_PLAN}"))
     effort = unit_delivery_effort(tables, params, ["unidade_sigla"]).join(
-        closed.selectExpr("id AS id_entrega", "true AS encerrada"), "id_entrega", "left"
+        closed.selectExpr("id_entrega", "true AS encerrada"), "id_entrega", "left"
     )
     on_closed = F.when(F.col("encerrada"), F.col("esforco")).otherwise(0)
     totals = effort.groupBy("unidade_sigla").agg(

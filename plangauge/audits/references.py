@@ -9,12 +9,7 @@ from pyspark.sql import functions as F
 
 from plangauge.operators.reshape import stack
 from plangauge.params import Params
-from plangauge.plans.deliveries import (
-    DELIVERY_PLAN,
-    cycle_deliveries,
-    delivery_plans,
-    live_deliveries,
-)
+from plangauge.plans.deliveries import cycle_deliveries, delivery_plans, live_deliveries, with_plan
 from plangauge.plans.scope import in_chosen_units, with_unit
 from plangauge.plans.work import staffed_plans, with_links
 from plangauge.sources.schemas import FOREIGN_KEYS, ForeignKey
@@ -48,8 +43,7 @@ def owner_versus_executor(tables: Tables, params: Params) -> DataFrame:
     """
     plans = delivery_plans(tables, params)
     roles = (
-        live_deliveries(tables, params)
-        .join(plans, DELIVERY_PLAN)
+        with_plan(live_deliveries(tables, params), plans)
         .select(
             F.posexplode(F.array("unidade_id", "unidade_executora_id")).alias("papel", "unidade"),
             (F.col("unidade_id") == F.col("unidade_executora_id")).alias("mesma"),

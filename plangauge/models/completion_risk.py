@@ -18,12 +18,13 @@ from plangauge.functions.periods import before, within
 from plangauge.operators.joins import lookup, sum_by
 from plangauge.params import Params
 from plangauge.plans.deliveries import (
-    DELIVERY_PLAN,
     delivery_plans,
     is_complete,
     is_eligible,
     live_deliveries,
+    with_plan,
 )
+from plangauge.plans.scope import whole_organisation
 from plangauge.runtime.workspace import cached, materialize
 from plangauge.sources.tables import Tables
 
@@ -34,18 +35,16 @@ _PENALTY = 0.01
 _COUNTS = ("entregas", "concluidas")
 
 
+@whole_organisation
 def completion_risk(tables: Tables, params: Params) -> DataFrame:
     """Learn from the deliveries due before the period and score those due in it.
 
     Returns ``id_entrega``, the true ``concluida`` so far, and ``prob_conclusao``.
     """
     features = _features()
-    deliveries = (
-        live_deliveries(tables, params)
-        .where(is_eligible())
-        .join(delivery_plans(tables, params, any_date=True), DELIVERY_PLAN)
-        .withColumns({**features, "concluida": is_complete()})
-    )
+    eligible = live_deliveries(tables, params).where(is_eligible())
+    planned = with_plan(eligible, delivery_plans(tables, params, any_date=True))
+    deliveries = planned.withColumns({**features, "concluida": is_complete()})
     past = materialize(
         deliveries.where(before("prazo", params.period.start))
         .groupBy("unidade_id", *features)

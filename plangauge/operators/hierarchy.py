@@ -7,13 +7,18 @@ the only copy.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plangauge.operators.joins import join_hot
+from plangauge.operators.joins import join_hot, sum_by
 from plangauge.operators.reshape import stack
 from plangauge.runtime.workspace import materialize, materialize_split
 
+_join_ids = partial(join_hot, short_values=True)
+
 
 def resolve_roots(nodes: DataFrame) -> DataFrame:
     """Follow ``parent`` from every ``id`` to its top node, one whose parent is null or unknown.
@@ -28,8 +33,8 @@ def resolve_roots(nodes: DataFrame) -> DataFrame:
         F.col("label").alias("above"),
         F.col("parent").isNull().alias("at_top"),
     )
-    first_steps = nodes.join(parents, "parent").withColumnRenamed("parent", "reached")
-    walked = nodes.join(_climb(first_steps), "id", "left")
+    first_steps = join_hot(nodes, parents, "parent", "inner", spread_by="id")
+    walked = nodes.join(_climb(first_steps.withColumnRenamed("parent", "reached")), "id", "left")
     rooted = F.coalesce("at_top", F.lit(True))
     resolved = walked.select(
         "id",
@@ -71,26 +76,48 @@ def _climb(first_steps: DataFrame) -> DataFrame:
     return stack(finished)
 
 
-def ancestors(nodes: DataFrame) -> DataFrame:
-    """Pair each ``id`` once with itself and with every ``ancestor`` that ``parent`` leads to.
+def branch_totals(nodes: DataFrame, rows: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """For each ``id``, the sums of its branch: itself and all nodes whose ``parent`` leads to it.
 
-    The result has one row per node and level above it. An unknown parent ends the walk.
+    ``rows`` hold an ``id``, the additive measures and a ``member`` or null; ``members`` counts the
+    distinct ones of the branch. All nodes of a loop share one branch, so each loop becomes a single
+    node first. A step then hands each node's sums to the node as far above it as they reach below
+    it. There is one row per node throughout, plus one for each member that it has been handed.
     """
-    known = nodes.select(F.col("id").alias("parent"))
-    itself = nodes.select("id", F.col("id").alias("ancestor"), F.lit(0).alias("steps"))
-    parent = (
-        nodes.where(F.col("id") != F.col("parent"))
-        .join(known, "parent", "left_semi")
-        .select("id", F.col("parent").alias("ancestor"), F.lit(1).alias("steps"))
-    )
-    pairs, reach = materialize(itself.unionByName(parent)), 1
-    while not (farthest := pairs.where(F.col("steps") == reach)).isEmpty():
-        beyond = (
-            farthest.select("id", F.col("ancestor").alias("via"))
-            .join(pairs.where(F.col("steps") > 0).withColumnRenamed("id", "via"), "via")
-            .select("id", "ancestor", (F.col("steps") + reach).alias("steps"))
-        )
-        # A walk that has circled a loop meets known ancestors again and so stops growing.
-        nearest = pairs.unionByName(beyond).groupBy("id", "ancestor")
-        pairs, reach = materialize(nearest.agg(F.min("steps").alias("steps"))), 2 * reach
-    return pairs.select("id", "ancestor")
+    pointers = materialize(nodes.select("id", "parent").where("parent IS NOT NULL"))
+    heads = _loop_heads(pointers)
+
+    def merged(frame: DataFrame, column: str, spread_by: str) -> DataFrame:
+        found = _join_ids(frame, heads.toDF(column, "head"), column, "left", spread_by=spread_by)
+        return found.withColumn(column, F.coalesce("head", column)).drop("head")
+
+    def summed(frame: DataFrame) -> DataFrame:
+        return materialize(sum_by(frame, ["id", "member"], measures))
+
+    jumps = merged(pointers.join(heads, "id", "left_anti"), "parent", spread_by="id")
+    totals = summed(merged(summed(rows), "id", spread_by="member"))
+    while not (jumps := materialize(jumps.select("id", "parent"))).isEmpty():
+        handed = _join_ids(totals, jumps, "id", "inner", spread_by="member")
+        totals = summed(stack([totals, handed.withColumn("id", F.col("parent"))]))
+        twice = _join_ids(jumps, jumps.toDF("parent", "beyond"), "parent", "inner", spread_by="id")
+        jumps = twice.withColumn("parent", F.col("beyond"))
+    branches = sum_by(totals, ["id"], measures, F.count("member").alias("members"))
+    branch_of = materialize(merged(nodes.selectExpr("id AS node", "id"), "id", spread_by="node"))
+    found = _join_ids(branch_of, branches, "id", "left", spread_by="node")
+    return found.selectExpr("node AS id", *measures, "members").fillna(0)
+
+
+def _loop_heads(pointers: DataFrame) -> DataFrame:
+    """Each ``id`` that lies on a loop, with the least node of that loop as ``head``.
+
+    Walks that pass a top drop out. Once the rest are longer than they are many, a node at which
+    one walk ends and another starts is on a loop, and its own walk has seen all of that loop.
+    """
+    walks, length = pointers.selectExpr("id", "parent AS reached", "id AS head"), 1
+    while walks.count() >= length:
+        onward = walks.toDF("reached", "beyond", "onward_head")
+        doubled = _join_ids(walks, onward, "reached", "inner", spread_by="id")
+        walks = doubled.selectExpr("id", "beyond AS reached", "least(head, onward_head) AS head")
+        walks, length = materialize(walks), 2 * length
+    on_loop = walks.selectExpr("reached AS id").distinct()
+    return materialize(walks.join(on_loop, "id").select("id", "head"))

@@ -91,16 +91,27 @@ def lookup(
 
 
 def join_hot(
-    rows: DataFrame, parents: DataFrame, key: str, how: str, *, spread_by: str
+    rows: DataFrame,
+    parents: DataFrame,
+    key: str,
+    how: str,
+    *,
+    spread_by: str,
+    hot_in: DataFrame | None = None,
+    short_values: bool = False,
 ) -> DataFrame:
     """``join_parents`` for stored rows in which a few keys are expected to dominate.
 
     Adaptive execution goes by bytes, and narrow rows with one key compress so well that it splits
     them too little. Finding the hot keys here costs one scan of the key column.
+
+    Args:
+        hot_in: stored rows to find the hot keys in, where ``rows`` are computed from them.
+        short_values: the parents hold only ids, names and figures, so they need no measuring.
     """
-    if fits_broadcast_decoded(parents):
+    if (fits_broadcast if short_values else fits_broadcast_decoded)(parents):
         return rows.join(F.broadcast(parents), key, how)
-    hot_keys = rows.freqItems([key], HOT_SHARE).first()[0]
+    hot_keys = (rows if hot_in is None else hot_in).freqItems([key], HOT_SHARE).first()[0]
     salts = F.when(F.col(key).isin(hot_keys), HOT_SALTS).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copies = parents.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

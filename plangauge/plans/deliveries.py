@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from plangauge.functions.arithmetic import percentage
 from plangauge.functions.periods import overlaps, within
 from plangauge.functions.text import delivery_name, or_not_informed, trimmed_or_null
-from plangauge.operators.joins import join_parents, roll_up, sum_by
+from plangauge.operators.joins import join_hot, roll_up, sum_by
 from plangauge.params import Params
 from plangauge.plans.scope import in_chosen_units, live, with_unit
 from plangauge.sources.tables import Tables
@@ -80,9 +80,14 @@ def owned_plans(tables: Tables, params: Params, any_date: bool = False) -> DataF
     return in_chosen_units(with_unit(plans, tables, DELIVERY_PLAN, required=True), params)
 
 
+def with_plan(deliveries: DataFrame, plans: DataFrame, how: str = "inner") -> DataFrame:
+    """Join deliveries to their delivery plans, splitting any plan that holds very many."""
+    return join_hot(deliveries, plans, DELIVERY_PLAN, how, spread_by="id_entrega", short_values=True)
+
+
 def cycle_deliveries(tables: Tables, params: Params) -> DataFrame:
     """The deliveries of the period's cycle, eligible or not, with the owning unit."""
-    return join_parents(live_deliveries(tables, params), owned_plans(tables, params), DELIVERY_PLAN)
+    return with_plan(live_deliveries(tables, params), owned_plans(tables, params))
 
 
 def eligible_deliveries(tables: Tables, params: Params) -> DataFrame:
@@ -93,7 +98,7 @@ def eligible_deliveries(tables: Tables, params: Params) -> DataFrame:
 def due_deliveries(tables: Tables, params: Params) -> DataFrame:
     """The eligible deliveries due in the period, with owning unit and ``taxa_atingimento_perc``."""
     due = live_deliveries(tables, params).where(is_eligible() & within("prazo", params.period))
-    owned = join_parents(due, owned_plans(tables, params, any_date=True), DELIVERY_PLAN)
+    owned = with_plan(due, owned_plans(tables, params, any_date=True))
     return owned.withColumn("taxa_atingimento_perc", attainment_percentage())
 
 

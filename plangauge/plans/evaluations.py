@@ -60,6 +60,8 @@ def graded_evaluations(tables: Tables, params: Params) -> DataFrame:
         CONSOLIDATION,
         DELIVERY_PLAN,
         GRADE_ROW,
+        "avaliador_id",
+        "created_at",
         "deleted_at IS NULL AS avaliacao_ativa",
         "valor_nota",
         f"1 AS {TOTAL}",

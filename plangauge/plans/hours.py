@@ -43,17 +43,7 @@ def worked_plans(tables: Tables, params: Params) -> DataFrame:
     With the period's business days numbered from 0, a plan covers those from ``dia_inicial`` up
     to but not including ``dia_limite``.
     """
-    calendar = calendar_of(params)
-    bounds = {
-        "dia_inicial": calendar.days_before("data_inicio"),
-        "dia_limite": calendar.days_through("data_fim"),
-    }
-    return (
-        plans_in_period(tables, params)
-        .withColumns(bounds)
-        .withColumn("dias_uteis", F.expr("bigint(dia_limite - dia_inicial)"))
-        .where("dias_uteis > 0")
-    )
+    return _with_business_days(plans_in_period(tables, params), params).where("dias_uteis > 0")
 
 
 def unit_worked_plans(tables: Tables, params: Params) -> DataFrame:
@@ -92,3 +82,45 @@ def unit_capacity(tables: Tables, params: Params) -> DataFrame:
     available = F.sum("dias_uteis") * params.hours_per_day
     plans = unit_worked_plans(tables, params)
     return plans.groupBy("unidade_sigla").agg(available.alias("horas_disponiveis"))
+
+
+def workload_facts(tables: Tables, params: Params) -> DataFrame:
+    """What both loads and hours are counted from, out of a single join of links and plans.
+
+    There are three kinds of row per sigla. Those with a ``unidade_nome`` hold the ``esforco`` for a
+    delivery, and ``esforco_ativo`` of undeleted plans; null without a business day. An
+    ``atribuicao`` is a person and a delivery, and a ``servidor`` a person; ``ativo`` tells whether
+    an undeleted plan is behind it.
+    """
+    plans = by_unit(_with_business_days(plans_in_period(tables, params), params), tables, params)
+    effort = F.when(F.col("dias_uteis") > 0, F.col("dias_uteis") * daily_effort())
+    person = ["unidade_sigla", "id_servidor"]
+    kinds = [[*UNIT, "id_entrega"], [*person, "id_entrega"], person]
+    return (
+        with_links(plans, tables)
+        .groupingSets(kinds, *UNIT, "id_servidor", "id_entrega")
+        .agg(
+            F.sum(effort).alias("esforco"),
+            F.sum(F.when(F.col("plano_ativo"), effort)).alias("esforco_ativo"),
+            F.bool_or("plano_ativo").alias("ativo"),
+        )
+        .selectExpr(
+            *UNIT,
+            "id_entrega",
+            "IF(unidade_nome IS NULL, NULL, esforco) AS esforco",
+            "IF(unidade_nome IS NULL, NULL, esforco_ativo) AS esforco_ativo",
+            "int(id_servidor IS NOT NULL AND id_entrega IS NOT NULL) AS atribuicao",
+            "int(id_servidor IS NOT NULL AND id_entrega IS NULL) AS servidor",
+            "ativo",
+        )
+    )
+
+
+def _with_business_days(plans: DataFrame, params: Params) -> DataFrame:
+    calendar = calendar_of(params)
+    bounds = {
+        "dia_inicial": calendar.days_before("data_inicio"),
+        "dia_limite": calendar.days_through("data_fim"),
+    }
+    days = F.expr("bigint(dia_limite - dia_inicial)")
+    return plans.withColumns(bounds).withColumn("dias_uteis", days)

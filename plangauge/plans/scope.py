@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
+from functools import wraps
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plangauge.functions.text import NOT_INFORMED, or_not_informed
@@ -14,6 +16,7 @@ from plangauge.runtime.workspace import materialize
 from plangauge.sources.tables import Tables, undeleted
 
 UNIT = ("unidade_sigla", "unidade_nome")
+NAME_RANK = "ordem_do_nome"
 
 
 def live(rows: DataFrame, params: Params) -> DataFrame:
@@ -31,6 +34,23 @@ def for_all_units(params: Params) -> Params:
     return replace(params, siglas=())
 
 
+def refuse_unit_filter(name: str, params: Params) -> None:
+    """Stop a run that asks for some units of a result that is not made per unit."""
+    if params.siglas:
+        raise ValueError(f"{name} covers the whole organisation and takes no sigla")
+
+
+def whole_organisation(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of tables and settings refuse the unit filter instead of ignoring it."""
+
+    @wraps(compute)
+    def checked(tables: Tables, params: Params, *args: object, **kwargs: object) -> DataFrame:
+        refuse_unit_filter(compute.__name__, params)
+        return compute(tables, params, *args, **kwargs)
+
+    return checked
+
+
 def unit_names(tables: Tables) -> DataFrame:
     """Sigla and name by ``unidade_id``. A deleted unit keeps naming its plans."""
     return tables.units.selectExpr(
@@ -56,12 +76,40 @@ def with_unit(
     return named if required else named.fillna(NOT_INFORMED, UNIT)
 
 
+def with_name_rank(rows: DataFrame, tables: Tables, spread_by: str) -> DataFrame:
+    """``with_unit``, but with ``NAME_RANK``, an integer that sorts like the name within a sigla.
+
+    Spark takes the least of integers by hashing, whereas the least of texts makes it sort.
+    """
+    ranks = _ranked_names(tables).drop("unidade_nome")
+    ranked = lookup(rows, ranks, "unidade_id", "left", spread_by=spread_by)
+    return ranked.fillna({"unidade_sigla": NOT_INFORMED, NAME_RANK: 0})
+
+
+def with_name_of_rank(rows: DataFrame, tables: Tables, spread_by: str) -> DataFrame:
+    """Add the ``unidade_nome`` that a sigla and its ``NAME_RANK`` stand for."""
+    key = F.concat_ws(" ", NAME_RANK, "unidade_sigla").alias("_name")
+    names = _ranked_names(tables).dropDuplicates(["unidade_sigla", NAME_RANK, "unidade_nome"])
+    named = lookup(
+        rows.select("*", key), names.select(key, "unidade_nome"), "_name", "left", spread_by=spread_by
+    )
+    return named.drop("_name").fillna(NOT_INFORMED, "unidade_nome")
+
+
+def _ranked_names(tables: Tables) -> DataFrame:
+    """Each unit with its ``NAME_RANK``. ``N.I.`` is always 0, so unmatched units need no row."""
+    name = F.col("unidade_nome")
+    place = F.dense_rank().over(Window.partitionBy("unidade_sigla").orderBy(name))
+    rank = F.when(name > NOT_INFORMED, place).when(name < NOT_INFORMED, place - 2**31).otherwise(0)
+    return unit_names(tables).fillna(NOT_INFORMED, UNIT).withColumn(NAME_RANK, rank)
+
+
 def focused(tables: Tables, params: Params) -> Tables:
     """The tables with only the chosen units and their plans, written down when first used.
 
     A few units have few plans. Once that is known from the size of the files, the links,
     deliveries and evaluations are only scanned for them instead of being shuffled. Small tables
-    are left as they are.
+    are left as they are. Use it within ``temporary_stages``, so that the copies go afterwards.
     """
     if not params.siglas or fits_broadcast(tables.work_plans):
         return tables

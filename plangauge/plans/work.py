@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from plangauge.functions.periods import overlaps
 from plangauge.functions.text import NOT_INFORMED
-from plangauge.operators.joins import join_parents, lookup
+from plangauge.operators.joins import join_hot, join_parents, lookup
 from plangauge.operators.reshape import stack
 from plangauge.params import Params
-from plangauge.plans.scope import in_chosen_units, live, with_unit
+from plangauge.plans.scope import NAME_RANK, in_chosen_units, live, with_name_rank, with_unit
 from plangauge.sources.tables import Tables, undeleted
 
 PLAN = "plano_trabalho_id"
@@ -72,16 +72,26 @@ def with_links(plans: DataFrame, tables: Tables, keep_unlinked: bool = False) ->
     return stack([linked, plans]) if keep_unlinked else linked
 
 
+def with_delivery_facts(rows: DataFrame, facts: DataFrame, tables: Tables, spread_by: str) -> DataFrame:
+    """Left join rows made from links to one short row per delivery, splitting catch-all ones."""
+    hints = {"spread_by": spread_by, "hot_in": delivery_links(tables), "short_values": True}
+    return join_hot(rows, facts, "id_entrega", "left", **hints)
+
+
+def sigla_plans(tables: Tables, params: Params) -> DataFrame:
+    """``staffed_plans`` of the chosen units, with their sigla and ``NAME_RANK``."""
+    return in_chosen_units(with_name_rank(staffed_plans(tables, params), tables, PLAN), params)
+
+
 def unit_assignments(tables: Tables, params: Params, keep_unlinked: bool = False) -> DataFrame:
     """Who is linked to which delivery in which sigla during the period, each once."""
-    plans = by_unit(staffed_plans(tables, params), tables, params)
-    return distinct_assignments(with_links(plans, tables, keep_unlinked))
+    return distinct_assignments(with_links(sigla_plans(tables, params), tables, keep_unlinked))
 
 
 def distinct_assignments(links: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """One row per ``keys``, sigla, person and delivery, with the least unit name behind it."""
+    """One row per ``keys``, sigla, person and delivery, with the least ``NAME_RANK`` behind it."""
     repeats = links.groupBy(*keys, "unidade_sigla", "id_servidor", "id_entrega")
-    return repeats.agg(F.min("unidade_nome").alias("unidade_nome"))
+    return repeats.agg(F.min(NAME_RANK).alias(NAME_RANK))
 
 
 def team_sizes(tables: Tables, params: Params) -> DataFrame:

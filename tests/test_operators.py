@@ -7,17 +7,19 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
+from plangauge.functions.text import ignoring_spelling
+from plangauge.operators import hierarchy
 from plangauge.operators.clustering import k_means
 from plangauge.operators.components import connected_groups
 from plangauge.operators.correlation import correlations
-from plangauge.operators.hierarchy import ancestors, resolve_roots
-from plangauge.operators.joins import fits_broadcast, join_hot, lookup
+from plangauge.operators.hierarchy import branch_totals, resolve_roots
+from plangauge.operators.joins import fits_broadcast, fits_broadcast_decoded, join_hot, lookup
 from plangauge.operators.ordering import value_changes
 from plangauge.operators.regression import least_squares
 from plangauge.operators.spelling import unify_spelling
 from plangauge.runtime.workspace import materialize
 from tests.brute_force import assert_settled_clusters, least_connected, walk_up
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, plan_of
 
 # A long chain, a star, loops of several lengths with tails, and a parent that does not exist.
 PARENTS = {
@@ -46,9 +48,35 @@ def test_roots_depths_and_paths(nodes):
     assert_same_rows(resolve_roots(nodes).collect(), map(expected, PARENTS))
 
 
-def test_each_ancestor_appears_once(nodes):
-    expected = [(node, above) for node in PARENTS for above in walk_up(node, PARENTS)[0]]
-    assert_same_rows(ancestors(nodes).collect(), expected)
+def test_each_node_and_member_counts_once_in_every_branch_above_it(nodes):
+    rows = nodes.selectExpr("id", "1 AS size", "right(id, 1) AS member")
+    branches = {node: [] for node in PARENTS}
+    for node in PARENTS:
+        for above in walk_up(node, PARENTS)[0]:
+            branches[above].append(node[-1])
+    expected = [(node, len(members), len(set(members))) for node, members in branches.items()]
+    assert_same_rows(branch_totals(nodes, rows, ["size"]).collect(), expected)
+
+
+def test_a_long_loop_is_never_expanded_into_pairs(cluster_like, monkeypatch):
+    stages = []
+
+    def recorded(rows):
+        stages.append(materialize(rows))
+        return stages[-1]
+
+    monkeypatch.setattr(hierarchy, "materialize", recorded)
+    loop = cluster_like.range(1000).selectExpr("id", "(id + 1) % 1000 AS parent", "1 AS size")
+    totals = branch_totals(loop, loop.selectExpr("*", "int(NULL) AS member"), ["size"])
+    assert_same_rows(totals.collect(), [(node, 1000, 0) for node in range(1000)])
+    assert max(stage.count() for stage in stages) == 1000
+
+
+def test_texts_that_compress_well_are_not_broadcast(spark):
+    stored = materialize(spark.range(1000).selectExpr("id", "repeat('x', 100000) AS text"))
+    assert fits_broadcast(stored) and not fits_broadcast_decoded(stored)
+    joined = join_hot(spark.range(9), stored, "id", "left", spread_by="id")
+    assert "Broadcast" not in plan_of(joined)
 
 
 def test_groups_follow_long_chains_and_hot_items(spark):
@@ -163,3 +191,20 @@ def test_least_squares_matches_numpy(spark):
 def test_least_squares_without_a_unique_solution(spark, rows):
     result = fit(spark, rows)
     assert (result.rows, result.coefficients) == (len(rows), (None, None, None))
+
+
+def test_only_case_accents_and_trailing_spaces_are_ignored(spark):
+    # Made-up pairs of spellings, the look-alikes among them named by their characters.
+    same = [("SEÇÃO", "secao  "), ("Seç", "sec\N{COMBINING CEDILLA}"), ("ÉÜ", "eu")]
+    different = [
+        ("1ª CR", "1a CR"),
+        ("CR²", "CR2"),
+        ("Æ", "AE"),
+        ("ß", "ss"),
+        ("a\N{NO-BREAK SPACE}b", "a b"),
+        ("a\N{ZERO WIDTH SPACE}b", "ab"),
+        (" a", "a"),
+    ]
+    pairs = spark.createDataFrame([*same, *different], "one string, other string")
+    merged = pairs.where(ignoring_spelling("one") == ignoring_spelling("other"))
+    assert_same_rows(merged.collect(), same)
