@@ -4,18 +4,17 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plangauge.functions.arithmetic import quotient, rounded
+from plangauge.functions.arithmetic import quotient
 from plangauge.indicators.regime import regime_share_by_unit
 from plangauge.operators.reshape import stack
 from plangauge.params import Params
 from plangauge.plans.deliveries import rated_units
 from plangauge.plans.evaluations import TOTAL, graded_evaluations, pooled, sum_over_work_plans
-from plangauge.plans.hours import hours, link_effort, unit_worked_plans
-from plangauge.plans.scope import UNIT
-from plangauge.plans.work import PLAN, by_unit, plans_in_period, staffed_plans, with_links
+from plangauge.plans.hours import hours, workload_facts
+from plangauge.plans.work import PLAN, plans_in_period
 from plangauge.sources.tables import Tables
 
 _WITHOUT, _WITH = "valor_ativos", "valor_com_excluidos"
@@ -34,43 +33,38 @@ def deleted_rows_effect(tables: Tables, params: Params) -> DataFrame:
         _WITH: replace(params, include_deleted=True),
     }
     parts = [
-        ("i05", _mean_loads(tables, runs[_WITH])),
-        ("i07", _planned_hours(tables, runs[_WITH])),
-        ("i09", _evaluation_counts(tables, runs[_WITH])),
+        _loads_and_hours(tables, runs[_WITH]),
+        _evaluation_counts(tables, runs[_WITH]).withColumn("indicador", F.lit("i09")),
     ]
     for name, run in runs.items():
-        people, execution = regime_share_by_unit(tables, run), rated_units(tables, run)
+        people = f"stack(1, 'i01', total_servidores) AS (indicador, {name})"
+        rates = "stack(2, 'i02', taxa_cumprimento_perc, 'i04', score_atingimento_perc)"
         parts += [
-            ("i01", people.selectExpr("unidade_sigla", f"total_servidores AS {name}")),
-            ("i02", execution.selectExpr("unidade_sigla", f"taxa_cumprimento_perc AS {name}")),
-            ("i04", execution.selectExpr("unidade_sigla", f"score_atingimento_perc AS {name}")),
+            regime_share_by_unit(tables, run).selectExpr("unidade_sigla", people),
+            rated_units(tables, run).selectExpr("unidade_sigla", f"{rates} AS (indicador, {name})"),
         ]
-    figures = stack(rows.withColumn("indicador", F.lit(code)) for code, rows in parts)
     exact_sums = (F.expr(f"double(sum({name}::DECIMAL(24, 2))) AS {name}") for name in runs)
-    return figures.groupBy("indicador", "unidade_sigla").agg(*exact_sums)
+    return stack(parts).groupBy("indicador", "unidade_sigla").agg(*exact_sums)
 
 
-def _mean_loads(tables: Tables, everything: Params) -> DataFrame:
-    plans = by_unit(staffed_plans(tables, everything), tables, everything)
-    return (
-        with_links(plans, tables)
-        .groupBy("unidade_sigla", "id_servidor", "id_entrega")
-        .agg(F.bool_or("plano_ativo").alias("ativa"))
-        .groupBy("unidade_sigla", "id_servidor")
-        .agg(F.count_if("ativa").alias("ativas"), F.count("*").alias("todas"))
-        .groupBy("unidade_sigla")
-        .agg(
-            quotient(F.sum("ativas"), F.count_if(F.col("ativas") > 0)).alias(_WITHOUT),
-            quotient(F.sum("todas"), F.count("*")).alias(_WITH),
-        )
-    )
+def _loads_and_hours(tables: Tables, everything: Params) -> DataFrame:
+    def mean_load(counted: Column) -> Column:
+        return quotient(*(F.sum(F.when(counted, F.col(n))) for n in ("atribuicao", "servidor")))
 
+    def total_hours(effort: str) -> Column:
+        return F.sum(F.round(hours(effort, everything), 2)).cast("double")
 
-def _planned_hours(tables: Tables, everything: Params) -> DataFrame:
-    efforts = {_WITHOUT: F.when(F.col("plano_ativo"), F.col("esforco")), _WITH: F.col("esforco")}
-    totals = (rounded(hours(F.sum(each), everything)).alias(name) for name, each in efforts.items())
-    links = link_effort(unit_worked_plans(tables, everything), tables)
-    return links.groupBy(*UNIT, "id_entrega").agg(*totals).select("unidade_sigla", *efforts)
+    figures = {
+        "i05": (mean_load(F.col("ativo")), mean_load(F.lit(True))),
+        "i07": (total_hours("esforco_ativo"), total_hours("esforco")),
+    }
+    rows = (
+        F.struct(F.lit(code).alias("indicador"), without.alias(_WITHOUT), both.alias(_WITH))
+        for code, (without, both) in figures.items()
+    )
+    per_sigla = workload_facts(tables, everything).groupBy("unidade_sigla")
+    listed = per_sigla.agg(F.array(*rows).alias("figuras"))
+    return listed.select("unidade_sigla", F.inline("figuras")).where(F.col(_WITH).isNotNull())
 
 
 def _evaluation_counts(tables: Tables, everything: Params) -> DataFrame:

@@ -23,10 +23,10 @@ from plangauge.operators.periods import POSITION, change_from_previous, per_peri
 from plangauge.params import Params, Period
 from plangauge.plans.deliveries import attainment_percentage, described, is_eligible
 from plangauge.plans.hours import hours, link_effort, unit_capacity, unit_worked_plans
-from plangauge.plans.scope import for_all_units, in_chosen_units
+from plangauge.plans.scope import for_all_units, in_chosen_units, whole_organisation
 from plangauge.plans.work import (
-    by_unit,
     distinct_assignments,
+    sigla_plans,
     staffed_plans,
     unit_assignments,
     with_links,
@@ -43,7 +43,7 @@ def single_owner_share(tables: Tables, params: Params) -> DataFrame:
 
 def single_owner_trend(tables: Tables, params: Params, cycles: Sequence[Period]) -> DataFrame:
     """``single_owner_share`` in consecutive cycles, with the change from the one before."""
-    plans = by_unit(staffed_plans(tables, spanning(params, cycles)), tables, params)
+    plans = sigla_plans(tables, spanning(params, cycles))
     assignments = distinct_assignments(per_period(with_links(plans, tables), cycles), [POSITION])
     shares = _single_owner_counts(assignments, [POSITION])
     return shares.select(
@@ -128,6 +128,7 @@ def dominant_deliveries(tables: Tables, params: Params, dominant_above: float =
     )
 
 
+@whole_organisation
 def collaboration_groups(tables: Tables, params: Params) -> DataFrame:
     """The groups of people connected by chains of shared deliveries; a size of 1 works alone."""
     links = with_links(staffed_plans(tables, params), tables)

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plangauge.functions.arithmetic import difference, percentage
+from plangauge.functions.arithmetic import difference, percentage, quotient
 from plangauge.functions.text import NOT_INFORMED
-from plangauge.indicators.hours import hours_share
 from plangauge.indicators.regime import regime_share_by_unit
 from plangauge.indicators.workload import mean_loads, person_loads
 from plangauge.operators.correlation import correlations
+from plangauge.operators.joins import sum_by
 from plangauge.params import Params
-from plangauge.plans.deliveries import rated_units
+from plangauge.plans.deliveries import described, rated_units
 from plangauge.plans.evaluations import (
     delivery_plan_grades,
     exceptional_percentage,
@@ -21,6 +21,7 @@ from plangauge.plans.evaluations import (
     pooled,
     work_plan_grades,
 )
+from plangauge.plans.hours import hours, unit_capacity, workload_facts
 from plangauge.plans.work import unit_assignments
 from plangauge.sources.tables import Tables
 
@@ -41,11 +42,15 @@ def unit_panel(tables: Tables, params: Params) -> DataFrame:
 
     A figure without data is null, never 0. Each part is reduced to one row per sigla first.
     """
+    loads = person_loads(unit_assignments(tables, params))
+    return _panel(tables, params, mean_loads(loads).toDF(_SIGLA, "media_entregas"))
+
+
+def _panel(tables: Tables, params: Params, workload: DataFrame) -> DataFrame:
+    """The figures of the other axes around the given workload figures per sigla."""
     execution = rated_units(tables, params).select(
         _SIGLA, "taxa_cumprimento_perc", "score_atingimento_perc"
     )
-    loads = person_loads(unit_assignments(tables, params))
-    workload = mean_loads(loads).toDF(_SIGLA, "media_entregas")
     individual = pooled(work_plan_grades(tables, params), tables, params, [_SIGLA]).select(
         _SIGLA,
         mean_grade().alias("media_nota_pt"),
@@ -83,14 +88,27 @@ def figure_correlations(tables: Tables, params: Params) -> DataFrame:
 
     ``concentracao_horas`` is the largest share of a sigla's hours that one delivery name takes.
     """
-    shares = hours_share(tables, params).groupBy(_SIGLA)
-    concentration = shares.agg(F.max("proporcao_horas_perc").alias("concentracao_horas"))
-    figures = unit_panel(tables, params).join(concentration, _SIGLA, "left")
+    figures = _panel(tables, params, _load_and_concentration(tables, params))
     return correlations(figures, CORRELATED_FIGURES, places=2).toDF(
         "indicador_a", "indicador_b", "total_unidades", "correlacao"
     )
 
 
+def _load_and_concentration(tables: Tables, params: Params) -> DataFrame:
+    """``media_entregas`` and ``concentracao_horas`` per sigla, from one pass over the links."""
+    sums = ["esforco", "atribuicao", "servidor"]
+    per_delivery = sum_by(workload_facts(tables, params), [_SIGLA, "id_entrega"], sums)
+    named = per_delivery.join(described(tables.deliveries), "id_entrega", "left")
+    per_name = sum_by(named.fillna(NOT_INFORMED, "nome_entrega"), [_SIGLA, "nome_entrega"], sums)
+    per_sigla = per_name.groupBy(_SIGLA).agg(
+        quotient(F.sum("atribuicao"), F.sum("servidor")).alias("media_entregas"),
+        hours(F.max("esforco"), params).alias("maior"),
+    )
+    return per_sigla.join(unit_capacity(tables, params), _SIGLA, "left").select(
+        _SIGLA, "media_entregas", percentage("maior", "horas_disponiveis").alias("concentracao_horas")
+    )
+
+
 def _main_regimes(tables: Tables, params: Params) -> DataFrame:
     """The regime with most people in each sigla, the least name among equals, and its share."""
     people = F.col("total_servidores")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from plangauge.functions.arithmetic import quotient
 from plangauge.functions.bands import band_up_to, first_match
 from plangauge.params import Params
-from plangauge.plans.scope import UNIT, with_unit_figures
+from plangauge.plans.scope import NAME_RANK, UNIT, with_name_of_rank, with_unit_figures
 from plangauge.plans.work import unit_assignments, with_person_name
 from plangauge.sources.tables import Tables
 
@@ -27,8 +27,9 @@ def deliveries_per_person(tables: Tables, params: Params) -> DataFrame:
     """The distinct deliveries that each person carries in a sigla, against the sigla's mean."""
     loads = person_loads(unit_assignments(tables, params))
     # With the means reading the same columns as the result, Spark computes the loads only once.
-    compared = against_unit_mean(loads, mean_loads(loads, counting="unidade_nome"), tables)
-    return with_person_name(compared, tables).select(*UNIT, *_PERSON_FIGURES)
+    compared = against_unit_mean(loads, mean_loads(loads, counting=NAME_RANK), tables)
+    named = with_name_of_rank(compared, tables, spread_by="id_servidor")
+    return with_person_name(named, tables).select(*UNIT, *_PERSON_FIGURES)
 
 
 def deliveries_per_person_with_unlinked(tables: Tables, params: Params) -> DataFrame:
@@ -45,16 +46,17 @@ def responsibility_size(tables: Tables, params: Params) -> DataFrame:
     """
     teams = unit_teams(unit_assignments(tables, params))
     bands = teams.groupBy("unidade_sigla", team_size_band()).agg(
-        F.min("unidade_nome").alias("unidade_nome"),
+        F.min(NAME_RANK).alias(NAME_RANK),
         F.count("*").alias("total_entregas_na_categoria"),
     )
-    return bands.select(*UNIT, "tamanho_grupo_responsavel", "total_entregas_na_categoria")
+    named = with_name_of_rank(bands, tables, spread_by="tamanho_grupo_responsavel")
+    return named.select(*UNIT, "tamanho_grupo_responsavel", "total_entregas_na_categoria")
 
 
 def person_loads(assignments: DataFrame) -> DataFrame:
     """The number of assigned deliveries per sigla and person."""
     return assignments.groupBy("unidade_sigla", "id_servidor").agg(
-        F.min("unidade_nome").alias("unidade_nome"), F.count("id_entrega").alias(LOAD)
+        F.min(NAME_RANK).alias(NAME_RANK), F.count("id_entrega").alias(LOAD)
     )
 
 
@@ -75,7 +77,7 @@ def against_unit_mean(loads: DataFrame, means: DataFrame, tables: Tables) -> Dat
 def unit_teams(assignments: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The number of assigned people, ``qtd_servidores``, per ``keys``, sigla and delivery."""
     return assignments.groupBy(*keys, "unidade_sigla", "id_entrega").agg(
-        F.min("unidade_nome").alias("unidade_nome"), F.count("*").alias("qtd_servidores")
+        F.min(NAME_RANK).alias(NAME_RANK), F.count("*").alias("qtd_servidores")
     )
 
 

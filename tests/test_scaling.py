@@ -88,3 +88,14 @@ def test_a_request_for_small_units_shuffles_no_large_table(tight_broadcast, medi
     expected = compute(tables, params).collect()
     assert expected
     assert_same_rows(result.collect(), expected)
+
+
+@pytest.mark.parametrize("compute", [workload.deliveries_per_person, workload.responsibility_size])
+def test_links_are_aggregated_by_hashing(cluster_like, small_dir, compute):
+    assert "SortAggregate" not in plan_of(compute(Tables.read(cluster_like, small_dir), STANDARD))
+
+
+@pytest.mark.parametrize("name", ["deleted_rows_effect", "figure_correlations"])
+def test_loads_and_hours_share_one_scan_of_the_links(cluster_like, small_dir, name):
+    plan = plan_of(LAZY[name](cluster_like, small_dir))
+    assert len(re.findall(r"FileScan parquet \[[^\]]*plano_entrega_entrega_id", plan)) == 1
