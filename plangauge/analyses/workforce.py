@@ -16,6 +16,7 @@ from plangauge.plans.hours import (
     unit_worked_plans,
     with_daily_effort,
 )
+from plangauge.plans.scope import whole_organisation
 from plangauge.plans.work import PLAN, staffed_plans, with_links, with_regime
 from plangauge.sources.tables import Tables
 
@@ -43,6 +44,7 @@ def monthly_capacity(tables: Tables, params: Params) -> DataFrame:
     )
 
 
+@whole_organisation
 def monthly_headcount(tables: Tables, params: Params) -> DataFrame:
     """Estimated distinct people per month and regime; a null regime stands for all together.
 
@@ -89,6 +91,7 @@ def person_hours(tables: Tables, params: Params) -> DataFrame:
     return totals.withColumns(figures).drop("horas")
 
 
+@whole_organisation
 def load_by_regime(tables: Tables, params: Params) -> DataFrame:
     """How many deliveries people carry under each regime, and how many carry none."""
     plans = with_regime(staffed_plans(tables, params), tables)
@@ -105,6 +108,7 @@ def load_by_regime(tables: Tables, params: Params) -> DataFrame:
     )
 
 
+@whole_organisation
 def regime_transitions(tables: Tables, params: Params) -> DataFrame:
     """Moves between regimes from one plan to the next, which make people count twice in shares."""
     plans = with_regime(staffed_plans(tables, params), tables)

@@ -19,8 +19,10 @@ from plangauge.indicators import queries as indicators
 from plangauge.jobs import axes, history, report, snapshot
 from plangauge.models import queries as models
 from plangauge.params import Params, Period, half_years, planning_cycles
+from plangauge.plans.scope import refuse_unit_filter
 from plangauge.registry import queries_in
 from plangauge.runtime.session import build_session
+from plangauge.runtime.workspace import temporary_stages
 from plangauge.sources.database import Database
 from plangauge.sources.exports import export
 from plangauge.sources.formats import FORMATS
@@ -90,10 +92,11 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """export any variant, audit, analysis or model"""
     query, params = _QUERIES[args.name], _params(args)
     accepted = _accepted_by(query, params=params, output=args.output)
-    rows = query(spark, args.data, **accepted)
-    if "output" in accepted:
-        return rows
-    return export({args.name: rows}, params, args.output).read(args.name)
+    with temporary_stages(spark):
+        rows = query(spark, args.data, **accepted)
+        if "output" in accepted:
+            return rows
+        return export({args.name: rows}, params, args.output).read(args.name)
 
 
 def _history(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -154,9 +157,11 @@ def _params(args: argparse.Namespace) -> Params:
     return Params(period, args.include_deleted, args.hours_per_day, days_off, tuple(args.sigla))
 
 
-def _accepted_by(function: Callable, **arguments: object) -> dict[str, object]:
+def _accepted_by(function: Callable, params: Params, **others: object) -> dict[str, object]:
     names = inspect.signature(function).parameters
-    return {name: value for name, value in arguments.items() if name in names}
+    if "params" not in names:
+        refuse_unit_filter(function.__name__, params)
+    return {name: value for name, value in {"params": params, **others}.items() if name in names}
 
 
 def _hours(text: str) -> int | Decimal:
@@ -218,7 +223,7 @@ def _table_options(parser: argparse.ArgumentParser) -> None:
         choices=SCHEMAS,
         default=SNAPSHOT_TABLES,
         metavar="TABLE",
-        help="default: all but the progress history",
+        help="default: all but the progress history, cities and holidays",
     )
 
 

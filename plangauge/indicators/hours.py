@@ -9,7 +9,13 @@ from plangauge.functions.arithmetic import percentage, rounded
 from plangauge.functions.text import NOT_INFORMED
 from plangauge.params import Params
 from plangauge.plans.deliveries import DELIVERY_PLAN, described
-from plangauge.plans.hours import hours, unit_capacity, unit_delivery_effort, worked_plans
+from plangauge.plans.hours import (
+    hours,
+    unit_capacity,
+    unit_delivery_effort,
+    unit_worked_plans,
+    worked_plans,
+)
 from plangauge.plans.scope import UNIT, with_unit_figures
 from plangauge.plans.work import PLAN
 from plangauge.sources.tables import Tables
@@ -24,7 +30,8 @@ _SHARE_FIGURES = (
 
 def plan_hours(tables: Tables, params: Params) -> DataFrame:
     """Business days and hours of each work plan within the period."""
-    return worked_plans(tables, params).select(
+    plans = unit_worked_plans(tables, params) if params.siglas else worked_plans(tables, params)
+    return plans.select(
         PLAN,
         "unidade_id",
         "dias_uteis",

@@ -14,11 +14,12 @@ from plangauge.operators.periods import POSITION, change_from_previous, per_peri
 from plangauge.operators.reshape import with_overall
 from plangauge.operators.spelling import unify_spelling
 from plangauge.params import Params, Period
-from plangauge.plans.scope import for_all_units, in_chosen_units
+from plangauge.plans.scope import for_all_units, in_chosen_units, whole_organisation
 from plangauge.plans.work import PLAN, by_unit, staffed_plans, with_regime
 from plangauge.sources.tables import Tables
 
 
+@whole_organisation
 def regime_share(tables: Tables, params: Params) -> DataFrame:
     """People per regime across the organisation, and each regime's share.
 
@@ -62,6 +63,7 @@ def regime_share_ignoring_spelling(tables: Tables, params: Params) -> DataFrame:
     return counts.withColumn("proporcao_na_unidade_perc", _share_within("unidade_sigla"))
 
 
+@whole_organisation
 def latest_regime_share(tables: Tables, params: Params) -> DataFrame:
     """Regime shares with each person counted once, under the plan that starts last.
 
@@ -78,6 +80,7 @@ def latest_regime_share(tables: Tables, params: Params) -> DataFrame:
     return _with_overall_share(counts.agg(F.count("*").alias("total_servidores")))
 
 
+@whole_organisation
 def regime_share_of_headcount(tables: Tables, params: Params) -> DataFrame:
     """People per regime as a share of distinct people; regime changers lift the sum over 100."""
     plans = with_regime(staffed_plans(tables, params), tables)
@@ -89,6 +92,7 @@ def regime_share_of_headcount(tables: Tables, params: Params) -> DataFrame:
     )
 
 
+@whole_organisation
 def regime_share_by_period(tables: Tables, params: Params, periods: Sequence[Period]) -> DataFrame:
     """Regime shares of consecutive periods, with the change in points from the one before."""
     plans = with_regime(staffed_plans(tables, spanning(params, periods)), tables)
@@ -102,6 +106,7 @@ def regime_share_by_period(tables: Tables, params: Params, periods: Sequence[Per
     )
 
 
+@whole_organisation
 def standard_regime_share(
     tables: Tables, params: Params, overrides: Mapping[str, str] | None = None
 ) -> DataFrame:

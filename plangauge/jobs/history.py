@@ -21,11 +21,18 @@ HISTORY = "completion_history"
 def record_cycles(store: Store, tables: Tables, params: Params, cycles: Sequence[Period]) -> None:
     """Compute some cycles in one pass and make that their stored rows; others are not touched.
 
-    A cycle is replaced as a whole, so a sigla that no longer has deliveries leaves it.
+    A sigla that no longer has deliveries leaves the cycle. With a unit filter, only the rows of
+    the chosen siglas are replaced.
     """
     with cached(completion_by_cycle(tables, params, cycles)) as rates, store.change() as draft:
-        labels = (cycle.label for cycle in cycles)
-        draft.replace_all({f"{HISTORY}/{at}": rates.where(F.col("ciclo") == at) for at in labels})
+        partitions = {}
+        for cycle in cycles:
+            name, rows = f"{HISTORY}/{cycle.label}", rates.where(F.col("ciclo") == cycle.label)
+            if params.siglas and name in draft.names:
+                chosen = F.col("unidade_sigla").isin(*params.siglas).eqNullSafe(True)
+                rows = stack([rows, draft.read(name).where(~chosen)])
+            partitions[name] = rows
+        draft.replace_all(partitions)
 
 
 def read_history(store: Store) -> DataFrame:

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from plangauge.indicators.catalog import INDICATORS, REGIME_SHARE, Indicator, find_indicator
 from plangauge.operators.reshape import one_row, stack
 from plangauge.params import Params, Period
-from plangauge.plans.scope import focused
+from plangauge.plans.scope import focused, for_all_units
 from plangauge.runtime.concurrency import map_concurrently
-from plangauge.runtime.workspace import cached
+from plangauge.runtime.workspace import cached, temporary_stages
 from plangauge.sources.exports import export
 from plangauge.sources.schemas import SNAPSHOT_TABLES
 from plangauge.sources.store import Version
@@ -33,17 +33,20 @@ def export_indicators(
     """Export indicators, each in its order, together with any audits.
 
     A summary that several of them build on is cached for the run, so it is computed only once.
+    The audits and the organisation's regime share always cover all units, as a yardstick.
     """
 
     def planned(indicator: Indicator) -> tuple[str, DataFrame]:
-        return indicator.name, indicator.ordered(tables, params)
+        settings = for_all_units(params) if indicator is REGIME_SHARE else params
+        return indicator.name, indicator.ordered(tables, settings)
 
     uses = Counter(indicator.basis for indicator in indicators if indicator.basis)
     with ExitStack() as caches:
         for basis in (basis for basis, count in uses.items() if count > 1):
             caches.enter_context(cached(basis(tables, params)))
         results = map_concurrently(tables.units.sparkSession, planned, indicators)
-        return export({**dict(results), **(audits or {})}, params, output)
+        unfiltered = [REGIME_SHARE.name, *(audits or {})]
+        return export({**dict(results), **(audits or {})}, params, output, unfiltered=unfiltered)
 
 
 def full_report(tables: Tables, params: Params, output: str | None = None) -> DataFrame:
@@ -68,9 +71,10 @@ def answer_request(
     chosen = find_indicator(indicator)
     if chosen is REGIME_SHARE and params.siglas:
         raise ValueError(f"{chosen.name} covers the whole organisation; ask for {chosen.code}")
-    tables = focused(tables, params)
-    rows = chosen.by_period(tables, params, periods) if periods else chosen.ordered(tables, params)
-    return export({chosen.name: rows}, params, output, file_format).read(chosen.name)
+    with temporary_stages(tables.units.sparkSession):
+        few = focused(tables, params)
+        rows = chosen.by_period(few, params, periods) if periods else chosen.ordered(few, params)
+        return export({chosen.name: rows}, params, output, file_format).read(chosen.name)
 
 
 def _summary(exports: Version) -> DataFrame:

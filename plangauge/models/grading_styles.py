@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from plangauge.operators.clustering import k_means
 from plangauge.params import Params
 from plangauge.plans.evaluations import GRADE_COUNTS, graded_total, work_plan_grades
+from plangauge.plans.scope import whole_organisation
 from plangauge.runtime.workspace import materialize
 from plangauge.sources.tables import Tables
 
 
+@whole_organisation
 def grading_styles(
     tables: Tables, params: Params, styles: int = 4, min_grades: int = 5
 ) -> DataFrame:

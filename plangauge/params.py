@@ -65,7 +65,7 @@ class Params:
         include_deleted: also count soft-deleted plans, deliveries and evaluations.
         hours_per_day: length of a working day; use a ``Decimal`` for a fraction.
         extra_holidays: days off beyond the fixed national holidays.
-        siglas: keep only these units in per-unit results; empty keeps all.
+        siglas: keep only these units; empty keeps all. Results that are not per unit refuse it.
     """
 
     period: Period

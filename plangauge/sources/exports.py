@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import asdict
+from collections.abc import Collection, Mapping
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame
 
@@ -13,16 +13,22 @@ from plangauge.sources.store import Store, Version
 
 
 def export(
-    results: Mapping[str, DataFrame], params: Params, output: str | None, file_format: str = "csv"
+    results: Mapping[str, DataFrame],
+    params: Params,
+    output: str | None,
+    file_format: str = "csv",
+    unfiltered: Collection[str] = (),
 ) -> Version:
     """Write each result, by default as UTF-8 CSV with a header, and publish them all together.
 
     The exports go to a new version folder of ``output``, or of a new folder in the shared one if
     there is none. Its manifest records the settings behind each. A run that stops publishes
     nothing, so it can simply be started again. The returned version reads the exports back.
+    The results named in ``unfiltered`` cover all units, whatever the settings ask for.
     """
     spark = next(iter(results.values())).sparkSession
     with Store(spark, output or new_folder(spark, "exports")).change() as draft:
         draft.replace_all(results, file_format)
-        draft.notes.update({name: asdict(params) for name in results})
+        for name in results:
+            draft.notes[name] = asdict(replace(params, siglas=()) if name in unfiltered else params)
     return draft

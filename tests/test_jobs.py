@@ -1,6 +1,7 @@
 """What the jobs leave behind, and how they behave when run again or given bad input."""
 
 import csv
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
@@ -12,6 +13,7 @@ from plangauge import Params, Tables
 from plangauge.indicators import catalog
 from plangauge.jobs import axes, history, report, snapshot
 from plangauge.params import STANDARD, planning_cycles
+from plangauge.registry import ready_made_queries
 from plangauge.sources.schemas import SourceError
 from plangauge.sources.store import Store
 from tests.comparison import assert_same_rows
@@ -43,6 +45,33 @@ def test_an_export_is_in_order_across_its_files(cluster_like, small_dir, store):
     assert version.notes[name]["period"]["start"] == "2025-01-01"
 
 
+def test_all_thirteen_exports_are_in_their_order(spark, small_dir, store):
+    # A leading minus marks a figure in descending order.
+    orders = [
+        "-total_servidores",
+        "unidade_sigla -total_servidores",
+        "-taxa_cumprimento_perc unidade_sigla",
+        "unidade_sigla -taxa_atingimento_perc",
+        "-score_atingimento_perc unidade_sigla",
+        "unidade_sigla -qtd_entregas_por_servidor nome_servidor",
+        "unidade_sigla tamanho_grupo_responsavel",
+        "unidade_sigla -total_horas_planejadas_entrega",
+        "unidade_sigla -proporcao_horas_perc",
+        "-media_nota_pt unidade_sigla",
+        "-perc_inadequado unidade_sigla",
+        "-perc_excepcional unidade_sigla",
+        "-diferenca_absoluta unidade_sigla",
+    ]
+    report.full_report(Tables.read(spark, small_dir), STANDARD, store.root)
+    version = store.latest()
+    for name, order in zip(version.names, orders, strict=True):
+        keys = [
+            [-float(row[key[1:]] or "-inf") if key[0] == "-" else row[key] for key in order.split()]
+            for row in exported_rows(version, name)
+        ]
+        assert len(keys) > 1 and keys == sorted(keys), name
+
+
 def test_a_report_that_fails_publishes_nothing_and_its_rerun_everything(spark, small_dir, store):
     tables = Tables.read(spark, small_dir)
     unreadable = tables.people.withColumn("nome", F.raise_error("disk failed").cast("string"))
@@ -114,6 +143,31 @@ def test_a_rerun_cycle_is_replaced_and_the_others_are_left_alone(tables_of, stor
     assert_same_rows(history.read_history(store).collect(), expected)
 
 
+def test_a_rerun_for_one_sigla_leaves_the_other_units_in_the_history(spark, odd_dir, store):
+    tables, cycles = Tables.read(spark, odd_dir), planning_cycles(STANDARD.period)[:1]
+    history.record_cycles(store, tables, STANDARD, cycles)
+    before = history.read_history(store).collect()
+    emptied = tables.replacing({"planos_entregas_entregas": tables.deliveries.limit(0)})
+    history.record_cycles(store, emptied, replace(STANDARD, siglas=("CENTRAL",)), cycles)
+    others = [row for row in before if row.unidade_sigla != "CENTRAL"]
+    assert len(others) == len(before) - 1
+    assert_same_rows(history.read_history(store).collect(), others)
+
+
+@pytest.mark.parametrize("name", ["completion_rate", "execution_axis", "full_report", "request"])
+def test_a_missing_column_is_named_and_nothing_is_published(spark, tmp_path, store, name):
+    folder = write_tables(tmp_path / "data")
+    path = f"{folder}/planos_entregas_entregas.parquet"
+    assert Tables.read(spark, folder).deliveries.isEmpty()
+    pq.write_table(pq.read_table(path).drop_columns("progresso_realizado"), path)
+    with pytest.raises(SourceError, match="entregas_entregas.progresso_realizado is missing"):
+        if name == "request":
+            report.answer_request(Tables.read(spark, folder), STANDARD, "i04", store.root)
+        else:
+            ready_made_queries()[name](spark, folder, output=store.root)
+    assert store.latest().names == []
+
+
 def test_loading_twice_stores_every_value_once(spark, odd_dir, store):
     names = ["planos_entregas_entregas", "tipos_avaliacoes_notas"]
     for _ in range(2):
@@ -186,6 +240,6 @@ def test_a_refresh_writes_only_changes_and_can_be_repeated(spark, tables_of, sto
     assert_same_rows(merged.select("id", "acao").collect(), actions.items())
     assert spark.read.parquet(store.latest().folders(LINKS)[-1]).count() == 3
 
-    snapshot.refresh_table(store, LINKS, source, cutoff)
-    stored = Tables.read(spark, store.root, check=[LINKS]).links
-    assert_same_rows(stored.select(source.columns).collect(), source.collect())
+    retried = snapshot.refresh_table(store, LINKS, source, cutoff)
+    assert_same_rows(retried.select("id", "acao").collect(), actions.items())
+    assert_same_rows(Tables.read(spark, store.root).links.collect(), source.collect())
