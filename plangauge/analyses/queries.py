@@ -9,6 +9,7 @@ from plangauge.analyses import (
     execution,
     grading,
     hierarchy,
+    lending,
     outcomes,
     ownership,
     panel,
@@ -181,3 +182,8 @@ def figure_correlations(spark: SparkSession, data_dir: str, params: Params = STA
 def deleted_rows_effect(spark: SparkSession, data_dir: str, params: Params = STANDARD) -> DataFrame:
     """How soft-deleted rows move each unit's figures."""
     return deletions.deleted_rows_effect(Tables.read(spark, data_dir), params)
+
+
+def cross_unit_hours(spark: SparkSession, data_dir: str, params: Params = STANDARD) -> DataFrame:
+    """The hours that each unit's people give to each unit's deliveries."""
+    return lending.cross_unit_hours(Tables.read(spark, data_dir), params)

@@ -4,7 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plangauge.audits import allocation, completeness, consistency, grading, listings, references
+from plangauge.audits import (
+    allocation,
+    completeness,
+    consistency,
+    follow_up,
+    grading,
+    listings,
+    references,
+)
 from plangauge.params import STANDARD, Params
 from plangauge.sources.schemas import SNAPSHOT_TABLES
 from plangauge.sources.tables import Tables
@@ -160,3 +168,20 @@ def deliveries_without_target(
 def shared_siglas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Siglas that stand for several units."""
     return consistency.shared_siglas(Tables.read(spark, data_dir))
+
+
+def evaluation_backlog(spark: SparkSession, data_dir: str, params: Params = STANDARD) -> DataFrame:
+    """Where each unit's ended plans stand in evaluation, and how long that takes."""
+    return follow_up.evaluation_backlog(Tables.read(spark, data_dir), params)
+
+
+def progress_reconciliation(
+    spark: SparkSession, data_dir: str, params: Params = STANDARD
+) -> DataFrame:
+    """Each delivery's declared progress against its progress history."""
+    return follow_up.progress_reconciliation(Tables.read(spark, data_dir), params)
+
+
+def work_plan_gaps(spark: SparkSession, data_dir: str, params: Params = STANDARD) -> DataFrame:
+    """The stretches in which a person has no work plan."""
+    return follow_up.work_plan_gaps(Tables.read(spark, data_dir), params)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date, timedelta
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -50,12 +50,21 @@ class BusinessCalendar:
         """The period's business days up to and including that day; null for null."""
         return self._count_at(f"datediff({column}, DATE '{self._start}') + 1")
 
+    def date_of(self, number: Column) -> Column:
+        """The date of the period's business day with this number, counted from 0."""
+        steps = enumerate(pairwise(self._running_count))
+        offsets = [offset for offset, (before, through) in steps if through > before]
+        return F.date_add(F.lit(self._start), F.get(F.expr(_array(offsets or [0])), number))
+
     def _count_at(self, day: str) -> Column:
         last = len(self._running_count) - 1
         clamped = f"CASE WHEN {day} < 0 THEN 0 WHEN {day} > {last} THEN {last} ELSE {day} END"
-        # One string, which Spark folds into an array, is far cheaper to analyse than many numbers.
-        counts = ",".join(map(str, self._running_count))
-        return F.expr(f"CAST(split('{counts}', ',') AS ARRAY<INT>)[{clamped}]")
+        return F.expr(f"{_array(self._running_count)}[{clamped}]")
+
+
+def _array(numbers: Iterable[int]) -> str:
+    """One string, which Spark folds into an array, is far cheaper to analyse than many numbers."""
+    return f"CAST(split('{','.join(map(str, numbers))}', ',') AS ARRAY<INT>)"
 
 
 def movable_holidays(period: Period) -> tuple[date, ...]:

@@ -12,13 +12,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from plangauge.functions.business_days import movable_holidays
-from plangauge.indicators import catalog, evaluation, execution, hours, regime, workload
+from plangauge.indicators import calendars, catalog, evaluation, execution, hours, regime, workload
 from plangauge.params import STANDARD, TWO_YEARS, Params, Period, half_years
 from plangauge.sources.exports import export
 from plangauge.sources.tables import Tables
 
 ACROSS_YEAR_END = Params(Period(date(2025, 4, 1), date(2026, 6, 30)))
 FOUR_YEARS_OF_SHORT_DAYS = Params(Period(date(2023, 1, 1), date(2026, 12, 31)), hours_per_day=6)
+SIX_HOUR_SIGLAS = ("POS-", "ESC-")
 
 
 def export_indicator(
@@ -220,3 +221,26 @@ def one_sided_units(spark: SparkSession, data_dir: str, params: Params = STANDAR
 def _with_movable_holidays(params: Params) -> Params:
     days_off = (*params.extra_holidays, *movable_holidays(params.period))
     return replace(params, extra_holidays=days_off)
+
+
+def local_holiday_hours(
+    spark: SparkSession, data_dir: str, params: Params = STANDARD, output: str | None = None
+) -> DataFrame:
+    """Export planned hours with and without each unit's state and municipal holidays."""
+    rows = calendars.local_holiday_hours(Tables.read(spark, data_dir), params)
+    return export({"local_holiday_hours": rows}, params, output).read("local_holiday_hours")
+
+
+def workday_hours(
+    spark: SparkSession,
+    data_dir: str,
+    params: Params = STANDARD,
+    output: str | None = None,
+    schedule: DataFrame | None = None,
+) -> DataFrame:
+    """Export planned hours under each unit's own working day; by default, outposts work six."""
+    tables = Tables.read(spark, data_dir)
+    if schedule is None:
+        schedule = calendars.schedule_by_sigla(tables, SIX_HOUR_SIGLAS, 6)
+    rows = calendars.workday_hours(tables, params, schedule)
+    return export({"workday_hours": rows}, params, output).read("workday_hours")

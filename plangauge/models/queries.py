@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plangauge.models import attainment_factors as factors
 from plangauge.models import completion_risk as risk
+from plangauge.models import evaluator_leniency as leniency
 from plangauge.models import grading_styles as styles
 from plangauge.params import STANDARD, Params, half_years
 from plangauge.sources.tables import Tables
@@ -28,3 +29,8 @@ def grading_styles(spark: SparkSession, data_dir: str, params: Params = STANDARD
 def attainment_factors(spark: SparkSession, data_dir: str, params: Params = STANDARD) -> DataFrame:
     """The regression of attainment on hours, team size and target size."""
     return factors.attainment_factors(Tables.read(spark, data_dir), params)
+
+
+def evaluator_leniency(spark: SparkSession, data_dir: str, params: Params = STANDARD) -> DataFrame:
+    """How leniently each evaluator grades, allowing for whom they graded."""
+    return leniency.evaluator_leniency(Tables.read(spark, data_dir), params)

@@ -21,6 +21,7 @@ WITHOUT_SQL = {
     "attainment_percentiles",
     "collaboration_groups",
     "completion_risk",
+    "evaluator_leniency",
     "grading_styles",
     "monthly_headcount",
     "standard_regime_share",
