@@ -9,7 +9,7 @@ A rule is a row of ``kind, pattern, verdict`` (``allow`` or ``block``), of one o
 * ``site``: a host and a path, such as ``example.org/es/``. It fits that host and its subdomains if
   the URL's path starts with the rule's. Without a path it fits every path.
 * ``wildcard``: fits anywhere in the URL, ignoring the case of A to Z. ``*`` stands for any text,
-  and ``^`` for the start, the end or one character that is not an ASCII letter or digit.
+  and ``^`` for the edge of a token: any place that is not between two ASCII letters or digits.
 """
 
 from __future__ import annotations
@@ -101,8 +101,10 @@ def _compile(rules: DataFrame) -> DataFrame:
     path = F.regexp_extract(pattern, "(?s)/.*", 0)
     after_host = F.when(path == "", r"(?:/|\z)").otherwise(_escaped(path))
     site = F.concat(F.lit(r"^(?:[^/]*\.)?"), _escaped(host), after_host)
-    wildcard = F.replace(_escaped(_lower(pattern), keep="*^"), F.lit("*"), F.lit("(?s:.*)"))
-    wildcard = F.replace(wildcard, F.lit("^"), F.lit(r"(?:[^a-z0-9]|(?<![a-z0-9])|\z)"))
+    # Each stretch between stars takes its first match for good, so no URL can cause backtracking.
+    stretches = F.replace(_escaped(_lower(pattern), keep="*^"), F.lit("*"), F.lit(")(?>.*?"))
+    stretches = F.replace(stretches, F.lit("^"), F.lit("(?:(?<![a-z0-9])|(?![a-z0-9]))"))
+    wildcard = F.concat(F.lit(r"(?s)\A(?>.*?"), stretches, F.lit(")"))
     delimited = F.when(is_site, F.concat(F.lit("."), host, F.lit("/"), path)).otherwise(pattern)
     whole_token = F.lit("(?<=[^a-z0-9*])[a-z0-9]+(?=[^a-z0-9*])")
     complete = rules.select("kind", "pattern", "verdict").dropna()

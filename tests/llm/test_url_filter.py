@@ -17,6 +17,7 @@ RULES = (
     (WILDCARD, "^casino^", BLOCK),
     (WILDCARD, "^casino^*^review^", ALLOW),
     (WILDCARD, "zz*q", BLOCK),
+    (WILDCARD, "://*^ads^*.*/", BLOCK),
     (WILDCARD, None, BLOCK),
     ("unknown", "example", BLOCK),
 )
@@ -44,6 +45,8 @@ CASES = {
     "x://casinos.test/": ("casinos.test", "/", None, ALLOW, None),
     "x://casino.test/review": ("casino.test", "/review", None, ALLOW, "^casino^*^review^"),
     "x://casino.org/": ("casino.org", "/", "org/", ALLOW, "^casino^"),
+    "x://ads.test/": ("ads.test", "/", None, BLOCK, "://*^ads^*.*/"),
+    "x://t/" + "ads." * 20_000: ("t", "/" + "ads." * 20_000, None, ALLOW, None),
     "x://fuzzy.test/aqua": ("fuzzy.test", "/aqua", None, BLOCK, "zz*q"),
     "x://com/de/" + "a/" * 20_000: ("com", "/de/" + "a/" * 20_000, "com/de/", BLOCK, None),
 }
