@@ -1,9 +1,9 @@
 -- uses: grade_figures
 SELECT unidade_sigla, unidade_nome, n AS total_avaliacoes_pt, n_top AS qtd_excepcional,
-       top_share AS perc_excepcional, nivel_reconhecimento
+       top_share AS perc_excepcional,
+       CASE WHEN top_share >= 40 THEN 'Reconhecimento elevado'
+            WHEN top_share >= 20 THEN 'Desempenho diferenciado'
+            WHEN top_share >= 5 THEN 'Destaque pontual'
+            ELSE 'Escala subutilizada' END AS nivel_reconhecimento
 FROM grade_figures
-ASOF JOIN (
-    VALUES (40::DOUBLE, 'Reconhecimento elevado'), (20, 'Desempenho diferenciado'),
-           (5, 'Destaque pontual'), (0, 'Escala subutilizada')
-) AS levels (lowest, nivel_reconhecimento) ON top_share >= lowest
 WHERE side = 'PT' AND per = 'name'

@@ -1,7 +1,9 @@
 -- uses: assignments
 SELECT unidade_sigla, min(least_name) AS unidade_nome,
-       ['1 servidor', '2 servidores', '3 servidores', '4+ servidores'][least(people, 4)]
-           AS tamanho_grupo_responsavel,
+       CASE WHEN people = 1 THEN '1 servidor'
+            WHEN people = 2 THEN '2 servidores'
+            WHEN people = 3 THEN '3 servidores'
+            ELSE '4+ servidores' END AS tamanho_grupo_responsavel,
        count(*) AS total_entregas_na_categoria
 FROM (
     SELECT unidade_sigla, id_entrega, min(unidade_nome) AS least_name,
