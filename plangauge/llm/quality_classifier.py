@@ -1,6 +1,6 @@
 """A byte-level convolutional network that scores the quality of whole documents.
 
-A text is cut into overlapping chunks of UTF-8 bytes that cover all of it. Learned filters slide over
+A text is cut into overlapping chunks of bytes that cover all of it. Learned filters slide over
 each chunk and are max-pooled. The strongest and the mean response of each filter over the chunks
 then give one probability, so both one bad stretch and the share of bad stretches can count.
 """

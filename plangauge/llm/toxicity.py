@@ -1,7 +1,7 @@
 """The severity of toxic language, by cumulative-link ordinal regression (McCullagh, 1980).
 
 One weight per term gives a document a single score, and ordered thresholds on that score give
-``P(grade > k) = sigmoid(score - threshold[k])`` for every grade. Their sum is the expected severity.
+``P(grade > k) = sigmoid(score - threshold[k])`` for each grade. Their sum is the expected severity.
 A term is a word in lower case without the punctuation around it, or its first letters, which its
 inflected forms share. A term's feature is the square root of its share of the text, so a stray word
 in a long document weighs little.

@@ -54,7 +54,8 @@ def labelled_sample(
         sizes = texts.select(*order).orderBy(*order).limit(bound.documents).toArrow()
         fitting = np.count_nonzero(np.cumsum(sizes["size"].to_numpy()) <= bound.text_bytes)
         last = sizes["draw"][fitting - 1].as_py() if fitting else None
-        chosen = texts.where(F.col("draw") <= F.lit(last)).orderBy(*order, "text").limit(int(fitting))
+        within = texts.where(F.col("draw") <= F.lit(last))
+        chosen = within.orderBy(*order, "text").limit(int(fitting))
         sample = chosen.select("text", "label").toArrow()
     return sample["text"].combine_chunks(), sample["label"].to_numpy()
 

@@ -39,7 +39,8 @@ def words_of(text: str | None) -> list[str]:
 def prose(seed: int, n_words: int, vocabulary: int = 5_000) -> str:
     """So many random words of letters."""
     draws = random.Random(seed).choices(range(vocabulary), k=n_words)
-    return " ".join(f"w{draw}" for draw in draws).translate(str.maketrans("0123456789", "aeiounrstl"))
+    letters = str.maketrans("0123456789", "aeiounrstl")
+    return " ".join(f"w{draw}" for draw in draws).translate(letters)
 
 
 def odd_rows(first_id: int) -> list[tuple[int | None, str | None]]:

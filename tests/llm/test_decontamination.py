@@ -7,7 +7,12 @@ from itertools import combinations
 import pytest
 
 from plangauge.llm import queries
-from plangauge.llm.decontamination import Overlap, contamination, find_overlaps, without_contaminated
+from plangauge.llm.decontamination import (
+    Overlap,
+    contamination,
+    find_overlaps,
+    without_contaminated,
+)
 from tests.comparison import assert_same_rows, plan_of
 from tests.llm.corpus import odd_rows, prose, table
 
@@ -39,10 +44,10 @@ def test_every_overlap_is_found_and_no_other(cluster_like):
     changed = [substituted(items[0][1], at) for n in (2, 3) for at in combinations(range(13), n)]
     changed += [substituted(items[1][1], draw.sample(range(30), n % 9)) for n in range(40)]
     changed += [substituted(items[2][1], {n}) for n in range(22)] + [items[0][1].partition(" ")[2]]
-    rows = [(n, f"{prose(-n, n % 9, 3)} {text} {prose(n, n % 2)}") for n, text in enumerate(changed)]
+    rows = [(n, f"{prose(-n, n % 9, 3)} {it} {prose(n, n % 2)}") for n, it in enumerate(changed)]
     found = find_overlaps(table(cluster_like, rows), table(cluster_like, items, ITEMS))
     assert_same_rows(found.collect(), all_overlaps(rows, items))
-    assert not any(node in plan_of(found) for node in ("Python", "Arrow", "NestedLoop", "Cartesian"))
+    assert not re.search("Python|Arrow|NestedLoop|Cartesian", plan_of(found))
 
 
 def test_short_repeated_and_null_items_and_odd_rows(spark):
@@ -57,10 +62,12 @@ def test_short_repeated_and_null_items_and_odd_rows(spark):
     clean = [row for row in [*odd_rows(0), (30, substituted(short, {2}))] if row[0] is not None]
     documents = table(spark, [*clean, *((n, text) for n, (text, _, _) in dirty.items())])
     benchmark = table(spark, items, ITEMS)
-    expected = [(n, False, 0) for n, _ in clean] + [(n, True, w, *ids) for n, (_, w, ids) in dirty.items()]
+    expected = [(n, False, 0) for n, _ in clean]
+    expected += [(n, True, windows, *ids) for n, (_, windows, ids) in dirty.items()]
     found = contamination(documents, benchmark).collect()
     assert_same_rows(((*row[:3], *row.item_ids) for row in found), expected)
-    assert_same_rows(without_contaminated(documents, benchmark).collect(), table(spark, clean).collect())
+    kept = without_contaminated(documents, benchmark)
+    assert_same_rows(kept.collect(), table(spark, clean).collect())
 
 
 def test_masks_that_could_miss_an_overlap_are_refused():

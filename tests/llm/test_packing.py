@@ -66,7 +66,8 @@ def test_bounds_see_more_than_the_total_length(lengths, counts, bins):
 
 
 def test_exchanges_save_sequences_where_partitions_have_gaps(spark):
-    pieces = table(spark, enumerate(np.random.default_rng(3).integers(20, 60, 2000).tolist()), PIECES)
+    lengths = np.random.default_rng(3).integers(20, 60, 2000).tolist()
+    pieces = table(spark, enumerate(lengths), PIECES)
     alone, exchanged = (packing.pack_pieces(pieces, 100, 60, rounds).collect() for rounds in (0, 3))
     assert_same_rows((row[:-2] for row in exchanged), pieces.collect())
     bound = packing.fewest_sequences(pieces, 100)
@@ -80,9 +81,11 @@ def test_odd_rows_come_back_whole_from_their_sequences(cluster_like, plain_ids):
     placed = packed.collect()
     expected = [each for n, text in rows for each in expected_pieces(n, plain_ids(text), 64)]
     assert_same_rows((row[:5] for row in placed), expected)
-    sequences = {row.sequence_id: ids_in(row.ids) for row in packing.assemble_sequences(packed).collect()}
+    assembled = packing.assemble_sequences(packed).collect()
+    sequences = {row.sequence_id: ids_in(row.ids) for row in assembled}
     assert len(sequences) == sequence_count(placed, 64)
-    assert all(sequences[row.sequence_id][row.offset :][: row.length] == ids_in(row.ids) for row in placed)
+    for row in placed:
+        assert sequences[row.sequence_id][row.offset :][: row.length] == ids_in(row.ids)
 
 
 def test_no_documents(spark):
@@ -97,7 +100,7 @@ def test_a_piece_that_fits_no_sequence_is_refused(spark):
 def test_query_packs_every_document_tightly(spark, small_dir, plain_ids):
     packed = queries.packed_pieces(spark, small_dir)
     documents = queries.read_table(spark, small_dir, "documents").collect()
-    pieces = (each for row in documents for each in expected_pieces(row.doc_id, plain_ids(row.text), 1024))
+    pieces = (p for row in documents for p in expected_pieces(row[0], plain_ids(row.text), 1024))
     rows = packed.collect()
-    assert_same_rows((row[:5] for row in rows), ((*each[:4], zlib.crc32(each[4])) for each in pieces))
+    assert_same_rows((row[:5] for row in rows), ((*at, zlib.crc32(ids)) for *at, ids in pieces))
     assert sequence_count(rows, 1024) <= packing.fewest_sequences(packed) + 1

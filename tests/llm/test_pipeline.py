@@ -14,7 +14,8 @@ CLEAN = {n: prose(n, 60 + 40 * n) for n in range(12)} | {20: f"{prose(20, 900)}
 def write_corpus(spark, folder, texts):
     rows = [(n, text, None, "site", len(text or "")) for n, text in texts]
     table(spark, rows, SCHEMA).write.parquet(f"{folder}/documents.parquet")
-    table(spark, [(1, ITEM)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = table(spark, [(1, ITEM)], "item_id long, text string")
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
 
 
 def test_each_stage_takes_effect_and_a_rerun_resumes(spark, plain_ids, tmp_path, monkeypatch):

@@ -24,7 +24,8 @@ def network():
 def test_scores_equal_a_plain_convolution(network):
     for text, score in zip(TEXTS, network.probabilities(pa.array(TEXTS))):
         data = text.encode()
-        chunks = [data[at : at + 16].ljust(16, b"\xff") for at in range(0, max(len(data) - 4, 1), 12)]
+        starts = range(0, max(len(data) - 4, 1), 12)
+        chunks = [data[at : at + 16].ljust(16, b"\xff") for at in starts]
         responses = [
             [sum(network.kernel[step, chunk[at + step]] for step in range(3)) for at in range(14)]
             for chunk in chunks
@@ -66,7 +67,8 @@ def test_nothing_to_learn_or_to_score(spark):
 
 
 def test_the_sample_keeps_its_bounds_whatever_the_order(spark):
-    rows, labels = [(n, f"{n:010}") for n in range(50)], table(spark, [(n, 1) for n in range(50)], LABELS)
+    rows = [(n, f"{n:010}") for n in range(50)]
+    labels = table(spark, [(n, 1) for n in range(50)], LABELS)
     by_rows, _ = labelled_sample(table(spark, rows), labels, "quality", SampleBound(7, 1000))
     by_bytes, _ = labelled_sample(table(spark, rows[::-1]), labels, "quality", SampleBound(20, 75))
     assert len(by_rows) == 7 and by_rows == by_bytes
@@ -78,4 +80,5 @@ def test_held_out_accuracy(spark, medium_dir):
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     assert all(row.predicted == (row.score >= 0.3) for row in rows)
     for mark in (0, 1):
-        assert np.mean([r.predicted == mark for r in rows if r.held_out and r.quality == mark]) > 0.8
+        marked = [row for row in rows if row.held_out and row.quality == mark]
+        assert np.mean([row.predicted == mark for row in marked]) > 0.8

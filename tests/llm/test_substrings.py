@@ -31,7 +31,7 @@ def expected_cuts(rows, window):
 
 def assert_cuts(session, rows, window, **settings):
     found = [
-        (*row[:3], tuple(at for span in row.spans for at in range(*span)), tuple(words_of(row.text)))
+        (*row[:3], tuple(n for span in row.spans for n in range(*span)), tuple(words_of(row.text)))
         for row in find_repeats(table(session, rows), window, **settings).collect()
     ]
     assert_same_rows(found, expected_cuts(rows, window))
@@ -58,7 +58,10 @@ def test_passages_at_the_window_length_periodic_texts_and_odd_rows(cluster_like)
     shared = prose(1, 200).split()
     rows = [
         (5, " ".join(shared)),
-        *((n, f"{prose(n, n)}\n{' '.join(shared[n : 2 * n])}\t{prose(-n, 9)}") for n in range(45, 56)),
+        *(
+            (n, f"{prose(n, n)}\n{' '.join(shared[n : 2 * n])}\t{prose(-n, 9)}")
+            for n in range(45, 56)
+        ),
         *((n, f"{prose(n, 3)} {' '.join(shared[100:170])}") for n in range(1000, 1100)),
         (-3, "  ".join(shared[140:])),
         (None, " ".join(shared[:60])),

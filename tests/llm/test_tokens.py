@@ -28,7 +28,8 @@ SCRAPS = (
 def test_ids_by_chunks_are_those_of_whole_texts(name, monkeypatch):
     monkeypatch.setattr(tokens, "_REMEMBERED_CHUNKS", 500)
     definition = Path(tokens.default_tokenizer()).with_name(name).read_text(encoding="utf-8")
-    plain, encoder, draw = Tokenizer.from_str(definition), tokens.Encoder(definition), random.Random(1)
+    plain, encoder = Tokenizer.from_str(definition), tokens.Encoder(definition)
+    draw = random.Random(1)
     for _ in range(4):
         texts = ["".join(draw.choices(SCRAPS, k=draw.randrange(25))) for _ in range(2000)]
         ids, bounds = encoder.encode(pa.array(["skipped", *texts])[1:])
@@ -57,7 +58,8 @@ def test_a_loose_limit_gives_the_size_of_a_huffman_code():
 
 
 def test_codes_are_canonical():
-    bits, checkpoints = CanonicalCode(np.array([3, 1, 0, 3, 2])).encode(np.array([1, 4, 0, 3, 1]), 2)
+    code = CanonicalCode(np.array([3, 1, 0, 3, 2]))
+    bits, checkpoints = code.encode(np.array([1, 4, 0, 3, 1]), 2)
     assert f"{int.from_bytes(bits, 'big'):032b}" == "0 10 110 111 0".replace(" ", "").ljust(32, "0")
     assert checkpoints.tolist() == [0, 3, 9]
 
@@ -79,7 +81,8 @@ def test_files_round_trip_in_id_order(cluster_like, plain_ids, tmp_path):
     rows.sort(key=lambda row: (row[0] is not None, row[0], (row[1] or "").encode()))
     ids = [plain_ids(text) for _, text in rows]
     read = read_token_files(cluster_like, path).orderBy("start").collect()
-    assert [(row.doc_id, ids_in(row.ids)) for row in read] == [(r[0], each) for r, each in zip(rows, ids)]
+    assert [row.doc_id for row in read] == [doc_id for doc_id, _ in rows]
+    assert [ids_in(row.ids) for row in read] == ids
     assert [row.start + row.n_tokens for row in read] == list(accumulate(map(len, ids)))
 
     runs = read_token_range(cluster_like, path, 37, 5001).orderBy("start").collect()

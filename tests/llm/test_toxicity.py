@@ -35,7 +35,8 @@ def test_four_grades_are_recovered_on_unseen_documents(spark):
 def test_thresholds_alone_give_the_share_of_each_grade():
     grades = np.repeat([0, 1, 2, 3], [50, 25, 15, 10])
     model = fit_ordinal_model(pa.array([""] * 100), grades, Training())
-    assert model.exceedance(Words.of(pa.array(["any"])))[0] == pytest.approx([0.5, 0.25, 0.1], abs=0.01)
+    (above,) = model.exceedance(Words.of(pa.array(["any"])))
+    assert above == pytest.approx([0.5, 0.25, 0.1], abs=0.01)
 
 
 def test_flags_are_split_into_grades_by_density():
@@ -54,6 +55,7 @@ def test_nothing_to_learn_or_to_score(spark):
 
 def test_held_out_accuracy(spark, medium_dir):
     labels = queries.read_table(spark, medium_dir, "labels").withColumnRenamed("toxic", "mark")
-    rows = queries.toxicity_severity(spark, medium_dir).join(labels, "doc_id").where("held_out").collect()
+    held_out = queries.toxicity_severity(spark, medium_dir).where("held_out")
+    rows = held_out.join(labels, "doc_id").collect()
     assert np.mean([row.toxic for row in rows if row.mark == 1]) > 0.6
     assert np.mean([row.toxic for row in rows if row.mark == 0]) < 0.02

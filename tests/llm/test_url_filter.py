@@ -1,6 +1,7 @@
 """URL rules, against hand-worked cases and against trying every rule on every URL."""
 
 import random
+import re
 
 from plangauge.llm import queries, url_filter
 from plangauge.llm.url_filter import ALLOW, BLOCK, SITE, WILDCARD, judge_urls, rule_table
@@ -56,7 +57,7 @@ def test_hand_worked_urls_with_repeats_and_null_ids(cluster_like):
     pages = [*enumerate(CASES), (1, ""), (None, "x://tie.test/a"), (None, None)]
     judged = judge_urls(table(cluster_like, pages, PAGES), rule_table(cluster_like, RULES))
     assert_same_rows(judged.collect(), [(page_id, *CASES[url]) for page_id, url in pages])
-    assert not any(node in plan_of(judged) for node in ("Python", "Arrow", "NestedLoop", "Cartesian"))
+    assert not re.search("Python|Arrow|NestedLoop|Cartesian", plan_of(judged))
 
 
 def test_the_index_loses_no_rule(spark):
@@ -79,7 +80,8 @@ def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
     pages = table(spark, enumerate(["x://example.org/en/", "x://example.org/", "x://org"]), PAGES)
     rules = rule_table(spark, [(SITE, "example.org/en/1", BLOCK), (WILDCARD, "*ad*", BLOCK)])
     index = url_filter._index(url_filter._compile(rules), pages.select(url_filter._url_tokens()))
-    assert dict(index.select("pattern", "token").collect()) == {"example.org/en/1": "en", "*ad*": ""}
+    filed_under = dict(index.select("pattern", "token").collect())
+    assert filed_under == {"example.org/en/1": "en", "*ad*": ""}
 
 
 def test_no_pages_or_no_rules(spark):
