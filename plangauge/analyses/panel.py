@@ -105,7 +105,9 @@ def _load_and_concentration(tables: Tables, params: Params) -> DataFrame:
         hours(F.max("esforco"), params).alias("maior"),
     )
     return per_sigla.join(unit_capacity(tables, params), _SIGLA, "left").select(
-        _SIGLA, "media_entregas", percentage("maior", "horas_disponiveis").alias("concentracao_horas")
+        _SIGLA,
+        "media_entregas",
+        percentage("maior", "horas_disponiveis").alias("concentracao_horas"),
     )
 
 

@@ -39,7 +39,7 @@ def evaluation_backlog(tables: Tables, params: Params) -> DataFrame:
     closings = (
         tables.consolidations.join(evaluated(CONSOLIDATION), "id", "left")
         .groupBy(F.col(PLAN).alias("id"))
-        .agg(F.count("*").alias("devidas"), F.count("feitas").alias("feitas"), F.max("em").alias("em"))
+        .agg(*map(F.expr, ("count(*) AS devidas", "count(feitas) AS feitas", "max(em) AS em")))
     )
     individual = ended(tables.work_plans, "PT").join(closings, "id", "left")
     collective = ended(tables.delivery_plans, "PE").join(evaluated(DELIVERY_PLAN), "id", "left")

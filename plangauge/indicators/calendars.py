@@ -43,7 +43,7 @@ def local_holiday_hours(tables: Tables, params: Params) -> DataFrame:
         spread_by=PLAN,
     )
     days_off = F.array_union(F.coalesce("dias", F.array()), F.lit(national).cast("array<int>"))
-    lost = F.filter(days_off, lambda day: (day >= F.col("dia_inicial")) & (day < F.col("dia_limite")))
+    lost = F.filter(days_off, lambda at: at.between(F.col("dia_inicial"), F.col("dia_limite") - 1))
     plans = plans.withColumn("dias_locais", F.col("dias_uteis") - F.size(lost))
     totals = link_effort(plans, tables).groupBy("unidade_id", "id_entrega").agg(
         rounded(hours(F.sum("esforco"), params)).alias("horas_padrao"),

@@ -56,4 +56,5 @@ def _graded_pairs(tables: Tables, params: Params) -> DataFrame:
     rows = roll_up(rows, consolidations, CONSOLIDATION, _SUMS)
     rows = roll_up(rows, staffed_plans(tables, params).select(PLAN, "id_servidor"), PLAN, _SUMS)
     pairs = sum_by(rows, ["avaliador_id", "id_servidor"], _SUMS)
-    return pairs.selectExpr("'E' || avaliador_id AS evaluator", "'P' || id_servidor AS person", *_SUMS)
+    roles = "'E' || avaliador_id AS evaluator", "'P' || id_servidor AS person"
+    return pairs.selectExpr(*roles, *_SUMS)

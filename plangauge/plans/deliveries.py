@@ -82,7 +82,9 @@ def owned_plans(tables: Tables, params: Params, any_date: bool = False) -> DataF
 
 def with_plan(deliveries: DataFrame, plans: DataFrame, how: str = "inner") -> DataFrame:
     """Join deliveries to their delivery plans, splitting any plan that holds very many."""
-    return join_hot(deliveries, plans, DELIVERY_PLAN, how, spread_by="id_entrega", short_values=True)
+    return join_hot(
+        deliveries, plans, DELIVERY_PLAN, how, spread_by="id_entrega", short_values=True
+    )
 
 
 def cycle_deliveries(tables: Tables, params: Params) -> DataFrame:

@@ -91,7 +91,11 @@ def with_name_of_rank(rows: DataFrame, tables: Tables, spread_by: str) -> DataFr
     key = F.concat_ws(" ", NAME_RANK, "unidade_sigla").alias("_name")
     names = _ranked_names(tables).dropDuplicates(["unidade_sigla", NAME_RANK, "unidade_nome"])
     named = lookup(
-        rows.select("*", key), names.select(key, "unidade_nome"), "_name", "left", spread_by=spread_by
+        rows.select("*", key),
+        names.select(key, "unidade_nome"),
+        "_name",
+        "left",
+        spread_by=spread_by,
     )
     return named.drop("_name").fillna(NOT_INFORMED, "unidade_nome")
 

@@ -72,7 +72,9 @@ def with_links(plans: DataFrame, tables: Tables, keep_unlinked: bool = False) ->
     return stack([linked, plans]) if keep_unlinked else linked
 
 
-def with_delivery_facts(rows: DataFrame, facts: DataFrame, tables: Tables, spread_by: str) -> DataFrame:
+def with_delivery_facts(
+    rows: DataFrame, facts: DataFrame, tables: Tables, spread_by: str
+) -> DataFrame:
     """Left join rows made from links to one short row per delivery, splitting catch-all ones."""
     hints = {"spread_by": spread_by, "hot_in": delivery_links(tables), "short_values": True}
     return join_hot(rows, facts, "id_entrega", "left", **hints)

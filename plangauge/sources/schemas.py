@@ -119,7 +119,9 @@ CORE_TABLES = (
 
 # What all indicators and audits need: every table but the progress history and the calendars.
 SNAPSHOT_TABLES = tuple(
-    name for name in SCHEMAS if name not in {"planos_entregas_entregas_progressos", *CALENDAR_SCHEMAS}
+    name
+    for name in SCHEMAS
+    if name != "planos_entregas_entregas_progressos" and name not in CALENDAR_SCHEMAS
 )
 
 # The tables that stamp every insert, update and deletion, and so can be refreshed by their changes.

@@ -111,7 +111,7 @@ class Draft(Version):
     def _merge_newest(self, name: str) -> None:
         """Merge from the oldest folder that is at most twice as large as all newer ones together.
 
-        A row is thus rewritten only with half as many bytes again, so a logarithmic number of times.
+        If there is none, the last two merge. A large table is never rewritten for small changes.
         """
         entry, files = self._tables[name], FileSystem(self._spark, self._root)
         sizes = [files.size(folder) for folder in self.folders(name)]
@@ -146,7 +146,8 @@ class Store:
         step = 1
         while step:
             found = self._files.exists(self._manifest_path(self._known + step))
-            self._known, step = (self._known + step, 2 * step) if found else (self._known, step // 2)
+            self._known += step if found else 0
+            step = 2 * step if found else step // 2
         manifest = self._files.read_text(self._manifest_path(self._known)) if self._known else "{}"
         return Version(self.spark, self.root, json.loads(manifest))
 

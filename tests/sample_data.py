@@ -71,7 +71,8 @@ _MOMENTS = (
     "2099-12-31 00:00:00",
 )
 _AMOUNTS = ("0", "-5", "0.01", "0.07", "3", "33.33", "50", "99.99", "100", "100.01", "999.99")
-_SIGLAS = ("CENTRAL", "central ", " CENTRAL", "SEÇ", "SEC", "sec\u0327", "N.I.", "", "POS-B", *"ACD")
+_SPELLINGS = ("CENTRAL", "central ", " CENTRAL", "SEÇ", "SEC", "sec\u0327")
+_SIGLAS = (*_SPELLINGS, "N.I.", "", "POS-B", *"ACD")
 _REGIMES = ("Remoto", "REMOTO ", "Híbrido", "hibrido", "Presencial", "Presencial", None, "N.I.")
 _LABELS = (
     '"Não executado"',
