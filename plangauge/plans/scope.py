@@ -105,7 +105,9 @@ def _ranked_names(tables: Tables) -> DataFrame:
     name = F.col("unidade_nome")
     place = F.dense_rank().over(Window.partitionBy("unidade_sigla").orderBy(name))
     rank = F.when(name > NOT_INFORMED, place).when(name < NOT_INFORMED, place - 2**31).otherwise(0)
-    return unit_names(tables).fillna(NOT_INFORMED, UNIT).withColumn(NAME_RANK, rank)
+    units = unit_names(tables).fillna(NOT_INFORMED, UNIT)
+    # What fits a broadcast fits one task, which needs no shuffle to rank it.
+    return (units.coalesce(1) if fits_broadcast(units) else units).withColumn(NAME_RANK, rank)
 
 
 def focused(tables: Tables, params: Params) -> Tables:
