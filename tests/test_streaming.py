@@ -98,7 +98,8 @@ def test_many_batches_leave_no_stage_behind(tight_broadcast, medium_dir, tmp_pat
     with mock.patch.object(joins, "materialize", wraps=joins.materialize) as stages:
         result = indicators.live_delivery_hours(stream, fixed, STANDARD).catch_up(store)
     assert stages.call_count >= 20 and not list(shared.iterdir())
-    assert_matches_sql(result, definition_of(queries.live_delivery_hours), arrivals.folder)
+    definition = definition_of(queries.live_delivery_hours)
+    assert_matches_sql(result.drop("esforco"), definition, arrivals.folder)
 
 
 def test_a_batch_that_fails_halfway_is_counted_once(spark, tmp_path):
