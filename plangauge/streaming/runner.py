@@ -25,7 +25,7 @@ from plangauge.runtime.filesystem import FileSystem
 from plangauge.runtime.workspace import cached, temporary_stages
 from plangauge.sources.schemas import SCHEMAS
 from plangauge.sources.store import Draft, Store
-from plangauge.sources.tables import table_path
+from plangauge.sources.tables import Tables, table_path
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -34,13 +34,19 @@ _ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateSto
 def read_stream(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A source table as a stream of the Parquet files that arrive in it."""
+    """A source table as a stream of the Parquet files that arrive in it.
+
+    The columns of the files that are already there are checked as in a batch run.
+    """
     # By default Spark passes over a file that is dated a week before the newest one it has seen.
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = table_path(folder, name)
-    if FileSystem(spark, path).is_file(path):
+    files = FileSystem(spark, path)
+    if files.exists(path) and not spark.read.schema(SCHEMAS[name]).parquet(path).isEmpty():
+        Tables.read(spark, folder, check=[name])
+    if files.is_file(path):
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
         path = table_path(folder, f"{{{name}}}")
     return reader.parquet(path)

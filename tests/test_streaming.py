@@ -15,7 +15,7 @@ from plangauge.definitions import definition_of
 from plangauge.operators import joins
 from plangauge.params import STANDARD
 from plangauge.runtime import workspace
-from plangauge.sources.schemas import SCHEMAS
+from plangauge.sources.schemas import SCHEMAS, SourceError
 from plangauge.sources.store import Store
 from plangauge.sources.tables import table_path
 from plangauge.streaming import indicators, progress, queries
@@ -125,6 +125,13 @@ def test_a_batch_that_fails_halfway_is_counted_once(spark, tmp_path):
     assert_same_rows(table.catch_up(store).select(*figures).collect(), [(3, 0.01)])
 
 
+def test_arrived_files_that_lack_a_column_stop_the_stream_by_name(spark, small_dir, tmp_path):
+    links = pq.read_table(table_path(small_dir, LINKS)).drop_columns("forca_trabalho")
+    pq.write_table(links, table_path(str(tmp_path), LINKS))
+    with pytest.raises(SourceError, match="forca_trabalho is missing"):
+        read_stream(spark, str(tmp_path), LINKS)
+
+
 def test_totals_are_not_continued_with_other_settings(spark, small_dir, tmp_path):
     queries.live_delivery_hours(spark, small_dir, STANDARD, str(tmp_path))
     shorter_days = replace(STANDARD, hours_per_day=6)
