@@ -68,7 +68,7 @@ def test_bounds_see_more_than_the_total_length(lengths, counts, bins):
 def test_exchanges_save_sequences_where_partitions_have_gaps(spark):
     lengths = np.random.default_rng(3).integers(20, 60, 2000).tolist()
     pieces = table(spark, enumerate(lengths), PIECES)
-    alone, exchanged = (packing.pack_pieces(pieces, 100, 60, rounds).collect() for rounds in (0, 3))
+    alone, exchanged = (packing.pack_pieces(pieces, 100, 60, times).collect() for times in (0, 3))
     assert_same_rows((row[:-2] for row in exchanged), pieces.collect())
     bound = packing.fewest_sequences(pieces, 100)
     assert bound <= sequence_count(exchanged, 100) < sequence_count(alone, 100)
