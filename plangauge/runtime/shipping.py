@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import os
 import threading
 import zipfile
 from pathlib import Path
@@ -14,24 +15,33 @@ from pyspark.sql import SparkSession
 from plangauge.runtime.filesystem import FileSystem
 from plangauge.runtime.workspace import new_folder
 
-_PACKAGE = Path(__file__).parents[1]
+_PACKAGE = Path(__file__).absolute().parents[1]
 _served: WeakSet[SparkContext] = WeakSet()
 _serving = threading.Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Send the library's modules to the executors through the shared folder, once per context.
+    """Let the context's Python tasks import the library; only the first call does anything.
 
     A library that runs from an archive came with ``--py-files`` and is on the executors already.
     """
+    context = spark.sparkContext
     with _serving:
-        if spark.sparkContext in _served or not _PACKAGE.is_dir():
+        if context in _served or not _PACKAGE.is_dir():
             return
-        content, path = io.BytesIO(), f"{new_folder(spark, _PACKAGE.name)}.zip"
-        with zipfile.ZipFile(content, "w") as archive:
-            for module in _PACKAGE.rglob("*.py"):
-                name = module.relative_to(_PACKAGE.parent).as_posix()
-                archive.writestr(name, module.read_bytes())
-        FileSystem(spark, path).create(path, content.getvalue())
-        spark.sparkContext.addPyFile(path)
-        _served.add(spark.sparkContext)
+        if context.master.partition("[")[0] == "local":
+            folders = str(_PACKAGE.parent), context.environment.get("PYTHONPATH")
+            context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, folders))
+        else:
+            context.addPyFile(_write_archive(spark))
+        _served.add(context)
+
+
+def _write_archive(spark: SparkSession) -> str:
+    """The modules as a zip file in the shared folder, where it must stay while the context runs."""
+    content, path = io.BytesIO(), f"{new_folder(spark, _PACKAGE.name)}.zip"
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in _PACKAGE.rglob("*.py"):
+            archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
+    FileSystem(spark, path).create(path, content.getvalue())
+    return path
