@@ -1,11 +1,7 @@
-"""Corpus-wide aggregates and joins on keys that are as many as the words.
-
-One Spark row per word would make every shuffle many times larger than the corpus. So documents
-are stored in *blocks* of a few megabytes, and a table of ``(block, key, value)`` is kept in
-*cells*: rows of ``bucket, block, keys, values`` with two packed vectors, the bucket being a range
-of the keys' hashes. A block aggregates its own keys first, so the most frequent key weighs no more
-in its bucket than one entry per block. A join answers each cell with values only, in the order of
-its keys, and the block that asked knows where they belong.
+"""A corpus stored in blocks of a few megabytes, and work on one block at a time.
+
+Operators whose keys are as many as the words aggregate them per block first. ``cells`` takes those
+keys to the rest of the corpus and brings back answers, which ``map_blocks`` hands to their block.
 """
 
 from __future__ import annotations
@@ -18,15 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from plangauge.llm.arrays import from_cells, run_heads, to_cells
+from plangauge.llm.arrays import from_cells
 from plangauge.llm.documents import map_batches
 from plangauge.operators.reshape import stack
 from plangauge.runtime.workspace import materialize, releasing_shuffles
 
-CELLS = "bucket long, block long, keys binary, values binary"
-ANSWERS = "bucket long, block long, values binary"
-TABLE = "bucket long, keys binary, values binary"
-
 # Parquet settings for rows of kilobytes to megabytes: small row groups, no per-value indexes.
 LARGE_ROWS = {
     "compression": "zstd",
@@ -99,89 +91,3 @@ def map_blocks(
         return blocks.mapInArrow(alone, schema)
     tagged = stack([cells.withColumn("question", F.lit(at)) for at, cells in enumerate(answers)])
     return blocks.groupBy("block").cogroup(tagged.groupBy("block")).applyInArrow(answered, schema)
-
-
-def cut_into_cells(block: int, keys: np.ndarray, values: np.ndarray, buckets: int) -> Columns:
-    """The cells of a block's sorted, distinct keys: 64-bit hashes, or longer ones as bytes."""
-    if keys.dtype == np.uint64:
-        leading = (keys >> np.uint64(32)).astype(np.int64)
-    else:
-        leading = keys.view(">u4")[:: keys.itemsize // 4].astype(np.int64)
-    bucket = leading * buckets >> 32
-    bounds = np.append(np.flatnonzero(run_heads(bucket)), len(keys))
-    return {
-        "bucket": bucket[bounds[:-1]],
-        "block": np.full(len(bounds) - 1, block, np.int64),
-        "keys": to_cells(keys, bounds),
-        "values": to_cells(values.astype(np.int64, copy=False), bounds),
-    }
-
-
-def sum_per_key(cells: DataFrame, shared_only: bool = False) -> DataFrame:
-    """The table of each 64-bit key's total: one row per bucket, keys sorted.
-
-    ``shared_only`` leaves out the keys of a single block, whose totals that block already has.
-    """
-
-    def add_up(group: pa.Table) -> pa.Table:
-        keys = from_cells(group["keys"], np.uint64)[0]
-        order = np.argsort(keys)
-        keys = keys[order]
-        heads = np.flatnonzero(run_heads(keys))
-        totals = np.add.reduceat(from_cells(group["values"], np.int64)[0][order], heads)
-        kept = np.diff(heads, append=len(keys)) > (1 if shared_only else 0)
-        packed = {"keys": [keys[heads[kept]].tobytes()], "values": [totals[kept].tobytes()]}
-        return pa.table({"bucket": group["bucket"][:1], **packed})
-
-    return cells.groupBy("bucket").applyInArrow(add_up, TABLE)
-
-
-def join_table(cells: DataFrame, table: DataFrame, own_if_missing: bool = False) -> DataFrame:
-    """Answer each key with its value in a ``sum_per_key`` table; else with zero, or its own."""
-
-    def join(group: pa.Table, bucket: pa.Table) -> pa.Table:
-        wanted, bounds = from_cells(group["keys"], np.uint64)
-        values = from_cells(group["values"], np.int64)[0] * own_if_missing
-        keys = from_cells(bucket["keys"], np.uint64)[0]
-        if len(keys):
-            nearest = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-            totals = from_cells(bucket["values"], np.int64)[0]
-            values = np.where(keys[nearest] == wanted, totals[nearest], values)
-        return _answer(group, values, bounds)
-
-    return cells.groupBy("bucket").cogroup(table.groupBy("bucket")).applyInArrow(join, ANSWERS)
-
-
-def combine_per_key(cells: DataFrame, combine: np.ufunc, key_type: str = "uint64") -> DataFrame:
-    """Answer each key with the values of all blocks combined, as a window over the key would."""
-
-    def over_key(group: pa.Table) -> pa.Table:
-        keys, bounds = from_cells(group["keys"], key_type)
-        _, combined, slots = group_by_key(keys, from_cells(group["values"], np.int64)[0], combine)
-        return _answer(group, combined[slots], bounds)
-
-    return cells.groupBy("bucket").applyInArrow(over_key, ANSWERS)
-
-
-def group_by_key(
-    keys: np.ndarray, values: np.ndarray, combine: np.ufunc
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted distinct keys, their combined values, and each entry's index among them."""
-    order = _sorting_order(keys)
-    keys = keys[order]
-    heads = run_heads(keys)
-    slots = np.empty(len(keys), np.int64)
-    slots[order] = np.cumsum(heads) - 1
-    return keys[heads], combine.reduceat(values[order], np.flatnonzero(heads)), slots
-
-
-def _sorting_order(keys: np.ndarray) -> np.ndarray:
-    """Byte strings sort slowly unless nearly in order, which their first eight bytes achieve."""
-    if keys.dtype == np.uint64:
-        return np.argsort(keys)
-    roughly = np.argsort(keys.view(">u8")[:: keys.itemsize // 8].astype(np.uint64))
-    return roughly[np.argsort(keys[roughly], kind="stable")]
-
-
-def _answer(cells: pa.Table, values: np.ndarray, bounds: np.ndarray) -> pa.Table:
-    return cells.select(["bucket", "block"]).append_column("values", to_cells(values, bounds))

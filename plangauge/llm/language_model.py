@@ -2,19 +2,20 @@
 
 No model is held in one place. For each order, the documents are exploded into hashed n-grams, the
 n-grams are summed into a count table partitioned by hash, and that table is joined back to them.
-The logarithms are then summed per document. ``blocks`` explains how the rows are packed.
+The logarithms are then summed per document. ``cells`` explains how the rows are packed.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plangauge.llm import blocks
+from plangauge.llm import blocks, cells
+from plangauge.llm.cells import MAX_FAN, Route
 from plangauge.llm.documents import BATCH_BYTES, Words, ngram_hashes, texts_of
 
 ORDER = 3
@@ -23,20 +24,24 @@ BACKOFF = 0.4
 
 @dataclass(frozen=True)
 class NgramCounts:
-    """The count tables of a corpus, from single words upwards, each cut into ``buckets``."""
+    """The count tables of a corpus, from single words upwards, in the buckets of ``route``."""
 
     tables: tuple[DataFrame, ...]
-    buckets: int
+    route: Route
     n_words: int
 
 
 def count_ngrams(
-    documents: DataFrame, order: int = ORDER, block_bytes: int = BATCH_BYTES
+    documents: DataFrame, order: int = ORDER, block_bytes: int = BATCH_BYTES, max_fan: int = MAX_FAN
 ) -> NgramCounts:
-    """Count every n-gram of a corpus, to score other documents against it."""
-    stored, buckets, n_words = _store(documents, block_bytes)
-    tables = (blocks.sum_per_key(_explode(stored, n, buckets)) for n in range(1, order + 1))
-    return NgramCounts(tuple(map(blocks.store_and_release, tables)), buckets, n_words)
+    """Count every n-gram of a corpus, to score other documents against it.
+
+    ``block_bytes`` and ``max_fan`` bound a task's memory and do not affect the counts.
+    """
+    stored, n_blocks, n_words = _store(documents, block_bytes)
+    route = Route.of(n_blocks, max_fan)
+    tables = (cells.sum_per_key(_explode(stored, n, route), route) for n in range(1, order + 1))
+    return NgramCounts(tuple(map(blocks.store_and_release, tables)), route, n_words)
 
 
 def score_against(
@@ -54,9 +59,10 @@ def score_against(
     Returns ``doc_id, n_words, log10_score`` (the sum), ``perplexity`` and ``n_unseen`` words, one
     row per input row. A null or wordless text has sum 0 and a null perplexity.
     """
-    stored, _, _ = _store(documents, block_bytes)
+    stored, n_blocks, _ = _store(documents, block_bytes)
+    route = replace(counts.route, n_blocks=n_blocks)
     joined = (
-        blocks.join_table(_explode(stored, n, counts.buckets), table)
+        cells.join_table(_explode(stored, n, route), table, route)
         for n, table in enumerate(counts.tables, 1)
     )
     answers = list(map(blocks.store_and_release, joined))
@@ -68,42 +74,40 @@ def score_within(
     order: int = ORDER,
     backoff: float = BACKOFF,
     block_bytes: int = BATCH_BYTES,
+    max_fan: int = MAX_FAN,
 ) -> DataFrame:
     """``score_against`` all the other rows of the same corpus; a repeated row is another row.
 
     A document's own n-grams are taken off the counts, or nothing would ever back off.
     """
-    stored, buckets, n_words = _store(documents, block_bytes)
-    answers = []
-    for n in range(1, order + 1):
-        ngrams = _explode(stored, n, buckets)
-        table = blocks.sum_per_key(ngrams, shared_only=True)
-        joined = blocks.join_table(ngrams, table, own_if_missing=True)
-        answers.append(blocks.store_and_release(joined))
+    stored, n_blocks, n_words = _store(documents, block_bytes)
+    route = Route.of(n_blocks, max_fan)
+    joined = (cells.join_totals(_explode(stored, n, route), route) for n in range(1, order + 1))
+    answers = list(map(blocks.store_and_release, joined))
     return _sum_per_document(stored, answers, n_words, backoff, leave_own_out=True)
 
 
 def _store(documents: DataFrame, block_bytes: int) -> tuple[DataFrame, int, int]:
-    """The corpus in blocks, as many hash buckets as make each about a block's size, its words."""
+    """The corpus in blocks, the number of blocks and the number of words."""
 
     def count_words(batch: pa.RecordBatch) -> blocks.Columns:
         return {"n_words": len(Words.of(batch["text"]).codes)}
 
     stored = blocks.store_blocks(texts_of(documents), count_words, "n_words long", block_bytes)
     n_blocks, n_words = stored.agg(F.count("*"), F.sum("n_words")).first()
-    return stored.drop("n_words"), max(n_blocks, 1), n_words or 0
+    return stored.drop("n_words"), n_blocks, n_words or 0
 
 
-def _explode(stored: DataFrame, order: int, buckets: int) -> DataFrame:
+def _explode(stored: DataFrame, order: int, route: Route) -> DataFrame:
     """The cells of each block's distinct n-grams of one order, with how often it holds them."""
 
     def distinct_ngrams(block: dict) -> blocks.Columns:
         words = Words.of(blocks.thaw(block["documents"])["text"])
         ngrams = ngram_hashes(words.hashes(), order)[words.windows(order)[0]]
         keys, counts = np.unique(ngrams, return_counts=True)
-        return blocks.cut_into_cells(block["block"], keys, counts, buckets)
+        return cells.cut_into_cells(block["block"], keys, counts, route.fan)
 
-    return blocks.map_blocks(stored, distinct_ngrams, blocks.CELLS)
+    return blocks.map_blocks(stored, distinct_ngrams, cells.CELLS)
 
 
 def _sum_per_document(

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from plangauge.llm import blocks
+from plangauge.llm import blocks, cells
 from plangauge.llm.arrays import bounds_of, mix, pair_hash, run_heads
+from plangauge.llm.cells import MAX_FAN, Route
 from plangauge.llm.documents import BATCH_BYTES, Words, as_bytes, texts_of, unwrapped
 from plangauge.llm.recompression import anchors
 
@@ -33,7 +34,10 @@ _RESULT = (
 
 
 def find_repeats(
-    documents: DataFrame, window: int = WINDOW, block_bytes: int = BATCH_BYTES
+    documents: DataFrame,
+    window: int = WINDOW,
+    block_bytes: int = BATCH_BYTES,
+    max_fan: int = MAX_FAN,
 ) -> DataFrame:
     """Cut out each word inside ``window`` consecutive words that a smaller ``doc_id`` also has.
 
@@ -43,50 +47,54 @@ def find_repeats(
 
     Returns for each row ``doc_id, n_words, n_removed``, the removed ``spans`` of word positions
     (from 0, end excluded) and the remaining ``text``, with its white space as it was.
+    ``block_bytes`` and ``max_fan`` bound a task's memory and do not affect the result.
     """
-    return _cut_repeats(texts_of(documents), window, block_bytes)
+    return _cut_repeats(texts_of(documents), window, block_bytes, max_fan)
 
 
 def without_repeats(
-    documents: DataFrame, window: int = WINDOW, block_bytes: int = BATCH_BYTES
+    documents: DataFrame,
+    window: int = WINDOW,
+    block_bytes: int = BATCH_BYTES,
+    max_fan: int = MAX_FAN,
 ) -> DataFrame:
     """The documents with the cuts of ``find_repeats`` made, less those that lost every word."""
     # Only the rare texts without a byte are kept in the row, to tell null from empty afterwards.
     rest = F.struct("*").withField("text", F.when(F.col("text") == "", F.lit("")))
-    cut = _cut_repeats(texts_of(documents, rest.alias("row")), window, block_bytes)
+    cut = _cut_repeats(texts_of(documents, rest.alias("row")), window, block_bytes, max_fan)
     left = cut.where("n_removed = 0 OR n_removed < n_words").withColumn(
         "row", F.col("row").withField("text", F.coalesce(F.nullif("text", F.lit("")), "row.text"))
     )
     return unwrapped(left, F.when(F.col("n_removed") > 0, F.col("text")))
 
 
-def _cut_repeats(texts: DataFrame, window: int, block_bytes: int) -> DataFrame:
+def _cut_repeats(texts: DataFrame, window: int, block_bytes: int, max_fan: int) -> DataFrame:
     """``find_repeats``, passing on any columns after ``doc_id`` and ``text``."""
     if window < 1:
         raise ValueError("window must be at least one word")
     stored = blocks.store_blocks(
         texts, lambda batch: _parse(batch, window), "anchors binary, parse binary", block_bytes
     )
-    buckets = max(stored.count(), 1)
+    route = Route.of(stored.count(), max_fan)
 
     def anchor_cells(block: dict) -> blocks.Columns:
         names, holders = (column.to_numpy() for column in blocks.thaw(block["anchors"]).columns)
-        return blocks.cut_into_cells(block["block"], names, holders, buckets)
+        return cells.cut_into_cells(block["block"], names, holders, route.fan)
 
     def candidate_cells(block: dict, holders: np.ndarray) -> blocks.Columns:
         found = _Candidates(block, holders, window)
-        return blocks.cut_into_cells(block["block"], found.distinct, found.first_ids, buckets)
+        return cells.cut_into_cells(block["block"], found.distinct, found.first_ids, route.fan)
 
     def cut(block: dict, holders: np.ndarray, first_ids: np.ndarray) -> blocks.Columns:
         found = _Candidates(block, holders, window)
         repeats = first_ids[found.slots] < found.ids
         return _cut(found.batch, found.n_words, found.rows[repeats], found.places[repeats], window)
 
-    named = blocks.map_blocks(stored.select("block", "anchors"), anchor_cells, blocks.CELLS)
-    holders = blocks.store_and_release(blocks.combine_per_key(named, np.add))
+    named = blocks.map_blocks(stored.select("block", "anchors"), anchor_cells, cells.CELLS)
+    holders = blocks.store_and_release(cells.combine_per_key(named, route, np.add))
     parsed = stored.drop("anchors")
-    candidates = blocks.map_blocks(parsed, candidate_cells, blocks.CELLS, [holders])
-    first_ids = blocks.combine_per_key(candidates, np.minimum, _FINGERPRINT)
+    candidates = blocks.map_blocks(parsed, candidate_cells, cells.CELLS, [holders])
+    first_ids = cells.combine_per_key(candidates, route, np.minimum, _FINGERPRINT)
     schema = StructType([*StructType.fromDDL(_RESULT), *texts.schema.toNullable()[2:]])
     return blocks.map_blocks(parsed, cut, schema, [holders, first_ids])
 
@@ -134,7 +142,7 @@ class _Candidates:
         words = Words.of(self.batch["text"].take(self.rows[new_row]))
         starts = bounds_of(words.lengths)[np.cumsum(new_row) - 1] + self.places
         keys = _fingerprints(words.hashes(), starts, window)
-        self.distinct, self.first_ids, self.slots = blocks.group_by_key(keys, self.ids, np.minimum)
+        self.distinct, self.first_ids, self.slots = cells.group_by_key(keys, self.ids, np.minimum)
 
 
 def _fingerprints(words: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:

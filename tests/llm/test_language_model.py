@@ -57,6 +57,16 @@ def test_scores_against_another_corpus(spark):
     assert_scores(scored, expected_scores(ROWS, trusted, 4, leave_own_out=False))
 
 
+def test_relayed_counts_give_the_same_scores(cluster_like):
+    documents, trusted = table(cluster_like, ROWS), ROWS[20:30]
+    scored = score_within(documents, order=2, block_bytes=600, max_fan=4)
+    assert_scores(scored, expected_scores(ROWS, ROWS, 2, leave_own_out=True))
+    counts = count_ngrams(table(cluster_like, trusted), order=2, block_bytes=600, max_fan=2)
+    assert counts.route.hops > 1
+    scored = score_against(documents, counts, block_bytes=300)
+    assert_scores(scored, expected_scores(ROWS, trusted, 2, leave_own_out=False))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "all alone")]])
 def test_nothing_to_count(spark, rows):
     assert_scores(score_within(table(spark, rows)), expected_scores(rows, rows, 3, True))

@@ -7,6 +7,7 @@ import pytest
 
 from plangauge.llm import queries
 from plangauge.llm.arrays import mix
+from plangauge.llm.cells import MAX_FAN
 from plangauge.llm.recompression import anchors
 from plangauge.llm.substrings import find_repeats, without_repeats
 from tests.comparison import assert_same_rows
@@ -73,10 +74,11 @@ def test_passages_at_the_window_length_periodic_texts_and_odd_rows(cluster_like)
     assert_cuts(cluster_like, rows, 50, block_bytes=5000)
 
 
-def test_short_windows_over_few_words(spark):
+@pytest.mark.parametrize("max_fan", [MAX_FAN, 4])
+def test_short_windows_over_few_words(spark, max_fan):
     draw = random.Random(1)
     rows = [(draw.randrange(150), prose(n, draw.randrange(80), 3)) for n in range(100)]
-    assert_cuts(spark, rows, 8, block_bytes=900)
+    assert_cuts(spark, rows, 8, block_bytes=900, max_fan=max_fan)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, prose(1, 80))]])
