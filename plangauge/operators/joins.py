@@ -113,7 +113,9 @@ def join_hot(
         return rows.join(F.broadcast(parents), key, how)
     hot_keys = (rows if hot_in is None else hot_in).freqItems([key], HOT_SHARE).first()[0]
     salts = F.when(F.col(key).isin(hot_keys), HOT_SALTS).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    # Rows without a key match nothing, so spreading them costs no copies.
+    row_salts = F.when(F.col(key).isNull(), HOT_SALTS).otherwise(salts)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), row_salts))
     copies = parents.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     if fits_broadcast(parents):
         copies = copies.hint("merge")  # Spark itself would go by the size of the files.

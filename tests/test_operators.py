@@ -129,6 +129,16 @@ def test_salting_spreads_a_hot_key_over_tasks(cluster_like, join):
     assert len(per_task) == 3 and max(per_task.values()) < 0.6 * per_task.total()
 
 
+@pytest.mark.parametrize("join", [lookup, join_hot])
+def test_a_left_join_spreads_rows_without_a_key(cluster_like, join):
+    rows = cluster_like.range(3000).selectExpr("id AS n", "if(id < 500, id, NULL) AS key")
+    table = cluster_like.range(400).selectExpr("id AS key", "true AS found")
+    joined = join(rows, table, "key", "left", spread_by="n")
+    placed = joined.selectExpr("spark_partition_id() AS task", "found").collect()
+    assert Counter(row.found for row in placed) == {True: 400, None: 2600}
+    assert max(Counter(row.task for row in placed).values()) < 0.6 * len(placed)
+
+
 def test_spellings_merge_on_case_accents_and_trailing_spaces_only(spark):
     cases = {"São": "SAO ", "SAO ": "SAO ", "sa\u0303o": "SAO ", " sao": " sao"}
     cases.update({"aç": "AC", "AC": "AC"})
