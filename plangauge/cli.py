@@ -113,7 +113,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     table = define(arriving, _tables(spark, args), **_accepted_by(define, params=_params(args)))
     store = Store(spark, args.output)
     if args.every:
-        table.start(store, args.every).awaitTermination()
+        with table.running(store, args.every) as query:
+            query.awaitTermination()
     return table.catch_up(store)
 
 

@@ -71,8 +71,12 @@ def unit_delivery_effort(tables: Tables, params: Params, unit: Sequence[str] = U
 
 def delivery_effort(tables: Tables, params: Params) -> DataFrame:
     """``esforco`` and ``total_vinculos`` per delivery, over all units."""
-    links = link_effort(worked_plans(tables, params), tables)
-    return links.groupBy("id_entrega").agg(
+    return effort_per_delivery(worked_plans(tables, params), tables)
+
+
+def effort_per_delivery(plans: DataFrame, tables: Tables) -> DataFrame:
+    """``delivery_effort`` of the given worked plans."""
+    return link_effort(plans, tables).groupBy("id_entrega").agg(
         F.count("*").alias("total_vinculos"), F.sum("esforco").alias("esforco")
     )
 

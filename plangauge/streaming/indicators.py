@@ -5,37 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from plangauge.functions.arithmetic import rounded
-from plangauge.operators.joins import narrowed
+from plangauge.operators.joins import join_parents, roll_up, sum_by
 from plangauge.params import Params
 from plangauge.plans.evaluations import (
     CONSOLIDATION,
+    HISTOGRAM,
     exceptional_percentage,
+    graded_evaluations,
     inadequate_percentage,
     mean_grade,
-    unit_grades,
 )
-from plangauge.plans.hours import delivery_effort, hours
+from plangauge.plans.hours import effort_per_delivery, hours, worked_plans
 from plangauge.plans.scope import UNIT, refuse_unit_filter
-from plangauge.plans.work import PLAN
+from plangauge.plans.work import PLAN, by_unit, plans_in_period
 from plangauge.sources.tables import Tables
 from plangauge.streaming.runner import LiveTable, running_totals
 
 
 def live_unit_grades(evaluations: DataFrame, tables: Tables, params: Params) -> LiveTable:
     """Each unit's grade histogram, mean and extreme shares, as evaluations arrive."""
+    plans = by_unit(plans_in_period(tables, params), tables, params).select(PLAN, *UNIT)
+    consolidations = tables.consolidations.selectExpr(f"id AS {CONSOLIDATION}", PLAN)
 
-    def summarise(batch: DataFrame) -> DataFrame:
-        consolidations = narrowed(tables.consolidations, batch.select(CONSOLIDATION).toDF("id"))
-        touched = {
-            "avaliacoes": batch,
-            "planos_trabalhos_consolidacoes": consolidations,
-            "planos_trabalhos": _plans_of(consolidations, tables),
-        }
-        return unit_grades(tables.replacing(touched), params)
+    def summarise(batch: DataFrame, units: DataFrame) -> DataFrame:
+        graded = graded_evaluations(tables.replacing({"avaliacoes": batch}), params)
+        counts = graded.select(CONSOLIDATION, *HISTOGRAM)
+        return sum_by(roll_up(counts, units, CONSOLIDATION, HISTOGRAM), UNIT, HISTOGRAM)
 
     return running_totals(
         "unit_grades",
         evaluations.drop("tipo_avaliacao_id", "updated_at"),
+        join_parents(consolidations, plans, PLAN).select(CONSOLIDATION, *UNIT),
         summarise,
         key=UNIT,
         figures={
@@ -54,19 +54,15 @@ def live_delivery_hours(links: DataFrame, tables: Tables, params: Params) -> Liv
     """
     refuse_unit_filter("delivery_hours", params)
 
-    def summarise(batch: DataFrame) -> DataFrame:
-        touched = {"planos_trabalhos_entregas": batch, "planos_trabalhos": _plans_of(batch, tables)}
-        return delivery_effort(tables.replacing(touched), params)
+    def summarise(batch: DataFrame, plans: DataFrame) -> DataFrame:
+        return effort_per_delivery(plans, tables.replacing({"planos_trabalhos_entregas": batch}))
 
     return running_totals(
         "delivery_hours",
         links.select(PLAN, "plano_entrega_entrega_id", "forca_trabalho"),
+        worked_plans(tables, params).select(PLAN, "dias_uteis"),
         summarise,
         key=["id_entrega"],
         figures={"total_horas": rounded(hours("esforco", params))},
         params=params,
     )
-
-
-def _plans_of(rows: DataFrame, tables: Tables) -> DataFrame:
-    return narrowed(tables.work_plans, rows.select(PLAN).toDF("id"))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plangauge.functions.bands import first_match
-from plangauge.operators.joins import HOT_SALTS, lookup, narrowed, sum_by
+from plangauge.functions.text import NOT_INFORMED
+from plangauge.operators.joins import HOT_SALTS, join_hot, lookup, narrowed, sum_by
 from plangauge.plans.deliveries import DELIVERY_PLAN, described, is_eligible
 from plangauge.plans.progress import ENTRY, latest_entry, progress_entries
 from plangauge.plans.scope import with_unit
@@ -36,15 +37,14 @@ def live_latest_progress(entries: DataFrame, tables: Tables) -> LiveTable:
         "id_entrega", *ENTRY, first_match(defects, None).alias("motivo")
     )
 
-    def apply(batch: DataFrame, draft: Draft) -> None:
+    def apply(batch: DataFrame, touched: DataFrame, draft: Draft) -> None:
         sound = batch.where(F.col("motivo").isNull())
         newest = sound.groupBy("id_entrega").agg(latest_entry().alias("novo"))
-        touched = narrowed(targets, sound.select("id_entrega"))
         with cached(newest.join(touched, "id_entrega", "left")) as matched:
             _set_aside(batch, matched.where(F.col("existe").isNull()).select("id_entrega"), draft)
             _store_newer(matched.where(F.col("existe").isNotNull()), draft)
 
-    return LiveTable(LATEST, judged, apply)
+    return LiveTable(LATEST, judged, targets, apply)
 
 
 def live_monthly_reports(entries: DataFrame, tables: Tables) -> LiveTable:
@@ -60,19 +60,22 @@ def live_monthly_reports(entries: DataFrame, tables: Tables) -> LiveTable:
         F.when(late, 1).otherwise(0).alias("registros_tardios"),
     )
     first_arrivals = _first_arrivals(reports).withColumn("total_registros", F.lit(1))
-    steps = {
-        "id_entrega": tables.deliveries.selectExpr("id AS id_entrega", DELIVERY_PLAN),
-        DELIVERY_PLAN: tables.delivery_plans.selectExpr(f"id AS {DELIVERY_PLAN}", "unidade_id"),
-    }
+    key = ["mes", "unidade_sigla"]
+
+    def summarise(rows: DataFrame, owners: DataFrame) -> DataFrame:
+        owned = sum_by(rows, ["id_entrega", "mes"], counts).join(owners, "id_entrega", "left")
+        return sum_by(owned.fillna(NOT_INFORMED, "unidade_sigla"), key, counts)
+
+    return running_totals("monthly_reports", first_arrivals, _owners(tables), summarise, key)
 
-    def summarise(rows: DataFrame) -> DataFrame:
-        for key, parents in steps.items():
-            touched = narrowed(parents, rows.select(key))
-            rows = sum_by(rows, [key, "mes"], counts).join(touched, key, "left")
-        per_unit = with_unit(sum_by(rows, ["unidade_id", "mes"], counts), tables)
-        return sum_by(per_unit, ["mes", "unidade_sigla"], counts)
 
-    return running_totals("monthly_reports", first_arrivals, summarise, ["mes", "unidade_sigla"])
+def _owners(tables: Tables) -> DataFrame:
+    """The owning ``unidade_sigla`` of each delivery that has a plan, deleted or not."""
+    plans = tables.delivery_plans.selectExpr(f"id AS {DELIVERY_PLAN}", "unidade_id")
+    siglas = with_unit(plans, tables, DELIVERY_PLAN).select(DELIVERY_PLAN, "unidade_sigla")
+    deliveries = tables.deliveries.selectExpr("id AS id_entrega", DELIVERY_PLAN)
+    hints = {"spread_by": "id_entrega", "short_values": True}
+    return join_hot(deliveries, siglas, DELIVERY_PLAN, "inner", **hints).drop(DELIVERY_PLAN)
 
 
 def _set_aside(batch: DataFrame, unknown: DataFrame, draft: Draft) -> None:

@@ -5,8 +5,9 @@ on hot keys in the same way. Its effect and its number are then stored in one ch
 a batch that Spark replays after a failure recognisable. No watermark is set: nothing is ever too
 late to count.
 
-The large tables that a small batch meets are first ``narrowed`` to its keys, so they are scanned
-but not shuffled for every batch. What a batch writes down on its way is removed when it ends.
+The fixed tables are filtered and joined into one narrow table once per start, and no batch reads
+them again. That table and the stored result are ``narrowed`` to a small batch's keys, so they are
+scanned but not shuffled. What a batch or a run writes down on its way is removed when it ends.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from plangauge.operators.joins import narrowed
 from plangauge.params import Params
 from plangauge.runtime.filesystem import FileSystem
-from plangauge.runtime.workspace import cached, temporary_stages
+from plangauge.runtime.workspace import cached, scratch_folder, temporary_stages
 from plangauge.sources.schemas import SCHEMAS
 from plangauge.sources.store import Draft, Store
 from plangauge.sources.tables import Tables, table_path
@@ -56,16 +58,22 @@ def read_stream(
 class LiveTable:
     """A stored table, the stream that feeds it and how one micro-batch changes it.
 
-    ``params`` are the settings that ``apply`` works with, if any.
+    Attributes:
+        fixed: all that a batch needs of the other tables. Its first column is a unique key, which
+            the stream has under the same name.
+        apply: called with a batch, at least the fixed rows that it refers to, and the next version.
+        params: the settings that these work with, if any.
     """
 
     name: str
     stream: DataFrame
-    apply: Callable[[DataFrame, Draft], None]
+    fixed: DataFrame
+    apply: Callable[[DataFrame, DataFrame, Draft], None]
     params: Params | None = None
 
-    def start(self, store: Store, every: str | None = None) -> StreamingQuery:
-        """Start or resume: run ``every`` so often (``"5 minutes"``), or until caught up.
+    @contextmanager
+    def running(self, store: Store, every: str | None = None) -> Iterator[StreamingQuery]:
+        """Start or resume for a block: ``every`` so often (``"5 minutes"``), or until caught up.
 
         The stream's checkpoint lies in the store, which therefore serves one live table only,
         always with the same settings.
@@ -78,45 +86,65 @@ class LiveTable:
             if not FileSystem(store.spark, checkpoint).exists(checkpoint):
                 raise ValueError(f"{checkpoint} is gone, so rows would count twice; start anew")
 
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = self.stream.writeStream.outputMode("update").trigger(**trigger)
+        with scratch_folder(store.spark, "fixed") as folder:
+            writer = writer.foreachBatch(self._batch_handler(store, identity, f"{folder}/rows"))
+            with _state_on_disk(self.stream.sparkSession):
+                query = writer.start(checkpointLocation=checkpoint)
+            try:
+                yield query
+            finally:
+                query.stop()
+
+    def catch_up(self, store: Store) -> DataFrame:
+        """Process all that has arrived since the last run, and return the stored table."""
+        with self.running(store) as query:
+            query.awaitTermination()
+        if self.name not in store.latest().names:
+            nothing = store.spark.createDataFrame([], self.stream.schema)
+            with temporary_stages(store.spark), store.change() as draft:
+                self.apply(nothing, self.fixed.limit(0), draft)
+        return store.latest().read(self.name)
+
+    def _batch_handler(self, store: Store, identity: str, fixed_path: str) -> Callable:
+        """What stores each batch of one run. The first that needs the fixed rows writes them."""
+
+        @cache
+        def fixed_rows() -> DataFrame:
+            self.fixed.write.parquet(fixed_path)
+            return store.spark.read.schema(self.fixed.schema).parquet(fixed_path)
+
         def on_batch(batch: DataFrame, number: int) -> None:
             if number <= store.latest().notes.get("batch", -1):
                 # Already stored, but Spark rebuilds the stream's own state by running the batch.
                 batch.write.format("noop").mode("append").save()
                 return
             with temporary_stages(store.spark), cached(batch), store.change() as draft:
-                self.apply(batch, draft)
+                touched = narrowed(fixed_rows(), batch.select(self.fixed.columns[0]))
+                self.apply(batch, touched, draft)
                 draft.notes.update(batch=number, live_table=identity)
 
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.stream.writeStream.outputMode("update").foreachBatch(on_batch)
-        with _state_on_disk(self.stream.sparkSession):
-            return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
-
-    def catch_up(self, store: Store) -> DataFrame:
-        """Process all that has arrived since the last run, and return the stored table."""
-        self.start(store).awaitTermination()
-        if self.name not in store.latest().names:
-            with store.change() as draft:
-                self.apply(store.spark.createDataFrame([], self.stream.schema), draft)
-        return store.latest().read(self.name)
+        return on_batch
 
 
 def running_totals(
     name: str,
     stream: DataFrame,
-    summarise: Callable[[DataFrame], DataFrame],
+    fixed: DataFrame,
+    summarise: Callable[[DataFrame, DataFrame], DataFrame],
     key: Sequence[str],
     figures: Mapping[str, Column] | None = None,
     params: Params | None = None,
 ) -> LiveTable:
     """A live table of sums per ``key``, with ``figures`` derived from the sums.
 
-    ``summarise`` turns a micro-batch into one row per key whose other columns are all additive.
-    Only the keys that a batch touches are written.
+    ``summarise`` turns a micro-batch and its fixed rows into one row per key whose other columns
+    are all additive. Only the keys that a batch touches are written.
     """
 
-    def apply(batch: DataFrame, draft: Draft) -> None:
-        totals = summarise(batch)
+    def apply(batch: DataFrame, touched: DataFrame, draft: Draft) -> None:
+        totals = summarise(batch, touched)
         if name in draft.names:
             measures = [column for column in totals.columns if column not in key]
             stored = draft.read(name).select(*key, F.struct(*measures).alias("antes"))
@@ -125,7 +153,7 @@ def running_totals(
             totals = totals.join(stored, list(key), "left").withColumns(dict(zip(measures, sums)))
         draft.upsert(name, totals.drop("antes").withColumns(dict(figures or {})), key)
 
-    return LiveTable(name, stream, apply, params)
+    return LiveTable(name, stream, fixed, apply, params)
 
 
 @contextmanager

@@ -3,6 +3,7 @@
 import os
 import random
 import time
+import uuid
 from dataclasses import replace
 from unittest import mock
 
@@ -51,6 +52,17 @@ class Arrivals:
         hidden.rename(self._inbox / f"{number}.parquet")
 
 
+def enlarged_rows(folder):
+    """The folder's tables with so many more rows that even their ids exceed a tight broadcast."""
+    tables = {name: pq.read_table(table_path(folder, name)).to_pylist() for name in SCHEMAS}
+    delivery_plan = tables["planos_entregas"][0]["id"]
+    for key in (str(uuid.uuid5(uuid.NAMESPACE_OID, str(number))) for number in range(4000)):
+        tables["planos_trabalhos"].append(whole_year(id=key))
+        tables["planos_trabalhos_consolidacoes"].append({"id": key, "plano_trabalho_id": key})
+        tables["planos_entregas_entregas"].append({"id": key, "plano_entrega_id": delivery_plan})
+    return tables
+
+
 @pytest.mark.parametrize("query", STREAMED, ids=lambda query: query.__name__)
 def test_shuffled_arrivals_restarts_and_a_replayed_batch(spark, tmp_path, query):
     tables = odd_rows(seed=3)
@@ -74,7 +86,7 @@ def test_shuffled_arrivals_restarts_and_a_replayed_batch(spark, tmp_path, query)
 
 @pytest.mark.parametrize("query", STREAMED, ids=lambda query: query.__name__)
 def test_small_batches_fetch_only_their_rows(tight_broadcast, medium_dir, tmp_path, query):
-    tables = {name: pq.read_table(table_path(medium_dir, name)).to_pylist() for name in SCHEMAS}
+    tables = enlarged_rows(medium_dir)
     rows = tables[STREAMED[query]]
     arrivals = Arrivals(tmp_path / "data", STREAMED[query], tables)
     with mock.patch.object(joins, "materialize", wraps=joins.materialize) as fetches:
@@ -86,7 +98,7 @@ def test_small_batches_fetch_only_their_rows(tight_broadcast, medium_dir, tmp_pa
 
 
 def test_many_batches_leave_no_stage_behind(tight_broadcast, medium_dir, tmp_path, monkeypatch):
-    tables = {name: pq.read_table(table_path(medium_dir, name)).to_pylist() for name in SCHEMAS}
+    tables = enlarged_rows(medium_dir)
     arrivals = Arrivals(tmp_path / "data", LINKS, tables)
     for batch in range(20):
         arrivals.add(tables[LINKS][batch:100:20])
@@ -112,8 +124,8 @@ def test_a_batch_that_fails_halfway_is_counted_once(spark, tmp_path):
     table = indicators.live_delivery_hours(stream, Tables.read(spark, arrivals.folder), STANDARD)
     store = Store(spark, str(tmp_path / "live"))
 
-    def fail_on_second(batch, draft):
-        table.apply(batch, draft)
+    def fail_on_second(batch, plans, draft):
+        table.apply(batch, plans, draft)
         if draft.number == 2:
             raise OSError("executor lost")
 
@@ -143,14 +155,33 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     arrivals, store = Arrivals(tmp_path / "data", ENTRIES, {}), Store(spark, str(tmp_path / "live"))
     stream = read_stream(spark, arrivals.folder, ENTRIES)
     table = progress.live_monthly_reports(stream, Tables.read(spark, arrivals.folder))
-    running = table.start(store, every="100 milliseconds")
-    try:
+    with table.running(store, every="100 milliseconds") as running:
         for ids, total in (("ab", 2), ("bc", 3)):
             arrivals.add([{"id": key, "data_progresso": "2025-03-01"} for key in ids])
             running.processAllAvailable()
             assert store.latest().read(table.name).first().total_registros == total
-    finally:
-        running.stop()
+    assert not running.isActive
+
+
+def test_the_fixed_tables_are_read_once_per_start(spark, tmp_path):
+    fixed = {
+        "unidades": [{"id": "u", "sigla": "A"}],
+        "planos_entregas": [{"id": "pe", "unidade_id": "u"}],
+        "planos_entregas_entregas": [{"id": "d", "plano_entrega_id": "pe"}],
+    }
+    arrivals = Arrivals(tmp_path / "data", ENTRIES, fixed)
+    stream = read_stream(spark, arrivals.folder, ENTRIES)
+    table = progress.live_monthly_reports(stream, Tables.read(spark, arrivals.folder))
+    store = Store(spark, str(tmp_path / "live"))
+    entry = {"plano_entrega_entrega_id": "d", "data_progresso": "2025-03-01"}
+    with table.running(store, every="100 milliseconds") as running:
+        for key in "ab":
+            arrivals.add([{"id": key, **entry}])
+            running.processAllAvailable()
+            for name in fixed:
+                write_rows(tmp_path / "data" / f"{name}.parquet", name, [])
+    totals = store.latest().read(table.name).select("unidade_sigla", "total_registros")
+    assert_same_rows(totals.collect(), [("A", 2)])
 
 
 def test_late_entries_do_not_overwrite_and_unusable_ones_are_set_aside(spark, tmp_path):
