@@ -1,5 +1,7 @@
 """Extracting over JDBC, from the Derby engine that runs inside Spark's own process."""
 
+from contextlib import closing
+
 import pytest
 
 from plangauge import Tables
@@ -74,6 +76,16 @@ def test_a_database_that_never_rests_gives_no_snapshot(spark, source, url, tmp_p
     assert store.latest().names == []
 
 
+def test_an_update_stamped_before_the_newest_one_moves_the_fingerprint(spark, source, url):
+    oldest = source.units.orderBy("updated_at", "id").first().id
+    before = Database(url).fingerprint(spark, "unidades")
+    assert Database(url, rows_per_task=5).fingerprint(spark, "unidades") == before
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(url)) as connection:
+        backdate = f"UPDATE unidades SET updated_at = '2001-01-01 00:00:00' WHERE id = '{oldest}'"
+        assert connection.createStatement().executeUpdate(backdate) == 1
+    assert Database(url).fingerprint(spark, "unidades") != before
+
+
 @pytest.mark.parametrize("count", [0, 1, 2, 7])
 def test_any_id_falls_in_exactly_one_range(spark, count):
     ids = spark.createDataFrame([("",), ("8000",), ("7fff-z",), ("ffff0",), ("Zé",)], "id string")
