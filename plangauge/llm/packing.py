@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from plangauge.llm.arrays import ranges, to_cells
 from plangauge.llm.blocks import LARGE_ROWS
 from plangauge.llm.tokens import END_ID, map_token_ids
+from plangauge.operators.joins import join_hot
 from plangauge.operators.reshape import stack
 from plangauge.runtime.shipping import ship_library
 from plangauge.runtime.workspace import materialize
@@ -69,22 +70,15 @@ def pack_pieces(
     """Add to each piece (``doc_id, length``, ...) its ``sequence_id`` and its ``offset`` there.
 
     The pieces of a sequence lie without gaps from 0. Equally long pieces are placed in the order
-    of a hash of their ids. A length outside 1 to ``capacity`` is an error.
+    of a hash of their ids; where ids are null or repeated, of their places in the input. A length
+    outside 1 to ``capacity`` is an error.
     """
     ship_library(pieces.sparkSession)
     numbered = pieces.drop("sequence_id", "offset").withColumn(
         "piece_key", F.monotonically_increasing_id()
     )
     stored = materialize(numbered, LARGE_ROWS)
-    placed = stored.selectExpr(
-        "piece_key",
-        "xxhash64(coalesce(doc_id, piece_key)) AS draw",
-        "bigint(length) AS length",
-        "piece_key AS sequence_id",
-        "0L AS offset",
-        f"length <=> {capacity} AS settled",
-    )
-    settled, partitions = [], 0
+    placed, settled, partitions = one_sequence_each(stored, capacity), [], 0
     for attempt in range(max_exchanges + 1):
         waiting = placed.where("NOT settled")
         if partitions == 1 or not (partitions := math.ceil(waiting.count() / partition_pieces)):
@@ -97,6 +91,25 @@ def pack_pieces(
     return stored.join(places, "piece_key").drop("piece_key")
 
 
+def one_sequence_each(pieces: DataFrame, capacity: int) -> DataFrame:
+    """The first packing of pieces with a unique ``piece_key``; the full ones are settled.
+
+    Each of the others has its own ``draw``, which decides its partition, whatever ids they share.
+    """
+    placed = pieces.selectExpr(
+        "piece_key",
+        "xxhash64(doc_id) AS draw",
+        "bigint(length) AS length",
+        "piece_key AS sequence_id",
+        "0L AS offset",
+        f"length <=> {capacity} AS settled",
+    )
+    shared = materialize(placed.where("NOT settled").groupBy("draw").count().where("count > 1"))
+    marked = join_hot(placed, shared, "draw", "left", spread_by="piece_key")
+    own = F.expr("IF(count IS NULL, draw, xxhash64(draw, piece_key))")
+    return marked.withColumn("draw", own).select(placed.columns)
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence of packed pieces: its ``ids``, and each piece's document and offset."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")

@@ -88,6 +88,13 @@ def test_odd_rows_come_back_whole_from_their_sequences(cluster_like, plain_ids):
         assert sequences[row.sequence_id][row.offset :][: row.length] == ids_in(row.ids)
 
 
+def test_pieces_that_share_an_id_are_dealt_apart(cluster_like):
+    pieces = cluster_like.range(900).selectExpr(
+        "id AS piece_key", "decode(id % 3, 0, 7, 1, id) AS doc_id", "1 + id % 9 AS length"
+    )
+    assert len({row.draw for row in packing.one_sequence_each(pieces, 10).collect()}) == 900
+
+
 def test_no_documents(spark):
     assert packing.pack_pieces(packing.cut_pieces(table(spark, []), default_tokenizer())).isEmpty()
 
