@@ -50,7 +50,7 @@ def write_token_files(
     """Tokenize every row as ``tokenize`` does and write the ids to a new folder.
 
     A null or empty text is the end id alone. Null ids come first, and rows that share an id follow
-    each other in the order of their texts. A table without rows gives files without documents.
+    each other as ``in_shards`` says. A table without rows gives files without documents.
     """
     spark = documents.sparkSession
     with temporary_stages(spark):
@@ -105,6 +105,16 @@ def read_token_range(spark: SparkSession, path: str, start: int, end: int) -> Da
     return touched.mapInArrow(decode, "start long, ids binary")
 
 
+def in_shards(documents: DataFrame) -> DataFrame:
+    """The texts in ascending partitions and order: by ``doc_id``, then by their signed XXH64.
+
+    Equal rows can stand in any order, so even a run of them is cut, by the task that read them.
+    """
+    ties = {"text_hash": F.xxhash64("text"), "reader": F.spark_partition_id()}
+    shards = texts_of(documents).withColumns(ties).repartitionByRange("doc_id", *ties)
+    return shards.sortWithinPartitions("doc_id", "text_hash").drop(*ties)
+
+
 def _tokenized_runs(documents: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """The ordered corpus, tokenized once and stored as future frames with their id ``counts``."""
 
@@ -124,9 +134,7 @@ def _tokenized_runs(documents: DataFrame, tokenizer_path: str, end_id: int) -> D
         "n_ids long, doc_ids array<long>, n_tokens array<long>, ids binary, "
         "counts array<struct<id: long, count: long>>"
     )
-    shards = texts_of(documents).repartitionByRange("doc_id")
-    ordered = shards.sortWithinPartitions("doc_id", "text")
-    runs = map_token_ids(ordered, one_run, schema, tokenizer_path, end_id).withColumns(
+    runs = map_token_ids(in_shards(documents), one_run, schema, tokenizer_path, end_id).withColumns(
         {"shard": F.spark_partition_id(), "run": F.monotonically_increasing_id()}
     )
     runs = store_and_release(runs)

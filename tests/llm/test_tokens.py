@@ -3,17 +3,24 @@
 import heapq
 import random
 import zlib
+from collections import Counter
 from itertools import accumulate, product
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from tokenizers import Tokenizer
 
 from plangauge.llm import queries, tokens
 from plangauge.llm.huffman import CanonicalCode, limited_lengths
-from plangauge.llm.token_files import read_token_files, read_token_range, write_token_files
+from plangauge.llm.token_files import (
+    in_shards,
+    read_token_files,
+    read_token_range,
+    write_token_files,
+)
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import ids_in, odd_rows, prose, table
 
@@ -74,11 +81,24 @@ def test_every_block_decodes_on_its_own(counts):
         assert np.concatenate(blocks)[:size].tolist() == ids.tolist()
 
 
+def signed_hash(text):
+    return int.from_bytes(xxhash.xxh64_digest(text.encode(), 42), signed=True)
+
+
+@pytest.mark.parametrize(("doc_id", "text"), [("NULL", "string(id)"), ("7", "'the same'")])
+def test_rows_that_share_an_id_fill_several_shards(cluster_like, doc_id, text):
+    rows = cluster_like.range(0, 3000, numPartitions=12).selectExpr(
+        f"if(id % 10 = 0, id, {doc_id}) AS doc_id", f"{text} AS text"
+    )
+    sizes = Counter(row[0] for row in in_shards(rows).selectExpr("spark_partition_id()").collect())
+    assert sizes.total() == 3000 and max(sizes.values()) < 1600
+
+
 def test_files_round_trip_in_id_order(cluster_like, plain_ids, tmp_path):
     rows = [*odd_rows(0), *((n * 7919 % 101 - 50, prose(n, n)) for n in range(60))]
     path = str(tmp_path / "tokens")
     write_token_files(table(cluster_like, rows), path, tokens.default_tokenizer(), block_ids=16)
-    rows.sort(key=lambda row: (row[0] is not None, row[0], (row[1] or "").encode()))
+    rows.sort(key=lambda row: (row[0] is not None, row[0], signed_hash(row[1] or "")))
     ids = [plain_ids(text) for _, text in rows]
     read = read_token_files(cluster_like, path).orderBy("start").collect()
     assert [row.doc_id for row in read] == [doc_id for doc_id, _ in rows]
