@@ -6,7 +6,9 @@ substitutions fall in a window, some mask fits between them. Seeds of the benchm
 documents are joined, and the window around each hit is verified token by token.
 
 The documents are scanned once and never shuffled. Their seeds first pass a Bloom filter of bounded
-size, so only likely hits reach the join, however large the benchmark is.
+size, so only likely hits reach the join, however large the benchmark is. A seed that very many
+windows share, as in items made from one template, is narrowed down by denser masks first, so a hit
+is never paired with all of them.
 """
 
 from __future__ import annotations
@@ -35,11 +37,13 @@ class Overlap:
 
     A token is a run of letters and digits, lower-cased. A benchmark item shorter than the window
     must occur whole and exactly; one shorter than every mask is no evidence and is ignored.
+    A seed is crowded if over ``crowd`` windows have it; the same windows are found either way.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("1101111", "110010111")
+    crowd: int = 128
 
     def __post_init__(self) -> None:
         placed = [
@@ -57,6 +61,16 @@ class Overlap:
             for offset in range(self.window - len(mask) + 1)
         ]
 
+    def dense_masks(self) -> list[str]:
+        """One mask for each way to overlap: its zeros are just the substituted tokens."""
+        places = range(self.window)
+        whole = [
+            "".join("0" if at in changed else "1" for at in places)
+            for count in range(self.substitutions + 1)
+            for changed in combinations(places, count)
+        ]
+        return [*whole, *("1" * length for length in places[min(map(len, self.masks)) :])]
+
 
 def find_overlaps(
     documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
@@ -64,11 +78,12 @@ def find_overlaps(
     """Each window of a document that overlaps a benchmark (``item_id, text``) item, per item.
 
     Returns ``doc_id, item_id``, the window's ``start`` (from 0) and ``length`` in tokens, and its
-    fewest ``substitutions``. A window that several items share is credited to the least id.
+    fewest ``substitutions``. A window that several items share is credited to the least id, and so
+    is one with a crowded seed that matches several items in the very same tokens.
     """
     seeds = materialize(_benchmark_seeds(benchmark, overlap))
     likely = materialize(_likely_hits(texts_of(documents), seeds, overlap))
-    hits = join_hot(likely, seeds, "seed", "inner", spread_by="doc_id").withColumns(
+    hits = _hits(likely, seeds, overlap).withColumns(
         {"start": F.expr("place - offset"), "length": F.size("wanted")}
     )
     differing = F.expr(
@@ -165,6 +180,42 @@ def _likely_hits(texts: DataFrame, seeds: DataFrame, overlap: Overlap) -> DataFr
     )
 
 
+def _hits(likely: DataFrame, seeds: DataFrame, overlap: Overlap) -> DataFrame:
+    """Each likely hit beside the ``offset, item_id, wanted`` of the windows it may overlap."""
+    sizes = seeds.groupBy("seed").agg(F.count("*").alias("n"), F.collect_set("offset").alias("at"))
+    crowded = materialize(sizes.where(F.col("n") > overlap.crowd).drop("n"))
+    if crowded.isEmpty():
+        return join_hot(likely, seeds, "seed", "inner", spread_by="doc_id")
+    marked = materialize(join_hot(seeds, crowded, "seed", "left", spread_by="wanted"))
+    rare = marked.where("at IS NULL").drop("at")
+    direct = join_hot(likely, rare, "seed", "inner", spread_by="doc_id")
+
+    windows = marked.where("at IS NOT NULL").select("item_id", "wanted").distinct()
+    least = F.min(F.struct(F.isnull("item_id"), "item_id", "wanted")).alias("least")
+    offered = (
+        _dense_seeds(windows, "wanted", F.lit(0), overlap)
+        .where("length(mask) = size(wanted)")
+        .groupBy("dense")
+        .agg(least)
+        .select("dense", "least.item_id", "least.wanted")
+    )
+    aligned = join_hot(likely, crowded, "seed", "inner", spread_by="doc_id")
+    aligned = aligned.withColumn("offset", F.explode("at"))
+    asked = _dense_seeds(aligned, "context", F.expr("place - offset - context_start"), overlap)
+    narrowed = join_hot(asked, materialize(offered), "dense", "inner", spread_by="doc_id")
+    return direct.unionByName(narrowed.select(direct.columns))
+
+
+def _dense_seeds(rows: DataFrame, tokens: str, first: Column, overlap: Overlap) -> DataFrame:
+    """Each row with each dense ``mask`` laid on its tokens at ``first``, hashed as ``dense``."""
+
+    def visible(digit: Column, at: Column) -> Column:
+        return F.when(digit == "1", F.get(tokens, first + at))
+
+    masked = rows.withColumn("mask", F.explode(F.lit(overlap.dense_masks())))
+    return masked.withColumn("dense", F.xxhash64("mask", F.transform(F.split("mask", ""), visible)))
+
+
 def _tokens() -> Column:
     pieces = F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}\p{M}]+")
     return F.array_remove(pieces, "").alias("tokens")

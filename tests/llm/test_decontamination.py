@@ -70,6 +70,25 @@ def test_short_repeated_and_null_items_and_odd_rows(spark):
     assert_same_rows(kept.collect(), table(spark, clean).collect())
 
 
+def test_items_from_one_template_are_not_all_paired_with_each_hit(cluster_like):
+    template = prose(20, 11)
+    items = [(n, f"{template} {prose(100 + n, 4)}") for n in range(200)] + [(200, prose(21, 15))]
+    short = (201, " ".join([*template.split()[:8], "briefly"]))
+    texts = [substituted(items[n][1], range(n % 15, 15, 6 + n % 5)) for n in range(160, 201)]
+    texts += [items[7][1], f"{template} no more", template, short[1], substituted(short[1], {8})]
+    rows = [(n, f"{prose(-n, n % 4)} {text}") for n, text in enumerate(texts)]
+    benchmark = table(cluster_like, [*items, short], ITEMS)
+    found = set(map(tuple, find_overlaps(table(cluster_like, rows), benchmark).collect()))
+    every = {*all_overlaps(rows, items), (44, 201, 0, 9, 0)}
+
+    def best(overlaps):
+        worst_first = sorted(overlaps, key=lambda each: (each[4], each[1]), reverse=True)
+        return {(doc, start, length): (item, n) for doc, item, start, length, n in worst_first}
+
+    assert found <= every and best(found) == best(every)
+    assert len(found) < len(every) / 3
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="would miss"):
         Overlap(masks=("111111",))
