@@ -66,8 +66,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     patterns a block wins. Repeated pages are repeated, a null id is an id like any other, and rules
     with a null or an unknown kind are ignored.
     """
-    urls = pages.groupBy("page_id", F.coalesce("url", F.lit("")).alias("url")).count()
-    urls = urls.withColumns(
+    urls = counted_per_reader(pages).withColumns(
         {
             "host": _lower(F.regexp_extract("url", r"://([^/?#]*)", 1)),
             "path": F.regexp_extract("url", r"://[^/?#]*([^?#]*)", 1),
@@ -80,7 +79,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     subject = F.when(is_site, F.concat("host", "path")).otherwise(_lower(F.col("url")))
     ranked = F.struct(F.length("pattern"), "verdict", "pattern")
     fitting = F.when(F.regexp_like(subject, F.col("regex")), ranked)
-    best = candidates.groupBy("page_id", "url", "count", "host", "path").agg(
+    best = candidates.groupBy(*urls.columns).agg(
         F.max(F.when(is_site, fitting)).alias("site"),
         F.max(F.when(~is_site, fitting)).alias("wildcard"),
     )
@@ -94,6 +93,15 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     )
 
 
+def counted_per_reader(pages: DataFrame) -> DataFrame:
+    """Each ``page_id, url`` with its ``count`` in each task that read it, the ``reader``.
+
+    However often a row is repeated, no group then stands for more copies than one task has read.
+    """
+    url, reader = F.coalesce("url", F.lit("")).alias("url"), F.spark_partition_id().alias("reader")
+    return pages.select("page_id", url, reader).groupBy("page_id", "url", "reader").count()
+
+
 def _compile(rules: DataFrame) -> DataFrame:
     """Add each rule's ``regex`` and the ``tokens`` that stand whole in every URL that it fits."""
     pattern, is_site = F.col("pattern"), F.col("kind") == SITE

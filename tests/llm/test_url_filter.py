@@ -92,3 +92,11 @@ def test_no_pages_or_no_rules(spark):
 
 def test_query_matches_its_definition(assert_matches_definition):
     assert_matches_definition(queries.url_verdicts)
+
+
+def test_a_much_repeated_page_is_split_over_its_readers_and_comes_back_whole(spark):
+    copies = spark.range(0, 6000, numPartitions=6)
+    pages = copies.selectExpr("7L AS page_id", "'https://example.org/es/a' AS url")
+    assert [row["count"] for row in url_filter.counted_per_reader(pages).collect()] == [1000] * 6
+    judged = judge_urls(pages, rule_table(spark, [(SITE, "example.org/es/", BLOCK)]))
+    assert judged.groupBy("page_id", "verdict").count().collect() == [(7, BLOCK, 6000)]
