@@ -27,7 +27,7 @@ from plangauge.llm.documents import (
     unwrapped,
     whole_row,
 )
-from plangauge.operators.joins import join_hot, join_parents
+from plangauge.operators.joins import fits_broadcast_decoded, join_hot
 from plangauge.runtime.workspace import materialize
 
 SYMBOLS = b"#*$%&|<>"
@@ -84,7 +84,9 @@ def without_low_quality(
     row_key = F.xxhash64("copy", "doc_id").alias("key")
     changes = materialize(verdicts.select(row_key, "kept", "removed_lines").distinct())
     rows = _keyed(documents, host, whole_row()).select(row_key, "row")
-    kept = join_parents(rows, changes, "key", "left").where("kept IS NOT FALSE")
+    # Lists of line numbers compress so well that the size of their files proves nothing.
+    strategy = "broadcast" if fits_broadcast_decoded(changes) else "merge"
+    kept = rows.join(changes.hint(strategy), "key", "left").where("kept IS NOT FALSE")
     lines = F.split("row.text", "\n")
     left = F.filter(lines, lambda _, number: ~F.array_contains("removed_lines", number))
     return unwrapped(kept, F.when(F.col("kept"), F.array_join(left, "\n")))

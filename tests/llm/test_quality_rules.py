@@ -2,7 +2,7 @@
 
 from plangauge.llm import queries
 from plangauge.llm.quality_rules import Limits, judge_documents, without_low_quality
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, plan_of
 from tests.llm.corpus import prose, table
 
 HOSTED = "doc_id long, text string, source string, n_chars long"
@@ -50,6 +50,15 @@ def test_frequent_lines_go_per_host_and_depleted_documents_with_them(cluster_lik
     assert_same_rows(result.collect(), table(cluster_like, [*left, *untouched], HOSTED).collect())
 
 
+def test_line_numbers_that_are_small_only_on_disk_are_not_broadcast(tight_broadcast):
+    limits = Limits(min_words=1, max_repeat_percent=100, min_left_percent=0)
+    menus = "\nHome" * 5000
+    documents = table(tight_broadcast, [(n, prose(n, 3) + menus) for n in range(30)], HOSTED)
+    result = without_low_quality(documents, limits).select("doc_id", "text")
+    assert_same_rows(result.collect(), [(n, prose(n, 3)) for n in range(30)])
+    assert "Broadcast" not in plan_of(result)
+
+
 def test_no_documents(cluster_like):
     assert without_low_quality(table(cluster_like, [], HOSTED)).isEmpty()
 
