@@ -111,7 +111,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     define, source = _LIVE_TABLES[args.name]
     arriving = read_stream(spark, args.arrivals or args.data, source, args.files_per_batch)
     table = define(arriving, _tables(spark, args), **_accepted_by(define, params=_params(args)))
-    store = Store(spark, args.output)
+    store = Store(spark, args.output, args.keep_versions)
     if args.every:
         with table.running(store, args.every) as query:
             query.awaitTermination()
@@ -199,6 +199,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--arrivals", help="folder in which new files arrive (default: --data)")
     stream.add_argument("--every", help="keep running at an interval such as '5 minutes'")
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument(
+        "--keep-versions", type=int, default=300, help="expire older versions that this run wrote"
+    )
 
     load = add(_load, _data_option, _table_options)
     load.add_argument("--format", choices=FORMATS, default="parquet")

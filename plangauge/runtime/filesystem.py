@@ -14,6 +14,7 @@ class FileSystem:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._hadoop = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._made: set[str] = set()
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at the path."""
@@ -64,10 +65,18 @@ class FileSystem:
         if self.exists(path):
             raise FileExistsError(path)
         self._hadoop.mkdirs(self._path(path))
+        self._made.add(path)
         succeeded = False
         try:
             yield
             succeeded = True
         finally:
             if not (succeeded and keep):
-                self._hadoop.delete(self._path(path), True)
+                self.remove_own(path)
+
+    def remove_own(self, path: str) -> None:
+        """Remove a folder that this object made with ``fresh_folder``; any other is refused."""
+        if path not in self._made:
+            raise PermissionError(f"{path} was not made by this run")
+        self._hadoop.delete(self._path(path), True)
+        self._made.remove(path)

@@ -3,8 +3,8 @@
 Each change writes into a new folder ``<root>/v<number>-<token>/`` and ends by adding a small
 manifest, ``<root>/_manifests/<number>.json``, that lists the folders of every table. Readers follow
 the newest manifest. They never see half a change, and a rerun never has to clean up first. A change
-that fails removes its own folder; nothing else is ever deleted or overwritten. A store expects one
-writer at a time.
+that fails removes its own folder, and a long run may expire those that it wrote itself; nothing
+else is ever deleted or overwritten. A store expects one writer at a time.
 """
 
 from __future__ import annotations
@@ -129,13 +129,21 @@ class Draft(Version):
 
 
 class Store:
-    """A folder of versioned tables."""
+    """A folder of versioned tables.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    With ``keep_versions``, a folder that this object wrote is removed once none of so many newest
+    versions lists it, so a reader has that many changes to finish. Other runs' folders stay.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keep_versions: int | None = None) -> None:
+        if keep_versions is not None and keep_versions < 1:
+            raise ValueError("at least one version must be kept")
         self.spark = spark
         self.root = root.rstrip("/")
         self._files = FileSystem(spark, root)
         self._known = 0
+        self._keep_versions = keep_versions
+        self._last_listed: dict[str, int] = {}
 
     def latest(self) -> Version:
         """The newest finished version; an empty one if nothing was stored yet.
@@ -163,6 +171,19 @@ class Store:
                 raise RuntimeError(f"another job changed {self.root} in the meantime; run again")
         manifest = json.dumps(draft.manifest(), default=str)
         self._files.create_text(self._manifest_path(draft.number), manifest)
+        if self._keep_versions:
+            self._last_listed[folder] = draft.number
+            self._expire(draft, up_to=draft.number - self._keep_versions)
+
+    def _expire(self, newest: Version, up_to: int) -> None:
+        """Remove the own folders that no version after number ``up_to`` lists."""
+        listed = {at.rpartition("/")[0] for name in newest.names for at in newest.folders(name)}
+        for folder, number in list(self._last_listed.items()):
+            if folder in listed:
+                self._last_listed[folder] = newest.number
+            elif number <= up_to:
+                self._files.remove_own(folder)
+                del self._last_listed[folder]
 
     def _manifest_path(self, number: int) -> str:
         return f"{self.root}/_manifests/{number:08d}.json"

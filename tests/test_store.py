@@ -145,3 +145,24 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(named) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def versions_on_disk(store):
+    return sorted(int(folder.name[1:9]) for folder in Path(store.root).glob("v*"))
+
+
+def test_expiry_spares_recent_versions_listed_folders_and_those_of_other_runs(spark, store):
+    with store.change() as draft:
+        draft.replace("t", spark.range(1))
+    expiring = Store(spark, store.root, keep_versions=2)
+    for name, size in (("lasting", 2), ("t", 3), ("t", 4), ("t", 5), ("t", 6)):
+        with expiring.change() as draft:
+            draft.replace(name, spark.range(size))
+    assert versions_on_disk(store) == [1, 2, 5, 6]
+    assert [store.latest().read(name).count() for name in ("lasting", "t")] == [2, 6]
+
+
+def test_a_folder_that_was_already_there_is_never_removed(spark, tmp_path):
+    with pytest.raises(PermissionError, match="not made by this run"):
+        FileSystem(spark, str(tmp_path)).remove_own(str(tmp_path))
+    assert tmp_path.exists()

@@ -114,6 +114,18 @@ def test_many_batches_leave_no_stage_behind(tight_broadcast, medium_dir, tmp_pat
     assert_matches_sql(result.drop("esforco"), definition, arrivals.folder)
 
 
+def test_a_stream_that_expires_its_versions_keeps_its_totals(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("plangauge.sources.store.MAX_PENDING_CHANGES", 1)
+    arrivals = Arrivals(tmp_path / "data", LINKS, {"planos_trabalhos": [whole_year(id="pt")]})
+    for _ in range(5):
+        arrivals.add([{"plano_trabalho_id": "pt", "plano_entrega_entrega_id": "d"}])
+    stream = read_stream(spark, arrivals.folder, LINKS, files_per_batch=1)
+    table = indicators.live_delivery_hours(stream, Tables.read(spark, arrivals.folder), STANDARD)
+    result = table.catch_up(Store(spark, str(tmp_path / "live"), keep_versions=1))
+    assert result.first().total_vinculos == 5
+    assert len(list((tmp_path / "live").glob("v*"))) <= 2
+
+
 def test_a_batch_that_fails_halfway_is_counted_once(spark, tmp_path):
     plan = {"id": "pt", "data_inicio": "2025-01-02", "data_fim": "2025-01-02"}
     arrivals = Arrivals(tmp_path / "data", LINKS, {"planos_trabalhos": [plan]})
