@@ -7,13 +7,14 @@ columns are ignored, or passed through by the functions that return documents, w
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plangauge.llm.arrays import bounds_of, pair_hash, ranges, run_heads
@@ -22,6 +23,8 @@ from plangauge.runtime.shipping import ship_library
 # Tasks work on this much text at a time, which bounds their memory.
 BATCH_BYTES = 4 << 20
 
+TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def texts_of(documents: DataFrame, *others: Column) -> DataFrame:
     """Just ``doc_id`` and a ``text`` that is never null, beside any other columns given."""
@@ -66,6 +69,17 @@ def map_batches(
     return rows.mapInArrow(run, schema)
 
 
+@contextmanager
+def small_transfers(spark: SparkSession) -> Iterator[None]:
+    """Have a block's actions hand Python one batch at a time, so that neither side buffers more."""
+    before = spark.conf.get(TRANSFER_SETTING)
+    spark.conf.set(TRANSFER_SETTING, str(BATCH_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(TRANSFER_SETTING, before)
+
+
 def as_bytes(texts: pa.Array) -> list[bytes]:
     """The texts in UTF-8. On bytes, ``split`` and ``lower`` know only ASCII."""
     return texts.cast(pa.large_binary()).to_pylist()

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from plangauge.llm.arrays import ranges, to_cells
 from plangauge.llm.blocks import LARGE_ROWS
+from plangauge.llm.documents import small_transfers
 from plangauge.llm.tokens import END_ID, map_token_ids
 from plangauge.operators.joins import join_hot
 from plangauge.operators.reshape import stack
@@ -77,7 +78,8 @@ def pack_pieces(
     numbered = pieces.drop("sequence_id", "offset").withColumn(
         "piece_key", F.monotonically_increasing_id()
     )
-    stored = materialize(numbered, LARGE_ROWS)
+    with small_transfers(pieces.sparkSession):
+        stored = materialize(numbered, LARGE_ROWS)
     placed, settled, partitions = one_sequence_each(stored, capacity), [], 0
     for attempt in range(max_exchanges + 1):
         waiting = placed.where("NOT settled")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from plangauge.llm.arrays import bounds_of, to_cells
 from plangauge.llm.blocks import COMPRESSED_ROWS, freeze, store_and_release, thaw
-from plangauge.llm.documents import texts_of
+from plangauge.llm.documents import small_transfers, texts_of
 from plangauge.llm.huffman import CanonicalCode, limited_lengths
 from plangauge.llm.tokens import END_ID, ID_TYPE, map_token_ids
 from plangauge.operators.joins import join_parents
@@ -137,7 +137,8 @@ def _tokenized_runs(documents: DataFrame, tokenizer_path: str, end_id: int) -> D
     runs = map_token_ids(in_shards(documents), one_run, schema, tokenizer_path, end_id).withColumns(
         {"shard": F.spark_partition_id(), "run": F.monotonically_increasing_id()}
     )
-    runs = store_and_release(runs)
+    with small_transfers(documents.sparkSession):
+        runs = store_and_release(runs)
     first = F.sum("n_ids").over(Window.partitionBy("shard").orderBy("run")) - F.col("n_ids")
     return join_parents(runs, store_and_release(runs.select("run", first.alias("first"))), "run")
 

@@ -26,7 +26,8 @@ ID_TYPE = np.dtype("<u4")
 _CLAUSE_MARKS = b".,;:!?"
 # The last but one byte of every white-space character beyond ASCII, in UTF-8.
 _SPACE_HINTS = b"\x80\x81\x9a\xa0\xc2"
-_REMEMBERED_CHUNKS = 700_000
+# About 50 MB in each worker. The ids do not depend on it.
+_REMEMBERED_CHUNKS = 340_000
 _CHUNKS_PER_CALL = 128
 
 
