@@ -10,15 +10,13 @@ from pyspark.sql import functions as F
 from plangauge.functions.arithmetic import percentage
 from plangauge.functions.bands import band_up_to, first_match
 from plangauge.functions.periods import label_at, month_position, on_or_before
-from plangauge.operators.periods import POSITION, per_period, spanning
+from plangauge.operators.periods import POSITION, side_by_side
 from plangauge.params import Params, Period
 from plangauge.plans.deliveries import (
     cycle_totals,
-    delivery_plans,
     due_deliveries,
     eligible_deliveries,
     rated_units,
-    totals_of,
 )
 from plangauge.plans.progress import latest_entry, progress_entries
 from plangauge.plans.scope import live, with_unit_figures
@@ -77,7 +75,7 @@ def execution_drilldown(tables: Tables, params: Params) -> DataFrame:
         "Rever meta": _targets_look_low() & (attained > 100),
     }
     return (
-        with_unit_figures(due_deliveries(tables, params), figures, tables, spread_by="id_entrega")
+        with_unit_figures(due_deliveries(tables, params), figures, tables, params, "id_entrega")
         .withColumn("motivo", first_match(reasons, None))
         .where(F.col("motivo").isNotNull())
         .select("id_entrega", "unidade_sigla", attained, _RATE, _SCORE, "motivo")
@@ -98,8 +96,7 @@ def attainment_percentiles(tables: Tables, params: Params, accuracy: int = 1000)
 
 def completion_by_cycle(tables: Tables, params: Params, cycles: Sequence[Period]) -> DataFrame:
     """Each sigla's completion rate in several cycles, from one pass over the deliveries."""
-    plans = per_period(delivery_plans(tables, spanning(params, cycles)), cycles)
-    totals = totals_of(plans, tables, params, keys=[POSITION]).where(F.col("total_no_ciclo") > 0)
+    totals = rated_units(tables, side_by_side(params, cycles))
     cycle = label_at(POSITION, cycles).alias("ciclo")
     return totals.select(cycle, "unidade_sigla", "total_no_ciclo", "total_concluidas", _RATE)
 

@@ -10,22 +10,18 @@ from pyspark.sql import functions as F
 from plangauge.functions.bands import first_match
 from plangauge.functions.periods import label_at
 from plangauge.indicators.evaluation import both_sides
-from plangauge.operators.periods import POSITION, change_from_previous, per_period, spanning
+from plangauge.operators.periods import POSITION, change_from_previous, side_by_side
 from plangauge.params import Params, Period
 from plangauge.plans.evaluations import (
     GRADE_COUNTS,
     TOTAL,
     exceptional_percentage,
-    graded_evaluations,
     graded_total,
     inadequate_percentage,
     mean_grade,
-    pooled,
-    sum_over_work_plans,
     unit_grades,
 )
 from plangauge.plans.scope import UNIT
-from plangauge.plans.work import PLAN, plans_in_period
 from plangauge.sources.tables import Tables
 
 
@@ -109,14 +105,10 @@ def grade_trend(tables: Tables, params: Params, earlier: Period, later: Period)
 
 def _period_figures(tables: Tables, params: Params, periods: Sequence[Period]) -> DataFrame:
     """Grade figures per unit and period. A plan counts in each period that it overlaps."""
-    plans = per_period(plans_in_period(tables, spanning(params, periods)), periods)
-    grades = sum_over_work_plans(
-        graded_evaluations(tables, params), plans.select(PLAN, "unidade_id", POSITION), tables
-    )
     figures = {
         "total": F.col(TOTAL),
         "media": mean_grade(),
         "inadequado": inadequate_percentage(),
         "excepcional": exceptional_percentage(),
     }
-    return pooled(grades, tables, params, [*UNIT, POSITION]).withColumns(figures)
+    return unit_grades(tables, side_by_side(params, periods)).withColumns(figures)

@@ -62,7 +62,7 @@ def completion_by_person_load(tables: Tables, params: Params) -> DataFrame:
             F.count_if("concluida").alias("total_concluidas"),
         )
     )
-    with_due = against_unit_mean(loads, means, tables).where(F.col("total_atribuicoes") > 0)
+    with_due = against_unit_mean(loads, means, tables, params).where("total_atribuicoes > 0")
     counts = sum_by(with_due, ["posicao_relativa_media"], ["total_atribuicoes", "total_concluidas"])
     return _with_rate(counts, "total_atribuicoes")
 

@@ -19,19 +19,12 @@ from plangauge.indicators.workload import (
 )
 from plangauge.operators.components import connected_groups
 from plangauge.operators.joins import lookup
-from plangauge.operators.periods import POSITION, change_from_previous, per_period, spanning
+from plangauge.operators.periods import POSITION, change_from_previous, side_by_side
 from plangauge.params import Params, Period
 from plangauge.plans.deliveries import attainment_percentage, described, is_eligible
 from plangauge.plans.hours import hours, link_effort, unit_capacity, unit_worked_plans
 from plangauge.plans.scope import for_all_units, in_chosen_units, whole_organisation
-from plangauge.plans.work import (
-    distinct_assignments,
-    sigla_plans,
-    staffed_plans,
-    unit_assignments,
-    with_links,
-    with_person_name,
-)
+from plangauge.plans.work import staffed_plans, unit_assignments, with_links, with_person_name
 from plangauge.runtime.workspace import materialize
 from plangauge.sources.tables import Tables
 
@@ -43,8 +36,7 @@ def single_owner_share(tables: Tables, params: Params) -> DataFrame:
 
 def single_owner_trend(tables: Tables, params: Params, cycles: Sequence[Period]) -> DataFrame:
     """``single_owner_share`` in consecutive cycles, with the change from the one before."""
-    plans = sigla_plans(tables, spanning(params, cycles))
-    assignments = distinct_assignments(per_period(with_links(plans, tables), cycles), [POSITION])
+    assignments = unit_assignments(tables, side_by_side(params, cycles))
     shares = _single_owner_counts(assignments, [POSITION])
     return shares.select(
         label_at(POSITION, cycles).alias("ciclo"),
@@ -100,7 +92,7 @@ def overloaded_sole_owners(tables: Tables, params: Params) -> DataFrame:
         )
     )
     loads = person_loads(assignments)
-    compared = against_unit_mean(loads, mean_loads(loads), tables)
+    compared = against_unit_mean(loads, mean_loads(loads), tables, params)
     overloaded = in_chosen_units(compared.where(F.col(LOAD) > F.col(UNIT_MEAN)), params)
     return with_person_name(overloaded.join(exclusive, person), tables).select(
         *person, "nome_servidor", LOAD, UNIT_MEAN, "entregas_exclusivas", "entregas_sem_cobertura"

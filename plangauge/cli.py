@@ -74,10 +74,18 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return report.full_report(tables, _params(args), args.output).orderBy("indicador")
 
 
+def _compare(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """export all indicators for the parts of a period, and any other periods, side by side"""
+    others = [Period(*map(date.fromisoformat, days), name) for name, *days in args.also]
+    periods = [*_SPLITS[args.by](Period(args.start, args.end)), *others]
+    tables = _tables(spark, args, check=report.REPORT_TABLES)
+    return report.compare_periods(tables, _params(args, periods), periods, args.output)
+
+
 def _indicator(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """export one indicator for a period and, optionally, some units"""
-    tables, params = _tables(spark, args), _params(args)
-    periods = _SPLITS[args.by](params.period) if args.by else ()
+    periods = _SPLITS[args.by](Period(args.start, args.end)) if args.by else ()
+    tables, params = _tables(spark, args), _params(args, periods)
     return report.answer_request(
         tables, params, args.name, args.output, periods=periods, file_format=args.format
     )
@@ -151,10 +159,11 @@ def _tables(spark: SparkSession, args: argparse.Namespace, check: Sequence[str]
     return tables.with_unified_spelling() if args.ignore_spelling else tables
 
 
-def _params(args: argparse.Namespace) -> Params:
+def _params(args: argparse.Namespace, parts: Sequence[Period] = ()) -> Params:
+    """The settings asked for. Movable holidays also cover ``parts`` that reach past the period."""
     period = Period(args.start, args.end)
-    movable = movable_holidays(period) if args.movable_holidays else ()
-    days_off = (*args.holiday, *movable)
+    covered = (period, *parts) if args.movable_holidays else ()
+    days_off = (*args.holiday, *sorted({day for each in covered for day in movable_holidays(each)}))
     return Params(period, args.include_deleted, args.hours_per_day, days_off, tuple(args.sigla))
 
 
@@ -189,6 +198,17 @@ def _parser() -> argparse.ArgumentParser:
     )
     add(_history, *computing)
 
+    compare = add(_compare, *computing)
+    compare.add_argument("--by", choices=_SPLITS, default="month")
+    compare.add_argument(
+        "--also",
+        action="append",
+        nargs=3,
+        default=[],
+        metavar=("NAME", "START", "END"),
+        help="a further period, which may overlap the others; may be repeated",
+    )
+
     indicator = add(_indicator, *computing)
     indicator.add_argument("name", help="a code such as i05, or a full name")
     indicator.add_argument("--by", choices=_SPLITS, help="show parts of the period side by side")

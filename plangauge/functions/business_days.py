@@ -42,6 +42,11 @@ class BusinessCalendar:
         """The business days of the whole period."""
         return self._running_count[-1]
 
+    def numbers_in(self, part: Period) -> range:
+        """The numbers, from 0, of the business days that lie in a part of the period."""
+        first, last = ((day - self._start).days for day in (part.start, part.end))
+        return range(self._running_count[first], self._running_count[last + 1])
+
     def days_before(self, column: str) -> Column:
         """The period's business days before the day of a date or timestamp; null for null."""
         return self._count_at(f"datediff({column}, DATE '{self._start}')")

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plangauge.functions.periods import label_at
 from plangauge.indicators import evaluation, execution, hours, regime, workload
-from plangauge.operators.reshape import stack
+from plangauge.operators.periods import POSITION, period_key, side_by_side
 from plangauge.params import Params, Period
 from plangauge.plans.deliveries import cycle_totals
 from plangauge.plans.evaluations import work_plan_grades
 from plangauge.plans.hours import unit_delivery_effort
+from plangauge.plans.scope import UNIT
 from plangauge.plans.work import unit_assignments
 from plangauge.sources.tables import Tables
 
@@ -23,12 +25,16 @@ class Indicator:
     """One official result set. In ``order``, a leading minus means descending.
 
     Each order ends in the result's key, so the same data always gives the same export.
-    ``basis`` is a summary that ``compute`` builds on and shares with other indicators.
+    ``figure`` names the column that a reader looks at first, ``label`` its band, and ``item`` what
+    tells a unit's rows apart. ``basis`` is a summary that ``compute`` shares with other indicators.
     """
 
     name: str
     compute: Callable[[Tables, Params], DataFrame]
     order: tuple[str, ...]
+    figure: str
+    item: str | None = None
+    label: str | None = None
     basis: Callable[[Tables, Params], DataFrame] | None = None
 
     @property
@@ -41,18 +47,29 @@ class Indicator:
         return self.compute(tables, params).orderBy(*self._sort_keys())
 
     def by_period(self, tables: Tables, params: Params, periods: Sequence[Period]) -> DataFrame:
-        """The results of several periods as one, told apart by ``periodo``.
+        """The results of several periods in their order, told apart by ``periodo``.
 
-        Each period is computed on its own, but within one plan, so Spark reads and shuffles only
-        once what does not depend on the period, such as the links and evaluations.
+        The tables are scanned and joined as often as for a single period.
         """
-        results = (
-            self.compute(tables, replace(params, period=period)).select(
-                F.lit(period.label).alias("periodo"), "*"
-            )
-            for period in periods
+        rows = self.compute(tables, side_by_side(params, periods))
+        in_order = rows.orderBy(POSITION, *self._sort_keys())
+        return in_order.select(label_at(POSITION, periods).alias("periodo"), "*").drop(POSITION)
+
+    def headlines(self, tables: Tables, params: Params) -> DataFrame:
+        """Each row in the columns that all indicators share; null where this one has none."""
+        rows = self.compute(tables, params)
+
+        def text(name: str | None) -> Column:
+            return F.col(name) if name in rows.columns else F.lit(None).cast("string")
+
+        return rows.select(
+            *period_key(params),
+            F.lit(self.name).alias("indicador"),
+            *(text(name).alias(name) for name in UNIT),
+            text(self.item).alias("item"),
+            F.col(self.figure).cast("double").alias("valor"),
+            text(self.label).alias("classe"),
         )
-        return stack(results).orderBy("periodo", *self._sort_keys())
 
     def _sort_keys(self) -> list[Column]:
         return [F.desc(key[1:]) if key.startswith("-") else F.asc(key) for key in self.order]
@@ -62,75 +79,104 @@ REGIME_SHARE = Indicator(
     "i01_regime_share",
     regime.regime_share,
     ("-total_servidores", "modalidade"),
+    figure="proporcao_perc",
+    item="modalidade",
 )
 REGIME_SHARE_BY_UNIT = Indicator(
     "i01_regime_share_unit",
     regime.regime_share_by_unit,
     ("unidade_sigla", "-total_servidores", "modalidade"),
+    figure="proporcao_na_unidade_perc",
+    item="modalidade",
 )
 COMPLETION_RATE = Indicator(
     "i02_completion_rate",
     execution.completion_rate,
     ("-taxa_cumprimento_perc", "unidade_sigla"),
+    figure="taxa_cumprimento_perc",
+    label="grupo_performance",
     basis=cycle_totals,
 )
 DELIVERY_ATTAINMENT = Indicator(
     "i03_delivery_attainment",
     execution.delivery_attainment,
     ("unidade_sigla", "-taxa_atingimento_perc", "id_entrega"),
+    figure="taxa_atingimento_perc",
+    item="id_entrega",
+    label="status_entrega",
 )
 ATTAINMENT_INDEX = Indicator(
     "i04_attainment_index",
     execution.attainment_index,
     ("-score_atingimento_perc", "unidade_sigla"),
+    figure="score_atingimento_perc",
+    label="grupo_performance",
     basis=cycle_totals,
 )
 DELIVERIES_PER_PERSON = Indicator(
     "i05_deliveries_per_person",
     workload.deliveries_per_person,
     ("unidade_sigla", "-qtd_entregas_por_servidor", "nome_servidor", "id_servidor"),
+    figure="qtd_entregas_por_servidor",
+    item="id_servidor",
+    label="posicao_relativa_media",
     basis=unit_assignments,
 )
 RESPONSIBILITY_SIZE = Indicator(
     "i06_responsibility_size",
     workload.responsibility_size,
     ("unidade_sigla", "tamanho_grupo_responsavel"),
+    figure="total_entregas_na_categoria",
+    item="tamanho_grupo_responsavel",
     basis=unit_assignments,
 )
 PLANNED_HOURS = Indicator(
     "i07_planned_hours",
     hours.planned_hours,
     ("unidade_sigla", "-total_horas_planejadas_entrega", "unidade_nome", "id_entrega"),
+    figure="total_horas_planejadas_entrega",
+    item="id_entrega",
     basis=unit_delivery_effort,
 )
 HOURS_SHARE = Indicator(
     "i08_hours_share",
     hours.hours_share,
     ("unidade_sigla", "-proporcao_horas_perc", "nome_entrega"),
+    figure="proporcao_horas_perc",
+    item="nome_entrega",
     basis=unit_delivery_effort,
 )
 MEAN_GRADES = Indicator(
     "i09_mean_grade",
     evaluation.mean_grades,
     ("-media_nota_pt", "unidade_sigla", "unidade_nome"),
+    figure="media_nota_pt",
+    label="faixa_desempenho",
     basis=work_plan_grades,
 )
 INADEQUATE_SHARE = Indicator(
     "i10_inadequate_share",
     evaluation.inadequate_share,
     ("-perc_inadequado", "unidade_sigla", "unidade_nome"),
+    figure="perc_inadequado",
+    label="nivel_alerta",
     basis=work_plan_grades,
 )
 EXCEPTIONAL_SHARE = Indicator(
     "i11_exceptional_share",
     evaluation.exceptional_share,
     ("-perc_excepcional", "unidade_sigla", "unidade_nome"),
+    figure="perc_excepcional",
+    label="nivel_reconhecimento",
     basis=work_plan_grades,
 )
 GRADE_COHERENCE = Indicator(
     "i12_pt_pe_coherence",
     evaluation.grade_coherence,
     ("-diferenca_absoluta", "unidade_sigla", "unidade_id"),
+    figure="diferenca_absoluta",
+    item="unidade_id",
+    label="classificacao_coerencia",
     basis=work_plan_grades,
 )
 

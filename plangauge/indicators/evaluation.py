@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from plangauge.functions.arithmetic import difference
 from plangauge.functions.bands import band_from, band_up_to, first_match
+from plangauge.operators.periods import period_key
 from plangauge.params import Params
 from plangauge.plans.evaluations import (
     GRADE_COUNTS,
@@ -39,6 +40,7 @@ def mean_grades(tables: Tables, params: Params) -> DataFrame:
     used = [F.when(F.col(count) > 0, grade) for grade, count in GRADE_COUNTS.items()]
     grades = unit_grades(tables, params).withColumn("media_nota_pt", mean_grade())
     return grades.select(
+        *period_key(params),
         *UNIT,
         F.col(TOTAL).alias("total_avaliacoes_pt"),
         "media_nota_pt",
@@ -52,6 +54,7 @@ def mean_grades(tables: Tables, params: Params) -> DataFrame:
 def inadequate_share(tables: Tables, params: Params) -> DataFrame:
     """The share of each unit's work-plan evaluations graded inadequate, with an alert level."""
     shares = unit_grades(tables, params).select(
+        *period_key(params),
         *UNIT,
         F.col(TOTAL).alias("total_avaliacoes_pt"),
         F.col(GRADE_COUNTS[2]).alias("qtd_inadequado"),
@@ -64,6 +67,7 @@ def inadequate_share(tables: Tables, params: Params) -> DataFrame:
 def exceptional_share(tables: Tables, params: Params) -> DataFrame:
     """The share of each unit's work-plan evaluations graded exceptional, with a level."""
     shares = unit_grades(tables, params).select(
+        *period_key(params),
         *UNIT,
         F.col(TOTAL).alias("total_avaliacoes_pt"),
         F.col(GRADE_COUNTS[5]).alias("qtd_excepcional"),
@@ -83,6 +87,7 @@ def grade_coherence(tables: Tables, params: Params) -> DataFrame:
     coherence = band_up_to(F.abs(gap), COHERENCE_CLASSES, "Alta divergencia")
     direction = first_match({"PT > PE": gap > 0, "PE > PT": gap < 0}, "Sem diferenca")
     return both_sides(tables, params).select(
+        *period_key(params),
         "unidade_id",
         *UNIT,
         F.col(TOTAL).alias("total_avaliacoes_pt"),
@@ -110,12 +115,13 @@ def one_sided_units(tables: Tables, params: Params) -> DataFrame:
 
 def both_sides(tables: Tables, params: Params, how: str = "inner") -> DataFrame:
     """Per unit id, the work-plan histogram and mean beside the delivery-plan count and mean."""
+    key = [*period_key(params), "unidade_id"]
     individual = work_plan_grades(tables, params).withColumn("media_nota_pt", mean_grade())
     collective = delivery_plan_grades(tables, params).select(
-        "unidade_id", F.col(TOTAL).alias("total_avaliacoes_pe"), mean_grade().alias("media_nota_pe")
+        *key, F.col(TOTAL).alias("total_avaliacoes_pe"), mean_grade().alias("media_nota_pe")
     )
     sides = (
-        individual.join(collective, "unidade_id", how)
+        individual.join(collective, key, how)
         .where(F.col("unidade_id").isNotNull())
         .withColumn("diferenca_direcional", difference("media_nota_pt", "media_nota_pe"))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from plangauge.functions.arithmetic import percentage, rounded
 from plangauge.functions.bands import band_from, first_match
+from plangauge.operators.periods import period_key
 from plangauge.params import Params
 from plangauge.plans.deliveries import due_deliveries, rated_units
 from plangauge.plans.scope import UNIT
@@ -29,6 +30,7 @@ def completion_rate(tables: Tables, params: Params) -> DataFrame:
     """
     has_sigla = F.col("unidade_sigla").isNotNull()
     return rated_units(tables, params).select(
+        *period_key(params),
         *UNIT,
         F.when(has_sigla, F.col("total_cadastradas")).alias("total_cadastradas"),
         "total_no_ciclo",
@@ -36,17 +38,18 @@ def completion_rate(tables: Tables, params: Params) -> DataFrame:
         "proporcao_vence_no_periodo_perc",
         "total_concluidas",
         "taxa_cumprimento_perc",
-        _performance_group("taxa_cumprimento_perc"),
+        performance_group("taxa_cumprimento_perc"),
     )
 
 
 def attainment_index(tables: Tables, params: Params) -> DataFrame:
     """Each sigla's mean attainment. Unlike the completion rate, it credits partial progress."""
     return rated_units(tables, params).select(
+        *period_key(params),
         *UNIT,
         "total_no_ciclo",
         "score_atingimento_perc",
-        _performance_group("score_atingimento_perc"),
+        performance_group("score_atingimento_perc"),
     )
 
 
@@ -64,6 +67,7 @@ def weighted_attainment(tables: Tables, params: Params) -> DataFrame:
 def delivery_attainment(tables: Tables, params: Params, partial_from: float = 70) -> DataFrame:
     """Attainment and status of every eligible delivery that falls due in the period."""
     return due_deliveries(tables, params).select(
+        *period_key(params),
         "unidade_sigla",
         "id_entrega",
         "nome_entrega",
@@ -80,18 +84,24 @@ def alternative_statuses(tables: Tables, params: Params) -> DataFrame:
 
     The three-way scale compares progress with the target itself, not the rounded percentage.
     """
-    progress, target = F.col("meta_executada"), F.col("meta_planejada")
-    three_way = {"Superexecutada": progress > target, "No alvo": progress == target}
     return due_deliveries(tables, params).select(
         "id_entrega",
         "unidade_sigla",
         "taxa_atingimento_perc",
-        first_match(three_way, "Subexecutada").alias("status_tres_faixas"),
+        against_target().alias("status_tres_faixas"),
         _delivery_status(partial_from=80).alias("status_limiar_80"),
     )
 
 
-def _performance_group(figure: str) -> Column:
+def against_target() -> Column:
+    """Whether ``meta_executada`` is above, exactly at or below ``meta_planejada``."""
+    progress, target = F.col("meta_executada"), F.col("meta_planejada")
+    outcomes = {"Superexecutada": progress > target, "No alvo": progress == target}
+    return first_match(outcomes, "Subexecutada")
+
+
+def performance_group(figure: str) -> Column:
+    """The group, from A to D, of a rounded rate or score."""
     return band_from(figure, PERFORMANCE_GROUPS, LOWEST_GROUP).alias("grupo_performance")
 
 

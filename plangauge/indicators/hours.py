@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from plangauge.functions.arithmetic import percentage, rounded
 from plangauge.functions.text import NOT_INFORMED
+from plangauge.operators.periods import period_key
 from plangauge.params import Params
 from plangauge.plans.deliveries import DELIVERY_PLAN, described
 from plangauge.plans.hours import (
@@ -54,6 +55,7 @@ def planned_hours(tables: Tables, params: Params) -> DataFrame:
         _with_delivery(unit_delivery_effort(tables, params), tables)
         .join(delivery_plans, F.col(DELIVERY_PLAN) == F.col("id_plano_entrega"), "left")
         .select(
+            *period_key(params),
             *UNIT,
             "id_entrega",
             "nome_entrega",
@@ -69,13 +71,13 @@ def hours_share(tables: Tables, params: Params) -> DataFrame:
     Deliveries with the same name merge, which joins the copies that recur from cycle to cycle.
     """
     effort = _with_delivery(unit_delivery_effort(tables, params), tables)
-    by_name = effort.groupBy("unidade_sigla", "nome_entrega").agg(
+    by_name = effort.groupBy(*period_key(params), "unidade_sigla", "nome_entrega").agg(
         F.min("unidade_nome").alias("unidade_nome"),
         F.min("descricao_entrega").alias("descricao_entrega"),
         F.sum("esforco").alias("esforco"),
     )
     shares = _with_capacity_share(by_name, "nome_entrega", tables, params)
-    return shares.select(*UNIT, *_DELIVERY_TEXTS, *_SHARE_FIGURES)
+    return shares.select(*period_key(params), *UNIT, *_DELIVERY_TEXTS, *_SHARE_FIGURES)
 
 
 def hours_share_by_delivery(tables: Tables, params: Params) -> DataFrame:
@@ -98,5 +100,6 @@ def _with_capacity_share(effort: DataFrame, item: str, tables: Tables, params: P
         rounded("horas_disponiveis"),
         percentage(planned, "horas_disponiveis"),
     )
-    with_capacity = with_unit_figures(effort, unit_capacity(tables, params), tables, spread_by=item)
+    capacity = unit_capacity(tables, params)
+    with_capacity = with_unit_figures(effort, capacity, tables, params, spread_by=item)
     return with_capacity.withColumns(dict(zip(_SHARE_FIGURES, figures)))

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from plangauge.functions.arithmetic import percentage
 from plangauge.functions.periods import label_at
 from plangauge.functions.regimes import standard_regime
-from plangauge.operators.periods import POSITION, change_from_previous, per_period, spanning
+from plangauge.operators.periods import (
+    POSITION,
+    change_from_previous,
+    in_each_period,
+    period_key,
+    side_by_side,
+)
 from plangauge.operators.reshape import with_overall
 from plangauge.operators.spelling import unify_spelling
 from plangauge.params import Params, Period
@@ -26,22 +32,27 @@ def regime_share(tables: Tables, params: Params) -> DataFrame:
     Someone who changed regime during the period counts in both, and shares are taken of the sum
     of the counts, so they add up to 100.
     """
-    plans = with_regime(staffed_plans(tables, params), tables)
-    return _with_overall_share(plans.groupBy("modalidade").agg(_people()))
+    key = period_key(params)
+    plans = in_each_period(with_regime(staffed_plans(tables, params), tables), params)
+    counts = plans.groupBy(*key, "modalidade").agg(_people())
+    if key:
+        return counts.withColumn("proporcao_perc", _share_within(*key))
+    return _with_overall_share(counts)
 
 
 def regime_share_by_unit(tables: Tables, params: Params) -> DataFrame:
     """People per regime within each sigla, to spot units unlike the organisation as a whole."""
+    key = [*period_key(params), "unidade_sigla"]
     plans = with_regime(by_unit(staffed_plans(tables, params), tables, params), tables)
-    counts = plans.groupBy("unidade_sigla", "modalidade").agg(
+    counts = in_each_period(plans, params).groupBy(*key, "modalidade").agg(
         F.min("unidade_nome").alias("unidade_nome"), _people()
     )
     return counts.select(
-        "unidade_sigla",
+        *key,
         "unidade_nome",
         "modalidade",
         "total_servidores",
-        _share_within("unidade_sigla").alias("proporcao_na_unidade_perc"),
+        _share_within(*key).alias("proporcao_na_unidade_perc"),
     )
 
 
@@ -95,9 +106,7 @@ def regime_share_of_headcount(tables: Tables, params: Params) -> DataFrame:
 @whole_organisation
 def regime_share_by_period(tables: Tables, params: Params, periods: Sequence[Period]) -> DataFrame:
     """Regime shares of consecutive periods, with the change in points from the one before."""
-    plans = with_regime(staffed_plans(tables, spanning(params, periods)), tables)
-    counts = per_period(plans, periods).groupBy(POSITION, "modalidade").agg(_people())
-    return counts.withColumn("proporcao_perc", _share_within(POSITION)).select(
+    return regime_share(tables, side_by_side(params, periods)).select(
         label_at(POSITION, periods).alias("periodo"),
         "modalidade",
         "total_servidores",
@@ -128,9 +137,9 @@ def _people() -> Column:
     return F.countDistinct("id_servidor").alias("total_servidores")
 
 
-def _share_within(key: str) -> Column:
+def _share_within(*key: str) -> Column:
     """A regime's share of a group. The window holds one row per regime, however many people."""
-    return percentage("total_servidores", F.sum("total_servidores").over(Window.partitionBy(key)))
+    return percentage("total_servidores", F.sum("total_servidores").over(Window.partitionBy(*key)))
 
 
 def _with_overall_share(counts: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from plangauge.functions.arithmetic import quotient
 from plangauge.functions.bands import band_up_to, first_match
+from plangauge.operators.periods import period_key
 from plangauge.params import Params
 from plangauge.plans.scope import NAME_RANK, UNIT, with_name_of_rank, with_unit_figures
 from plangauge.plans.work import unit_assignments, with_person_name
@@ -25,17 +26,18 @@ LARGEST_TEAMS = "4+ servidores"
 
 def deliveries_per_person(tables: Tables, params: Params) -> DataFrame:
     """The distinct deliveries that each person carries in a sigla, against the sigla's mean."""
-    loads = person_loads(unit_assignments(tables, params))
+    key = period_key(params)
+    loads = person_loads(unit_assignments(tables, params), key)
     # With the means reading the same columns as the result, Spark computes the loads only once.
-    compared = against_unit_mean(loads, mean_loads(loads, counting=NAME_RANK), tables)
+    compared = against_unit_mean(loads, mean_loads(loads, key, counting=NAME_RANK), tables, params)
     named = with_name_of_rank(compared, tables, spread_by="id_servidor")
-    return with_person_name(named, tables).select(*UNIT, *_PERSON_FIGURES)
+    return with_person_name(named, tables).select(*key, *UNIT, *_PERSON_FIGURES)
 
 
 def deliveries_per_person_with_unlinked(tables: Tables, params: Params) -> DataFrame:
     """The same, but people whose plans name no delivery show with 0 and lower the mean."""
     loads = person_loads(unit_assignments(tables, params, keep_unlinked=True))
-    compared = against_unit_mean(loads, mean_loads(loads), tables)
+    compared = against_unit_mean(loads, mean_loads(loads), tables, params)
     return with_person_name(compared, tables).select("unidade_sigla", *_PERSON_FIGURES)
 
 
@@ -44,33 +46,36 @@ def responsibility_size(tables: Tables, params: Params) -> DataFrame:
 
     A delivery that several siglas work on counts in each, with that sigla's people only.
     """
-    teams = unit_teams(unit_assignments(tables, params))
-    bands = teams.groupBy("unidade_sigla", team_size_band()).agg(
+    key = period_key(params)
+    teams = unit_teams(unit_assignments(tables, params), key)
+    bands = teams.groupBy(*key, "unidade_sigla", team_size_band()).agg(
         F.min(NAME_RANK).alias(NAME_RANK),
         F.count("*").alias("total_entregas_na_categoria"),
     )
     named = with_name_of_rank(bands, tables, spread_by="tamanho_grupo_responsavel")
-    return named.select(*UNIT, "tamanho_grupo_responsavel", "total_entregas_na_categoria")
+    return named.select(*key, *UNIT, "tamanho_grupo_responsavel", "total_entregas_na_categoria")
 
 
-def person_loads(assignments: DataFrame) -> DataFrame:
-    """The number of assigned deliveries per sigla and person."""
-    return assignments.groupBy("unidade_sigla", "id_servidor").agg(
+def person_loads(assignments: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The number of assigned deliveries per ``keys``, sigla and person."""
+    return assignments.groupBy(*keys, "unidade_sigla", "id_servidor").agg(
         F.min(NAME_RANK).alias(NAME_RANK), F.count("id_entrega").alias(LOAD)
     )
 
 
-def mean_loads(loads: DataFrame, counting: str = "*") -> DataFrame:
-    """The mean load per sigla. People are counted as rows, or by a column that is never null."""
+def mean_loads(loads: DataFrame, keys: Sequence[str] = (), counting: str = "*") -> DataFrame:
+    """The mean load per ``keys`` and sigla. People count as rows, or by a column without nulls."""
     mean = quotient(F.sum(LOAD), F.count(counting))
-    return loads.groupBy("unidade_sigla").agg(mean.alias(UNIT_MEAN))
+    return loads.groupBy(*keys, "unidade_sigla").agg(mean.alias(UNIT_MEAN))
 
 
-def against_unit_mean(loads: DataFrame, means: DataFrame, tables: Tables) -> DataFrame:
+def against_unit_mean(
+    loads: DataFrame, means: DataFrame, tables: Tables, params: Params
+) -> DataFrame:
     """Add the sigla's rounded mean load and where each person stands against it."""
     load, mean = F.col(LOAD), F.col(UNIT_MEAN)
     positions = {"Acima da media": load > mean, "Abaixo da media": load < mean}
-    compared = with_unit_figures(loads, means, tables, spread_by="id_servidor")
+    compared = with_unit_figures(loads, means, tables, params, spread_by="id_servidor")
     return compared.withColumn("posicao_relativa_media", first_match(positions, "Na media"))
 
 

@@ -5,10 +5,12 @@ Without an ``output`` they write to a new folder under ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from plangauge.jobs import axes, history, report, snapshot
-from plangauge.params import STANDARD, TWO_YEARS, Params, planning_cycles
+from plangauge.params import STANDARD, TWO_YEARS, Params, Period, planning_cycles
 from plangauge.runtime.workspace import new_folder
 from plangauge.sources.store import Store
 from plangauge.sources.tables import Tables
@@ -29,6 +31,19 @@ def full_report(
     return report.full_report(tables, params, output)
 
 
+def compare_periods(
+    spark: SparkSession,
+    data_dir: str,
+    params: Params = STANDARD,
+    output: str | None = None,
+    periods: Sequence[Period] | None = None,
+) -> DataFrame:
+    """Export all indicators for several periods side by side; by default for each month."""
+    tables = Tables.read(spark, data_dir, check=report.REPORT_TABLES)
+    periods = params.period.months() if periods is None else periods
+    return report.compare_periods(tables, params, periods, output)
+
+
 def answer_request(
     spark: SparkSession,
     data_dir: str,

@@ -1,18 +1,20 @@
-"""Exporting the official indicators: all of them, or one on request."""
+"""Exporting the official indicators: all of them, period by period, or one on request."""
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plangauge.functions.periods import label_at
 from plangauge.indicators.catalog import INDICATORS, REGIME_SHARE, Indicator, find_indicator
+from plangauge.operators.periods import POSITION, side_by_side
 from plangauge.operators.reshape import one_row, stack
 from plangauge.params import Params, Period
-from plangauge.plans.scope import focused, for_all_units
+from plangauge.plans.scope import UNIT, focused, for_all_units
 from plangauge.runtime.concurrency import map_concurrently
 from plangauge.runtime.workspace import cached, temporary_stages
 from plangauge.sources.exports import export
@@ -21,6 +23,7 @@ from plangauge.sources.store import Version
 from plangauge.sources.tables import Tables
 
 REPORT_TABLES = tuple(name for name in SNAPSHOT_TABLES if name != "tipos_avaliacoes")
+BY_PERIOD = "indicators_by_period"
 
 
 def export_indicators(
@@ -35,18 +38,9 @@ def export_indicators(
     A summary that several of them build on is cached for the run, so it is computed only once.
     The audits and the organisation's regime share always cover all units, as a yardstick.
     """
-
-    def planned(indicator: Indicator) -> tuple[str, DataFrame]:
-        settings = for_all_units(params) if indicator is REGIME_SHARE else params
-        return indicator.name, indicator.ordered(tables, settings)
-
-    uses = Counter(indicator.basis for indicator in indicators if indicator.basis)
-    with ExitStack() as caches:
-        for basis in (basis for basis, count in uses.items() if count > 1):
-            caches.enter_context(cached(basis(tables, params)))
-        results = map_concurrently(tables.units.sparkSession, planned, indicators)
+    with _planned(indicators, Indicator.ordered, tables, params) as results:
         unfiltered = [REGIME_SHARE.name, *(audits or {})]
-        return export({**dict(results), **(audits or {})}, params, output, unfiltered=unfiltered)
+        return export({**results, **(audits or {})}, params, output, unfiltered=unfiltered)
 
 
 def full_report(tables: Tables, params: Params, output: str | None = None) -> DataFrame:
@@ -54,6 +48,24 @@ def full_report(tables: Tables, params: Params, output: str | None = None) -> Da
     return _summary(export_indicators(INDICATORS, tables, params, output))
 
 
+def compare_periods(
+    tables: Tables, params: Params, periods: Sequence[Period], output: str | None = None
+) -> DataFrame:
+    """Export the headline of every row of every indicator for each period, as one CSV table.
+
+    A period's rows equal those of a run for it alone, whichever others are asked for; they may
+    overlap. However many there are, the tables are scanned and joined as for a single report.
+
+    Returns the exported ``periodo, indicador, unidade_sigla, unidade_nome, item, valor, classe``.
+    The periods of one item follow each other in the order given.
+    """
+    settings = side_by_side(params, periods)
+    with _planned(INDICATORS, Indicator.headlines, tables, settings) as results:
+        rows = stack(results.values()).orderBy("indicador", *UNIT, "item", POSITION)
+        labelled = rows.select(label_at(POSITION, periods).alias("periodo"), "*").drop(POSITION)
+        return export({BY_PERIOD: labelled}, settings, output).read(BY_PERIOD)
+
+
 def answer_request(
     tables: Tables,
     params: Params,
@@ -77,6 +89,26 @@ def answer_request(
         return export({chosen.name: rows}, params, output, file_format).read(chosen.name)
 
 
+@contextmanager
+def _planned(
+    indicators: Sequence[Indicator],
+    shape: Callable[[Indicator, Tables, Params], DataFrame],
+    tables: Tables,
+    params: Params,
+) -> Iterator[dict[str, DataFrame]]:
+    """Each indicator's rows in some shape, with the summaries that several build on cached."""
+
+    def named_rows(indicator: Indicator) -> tuple[str, DataFrame]:
+        settings = for_all_units(params) if indicator is REGIME_SHARE else params
+        return indicator.name, shape(indicator, tables, settings)
+
+    uses = Counter(indicator.basis for indicator in indicators if indicator.basis)
+    with ExitStack() as caches:
+        for basis in (basis for basis, count in uses.items() if count > 1):
+            caches.enter_context(cached(basis(tables, params)))
+        yield dict(map_concurrently(tables.units.sparkSession, named_rows, indicators))
+
+
 def _summary(exports: Version) -> DataFrame:
     """Count the rows and siglas of every export. One uncounted row each keeps empty ones listed."""
     names = [indicator.name for indicator in INDICATORS]

@@ -30,15 +30,15 @@ HOT_SALTS = 256
 MAX_EXPANSION = 8
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame, times: int = 1) -> bool:
     """Whether all the stored data behind the rows is within the session's broadcast threshold.
 
     Spark's own estimate multiplies the sides of a join, so it gives up after a single lookup.
-    A source of unknown size, such as JDBC, never fits.
+    A source of unknown size, such as JDBC, never fits. ``times`` asks for so many copies to fit.
     """
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     stored = sum(sources.apply(each).stats().sizeInBytes() for each in range(sources.size()))
-    return stored <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return times * stored <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def fits_broadcast_decoded(rows: DataFrame) -> bool:
@@ -66,11 +66,12 @@ def join_parents(rows: DataFrame, parents: DataFrame, key: str, how: str = "inne
 def lookup(
     rows: DataFrame,
     table: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     how: str,
     *,
     spread_by: str,
     no_larger_than: DataFrame | None = None,
+    times: int = 1,
 ) -> DataFrame:
     """Inner or left join to a table with one row per key: broadcast if it fits, else salted.
 
@@ -81,13 +82,17 @@ def lookup(
             random number, so a task that is run again sends its rows to the same place.
         no_larger_than: a stored table whose size bounds that of ``table``. Give it when ``table``
             is a small summary of large tables.
+        times: how many rows ``table`` may have for each row of ``no_larger_than``.
     """
-    keyed, same_key = table.withColumnRenamed(key, "_key"), f"{key} <=> _key"
-    if fits_broadcast(table if no_larger_than is None else no_larger_than):
-        return rows.join(F.broadcast(keyed), F.expr(same_key), how).drop("_key")
+    aliases = {name: f"_key_{name}" for name in ([key] if isinstance(key, str) else key)}
+    keyed = table.withColumnsRenamed(aliases)
+    same_key = " AND ".join(f"{name} <=> {alias}" for name, alias in aliases.items())
+    if fits_broadcast(table if no_larger_than is None else no_larger_than, times):
+        return rows.join(F.broadcast(keyed), F.expr(same_key), how).drop(*aliases.values())
     copies = keyed.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
     same_salt = f"pmod(hash({spread_by}), {SALTS}) = _salt"
-    return rows.join(copies, F.expr(f"{same_key} AND {same_salt}"), how).drop("_key", "_salt")
+    joined = rows.join(copies, F.expr(f"{same_key} AND {same_salt}"), how)
+    return joined.drop(*aliases.values(), "_salt")
 
 
 def join_hot(

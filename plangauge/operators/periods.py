@@ -1,33 +1,77 @@
-"""Several periods side by side from one pass over the data."""
+"""Several periods side by side from one pass over the data.
+
+Under ``side_by_side`` settings the tables are scanned and joined once, for the stretch of time that
+covers all periods. Only after the large joins is a row repeated for each period that it counts in.
+From there on the period's ``POSITION`` is part of every key, so periods may overlap, leave gaps or
+come in any order without affecting each other. Under plain settings these helpers do nothing.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import replace
+from collections import Counter
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plangauge.functions.arithmetic import difference
-from plangauge.functions.periods import overlaps
 from plangauge.params import Params, Period
 
 POSITION = "posicao_periodo"
 
 
-def spanning(params: Params, periods: Sequence[Period]) -> Params:
-    """The same settings for the stretch of time that covers all the periods."""
+@dataclass(frozen=True)
+class SideBySide(Params):
+    """Settings for the official indicators and their row sets; ``period`` spans the ``periods``."""
+
+    periods: tuple[Period, ...] = ()
+
+
+def side_by_side(params: Params, periods: Sequence[Period]) -> SideBySide:
+    """The same settings for several periods at once, in place of their own."""
     if not periods:
         raise ValueError("give at least one period")
+    ((label, uses),) = Counter(period.label for period in periods).most_common(1)
+    if uses > 1:
+        raise ValueError(f"{uses} periods are named {label}")
     span = Period(min(period.start for period in periods), max(period.end for period in periods))
-    return replace(params, period=span)
+    return SideBySide(**{**vars(params), "period": span, "periods": tuple(periods)})
+
+
+def periods_of(params: Params) -> tuple[Period, ...]:
+    """The periods that a run has figures for."""
+    return params.periods if isinstance(params, SideBySide) else (params.period,)
+
+
+def period_key(params: Params) -> list[str]:
+    """The columns that tell a run's periods apart: ``POSITION``, or none under plain settings."""
+    return [POSITION] if isinstance(params, SideBySide) else []
+
+
+def in_each_period(
+    rows: DataFrame, params: Params, first: str = "data_inicio", last: str = "data_fim"
+) -> DataFrame:
+    """Rows that touch the run's span, each once for every period that it touches."""
+    if not period_key(params):
+        return rows
+    positions = F.sequence(F.lit(0), F.lit(len(periods_of(params)) - 1))
+    repeated = rows.withColumn(POSITION, F.explode(positions))
+    return repeated.where(touches_own_period(params, first, last))
+
+
+def touches_own_period(params: Params, first: str, last: str) -> Column:
+    """``first`` is by the last day of the row's period, and ``last`` not before its first day."""
+    opens = of_own_period(params, lambda period: period.start, "timestamp_ntz")
+    closes = of_own_period(params, lambda period: period.end + timedelta(days=1), "timestamp_ntz")
+    return (F.col(first) < closes) & (F.col(last) >= opens)
 
 
-def per_period(plans: DataFrame, periods: Sequence[Period]) -> DataFrame:
-    """Each plan once for every period that it overlaps, with the period's place in the list."""
-    positions = (F.when(overlaps(period), place) for place, period in enumerate(periods))
-    tagged = plans.withColumn(POSITION, F.explode(F.array(*positions)))
-    return tagged.where(F.col(POSITION).isNotNull())
+def of_own_period(params: Params, value: Callable[[Period], object], kind: str) -> Column:
+    """A date or number that depends only on the row's period, as a column of type ``kind``."""
+    listed = F.lit(",".join(str(value(period)) for period in periods_of(params)))
+    return F.get(F.split(listed, ",").cast(f"array<{kind}>"), POSITION)
 
 
 def change_from_previous(figure: str, *key: str) -> Column:

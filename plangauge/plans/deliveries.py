@@ -16,6 +16,7 @@ from plangauge.functions.arithmetic import percentage
 from plangauge.functions.periods import overlaps, within
 from plangauge.functions.text import delivery_name, or_not_informed, trimmed_or_null
 from plangauge.operators.joins import join_hot, roll_up, sum_by
+from plangauge.operators.periods import in_each_period, period_key, touches_own_period
 from plangauge.params import Params
 from plangauge.plans.scope import in_chosen_units, live, with_unit
 from plangauge.sources.tables import Tables
@@ -101,42 +102,58 @@ def due_deliveries(tables: Tables, params: Params) -> DataFrame:
     """The eligible deliveries due in the period, with owning unit and ``taxa_atingimento_perc``."""
     due = live_deliveries(tables, params).where(is_eligible() & within("prazo", params.period))
     owned = with_plan(due, owned_plans(tables, params, any_date=True))
-    return owned.withColumn("taxa_atingimento_perc", attainment_percentage())
+    rated = owned.withColumn("taxa_atingimento_perc", attainment_percentage())
+    return in_each_period(rated, params, "prazo", "prazo")
 
 
 def cycle_totals(tables: Tables, params: Params) -> DataFrame:
-    """Counts, sums, completion rate and attainment score of each sigla's cycle, in one pass."""
-    return totals_of(delivery_plans(tables, params), tables, params)
-
-
-def totals_of(
-    plans: DataFrame, tables: Tables, params: Params, keys: Sequence[str] = ()
-) -> DataFrame:
-    """Add up the deliveries of the given plans per owning sigla and further ``keys`` of the plans.
+    """Counts, sums, completion rate and attainment score of each sigla's cycle, in one pass.
 
     A sigla without eligible deliveries has a row, with null rate and score.
     """
+    deliveries, plans = live_deliveries(tables, params), delivery_plans(tables, params)
+    if period_key(params):
+        # What is due differs by period, so the deliveries cannot be summed per plan first.
+        measures = _measures(is_due=touches_own_period(params, "prazo", "prazo"))
+        rows = in_each_period(with_plan(deliveries, plans), params).withColumns(measures)
+    else:
+        measures = _measures(is_due=within("prazo", params.period))
+        rows = deliveries.withColumns(measures).select(DELIVERY_PLAN, *measures)
+        rows = roll_up(rows, plans, DELIVERY_PLAN, list(measures))
+    return _per_sigla(rows, list(measures), tables, params)
+
+
+def rated_units(tables: Tables, params: Params) -> DataFrame:
+    """``cycle_totals`` of the siglas that have eligible deliveries."""
+    return cycle_totals(tables, params).where(F.col("total_no_ciclo") > 0)
+
+
+def _measures(is_due: Column) -> dict[str, Column]:
+    """What one delivery adds to each of its sigla's totals."""
     eligible = is_eligible()
 
     def one_if(condition: Column) -> Column:
         return F.when(eligible & condition, 1).otherwise(0)
 
-    measures = {
+    return {
         "total_cadastradas": F.lit(1),
         "total_no_ciclo": one_if(F.lit(True)),
-        "total_vence_no_periodo": one_if(within("prazo", params.period)),
+        "total_vence_no_periodo": one_if(is_due),
         "total_concluidas": one_if(is_complete()),
         "soma_razoes": F.when(eligible, attainment_ratio()),
         "soma_planejada": F.when(eligible, F.col("meta_planejada")),
         "soma_executada": F.when(eligible, F.col("meta_executada")),
     }
-    names = list(measures)
-    rows = live_deliveries(tables, params).withColumns(measures).select(DELIVERY_PLAN, *names)
-    rows = roll_up(rows, plans.select(DELIVERY_PLAN, *keys, "unidade_id"), DELIVERY_PLAN, names)
-    per_unit = with_unit(sum_by(rows, [*keys, "unidade_id"], names), tables, required=True)
+
+
+def _per_sigla(
+    rows: DataFrame, measures: Sequence[str], tables: Tables, params: Params
+) -> DataFrame:
+    key = period_key(params)
+    per_unit = with_unit(sum_by(rows, [*key, "unidade_id"], measures), tables, required=True)
     least_name = F.expr("min(unidade_nome) FILTER (WHERE total_no_ciclo > 0) AS unidade_nome")
-    totals = sum_by(in_chosen_units(per_unit, params), [*keys, "unidade_sigla"], names, least_name)
-    return totals.withColumns(
+    chosen = in_chosen_units(per_unit, params)
+    return sum_by(chosen, [*key, "unidade_sigla"], measures, least_name).withColumns(
         {
             "taxa_cumprimento_perc": percentage("total_concluidas", "total_no_ciclo"),
             "score_atingimento_perc": percentage("soma_razoes", "total_no_ciclo"),
@@ -145,8 +162,3 @@ def totals_of(
             ),
         }
     )
-
-
-def rated_units(tables: Tables, params: Params) -> DataFrame:
-    """``cycle_totals`` of the siglas that have eligible deliveries."""
-    return cycle_totals(tables, params).where(F.col("total_no_ciclo") > 0)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from plangauge.functions.arithmetic import percentage, quotient
 from plangauge.functions.grades import GRADES, grade_value
 from plangauge.operators.joins import lookup, roll_up, sum_by
+from plangauge.operators.periods import in_each_period, period_key
 from plangauge.params import Params
 from plangauge.plans.deliveries import DELIVERY_PLAN, delivery_plans
 from plangauge.plans.scope import UNIT, in_chosen_units, live, with_unit
@@ -72,37 +73,46 @@ def graded_evaluations(tables: Tables, params: Params) -> DataFrame:
 def sum_over_work_plans(
     evaluations: DataFrame, plans: DataFrame, tables: Tables, keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Histograms per ``keys`` of the evaluations and per column of ``plans`` other than its id.
-
-    An evaluation reaches its work plan through a consolidation, deleted or not.
-    """
-    consolidations = tables.consolidations.selectExpr(f"id AS {CONSOLIDATION}", PLAN)
-    rows = evaluations.select(CONSOLIDATION, *keys, *HISTOGRAM)
-    rows = roll_up(rows, consolidations, CONSOLIDATION, HISTOGRAM)
-    rows = roll_up(rows, plans, PLAN, HISTOGRAM)
+    """Histograms per ``keys`` of the evaluations and per column of ``plans`` other than its id."""
+    rows = _at_work_plans(evaluations, plans, tables, keys)
     return sum_by(rows, [name for name in rows.columns if name not in HISTOGRAM], HISTOGRAM)
 
 
 def work_plan_grades(tables: Tables, params: Params) -> DataFrame:
     """The histogram of the period's work plans per ``unidade_id``, null included."""
-    plans = plans_in_period(tables, params).select(PLAN, "unidade_id")
-    return sum_over_work_plans(graded_evaluations(tables, params), plans, tables)
+    plans = plans_in_period(tables, params)
+    return _per_unit(_at_work_plans(graded_evaluations(tables, params), plans, tables), params)
 
 
 def delivery_plan_grades(tables: Tables, params: Params) -> DataFrame:
     """The histogram of the period's delivery plans per ``unidade_id``, null included."""
     rows = graded_evaluations(tables, params).select(DELIVERY_PLAN, *HISTOGRAM)
-    plans = delivery_plans(tables, params).select(DELIVERY_PLAN, "unidade_id")
-    return sum_by(roll_up(rows, plans, DELIVERY_PLAN, HISTOGRAM), ["unidade_id"], HISTOGRAM)
+    plans = delivery_plans(tables, params)
+    return _per_unit(roll_up(rows, plans, DELIVERY_PLAN, HISTOGRAM), params)
 
 
 def pooled(
     grades: DataFrame, tables: Tables, params: Params, keys: Sequence[str] = UNIT
 ) -> DataFrame:
     """Merge the histograms of unit ids that share the ``keys``, by default sigla and name."""
-    return sum_by(in_chosen_units(with_unit(grades, tables), params), keys, HISTOGRAM)
+    chosen = in_chosen_units(with_unit(grades, tables), params)
+    return sum_by(chosen, [*period_key(params), *keys], HISTOGRAM)
 
 
 def unit_grades(tables: Tables, params: Params) -> DataFrame:
     """The histogram of the period's work plans per unit sigla and name."""
     return pooled(work_plan_grades(tables, params), tables, params)
+
+
+def _at_work_plans(
+    evaluations: DataFrame, plans: DataFrame, tables: Tables, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Histograms beside their work plans, reached through a consolidation, deleted or not."""
+    consolidations = tables.consolidations.selectExpr(f"id AS {CONSOLIDATION}", PLAN)
+    rows = evaluations.select(CONSOLIDATION, *keys, *HISTOGRAM)
+    rows = roll_up(rows, consolidations, CONSOLIDATION, HISTOGRAM)
+    return roll_up(rows, plans, PLAN, HISTOGRAM)
+
+
+def _per_unit(at_plans: DataFrame, params: Params) -> DataFrame:
+    return sum_by(in_each_period(at_plans, params), [*period_key(params), "unidade_id"], HISTOGRAM)

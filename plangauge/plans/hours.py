@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from plangauge.functions.arithmetic import as_column
 from plangauge.functions.business_days import BusinessCalendar
+from plangauge.operators.periods import in_each_period, of_own_period, period_key
 from plangauge.params import Params
 from plangauge.plans.scope import UNIT
 from plangauge.plans.work import PLAN, by_unit, delivery_links, plans_in_period, with_links
@@ -53,8 +54,7 @@ def unit_worked_plans(tables: Tables, params: Params) -> DataFrame:
 
 def link_effort(plans: DataFrame, tables: Tables, keep_unlinked: bool = False) -> DataFrame:
     """``with_links`` of the given worked plans, each link with its ``esforco``."""
-    links = with_links(plans, tables, keep_unlinked)
-    return links.withColumn("esforco", F.col("dias_uteis") * daily_effort())
+    return with_links(plans, tables, keep_unlinked).withColumn("esforco", _effort())
 
 
 def with_daily_effort(plans: DataFrame, tables: Tables) -> DataFrame:
@@ -65,8 +65,9 @@ def with_daily_effort(plans: DataFrame, tables: Tables) -> DataFrame:
 
 def unit_delivery_effort(tables: Tables, params: Params, unit: Sequence[str] = UNIT) -> DataFrame:
     """``esforco`` per delivery and unit of the work plan, by default told by sigla and name."""
-    links = link_effort(unit_worked_plans(tables, params), tables)
-    return links.groupBy(*unit, "id_entrega").agg(F.sum("esforco").alias("esforco"))
+    links = _worked_in_each_period(with_links(unit_worked_plans(tables, params), tables), params)
+    per_delivery = links.groupBy(*period_key(params), *unit, "id_entrega")
+    return per_delivery.agg(F.sum(_effort()).alias("esforco"))
 
 
 def delivery_effort(tables: Tables, params: Params) -> DataFrame:
@@ -84,8 +85,9 @@ def effort_per_delivery(plans: DataFrame, tables: Tables) -> DataFrame:
 def unit_capacity(tables: Tables, params: Params) -> DataFrame:
     """``horas_disponiveis`` per sigla: the hours of all its plans, linked to deliveries or not."""
     available = F.sum("dias_uteis") * params.hours_per_day
-    plans = unit_worked_plans(tables, params)
-    return plans.groupBy("unidade_sigla").agg(available.alias("horas_disponiveis"))
+    plans = _worked_in_each_period(unit_worked_plans(tables, params), params)
+    per_sigla = plans.groupBy(*period_key(params), "unidade_sigla")
+    return per_sigla.agg(available.alias("horas_disponiveis"))
 
 
 def workload_facts(tables: Tables, params: Params) -> DataFrame:
@@ -97,7 +99,7 @@ def workload_facts(tables: Tables, params: Params) -> DataFrame:
     an undeleted plan is behind it.
     """
     plans = by_unit(_with_business_days(plans_in_period(tables, params), params), tables, params)
-    effort = F.when(F.col("dias_uteis") > 0, F.col("dias_uteis") * daily_effort())
+    effort = F.when(F.col("dias_uteis") > 0, _effort())
     person = ["unidade_sigla", "id_servidor"]
     kinds = [[*UNIT, "id_entrega"], [*person, "id_entrega"], person]
     return (
@@ -120,6 +122,25 @@ def workload_facts(tables: Tables, params: Params) -> DataFrame:
     )
 
 
+def _effort() -> Column:
+    return F.col("dias_uteis") * daily_effort()
+
+
+def _worked_in_each_period(rows: DataFrame, params: Params) -> DataFrame:
+    """Rows of worked plans, once per period that they have ``dias_uteis`` in.
+
+    A period is a range of the span's numbered business days, just as a plan is.
+    """
+    if not period_key(params):
+        return rows
+    calendar = calendar_of(params)
+    first = of_own_period(params, lambda period: calendar.numbers_in(period).start, "int")
+    limit = of_own_period(params, lambda period: calendar.numbers_in(period).stop, "int")
+    days = F.least("dia_limite", limit) - F.greatest("dia_inicial", first)
+    in_periods = in_each_period(rows, params).withColumn("dias_uteis", days.cast("long"))
+    return in_periods.where("dias_uteis > 0")
+
+
 def _with_business_days(plans: DataFrame, params: Params) -> DataFrame:
     calendar = calendar_of(params)
     bounds = {

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from plangauge.functions.text import NOT_INFORMED, or_not_informed
 from plangauge.operators.joins import fits_broadcast, lookup, narrowed
+from plangauge.operators.periods import period_key, periods_of
 from plangauge.params import Params
 from plangauge.runtime.workspace import materialize
 from plangauge.sources.tables import Tables, undeleted
@@ -136,13 +137,13 @@ def focused(tables: Tables, params: Params) -> Tables:
 
 
 def with_unit_figures(
-    rows: DataFrame, figures: DataFrame, tables: Tables, spread_by: str
+    rows: DataFrame, figures: DataFrame, tables: Tables, params: Params, spread_by: str
 ) -> DataFrame:
-    """Put figures with one row per sigla beside that sigla's rows.
+    """Put figures with one row per sigla and period beside that sigla's rows of the period.
 
     A window over the sigla would pull the largest unit into one task. There are no more siglas
     than units, so the size of the unit table decides whether the figures can be broadcast.
     """
-    return lookup(
-        rows, figures, "unidade_sigla", "inner", spread_by=spread_by, no_larger_than=tables.units
-    )
+    key = [*period_key(params), "unidade_sigla"]
+    bound = {"no_larger_than": tables.units, "times": len(periods_of(params))}
+    return lookup(rows, figures, key, "inner", spread_by=spread_by, **bound)

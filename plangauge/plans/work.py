@@ -6,14 +6,13 @@ not their delivery exists; see ``Tables.without_deleted`` for the stricter readi
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plangauge.functions.periods import overlaps
 from plangauge.functions.text import NOT_INFORMED
 from plangauge.operators.joins import join_hot, join_parents, lookup
+from plangauge.operators.periods import in_each_period, period_key
 from plangauge.operators.reshape import stack
 from plangauge.params import Params
 from plangauge.plans.scope import NAME_RANK, in_chosen_units, live, with_name_rank, with_unit
@@ -86,13 +85,12 @@ def sigla_plans(tables: Tables, params: Params) -> DataFrame:
 
 
 def unit_assignments(tables: Tables, params: Params, keep_unlinked: bool = False) -> DataFrame:
-    """Who is linked to which delivery in which sigla during the period, each once."""
-    return distinct_assignments(with_links(sigla_plans(tables, params), tables, keep_unlinked))
-
+    """Who is linked to which delivery in which sigla during the period, each once.
 
-def distinct_assignments(links: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """One row per ``keys``, sigla, person and delivery, with the least ``NAME_RANK`` behind it."""
-    repeats = links.groupBy(*keys, "unidade_sigla", "id_servidor", "id_entrega")
+    Each row has the least ``NAME_RANK`` of the plans behind it.
+    """
+    links = in_each_period(with_links(sigla_plans(tables, params), tables, keep_unlinked), params)
+    repeats = links.groupBy(*period_key(params), "unidade_sigla", "id_servidor", "id_entrega")
     return repeats.agg(F.min(NAME_RANK).alias(NAME_RANK))
 
 
