@@ -52,6 +52,8 @@ AWKWARD_TEXTS = (
     "long, 'quoted' \\ text\n" * 2000,
 )
 
+DELETED = {"deleted_at": "2025-06-01"}
+
 _MOMENTS = (
     "2023-11-05 00:00:00",
     "2024-04-30 23:59:59",
@@ -140,6 +142,23 @@ def whole_year(**columns: object) -> dict:
     return {"data_inicio": "2025-01-01", "data_fim": "2025-12-31", **columns}
 
 
+def one_week(name: str, unit: str | None, person: str | None = None, **columns: object) -> dict:
+    """A work plan with five business days, which make 40 hours."""
+    days = {"data_inicio": "2025-03-10", "data_fim": "2025-03-16"}
+    return {"id": name, "unidade_id": unit, "usuario_id": person, **days, **columns}
+
+
+def link(plan: str, delivery: str | None, share: object, **columns: object) -> dict:
+    """A link that gives a percentage of a work plan's time to a delivery."""
+    ends = {"plano_trabalho_id": plan, "plano_entrega_entrega_id": delivery}
+    return {**ends, "forca_trabalho": share, **columns}
+
+
+def named_units(*siglas: str) -> list[dict]:
+    """Units whose id is their sigla."""
+    return [{"id": sigla, "sigla": sigla, "nome": f"Unit {sigla}"} for sigla in siglas]
+
+
 def odd_rows(seed: int) -> dict[str, list[dict]]:
     """Tables drawn from a few boundary values, so that ties and repeats abound.
 

@@ -17,6 +17,7 @@ from plangauge.operators.periods import side_by_side
 from plangauge.params import STANDARD
 from plangauge.sources.store import Store
 from tests.comparison import assert_same_rows, plan_of
+from tests.sample_data import link
 
 # Out of order, overlapping and with a gap; one is a weekend, and one crosses a year end.
 UNRULY_PERIODS = (
@@ -58,10 +59,6 @@ def test_two_months_worked_by_hand(tables_of, spark, tmp_path):
     def plan(name, first, last, **columns):
         return {"id": name, "unidade_id": "u", "data_inicio": first, "data_fim": last, **columns}
 
-    def link(plan_id, delivery, share):
-        names = "plano_trabalho_id", "plano_entrega_entrega_id", "forca_trabalho"
-        return dict(zip(names, (plan_id, delivery, share)))
-
     def delivery(name, progress, deadline):
         figures = {"progresso_esperado": 10, "progresso_realizado": progress, "data_fim": deadline}
         return {"id": name, "plano_entrega_id": "cycle", "descricao": "Report", **figures}
