@@ -13,6 +13,8 @@ from plangauge.analyses import (
     outcomes,
     ownership,
     panel,
+    recurrence,
+    robustness,
     workforce,
 )
 from plangauge.params import STANDARD, TWO_YEARS, Params, half_years, planning_cycles
@@ -34,6 +36,16 @@ def execution_drilldown(spark: SparkSession, data_dir: str, params: Params = STA
     return execution.execution_drilldown(Tables.read(spark, data_dir), params)
 
 
+def group_robustness(spark: SparkSession, data_dir: str, params: Params = STANDARD) -> DataFrame:
+    """Whether each unit's performance group hangs on one or two deliveries."""
+    return robustness.group_robustness(Tables.read(spark, data_dir), params)
+
+
+def recurring_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unit's recurring deliveries from cycle to cycle, with their streaks and revisions."""
+    return recurrence.recurring_targets(Tables.read(spark, data_dir))
+
+
 def attainment_percentiles(
     spark: SparkSession, data_dir: str, params: Params = STANDARD
 ) -> DataFrame:
