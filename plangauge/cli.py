@@ -16,7 +16,7 @@ from plangauge.analyses import queries as analyses
 from plangauge.audits import queries as audits
 from plangauge.functions.business_days import movable_holidays
 from plangauge.indicators import queries as indicators
-from plangauge.jobs import axes, history, report, snapshot
+from plangauge.jobs import assignments, axes, history, quarantine, report, snapshot
 from plangauge.models import queries as models
 from plangauge.params import Params, Period, half_years, planning_cycles
 from plangauge.plans.scope import refuse_unit_filter
@@ -114,6 +114,17 @@ def _history(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return history.read_history(store)
 
 
+def _quarantine(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """store the clean plans, deliveries and links, and a quarantine with the others' defects"""
+    held = quarantine.quarantine_records(Store(spark, args.output), Tables.read(spark, args.data))
+    return held.groupBy("tabela", "motivo").count().orderBy("tabela", "motivo")
+
+
+def _assignments(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """store each person's history of unit and regime, without overlaps"""
+    return assignments.record_assignments(Store(spark, args.output), Tables.read(spark, args.data))
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """keep a stored table current from arriving Parquet files"""
     define, source = _LIVE_TABLES[args.name]
@@ -152,6 +163,8 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _tables(spark: SparkSession, args: argparse.Namespace, check: Sequence[str] = ()) -> Tables:
     tables = Tables.read(spark, args.data, check)
+    if args.released:
+        tables = quarantine.only_released(tables, Store(spark, args.released))
     if args.strict_deletes:
         if args.include_deleted:
             raise ValueError("--strict-deletes and --include-deleted exclude each other")
@@ -197,6 +210,8 @@ def _parser() -> argparse.ArgumentParser:
         "name", choices=_QUERIES, metavar="name", help=", ".join(_QUERIES)
     )
     add(_history, *computing)
+    add(_quarantine, _data_option)
+    add(_assignments, _data_option)
 
     compare = add(_compare, *computing)
     compare.add_argument("--by", choices=_SPLITS, default="month")
@@ -266,3 +281,4 @@ def _view_options(parser: argparse.ArgumentParser) -> None:
     option = parser.add_argument
     option("--strict-deletes", action="store_true", help="drop soft-deleted rows of every table")
     option("--ignore-spelling", action="store_true", help="merge variants of siglas and regimes")
+    option("--released", metavar="STORE", help="use only the rows that a quarantine run released")

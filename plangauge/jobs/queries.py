@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plangauge.jobs import axes, history, report, snapshot
+from plangauge.jobs import assignments, axes, history, quarantine, report, snapshot
 from plangauge.params import STANDARD, TWO_YEARS, Params, Period, planning_cycles
 from plangauge.runtime.workspace import new_folder
 from plangauge.sources.store import Store
@@ -96,3 +96,15 @@ def completion_history(
         history.record_cycles(store, tables, params, cycles[:-1])
     history.record_cycles(store, tables, params, cycles[-2:])
     return history.read_history(store)
+
+
+def quarantine_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the clean plans, deliveries and links, and return the defects of all the others."""
+    store = Store(spark, output or new_folder(spark, "quarantine"))
+    return quarantine.quarantine_records(store, Tables.read(spark, data_dir))
+
+
+def assignment_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store and return each person's one unit and regime for every day that their plans cover."""
+    store = Store(spark, output or new_folder(spark, "assignments"))
+    return assignments.record_assignments(store, Tables.read(spark, data_dir))

@@ -59,6 +59,22 @@ def test_history_records_the_cycles_that_the_period_touches(run):
     assert [name[-7:] for name in stored.names] == ["2025-Q1", "2025-Q2"]
 
 
+def test_periods_are_compared_on_the_rows_that_a_quarantine_released(run, tmp_path):
+    held = run("quarantine", output="clean").read("quarantine")
+    options = ("--by", "half-year", "--also", "before", "2024-01-01", "2024-12-31")
+    view = ("--released", str(tmp_path / "clean"), "--sigla", "CENTRAL", "--movable-holidays")
+    exports = run("compare", *YEAR, *options, *view)
+    rows = exports.read("indicators_by_period").collect()
+    assert {row.periodo for row in rows} == {"2025-S1", "2025-S2", "before"}
+    assert {row.unidade_sigla for row in rows} == {"CENTRAL", None}
+    assert {row.item for row in rows}.isdisjoint(row.id for row in held.collect())
+    assert "2024-03-29" in exports.notes["indicators_by_period"]["extra_holidays"]
+
+
+def test_assignments_are_stored(run):
+    assert run("assignments").read("assignment_history").count() > 0
+
+
 def test_a_stream_catches_up_and_stops(run):
     assert run("stream", "unit_grades", *YEAR).read("unit_grades").count() > 0
 
