@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -78,10 +78,16 @@ def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> Da
     true size of the rows, so it can tell whether they are small enough to broadcast.
     ``options`` go to the Parquet writer.
     """
-    spark = rows.sparkSession
+    return _written(rows, _new_stage(rows.sparkSession), options)
+
+
+def materialize_alone(
+    spark: SparkSession, build: Callable[[], DataFrame], options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """``materialize`` what ``build`` returns, and free the stages and shuffles that led to it."""
     path = _new_stage(spark)
-    rows.write.options(**(options or {})).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with temporary_stages(spark), releasing_shuffles(spark):
+        return _written(build(), path, options)
 
 
 def materialize_split(rows: DataFrame, flag: str) -> dict[bool, DataFrame]:
@@ -103,5 +109,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _written(rows: DataFrame, path: str, options: Mapping[str, str] | None) -> DataFrame:
+    rows.write.options(**(options or {})).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _new_stage(spark: SparkSession) -> str:
     return f"{_stages_folder.get() or shared_folder(spark)}/stage-{uuid.uuid4().hex}"
