@@ -32,6 +32,12 @@ def texts_of(documents: DataFrame, *others: Column) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), text.alias("text"), *others)
 
 
+def optional_column(documents: DataFrame, name: str) -> Column:
+    """A column as text, or null in every row if the table lacks it."""
+    known = name.lower() in map(str.lower, documents.columns)
+    return (F.col(name) if known else F.lit(None)).cast("string")
+
+
 def whole_row() -> Column:
     """All columns as the struct ``row``, where their names cannot clash with working columns."""
     return F.struct("*").alias("row")
@@ -85,6 +91,13 @@ def as_bytes(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).to_pylist()
 
 
+def recoded(texts: pa.Array, old: bytes, new: bytes) -> pa.Array:
+    """The texts with A to Z lower-cased, and each ASCII character of ``old`` made ``new``."""
+    table = bytes(range(256)).lower().translate(bytes.maketrans(old, new * len(old)))
+    changed = [text.translate(table) for text in as_bytes(texts)]
+    return pa.array(changed, pa.binary()).view(pa.string())
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of a batch of texts, laid end to end. A word is a run without ASCII white space.

@@ -18,16 +18,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plangauge.llm.arrays import covered_by, mix
+from plangauge.llm.bloom import with_findings
 from plangauge.llm.documents import (
     Words,
     as_bytes,
     map_batches,
     ngram_hashes,
+    optional_column,
     texts_of,
     unwrapped,
     whole_row,
 )
-from plangauge.operators.joins import fits_broadcast_decoded, join_hot
+from plangauge.operators.joins import join_hot
 from plangauge.runtime.workspace import materialize
 
 SYMBOLS = b"#*$%&|<>"
@@ -71,7 +73,8 @@ def judge_documents(
 
     Lines end at line feeds. Across documents they are compared ignoring case, the amount of white
     space and the values of digits; lines without a word always stay. A null text has no words and
-    fails. A null host is a host of its own. Repeated rows and null ids get a verdict each.
+    fails. A null host is a host of its own, and the only one of a table without that column.
+    Repeated rows and null ids get a verdict each, and an empty table gives none.
     """
     return _verdicts(documents, limits, host).drop("copy")
 
@@ -81,12 +84,10 @@ def without_low_quality(
 ) -> DataFrame:
     """The documents that ``judge_documents`` keeps, with all columns, less their frequent lines."""
     verdicts = _verdicts(documents, limits, host).where("NOT kept OR n_removed_words > 0")
-    row_key = F.xxhash64("copy", "doc_id").alias("key")
-    changes = materialize(verdicts.select(row_key, "kept", "removed_lines").distinct())
-    rows = _keyed(documents, host, whole_row()).select(row_key, "row")
-    # Lists of line numbers compress so well that the size of their files proves nothing.
-    strategy = "broadcast" if fits_broadcast_decoded(changes) else "merge"
-    kept = rows.join(changes.hint(strategy), "key", "left").where("kept IS NOT FALSE")
+    key = ["doc_id", "copy"]
+    changes = materialize(verdicts.select(*key, "kept", "removed_lines").distinct())
+    rows = _keyed(documents, host, whole_row()).select(*key, "row")
+    kept = with_findings(rows, changes, key).where("kept IS NOT FALSE")
     lines = F.split("row.text", "\n")
     left = F.filter(lines, lambda _, number: ~F.array_contains("removed_lines", number))
     return unwrapped(kept, F.when(F.col("kept"), F.array_join(left, "\n")))
@@ -94,7 +95,7 @@ def without_low_quality(
 
 def _keyed(documents: DataFrame, host: str, *others: Column) -> DataFrame:
     """The texts with a hash of their ``host``, and one that exact copies on a host share."""
-    host_hash = F.xxhash64(F.col(host).isNull(), host).alias("host")
+    host_hash = F.xxhash64(optional_column(documents, host)).alias("host")
     return texts_of(documents, host_hash, *others).withColumn("copy", F.xxhash64("host", "text"))
 
 

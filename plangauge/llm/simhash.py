@@ -22,9 +22,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plangauge.llm.arrays import bounds_of, ranges, run_heads
+from plangauge.llm.bloom import with_findings
 from plangauge.llm.documents import as_bytes, map_batches, texts_of, whole_row
 from plangauge.operators.components import with_least_reachable
-from plangauge.operators.joins import join_hot, join_parents
+from plangauge.operators.joins import join_hot
+from plangauge.operators.reshape import stack
 from plangauge.runtime.workspace import materialize
 
 SHINGLE_WORDS = 3
@@ -89,10 +91,17 @@ def without_near_duplicates(
     Of several rows with that id the one with the least text stays; rows without an id go.
     """
     groups = near_duplicate_groups(documents, shingle_words, max_distance)
-    keepers = materialize(groups.where("doc_id = component_id").select("doc_id").distinct())
-    kept = join_parents(documents.select("doc_id", whole_row()), keepers, "doc_id", "left_semi")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
-    return kept.withColumn("place", place).where("place = 1").select("row.*")
+    ids = groups.groupBy("doc_id").agg(
+        F.count("*").alias("n_rows"), F.expr("count_if(doc_id = component_id) > 0 AS stays")
+    )
+    exceptions = materialize(ids.where("n_rows > 1 OR NOT stays").drop("n_rows"))
+    rows = texts_of(documents, whole_row()).drop("text")
+    kept = [with_findings(rows, exceptions, ["doc_id"]).where("stays IS NULL")]
+    if not (repeated := exceptions.where("stays")).isEmpty():
+        place = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
+        rivals = with_findings(rows, materialize(repeated), ["doc_id"]).where("stays")
+        kept.append(rivals.withColumn("place", place).where("place = 1"))
+    return stack(each.select("row.*") for each in kept)
 
 
 def shard_positions(max_distance: int) -> list[tuple[int, ...]]:

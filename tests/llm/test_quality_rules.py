@@ -1,5 +1,8 @@
 """Quality rules, with rows worked by hand on both sides of each limit."""
 
+import random
+import re
+
 from plangauge.llm import queries
 from plangauge.llm.quality_rules import Limits, judge_documents, without_low_quality
 from tests.comparison import assert_same_rows, plan_of
@@ -56,7 +59,34 @@ def test_line_numbers_that_are_small_only_on_disk_are_not_broadcast(tight_broadc
     documents = table(tight_broadcast, [(n, prose(n, 3) + menus) for n in range(30)], HOSTED)
     result = without_low_quality(documents, limits).select("doc_id", "text")
     assert_same_rows(result.collect(), [(n, prose(n, 3)) for n in range(30)])
-    assert "Broadcast" not in plan_of(result)
+    assert re.findall(r"(\w+Join) .*LeftOuter", plan_of(result)) == ["SortMergeJoin"]
+
+
+def test_random_sites_against_counting_lines_with_sets(spark):
+    draw = random.Random(1)
+    menus = [f"{prose(1000 + n, 5 + 9 * n)} 0000" for n in range(8)]
+
+    def page(n):
+        shown = [menu for at, menu in enumerate(menus) if draw.random() < 0.5 / (1 + at)]
+        respelled = [line.upper().replace("0000", f"  {1990 + n % 30}") for line in shown[::2]]
+        return "\n".join([*respelled, prose(n % 280, 20 + n % 280), *shown[1::2], ""])
+
+    def plain(line):
+        return tuple(re.sub(r"\d", "0", line.lower()).split())
+
+    rows = [(n, page(n), draw.choice(["a", "a", "a", "b", None])) for n in range(300)]
+    expected, depleted = [], 0
+    for n, text, host in rows:
+        site = [set(map(plain, it.split("\n"))) for it in {r[1] for r in rows if r[2] == host}]
+        limit = max(10, len(site) * 0.12)
+        holders = {line: sum(plain(line) in lines for lines in site) for line in text.split("\n")}
+        left = "\n".join(line for line in text.split("\n") if not line or holders[line] <= limit)
+        depleted += 50 <= len(text.split()) > 2 * len(left.split())
+        if 50 <= len(text.split()) <= 2 * len(left.split()):
+            expected.append((n, left))
+    kept = without_low_quality(table(spark, rows, HOSTED), Limits(max_line_percent=12))
+    assert depleted > 5
+    assert_same_rows(kept.select("doc_id", "text").collect(), expected)
 
 
 def test_no_documents(cluster_like):
