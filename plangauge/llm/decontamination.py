@@ -6,118 +6,117 @@ substitutions fall in a window, some mask fits between them. Seeds of the benchm
 documents are joined, and the window around each hit is verified token by token.
 
 The documents are scanned once and never shuffled. Their seeds first pass a Bloom filter of bounded
-size, so only likely hits reach the join, however large the benchmark is. A seed that very many
-windows share, as in items made from one template, is narrowed down by denser masks first, so a hit
-is never paired with all of them.
+size, so only likely hits reach the join, however large the benchmark is.
+
+A hit is linked to a *class* of items, not to each of them. The items that have one window form a
+class. Where very many windows share a seed, as in items made from one template, they are classed by
+denser masks instead, one for each way to overlap. A table of members leads from classes to items.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plangauge.llm.bloom import MAX_WORDS, BloomFilter, with_findings
 from plangauge.llm.documents import texts_of, whole_row
+from plangauge.llm.seed_masks import Overlap, ones
 from plangauge.operators.joins import join_hot
+from plangauge.operators.reshape import stack
 from plangauge.runtime.workspace import materialize
 
-# The Bloom filter has one row of two longs per value of so many bits: 2,097,152 rows at most.
-_FILTER_BITS = 21
+# Scripts written without spaces: Thai, Lao, Tibetan, Myanmar, Khmer, kana and Han.
+_UNSPACED = (
+    r"\x{0E00}-\x{109F}\x{1780}-\x{17FF}\x{3005}-\x{3007}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
+    r"\x{F900}-\x{FAFF}\x{FF66}-\x{FF9F}\x{20000}-\x{3FFFF}"
+)
 
 
-def _ones(mask: str) -> list[int]:
-    return [at for at, digit in enumerate(mask) if digit == "1"]
+@dataclass(frozen=True)
+class Matches:
+    """Every overlap, without pairing documents and items.
 
+    Attributes:
+        windows: ``doc_id, start, length, class_id, substitutions``. The window overlaps each item
+            of the class with at most so many substitutions.
+        members: ``class_id, item_id``.
+    """
+
+    windows: DataFrame
+    members: DataFrame
 
-@dataclass(frozen=True)
-class Overlap:
-    """What counts as an overlap: ``window`` aligned tokens, all equal but for ``substitutions``.
 
-    A token is a run of letters and digits, lower-cased. A benchmark item shorter than the window
-    must occur whole and exactly; one shorter than every mask is no evidence and is ignored.
-    A seed is crowded if over ``crowd`` windows have it; the same windows are found either way.
+def match_benchmark(
+    documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
+) -> Matches:
+    """Search the documents for the items of a benchmark (``item_id, text``).
+
+    A token is a lower-cased run of letters and digits, or one character of a script without spaces.
+    Null texts have none. Items that share an id, or have none, count as one item.
     """
+    listed = materialize(_benchmark_windows(benchmark, overlap))
+    lengths = listed.agg(F.collect_set(F.size("wanted"))).first()[0] or [overlap.window]
+    seeds = materialize(_seeds(listed.drop("item_id").distinct(), overlap, lengths))
+    likely = materialize(_likely_hits(texts_of(documents), seeds, overlap, lengths))
+    members = listed.select("class_id", "item_id")
 
-    window: int = 13
-    substitutions: int = 2
-    masks: tuple[str, ...] = ("1101111", "110010111")
-    crowd: int = 128
-
-    def __post_init__(self) -> None:
-        placed = [
-            {offset + at for at in _ones(self.masks[mask])} for mask, offset in self.placements()
-        ]
-        for changed in combinations(range(self.window), self.substitutions):
-            if not any(seed.isdisjoint(changed) for seed in placed):
-                raise ValueError(f"the masks would miss substitutions at tokens {changed}")
-
-    def placements(self) -> list[tuple[int, int]]:
-        """The number of each mask with each offset at which it fits into a window."""
-        return [
-            (number, offset)
-            for number, mask in enumerate(self.masks)
-            for offset in range(self.window - len(mask) + 1)
-        ]
-
-    def dense_masks(self) -> list[str]:
-        """One mask for each way to overlap: its zeros are just the substituted tokens."""
-        places = range(self.window)
-        whole = [
-            "".join("0" if at in changed else "1" for at in places)
-            for count in range(self.substitutions + 1)
-            for changed in combinations(places, count)
-        ]
-        return [*whole, *("1" * length for length in places[min(map(len, self.masks)) :])]
+    sizes = seeds.groupBy("seed").agg(F.count("*").alias("n"), F.collect_set("offset").alias("at"))
+    crowded = materialize(sizes.where(F.col("n") > overlap.crowd).drop("n"))
+    hits = []
+    if not crowded.isEmpty():
+        marked = materialize(join_hot(seeds, crowded, "seed", "left", spread_by="class_id"))
+        seeds, masks = marked.where("at IS NULL").drop("at"), overlap.dense_masks(lengths)
+        in_crowds = listed.join(marked.where("at IS NOT NULL"), "class_id", "left_semi")
+        dense = materialize(_dense_classes(in_crowds, masks))
+        members = stack([members, dense.select(members.columns)])
+        hits.append(_crowded_hits(likely, crowded, dense, overlap, masks))
+    hits.append(_aligned(join_hot(likely, seeds, "seed", "inner", spread_by="doc_id"), overlap))
+    return Matches(stack(_verified(each, overlap) for each in hits), members)
 
 
 def find_overlaps(
     documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
 ) -> DataFrame:
-    """Each window of a document that overlaps a benchmark (``item_id, text``) item, per item.
+    """The ``Matches`` spelled out: each overlapping window of a document, for each item.
 
     Returns ``doc_id, item_id``, the window's ``start`` (from 0) and ``length`` in tokens, and its
-    fewest ``substitutions``. A window that several items share is credited to the least id, and so
-    is one with a crowded seed that matches several items in the very same tokens.
+    fewest ``substitutions``. Where many documents quote a template of many items, these are many
+    rows; ``contamination`` counts them without making them.
     """
-    seeds = materialize(_benchmark_seeds(benchmark, overlap))
-    likely = materialize(_likely_hits(texts_of(documents), seeds, overlap))
-    hits = _hits(likely, seeds, overlap).withColumns(
-        {"start": F.expr("place - offset"), "length": F.size("wanted")}
-    )
-    differing = F.expr(
-        "size(filter(wanted, (token, at) -> token != get(context, start - context_start + at)))"
-    )
-    allowed = F.when(F.col("length") == overlap.window, overlap.substitutions).otherwise(0)
-    verified = (
-        hits.where("start >= 0 AND start + length <= context_start + size(context)")
-        .withColumn("substitutions", differing)
-        .where(F.col("substitutions") <= allowed)
-    )
-    windows = verified.groupBy("doc_id", "item_id", "start", "length")
-    return windows.agg(F.min("substitutions").alias("substitutions"))
+    matches = match_benchmark(documents, benchmark, overlap)
+    windows = materialize(matches.windows.distinct())
+    pairs = join_hot(windows, matches.members, "class_id", "inner", spread_by="doc_id")
+    each = pairs.groupBy("doc_id", "item_id", "start", "length")
+    return each.agg(F.min("substitutions").alias("substitutions"))
 
 
 def contamination(
     documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
 ) -> DataFrame:
-    """For each row: ``doc_id, contaminated, n_windows`` that overlap and the ``item_ids``, sorted.
+    """For each row: ``doc_id, contaminated, n_windows, n_items`` and the least ``first_item_id``.
 
-    Null and short texts are clean, and so is everything against an empty benchmark. Rows that share
-    an id, or have none, are judged together.
+    Windows are counted by their starts. Null and empty texts are clean, and so is everything
+    against an empty benchmark. Rows that share an id, or have none, are judged together.
     """
-    found = find_overlaps(documents, benchmark, overlap).groupBy("doc_id")
-    found = found.agg(
+    matches = match_benchmark(documents, benchmark, overlap)
+    found = matches.windows.groupBy("doc_id").agg(
         F.size(F.collect_set("start")).cast("long").alias("n_windows"),
-        F.array_sort(F.collect_set("item_id")).alias("item_ids"),
+        F.sort_array(F.collect_set("class_id")).alias("classes"),
     )
+    found = materialize(found.withColumn("profile", F.xxhash64("classes")))
+    items = materialize(_items_per_profile(found, matches.members, overlap.crowd))
+    counted = join_hot(found.drop("classes"), items, "profile", "inner", spread_by="doc_id")
     everyone = texts_of(documents).select("doc_id")
-    return _beside(everyone, found, "left").select(
+    return with_findings(everyone, materialize(counted.drop("profile")), ["doc_id"]).selectExpr(
         "doc_id",
-        F.col("n_windows").isNotNull().alias("contaminated"),
-        F.coalesce("n_windows", F.lit(0)).alias("n_windows"),
-        F.coalesce("item_ids", F.array()).alias("item_ids"),
+        "n_windows IS NOT NULL AS contaminated",
+        "zeroifnull(n_windows) AS n_windows",
+        "zeroifnull(n_items) AS n_items",
+        "first_item_id",
     )
 
 
@@ -125,103 +124,158 @@ def without_contaminated(
     documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
 ) -> DataFrame:
     """The documents that ``contamination`` finds clean, with all their columns."""
-    found = find_overlaps(documents, benchmark, overlap).select("doc_id").distinct()
-    return _beside(documents.select("doc_id", whole_row()), found, "left_anti").select("row.*")
+    windows = match_benchmark(documents, benchmark, overlap).windows
+    found = materialize(windows.selectExpr("doc_id", "true AS found").distinct())
+    rows = texts_of(documents, whole_row()).drop("text")
+    return with_findings(rows, found, ["doc_id"]).where("found IS NULL").select("row.*")
 
 
-def _beside(rows: DataFrame, found: DataFrame, how: str) -> DataFrame:
-    """Join on ``doc_id``, null included. Once written, Spark can tell if the findings are few."""
-    found = materialize(found).withColumnRenamed("doc_id", "found_id")
-    return rows.join(found, F.expr("doc_id <=> found_id"), how)
+def unsearched_items(benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
+    """The ``item_id, n_tokens`` of the items under ``overlap.shortest``; by default the empty."""
+    sizes = benchmark.select("item_id", F.size(_tokens()).alias("n_tokens"))
+    return sizes.where(F.col("n_tokens") < overlap.shortest)
 
 
-def _benchmark_seeds(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    """Each ``seed`` of each distinct window, with its ``offset`` in the ``wanted`` tokens."""
-    items = benchmark.select("item_id", _tokens())
+def _benchmark_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+    """Each ``item_id`` with its distinct windows as ``wanted`` tokens, and their ``class_id``."""
+    items = benchmark.select("item_id", _tokens().alias("tokens"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("tokens") - overlap.window + 1, F.lit(1)))
-    windows = (
-        items.withColumn("start", F.explode(starts))
-        .groupBy(F.slice("tokens", "start", overlap.window).alias("tokens"))
-        .agg(F.min("item_id").alias("item_id"))
+    return (
+        items.where(F.size("tokens") >= overlap.shortest)
+        .withColumn("start", F.explode(starts))
+        .select("item_id", F.slice("tokens", "start", overlap.window).alias("wanted"))
+        .distinct()
+        .withColumn("class_id", F.xxhash64("wanted"))
     )
-    placed = (
-        F.struct(
-            _seed(overlap, mask, F.lit(offset)).alias("seed"),
-            F.lit(offset).alias("offset"),
-            F.lit(offset + len(overlap.masks[mask])).alias("end"),
-        )
-        for mask, offset in overlap.placements()
+
+
+def _seeds(windows: DataFrame, overlap: Overlap, lengths: Sequence[int]) -> DataFrame:
+    """Each window once per ``seed`` that its length calls for, with the seed's ``offset``."""
+
+    def placed(mask: str, offset: int) -> Column:
+        seed = _seed("wanted", mask, F.lit(offset))
+        return F.struct(seed.alias("seed"), F.lit(offset).alias("offset"))
+
+    by_length = (
+        F.when(F.size("wanted") == n, F.array(*(placed(*each) for each in overlap.placements(n))))
+        for n in lengths
     )
-    seeds = windows.select("*", F.inline(F.array(*placed))).where("end <= size(tokens)")
-    return seeds.select("seed", "offset", "item_id", F.col("tokens").alias("wanted"))
+    return windows.select("*", F.inline(F.coalesce(*by_length)))
 
 
-def _likely_hits(texts: DataFrame, seeds: DataFrame, overlap: Overlap) -> DataFrame:
+def _likely_hits(
+    texts: DataFrame, seeds: DataFrame, overlap: Overlap, lengths: Sequence[int]
+) -> DataFrame:
     """The documents' seeds that pass the Bloom filter, with their ``place`` and ``context``."""
-    word = F.shiftrightunsigned("seed", 64 - _FILTER_BITS)
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(seed >> {6 * at} & 63))" for at in range(4)))
-    bloom = seeds.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
-
-    reach = overlap.window - min(map(len, overlap.masks))
-    each_mask = (_seed(overlap, mask, F.col("place")) for mask in range(len(overlap.masks)))
+    masks, offsets = zip(*(each for length in lengths for each in overlap.placements(length)))
+    each_mask = (_seed("tokens", mask, F.col("place")) for mask in sorted(set(masks)))
     probes = (
-        texts.select("doc_id", _tokens())
+        texts.select("doc_id", _tokens().alias("tokens"))
         .withColumn("place", F.explode(F.sequence(F.lit(0), F.size("tokens"))))
         .withColumn("seed", F.explode(F.array(*each_mask)))
     )
-    passes = (word == F.col("word")) & (F.col("bits").bitwiseAND(bits) == bits)
-    context_start = F.greatest(F.col("place") - reach, F.lit(0))
-    return probes.join(F.broadcast(bloom), passes, "left_semi").select(
+    context_start = F.greatest(F.col("place") - max(offsets), F.lit(0))
+    return BloomFilter(seeds, ["seed"], MAX_WORDS).passing(probes).select(
         "doc_id",
         "seed",
         "place",
         context_start.alias("context_start"),
-        F.slice("tokens", context_start + 1, reach + overlap.window).alias("context"),
+        F.slice("tokens", context_start + 1, max(offsets) + overlap.window).alias("context"),
     )
 
 
-def _hits(likely: DataFrame, seeds: DataFrame, overlap: Overlap) -> DataFrame:
-    """Each likely hit beside the ``offset, item_id, wanted`` of the windows it may overlap."""
-    sizes = seeds.groupBy("seed").agg(F.count("*").alias("n"), F.collect_set("offset").alias("at"))
-    crowded = materialize(sizes.where(F.col("n") > overlap.crowd).drop("n"))
-    if crowded.isEmpty():
-        return join_hot(likely, seeds, "seed", "inner", spread_by="doc_id")
-    marked = materialize(join_hot(seeds, crowded, "seed", "left", spread_by="wanted"))
-    rare = marked.where("at IS NULL").drop("at")
-    direct = join_hot(likely, rare, "seed", "inner", spread_by="doc_id")
-
-    windows = marked.where("at IS NOT NULL").select("item_id", "wanted").distinct()
-    least = F.min(F.struct(F.isnull("item_id"), "item_id", "wanted")).alias("least")
-    offered = (
-        _dense_seeds(windows, "wanted", F.lit(0), overlap)
-        .where("length(mask) = size(wanted)")
-        .groupBy("dense")
-        .agg(least)
-        .select("dense", "least.item_id", "least.wanted")
-    )
-    aligned = join_hot(likely, crowded, "seed", "inner", spread_by="doc_id")
-    aligned = aligned.withColumn("offset", F.explode("at"))
-    asked = _dense_seeds(aligned, "context", F.expr("place - offset - context_start"), overlap)
-    narrowed = join_hot(asked, materialize(offered), "dense", "inner", spread_by="doc_id")
-    return direct.unionByName(narrowed.select(direct.columns))
+def _dense_classes(listed: DataFrame, masks: Sequence[str]) -> DataFrame:
+    """Benchmark windows under each dense mask, with the tokens that it hides made null."""
+    masked = _under_masks(listed, "wanted", masks).where("size(visible) = size(wanted)")
+    return masked.selectExpr("class_id", "item_id", "visible AS wanted").distinct()
 
 
-def _dense_seeds(rows: DataFrame, tokens: str, first: Column, overlap: Overlap) -> DataFrame:
-    """Each row with each dense ``mask`` laid on its tokens at ``first``, hashed as ``dense``."""
+def _crowded_hits(
+    likely: DataFrame, crowded: DataFrame, dense: DataFrame, overlap: Overlap, masks: Sequence[str]
+) -> DataFrame:
+    """The windows around the hits on crowded seeds, each beside at most one class per mask."""
+    placed = join_hot(likely, crowded, "seed", "inner", spread_by="doc_id")
+    windows = _aligned(placed.withColumn("offset", F.explode("at")), overlap)
+    windows = materialize(windows.select("doc_id", "start", "seen").distinct())
+    classes = materialize(dense.select("class_id", "wanted").distinct())
+    asked = _under_masks(windows, "seen", masks)
+    return join_hot(asked, classes, "class_id", "inner", spread_by="doc_id")
+
+
+def _under_masks(rows: DataFrame, tokens: str, masks: Sequence[str]) -> DataFrame:
+    """Each row once per mask, with the tokens that it leaves ``visible`` and their ``class_id``."""
 
     def visible(digit: Column, at: Column) -> Column:
-        return F.when(digit == "1", F.get(tokens, first + at))
+        return F.when(digit == 1, F.get(tokens, at))
+
+    digits = F.lit(json.dumps([list(map(int, mask)) for mask in masks]))
+    masked = rows.withColumn("mask", F.explode(F.from_json(digits, "array<array<int>>")))
+    masked = masked.withColumn("visible", F.transform("mask", visible))
+    return masked.withColumn("class_id", F.xxhash64("mask", "visible"))
+
+
+def _aligned(hits: DataFrame, overlap: Overlap) -> DataFrame:
+    """Add the ``start`` and the ``seen`` tokens of the window with each seed at its ``offset``."""
+    seen = F.slice("context", F.expr("greatest(start - context_start, 0) + 1"), overlap.window)
+    started = hits.withColumn("start", F.expr("place - offset")).where("start >= 0")
+    return started.withColumn("seen", seen)
 
-    masked = rows.withColumn("mask", F.explode(F.lit(overlap.dense_masks())))
-    return masked.withColumn("dense", F.xxhash64("mask", F.transform(F.split("mask", ""), visible)))
+
+def _verified(hits: DataFrame, overlap: Overlap) -> DataFrame:
+    """The hits whose ``seen`` tokens are close enough to the ``wanted``; a hidden one differs."""
+    compared = hits.where("size(seen) >= size(wanted)").selectExpr(
+        "doc_id",
+        "start",
+        "size(wanted) AS length",
+        "class_id",
+        "size(filter(wanted, (token, at) -> NOT token <=> get(seen, at))) AS substitutions",
+    )
+    return compared.where(f"substitutions * {overlap.window} <= {overlap.substitutions} * length")
+
+
+def _items_per_profile(found: DataFrame, members: DataFrame, crowd: int) -> DataFrame:
+    """``n_items`` and ``first_item_id`` for each ``profile``, a distinct set of ``classes``.
+
+    Profiles with the same large classes share a *core*, whose items are listed once for them all.
+    Each profile then adds the items of its small classes that its core lacks.
+    """
+
+    def items_of(rows: DataFrame, classes: str, *key: str) -> DataFrame:
+        listed = rows.select(*key, F.explode(classes).alias("class_id"))
+        items = join_hot(listed, members, "class_id", "inner", spread_by=key[0])
+        return items.select(*key, "item_id", F.xxhash64("core", "item_id").alias("pair")).distinct()
+
+    large = materialize(members.groupBy("class_id").count().where(F.col("count") > crowd))
+    classes = found.select("profile", F.explode("classes").alias("class_id"))
+    sized = join_hot(classes, large, "class_id", "left", spread_by="profile").groupBy("profile")
+    profiles = sized.agg(
+        F.expr("sort_array(collect_set(class_id) FILTER (WHERE count IS NOT NULL)) AS large"),
+        F.expr("collect_set(class_id) FILTER (WHERE count IS NULL) AS small"),
+    )
+    profiles = materialize(profiles.withColumn("core", F.xxhash64("large")))
+    shared = materialize(items_of(profiles.select("core", "large").distinct(), "large", "core"))
+    own = items_of(profiles, "small", "profile", "core")
+    known = shared.selectExpr("pair", "true AS known")
+    own = join_hot(own, known, "pair", "left", spread_by="profile")
+
+    figures = F.count("*").alias("n"), F.min("item_id").alias("item_id")
+    cores = shared.groupBy("core").agg(*figures)
+    parts = [
+        join_hot(profiles.select("profile", "core"), cores, "core", "inner", spread_by="profile"),
+        own.where("known IS NULL").withColumn("n", F.lit(1)),
+    ]
+    totals = F.sum("n").alias("n_items"), F.min("item_id").alias("first_item_id")
+    return stack(parts).groupBy("profile").agg(*totals)
 
 
 def _tokens() -> Column:
-    pieces = F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}\p{M}]+")
-    return F.array_remove(pieces, "").alias("tokens")
+    text = F.lower(F.coalesce("text", F.lit("")))
+    apart = F.regexp_replace(text, rf"[{_UNSPACED}]\p{{M}}*", " $0 ")
+    # One cheap range rules out those scripts for most texts.
+    spaced = F.when(text.rlike(r"[\x{0E00}-\x{3FFFF}]"), apart).otherwise(text)
+    return F.array_remove(F.split(spaced, r"[^\p{L}\p{N}\p{M}]+"), "")
 
 
-def _seed(overlap: Overlap, mask: int, place: Column) -> Column:
-    """The hash of the ``tokens`` that a mask laid at a place leaves visible."""
-    visible = (F.get("tokens", place + at) for at in _ones(overlap.masks[mask]))
-    return F.xxhash64(F.lit(mask), *visible)
+def _seed(tokens: str, mask: str, place: Column) -> Column:
+    """The hash of the tokens that a mask laid at a place leaves visible."""
+    return F.xxhash64(F.xxhash64(F.lit(mask)), *(F.get(tokens, place + at) for at in ones(mask)))

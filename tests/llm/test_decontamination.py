@@ -8,11 +8,13 @@ import pytest
 
 from plangauge.llm import queries
 from plangauge.llm.decontamination import (
-    Overlap,
     contamination,
     find_overlaps,
+    match_benchmark,
+    unsearched_items,
     without_contaminated,
 )
+from plangauge.llm.seed_masks import Overlap
 from tests.comparison import assert_same_rows, plan_of
 from tests.llm.corpus import odd_rows, prose, table
 
@@ -30,13 +32,20 @@ def substituted(text, places):
 def all_overlaps(rows, items):
     for (doc_id, text), (item_id, item) in ((row, item) for row in rows for item in items):
         have, wanted = tokens_of(text), tokens_of(item)
-        for start in range(len(have) - 12):
+        length = min(len(wanted), 13)
+        for start in range(len(have) - length + 1):
             differing = min(
-                sum(a != b for a, b in zip(have[start : start + 13], wanted[at:]))
-                for at in range(len(wanted) - 12)
+                sum(a != b for a, b in zip(have[start : start + length], wanted[at:]))
+                for at in range(len(wanted) - length + 1)
             )
-            if differing <= 2:
-                yield doc_id, item_id, start, 13, differing
+            if differing <= (length >= 7) + (length >= 13):
+                yield doc_id, item_id, start, length, differing
+
+
+def summed_up(rows, overlaps):
+    for doc_id, _ in rows:
+        starts, items = ({each[at] for each in overlaps if each[0] == doc_id} for at in (2, 1))
+        yield doc_id, bool(items), len(starts), len(items), min(items, default=None)
 
 
 def test_every_overlap_is_found_and_no_other(cluster_like):
@@ -50,43 +59,69 @@ def test_every_overlap_is_found_and_no_other(cluster_like):
     assert not re.search("Python|Arrow|NestedLoop|Cartesian", plan_of(found))
 
 
-def test_short_repeated_and_null_items_and_odd_rows(spark):
-    long, short = prose(11, 14), prose(12, 8)
-    items = [(1, long), (2, long), (3, short), (4, "one"), (5, None), (None, prose(13, 13))]
+def test_items_of_every_shorter_length_are_found_whole(spark):
+    items = [(length, prose(length, length)) for length in range(1, 13)]
+    changed = [
+        substituted(text, places)
+        for length, text in items
+        for places in [(), *combinations(range(length), 1), (0, length - 1)]
+    ]
+    rows = [(n, f"{prose(-n, n % 3, 3)} {it} {prose(n, n % 2, 3)}") for n, it in enumerate(changed)]
+    found = find_overlaps(table(spark, rows), table(spark, items, ITEMS))
+    assert_same_rows(found.collect(), all_overlaps(rows, items))
+
+
+def test_unspaced_repeated_and_null_items_and_odd_rows(spark):
+    long, question = prose(11, 14), "小明有三个苹果，又买了五个，他现在一共有几个苹果？"
+    items = [(1, long), (2, long), (3, question), (4, "?!"), (5, None), (None, prose(13, 13))]
+    items += [(6, "แมวกินปลา")] * 2
+    # Each text with its windows, its items and the first of them.
     dirty = {
-        20: ("“" + long.upper().replace(" ", ",\n") + "”", 2, [1]),
-        21: (f"{prose(5, 30_000)} {short} {long}", 3, [1, 3]),
-        22: (prose(13, 13), 1, []),
-        None: (short, 1, [3]),
+        20: ("“" + long.upper().replace(" ", ",\n") + "”", 2, 2, 1),
+        21: (f"{prose(5, 30_000)} {prose(13, 13)} {long}", 3, 3, 1),
+        22: (prose(13, 13), 1, 1, None),
+        23: (f"问题{question.replace('五', '六')}答案", 10, 1, 3),
+        None: ("วันนี้แมวกินปลาทู", 1, 1, 6),
     }
-    clean = [row for row in [*odd_rows(0), (30, substituted(short, {2}))] if row[0] is not None]
-    documents = table(spark, [*clean, *((n, text) for n, (text, _, _) in dirty.items())])
+    clean = [row for row in [*odd_rows(0), (30, question[:11])] if row[0] is not None]
+    documents = table(spark, [*clean, *((n, case[0]) for n, case in dirty.items())])
     benchmark = table(spark, items, ITEMS)
-    expected = [(n, False, 0) for n, _ in clean]
-    expected += [(n, True, windows, *ids) for n, (_, windows, ids) in dirty.items()]
-    found = contamination(documents, benchmark).collect()
-    assert_same_rows(((*row[:3], *row.item_ids) for row in found), expected)
+    expected = [(n, False, 0, 0, None) for n, _ in clean]
+    expected += [(n, True, *case[1:]) for n, case in dirty.items()]
+    assert_same_rows(contamination(documents, benchmark).collect(), expected)
     kept = without_contaminated(documents, benchmark)
     assert_same_rows(kept.collect(), table(spark, clean).collect())
+    assert_same_rows(unsearched_items(benchmark).collect(), [(4, 0), (5, 0)])
 
 
-def test_items_from_one_template_are_not_all_paired_with_each_hit(cluster_like):
+def template_case(n_items):
     template = prose(20, 11)
-    items = [(n, f"{template} {prose(100 + n, 4)}") for n in range(200)] + [(200, prose(21, 15))]
-    short = (201, " ".join([*template.split()[:8], "briefly"]))
-    texts = [substituted(items[n][1], range(n % 15, 15, 6 + n % 5)) for n in range(160, 201)]
-    texts += [items[7][1], f"{template} no more", template, short[1], substituted(short[1], {8})]
-    rows = [(n, f"{prose(-n, n % 4)} {text}") for n, text in enumerate(texts)]
-    benchmark = table(cluster_like, [*items, short], ITEMS)
-    found = set(map(tuple, find_overlaps(table(cluster_like, rows), benchmark).collect()))
-    every = {*all_overlaps(rows, items), (44, 201, 0, 9, 0)}
-
-    def best(overlaps):
-        worst_first = sorted(overlaps, key=lambda each: (each[4], each[1]), reverse=True)
-        return {(doc, start, length): (item, n) for doc, item, start, length, n in worst_first}
-
-    assert found <= every and best(found) == best(every)
-    assert len(found) < len(every) / 3
+    short = " ".join([*template.split()[:8], "briefly"])
+    items = [(n, f"{template} {prose(100 + n, 4)}") for n in range(n_items)]
+    texts = [substituted(items[n][1], range(n % 15, 15, 6 + n % 5)) for n in range(100, 115)]
+    texts += [items[7][1], f"{template} no more", template, short, prose(21, 15), prose(22, 15)]
+    texts.append(f"{items[8][1]} {prose(21, 15)}")
+    items += [(-1, prose(21, 15)), (-2, short)]
+    return [(n, f"{prose(-n, n % 4)} {text}") for n, text in enumerate(texts)], items
+
+
+@pytest.mark.parametrize("n_items", [128, 129, 2000])
+def test_every_item_of_a_template_is_counted(spark, n_items):
+    rows, items = template_case(n_items)
+    found = contamination(table(spark, rows), table(spark, items, ITEMS))
+    assert_same_rows(found.collect(), summed_up(rows, list(all_overlaps(rows, items))))
+
+
+@pytest.mark.parametrize(("session", "crowd"), [("spark", 0), ("cluster_like", 128)])
+def test_which_items_overlap_does_not_depend_on_the_crowd(request, session, crowd):
+    spark, (rows, items) = request.getfixturevalue(session), template_case(200)
+    found = find_overlaps(table(spark, rows), table(spark, items, ITEMS), Overlap(crowd=crowd))
+    assert_same_rows(found.collect(), all_overlaps(rows, items))
+
+
+def test_a_hit_is_not_paired_with_all_items_of_a_template(spark):
+    rows, items = template_case(2000)
+    assert match_benchmark(table(spark, rows), table(spark, items, ITEMS)).windows.count() < 2000
 
 
 def test_masks_that_could_miss_an_overlap_are_refused():
