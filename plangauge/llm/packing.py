@@ -4,13 +4,15 @@ Only documents longer than a sequence are cut (Ding et al., 2024). The pieces ar
 partitions of bounded size and packed there. Dual feasible functions (Fekete and Schepers, 2001)
 give each partition a lower bound on its sequences; one that meets its bound is provably optimal and
 done. The others keep their full sequences, exchange the rest among themselves and pack again,
-accepting a new packing only if it is smaller.
+accepting a new packing only if it is smaller, until an exchange saves nothing. The same functions
+bound all the pieces together, which tells how far from the optimum the result can at most be.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 
 from plangauge.llm.arrays import ranges, to_cells
 from plangauge.llm.blocks import LARGE_ROWS
-from plangauge.llm.documents import small_transfers
+from plangauge.llm.documents import small_transfers, whole_row
 from plangauge.llm.tokens import END_ID, map_token_ids
 from plangauge.operators.joins import join_hot
 from plangauge.operators.reshape import stack
@@ -28,9 +30,9 @@ from plangauge.runtime.workspace import materialize
 
 SEQUENCE_LENGTH = 1024
 PARTITION_PIECES = 50_000
-MAX_EXCHANGES = 3
 
 _PLACED = "piece_key long, draw long, length long, sequence_id long, offset long, settled boolean"
+_ADDED = ("sequence_id", "offset", "certified", "sequence_bound", "sequence_gap")
 # The bounds try this many rounding steps and this many thresholds for ignoring small pieces.
 _ROUNDING_STEPS = 16
 _THRESHOLDS = 512
@@ -66,31 +68,42 @@ def pack_pieces(
     pieces: DataFrame,
     capacity: int = SEQUENCE_LENGTH,
     partition_pieces: int = PARTITION_PIECES,
-    max_exchanges: int = MAX_EXCHANGES,
+    max_exchanges: int | None = None,
 ) -> DataFrame:
-    """Add to each piece (``doc_id, length``, ...) its ``sequence_id`` and its ``offset`` there.
+    """Add to each piece (``doc_id, length``, ...) its place in a sequence, and the certificate.
 
-    The pieces of a sequence lie without gaps from 0. Equally long pieces are placed in the order
-    of a hash of their ids; where ids are null or repeated, of their places in the input. A length
-    outside 1 to ``capacity`` is an error.
+    * ``sequence_id`` and ``offset``: the pieces of a sequence lie without gaps from 0;
+    * ``certified``: its sequence is full, or belongs to a partition that met its lower bound;
+    * ``sequence_bound``: no packing of all the pieces has fewer sequences;
+    * ``sequence_gap``: this one has so many more. Zero proves it optimal.
+
+    These replace input columns of the same names; all others stay. Equally long pieces are placed
+    in the order of a hash of their ids; where ids are null or repeated, of their places in the
+    input. A length outside 1 to ``capacity`` is an error. ``max_exchanges`` ends the search early.
     """
     ship_library(pieces.sparkSession)
-    numbered = pieces.drop("sequence_id", "offset").withColumn(
-        "piece_key", F.monotonically_increasing_id()
-    )
+    key = F.monotonically_increasing_id().alias("piece_key")
     with small_transfers(pieces.sparkSession):
-        stored = materialize(numbered, LARGE_ROWS)
-    placed, settled, partitions = one_sequence_each(stored, capacity), [], 0
-    for attempt in range(max_exchanges + 1):
+        stored = materialize(pieces.drop(*_ADDED).select(key, whole_row()), LARGE_ROWS)
+    sizes = stored.select("piece_key", "row.doc_id", "row.length")
+    bound = fewest_sequences(sizes, capacity)
+    placed, settled, gap = one_sequence_each(sizes, capacity), [], sizes.count() - bound
+    for exchange in count():
         waiting = placed.where("NOT settled")
-        if partitions == 1 or not (partitions := math.ceil(waiting.count() / partition_pieces)):
+        n_pieces, n_sequences = waiting.selectExpr("count(*)", "count_if(offset = 0)").first()
+        if not (partitions := math.ceil(n_pieces / partition_pieces)):
             break
         settled.append(placed.where("settled"))
-        partition = F.pmod(F.xxhash64("draw", F.lit(attempt)), F.lit(partitions))
+        partition = F.pmod(F.xxhash64("draw", F.lit(exchange)), F.lit(partitions))
         dealt = waiting.withColumn("partition", partition).groupBy("partition")
         placed = materialize(dealt.applyInArrow(lambda rows: _repack(rows, capacity), _PLACED))
-    places = stack([*settled, placed]).select("piece_key", "sequence_id", "offset")
-    return stored.join(places, "piece_key").drop("piece_key")
+        saved = n_sequences - placed.where("offset = 0").count()
+        gap -= saved
+        if not gap or partitions == 1 or (exchange and not saved) or exchange == max_exchanges:
+            break
+    places = stack([*settled, placed]).withColumnRenamed("settled", "certified")
+    certificate = {"sequence_bound": F.expr(f"{bound}L"), "sequence_gap": F.expr(f"{gap}L")}
+    return stored.join(places, "piece_key").withColumns(certificate).select("row.*", *_ADDED)
 
 
 def one_sequence_each(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -125,7 +138,10 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 def fewest_sequences(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> int:
     """A lower bound for all the pieces together, from one count per length."""
-    counts = pieces.groupBy("length").count().toArrow()
+    length = F.when(F.col("length").between(1, capacity), F.col("length")).alias("length")
+    counts = pieces.groupBy(length).count().toArrow()
+    if counts["length"].null_count:
+        raise ValueError(f"every piece must have a length from 1 to {capacity}")
     return lower_bound(counts["length"].to_numpy(), counts["count"].to_numpy(), capacity)
 
 
@@ -182,8 +198,6 @@ def _repack(rows: pa.Table, capacity: int) -> pa.Table:
     """
     rows = rows.sort_by([(name, "ascending") for name in ("draw", "offset", "piece_key")])
     keys, draws, lengths, sequences, offsets = (column.to_numpy() for column in rows.columns[:5])
-    if not ((lengths >= 1) & (lengths <= capacity)).all():
-        raise ValueError(f"every piece must have a length from 1 to {capacity}")
     openers, new_offsets = best_fit_decreasing(lengths, capacity)
     if np.count_nonzero(new_offsets == 0) < np.count_nonzero(offsets == 0):
         draws, sequences, offsets = draws[openers], keys[openers], new_offsets

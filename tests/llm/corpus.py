@@ -18,6 +18,7 @@ DOCUMENTS = "doc_id long, text string"
 CLASHING = (
     "row", "key", "copy", "host", "block", "bits", "place", "seed", "tokens", "label", "score",
     "n_words", "kept", "start", "length", "ids", "found_id", "new_text", "count", "with.dot",
+    "piece_key", "found", "original", "remainder", "stays", "spread", "matches", "phrase", "seen",
 )
 
 ODD_TEXTS = (

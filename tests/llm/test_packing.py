@@ -68,10 +68,26 @@ def test_bounds_see_more_than_the_total_length(lengths, counts, bins):
 def test_exchanges_save_sequences_where_partitions_have_gaps(spark):
     lengths = np.random.default_rng(3).integers(20, 60, 2000).tolist()
     pieces = table(spark, enumerate(lengths), PIECES)
-    alone, exchanged = (packing.pack_pieces(pieces, 100, 60, times).collect() for times in (0, 3))
-    assert_same_rows((row[:-2] for row in exchanged), pieces.collect())
+    alone, exchanged = (packing.pack_pieces(pieces, 100, 60, most).collect() for most in (0, 3))
+    assert_same_rows((row[: len(pieces.columns)] for row in exchanged), pieces.collect())
     bound = packing.fewest_sequences(pieces, 100)
     assert bound <= sequence_count(exchanged, 100) < sequence_count(alone, 100)
+    for rows in (alone, exchanged):
+        certificates = {(row.sequence_bound, row.sequence_gap) for row in rows}
+        assert certificates == {(bound, sequence_count(rows, 100) - bound)}
+
+
+def test_an_exchange_closes_the_gap_of_two_partitions(spark):
+    # But for 19 and 1, each set fills two sequences. Best fit needs three apart, and four together.
+    partitions = [[19, 1, 12, 10, 6, 4, 4, 4], [11, 8, 6, 5, 4, 3, 3]]
+    dealt = spark.range(100).selectExpr("id", "pmod(xxhash64(xxhash64(id), 0), 2)").collect()
+    ids = [[n for n, partition in dealt if partition == wanted] for wanted in (0, 1)]
+    pieces = table(spark, [row for each in zip(ids, partitions) for row in zip(*each)], PIECES)
+    for most, gap in ((0, 2), (None, 0)):
+        rows = packing.pack_pieces(pieces, 20, sum(map(len, partitions)) - 1, most).collect()
+        assert sequence_count(rows, 20) == rows[0].sequence_bound + gap
+        assert {row.sequence_gap for row in rows} == {gap}
+        assert all(row.certified for row in rows) == (gap == 0)
 
 
 def test_odd_rows_come_back_whole_from_their_sequences(cluster_like, plain_ids):
