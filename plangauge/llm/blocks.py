@@ -12,7 +12,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from plangauge.llm.arrays import from_cells
 from plangauge.llm.documents import map_batches
@@ -29,6 +28,9 @@ LARGE_ROWS = {
 }
 COMPRESSED_ROWS = {**LARGE_ROWS, "compression": "uncompressed"}
 
+# ``monotonically_increasing_id`` puts the task's number above so many bits.
+_NUMBERS_PER_TASK_BITS = 33
+
 Columns = dict[str, object]
 
 
@@ -47,16 +49,34 @@ def thaw(frozen: bytes) -> pa.RecordBatch:
     return pa.ipc.open_stream(frozen, options=options).read_next_batch()
 
 
+def freeze_arrays(**arrays: np.ndarray) -> bytes:
+    """Arrays of numbers, of any lengths, as one compressed value.
+
+    Their bytes are grouped by significance first, which makes small or ascending numbers compress.
+    """
+    planes = {name: [_transposed(each, len(each), each.itemsize)] for name, each in arrays.items()}
+    return freeze(pa.record_batch(planes))
+
+
+def thaw_arrays(frozen: bytes) -> dict[str, np.ndarray]:
+    """The arrays that ``freeze_arrays`` was given."""
+    batch = thaw(frozen)
+    planes = {name: batch[name].flatten().to_numpy() for name in batch.column_names}
+    return {name: _transposed(each, each.itemsize, len(each)) for name, each in planes.items()}
+
+
 def store_blocks(
-    texts: DataFrame, describe: Callable[[pa.RecordBatch], Columns], schema: str, block_bytes: int
+    texts: DataFrame,
+    block_bytes: int,
+    describe: Callable[[pa.RecordBatch], Columns] = lambda batch: {"documents": freeze(batch)},
+    schema: str = "documents binary",
 ) -> DataFrame:
-    """One stored row per block: ``block``, the frozen ``documents`` and what ``describe`` adds."""
+    """One stored row per ``block`` with what ``describe`` makes of it, by default its documents."""
 
     def one_row(batch: pa.RecordBatch) -> Columns:
-        values = {"documents": freeze(batch), **describe(batch)}
-        return {name: [value] for name, value in values.items()}
+        return {name: [value] for name, value in describe(batch).items()}
 
-    blocks = map_batches(texts, one_row, f"documents binary, {schema}", block_bytes)
+    blocks = map_batches(texts, one_row, schema, block_bytes)
     numbered = blocks.withColumn("block", F.monotonically_increasing_id())
     return materialize(numbered, COMPRESSED_ROWS)
 
@@ -70,10 +90,14 @@ def store_and_release(rows: DataFrame) -> DataFrame:
 def map_blocks(
     blocks: DataFrame,
     work: Callable[..., Columns],
-    schema: str | StructType,
+    schema: str,
     answers: Sequence[DataFrame] = (),
 ) -> DataFrame:
-    """Call ``work(block, *values)`` with each block's row and its values in each of ``answers``."""
+    """Call ``work(block, *values)`` with each block's row and its values in each of ``answers``.
+
+    A task gets the blocks that one task of ``store_blocks`` made, so it is as even and as bounded
+    as the splits of the input. Hashing so few, large rows would overload some tasks.
+    """
 
     def alone(batches):
         for batch in batches:
@@ -90,4 +114,15 @@ def map_blocks(
     if not questions:
         return blocks.mapInArrow(alone, schema)
     tagged = stack([cells.withColumn("question", F.lit(at)) for at, cells in enumerate(answers)])
-    return blocks.groupBy("block").cogroup(tagged.groupBy("block")).applyInArrow(answered, schema)
+    maker = F.shiftright("block", _NUMBERS_PER_TASK_BITS).cast("int")
+    makers = (blocks.agg(F.max(maker)).first()[0] or 0) + 1
+    stored, replies = (
+        rows.withColumn("maker", maker).repartitionById(makers, "maker").groupBy("maker", "block")
+        for rows in (blocks, tagged)
+    )
+    return stored.cogroup(replies).applyInArrow(answered, schema)
+
+
+def _transposed(values: np.ndarray, rows: int, columns: int) -> np.ndarray:
+    grid = np.ascontiguousarray(values).view(np.uint8).reshape(rows, columns)
+    return grid.T.flatten().view(values.dtype)

@@ -14,6 +14,7 @@ it, and cells stay long. Answers go back the way the keys came.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import count
 
@@ -102,12 +103,42 @@ def combine_per_key(
 ) -> DataFrame:
     """Answer each key with the values of all blocks combined, as a window over the key would."""
 
-    def over_key(group: pa.Table) -> pa.Table:
-        _, combined, slots = _merged(group, combine, key_type)
-        return _answer(group, combined[slots])
+    def over_key(_bucket: int, keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+        _, combined, slots = group_by_key(keys, values, combine)
+        return combined[slots]
+
+    return answer_per_bucket(cells, route, over_key, combine, key_type)
+
+
+def name_repeated_keys(cells: DataFrame, route: Route) -> DataFrame:
+    """Answer each key whose counts add up to over one with a number of its own, the rest with 0."""
+
+    def numbered(bucket: int, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        _, totals, slots = group_by_key(keys, counts, np.add)
+        repeated = totals > 1
+        return np.where(repeated, bucket << 32 | np.cumsum(repeated), 0)[slots]
+
+    return answer_per_bucket(cells, route, numbered)
+
+
+def answer_per_bucket(
+    cells: DataFrame,
+    route: Route,
+    reply: Callable[[int, np.ndarray, np.ndarray], np.ndarray],
+    combine: np.ufunc = np.add,
+    key_type: str = "uint64",
+) -> DataFrame:
+    """Answer all that a bucket is asked with ``reply(bucket, keys, values)``, entry by entry.
+
+    A key comes once from each block or relay that has it; relays ``combine`` their blocks' values.
+    """
+
+    def answer(group: pa.Table) -> pa.Table:
+        asked = from_cells(group["keys"], key_type)[0], from_cells(group["values"], np.int64)[0]
+        return _answer(group, reply(group["bucket"][0].as_py(), *asked).astype(np.int64))
 
     *earlier, last = cells_by_hop(cells, route, combine, key_type)
-    answers = last.groupBy(*_GROUP).applyInArrow(over_key, ANSWERS)
+    answers = last.groupBy(*_GROUP).applyInArrow(answer, ANSWERS)
     return _handed_back(answers, earlier, route, key_type)
 
 

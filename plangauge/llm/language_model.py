@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from plangauge.llm import blocks, cells
 from plangauge.llm.cells import MAX_FAN, Route
-from plangauge.llm.documents import BATCH_BYTES, Words, ngram_hashes, texts_of
+from plangauge.llm.documents import BATCH_BYTES, Words, hash_strings, ngram_hashes, texts_of
 
 ORDER = 3
 BACKOFF = 0.4
@@ -87,13 +87,27 @@ def score_within(
     return _sum_per_document(stored, answers, n_words, backoff, leave_own_out=True)
 
 
+class _StoredWords(Words):
+    """The words of a stored block, whose ``distinct`` ones are already hashes."""
+
+    def hashes(self) -> np.ndarray:
+        return self.distinct[self.codes]
+
+
 def _store(documents: DataFrame, block_bytes: int) -> tuple[DataFrame, int, int]:
-    """The corpus in blocks, the number of blocks and the number of words."""
+    """The corpus in blocks of hashed words, the number of blocks and the number of words."""
 
-    def count_words(batch: pa.RecordBatch) -> blocks.Columns:
-        return {"n_words": len(Words.of(batch["text"]).codes)}
+    def split_once(batch: pa.RecordBatch) -> blocks.Columns:
+        words = Words.of(batch["text"])
+        hashed = {**vars(words), "distinct": hash_strings(words.distinct)}
+        return {
+            "ids": blocks.freeze(batch.select(["doc_id"])),
+            "words": blocks.freeze_arrays(**hashed),
+            "n_words": len(words.codes),
+        }
 
-    stored = blocks.store_blocks(texts_of(documents), count_words, "n_words long", block_bytes)
+    schema = "ids binary, words binary, n_words long"
+    stored = blocks.store_blocks(texts_of(documents), block_bytes, split_once, schema)
     n_blocks, n_words = stored.agg(F.count("*"), F.sum("n_words")).first()
     return stored.drop("n_words"), n_blocks, n_words or 0
 
@@ -102,7 +116,7 @@ def _explode(stored: DataFrame, order: int, route: Route) -> DataFrame:
     """The cells of each block's distinct n-grams of one order, with how often it holds them."""
 
     def distinct_ngrams(block: dict) -> blocks.Columns:
-        words = Words.of(blocks.thaw(block["documents"])["text"])
+        words = _StoredWords(**blocks.thaw_arrays(block["words"]))
         ngrams = ngram_hashes(words.hashes(), order)[words.windows(order)[0]]
         keys, counts = np.unique(ngrams, return_counts=True)
         return cells.cut_into_cells(block["block"], keys, counts, route.fan)
@@ -114,8 +128,7 @@ def _sum_per_document(
     stored: DataFrame, answers: list[DataFrame], n_words: int, backoff: float, leave_own_out: bool
 ) -> DataFrame:
     def score(block: dict, *totals: np.ndarray) -> blocks.Columns:
-        batch = blocks.thaw(block["documents"])
-        words = Words.of(batch["text"])
+        batch, words = blocks.thaw(block["ids"]), _StoredWords(**blocks.thaw_arrays(block["words"]))
         hashes, owners = words.hashes(), words.owners
         counts = [
             _counts_by_last_word(words, hashes, order, of_order, leave_own_out)

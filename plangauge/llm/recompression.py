@@ -1,88 +1,196 @@
 """Recompression (Jeż, 2015): a parse that gives equal substrings the same interior symbols.
 
-Each level replaces every run of one symbol by a new symbol, and then every pair of a "left" symbol
-and a "right" one, the sides being drawn anew each time. A new symbol is named by a hash of its
-parts, and its side follows from its name. Names are therefore global: all tasks agree on them
-without exchanging a dictionary.
+A level replaces every run of one symbol by a new symbol, and then, twice, every pair of a "left"
+symbol and a "right" one, the sides being drawn from the names. Each level is one Spark round: the
+blocks propose their new symbols as hashes of their parts, the proposals of the whole corpus meet,
+and each gets its global name. A symbol that occurs only once gets none.
 
 Only the ends of a window can be parsed differently from one occurrence to the next. Peeling off, at
 each step, the end symbols that might merge with something outside leaves an interior that depends
-on the window's words alone.
+on the window's words alone. So a window with an unnamed interior symbol is no repeat and drops out,
+and two windows are equal exactly if their interiors and their peeled symbols are.
 """
 
 from __future__ import annotations
 
-from itertools import count
+from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import DataFrame
 
-from plangauge.llm.arrays import mix, pair_hash, run_heads
+from plangauge.llm import blocks, cells
+from plangauge.llm.arrays import bounds_of, mix, pair_hash, run_heads
+from plangauge.llm.cells import Route
+from plangauge.llm.documents import Words
+from plangauge.runtime.workspace import materialize_alone
 
-# A window stops rising when fewer symbols than this would be left of its interior.
-_FEWEST_SYMBOLS = 3
-# Naming runs costs an interior both its end symbols, so it is done once in so many steps.
-_STEPS_PER_LEVEL = 4
-_RUN_TAG = np.uint64(1 << 63)
+SIGNATURE = "S16"
 
+_STEPS_PER_LEVEL = 3
+_NO_ID = np.iinfo(np.int64).max
 
-def anchors(words: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
-    """For each window, the name of the longest high-level symbol in its interior.
 
-    Equal windows always get the same anchor, and neighbouring windows mostly do.
+def levels_for(window: int) -> int:
+    """A level about halves an interior, so this many leave a handful of symbols."""
+    return max((window - 1).bit_length() - 3, 1)
 
-    Args:
-        words: a hash for each word; several texts may be laid end to end.
-        starts: the first place of each window, ascending.
+
+def recompress(stored: DataFrame, route: Route, window: int, levels: int) -> DataFrame:
+    """Each ``block`` of stored documents as its frozen ``parse`` after so many rounds.
+
+    Every round is written to the shared folder, and removed once the next one is there.
     """
-    names, edges = words, np.arange(len(words) + 1, dtype=np.int32)
-    low = starts.astype(np.int32)
-    high = low + width - 1
-    # Consecutive windows with the same interior rise together, under the first one's number.
-    leaders = np.arange(len(starts), dtype=np.int32)
-    found, settled = np.zeros(len(starts), np.uint64), np.zeros(len(starts), bool)
-    for step in count():
-        if not len(leaders):
-            return found[settled][np.cumsum(settled) - 1]
-        merge = _merge_runs if step % _STEPS_PER_LEVEL == 0 else _merge_pairs
-        heads, parents, new_low, new_high = merge(names, low, high, step)
-        stops = new_high - new_low + 1 < _FEWEST_SYMBOLS
-        if stops.any():
-            found[leaders[stops]] = _longest(names, np.diff(edges), low[stops], high[stops])
-            settled[leaders[stops]] = True
-        rising = np.flatnonzero(~stops & run_heads(new_low, new_high))
-        names, edges = parents, np.append(edges[heads], edges[-1])
-        low, high, leaders = new_low[rising], new_high[rising], leaders[rising]
-
-
-def _merge_runs(names: np.ndarray, low: np.ndarray, high: np.ndarray, _step: int) -> tuple:
-    """Where the new symbols start, their names, and each interior less its first and last run."""
-    is_head = run_heads(names)
-    heads = np.flatnonzero(is_head)
-    parents, lengths = names[heads], np.diff(heads, append=len(names))
+    if not levels:
+        return stored
+
+    def propose(block: dict) -> blocks.Columns:
+        proposals = np.unique(Parse.of(block, window).proposals(levels), return_counts=True)
+        return cells.cut_into_cells(block["block"], *proposals, route.fan)
+
+    def rise(block: dict, names: np.ndarray) -> blocks.Columns:
+        parse = Parse.of(block, window).risen(levels, names.view(np.uint64))
+        return {"block": [block["block"]], "parse": [blocks.freeze_arrays(**vars(parse))]}
+
+    def last_round() -> DataFrame:
+        below = recompress(stored, route, window, levels - 1)
+        proposed = blocks.map_blocks(below, propose, cells.CELLS)
+        names = blocks.store_and_release(cells.name_repeated_keys(proposed, route))
+        return blocks.map_blocks(below, rise, "block long, parse binary", [names])
+
+    return materialize_alone(stored.sparkSession, last_round, blocks.COMPRESSED_ROWS)
+
+
+@dataclass(frozen=True)
+class Parse:
+    """A block's symbols at one level, and those of its windows that may still be repeats.
+
+    Attributes:
+        names: the symbols of all texts, laid end to end.
+        starts, ids: each window's first word in the block, and its ``doc_id``; null comes last.
+        low, end: each window's interior as a slice of ``names``, which may be empty.
+        peeled: for each window, a digest of the symbols peeled off so far, with step and side.
+    """
+
+    names: np.ndarray
+    starts: np.ndarray
+    ids: np.ndarray
+    low: np.ndarray
+    end: np.ndarray
+    peeled: np.ndarray
+
+    @classmethod
+    def of(cls, block: dict, window: int) -> Parse:
+        """The parse that a round stored; before the first, the words of the block's documents."""
+        if "parse" in block:
+            return cls(**blocks.thaw_arrays(block["parse"]))
+        batch = blocks.thaw(block["documents"])
+        words = Words.of(batch["text"])
+        starts, rows = words.windows(window)
+        ids, starts = batch["doc_id"].fill_null(_NO_ID).to_numpy()[rows], starts.astype(np.int32)
+        nothing = np.zeros(len(starts), np.uint64)
+        return cls(words.hashes(), starts, ids, starts, starts + window, nothing)
+
+    def proposals(self, level: int) -> np.ndarray:
+        """The symbols of the next level, each as a hash of its parts."""
+        return self._steps(level)[-1].parents
+
+    def risen(self, level: int, answers: np.ndarray) -> Parse:
+        """The next level, given the global name, or zero, of each distinct proposal in order."""
+        steps = self._steps(level)
+        names = answers[np.unique(steps[-1].parents, return_inverse=True)[1]]
+        low, end = self.low, self.end
+        for step in steps:
+            low, end = step.interior(low, end)
+        unnamed = bounds_of(names == 0)
+        shared = np.flatnonzero(unnamed[end] <= unnamed[low])
+
+        low, end, peeled = self.low[shared], self.end[shared], self.peeled[shared]
+        for step in steps:
+            peeled += step.peelings(low, end)
+            low, end = step.interior(low, end)
+        names, low, end = _only_interiors(names, low, end)
+        return Parse(names, self.starts[shared], self.ids[shared], low, end, peeled)
+
+    def signatures(self) -> np.ndarray:
+        """For each window, 64 bits of its peeled symbols and 64 of its interior ones."""
+        interior, at = np.zeros(len(self.low), np.uint64), self.low.copy()
+        unfinished = np.arange(len(at))
+        while len(unfinished := unfinished[at[unfinished] < self.end[unfinished]]):
+            interior[unfinished] = pair_hash(interior[unfinished], self.names[at[unfinished]])
+            at[unfinished] += 1
+        return np.stack([self.peeled + interior, interior], axis=1).view(SIGNATURE).ravel()
+
+    def _steps(self, level: int) -> list[_Step]:
+        first = level * _STEPS_PER_LEVEL
+        steps = [_merge_runs(mix(self.names), first)]
+        for number in range(first + 1, first + _STEPS_PER_LEVEL):
+            steps.append(_merge_pairs(steps[-1].parents, number))
+        return steps
+
+
+@dataclass(frozen=True)
+class _Step:
+    """One merge of ``symbols`` into ``parents``, which start at ``bounds``.
+
+    For each place between symbols, ``lows`` has the parent at which an interior that began there
+    now begins, and ``ends`` the one before which an interior that ended there now ends.
+    """
+
+    number: int
+    symbols: np.ndarray
+    parents: np.ndarray
+    bounds: np.ndarray
+    lows: np.ndarray
+    ends: np.ndarray
+
+    def interior(self, low: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Slices of the symbols as slices of the parents; an empty one stays empty."""
+        return self.lows.take(low), self.ends.take(end)
+
+    def peelings(self, low: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """A digest of each slice's two end symbols and of how many of each it loses; 0 if empty."""
+        if not len(self.symbols):
+            return np.zeros(len(low), np.uint64)
+        inner_low, inner_end = (self.bounds[each] for each in self.interior(low, end))
+        sides = (low, np.minimum(inner_low, end) - low), (end - 1, end - np.maximum(inner_end, low))
+        digest = np.full(len(low), self.number, np.uint64)
+        for at, lost in sides:
+            symbol = self.symbols.take(at, mode="clip")
+            digest = pair_hash(pair_hash(digest, symbol), lost.astype(np.uint64))
+        return digest * (low < end)
+
+
+def _merge_runs(symbols: np.ndarray, number: int) -> _Step:
+    """An interior loses its first and its last run."""
+    is_head = run_heads(symbols)
+    bounds, heads_before = np.append(np.flatnonzero(is_head), len(symbols)), bounds_of(is_head)
+    parents, lengths = symbols[is_head], np.diff(bounds).astype(np.uint64)
     runs = np.flatnonzero(lengths > 1)
-    parents[runs] = pair_hash(parents[runs], lengths[runs].astype(np.uint64) | _RUN_TAG)
-    heads_so_far = np.cumsum(is_head, dtype=np.int32)
-    return heads, parents, heads_so_far.take(low), heads_so_far.take(high) - 2
+    parents[runs] = pair_hash(parents[runs], lengths[runs])
+    lows, ends = np.append(heads_before[1:], len(parents)), np.maximum(heads_before - 1, 0)
+    return _Step(number, symbols, parents, bounds, lows, ends)
 
 
-def _merge_pairs(names: np.ndarray, low: np.ndarray, high: np.ndarray, step: int) -> tuple:
-    """The same for pairs. An interior loses a right symbol at its start, a left one at its end."""
-    draw = mix(np.array([step + 1], np.uint64)) | np.uint64(1)
-    is_left = (names * draw).view(np.int64) < 0
-    is_head = np.ones(len(names), bool)
+def _merge_pairs(symbols: np.ndarray, number: int) -> _Step:
+    """An interior loses a right symbol at its start and a left one at its end."""
+    draw = mix(np.array([number], np.uint64)) | np.uint64(1)
+    is_left = (symbols * draw).view(np.int64) < 0
+    is_head = np.ones(len(symbols), bool)
     is_head[1:] = is_left[1:] | ~is_left[:-1]
-    heads, seconds = np.flatnonzero(is_head), np.flatnonzero(~is_head)
-    parent_of = np.cumsum(is_head, dtype=np.int32) - 1
-    parents = names[heads]
-    parents[parent_of[seconds]] = pair_hash(names[seconds - 1], names[seconds])
-    return heads, parents, (parent_of + ~is_left).take(low), (parent_of - is_left).take(high)
-
-
-def _longest(names: np.ndarray, sizes: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    """A hash of the symbol with most words from each ``low`` to ``high``; ties go by name."""
-    ranks = np.minimum(sizes, 63).astype(np.uint64) << np.uint64(58) | names >> np.uint64(6)
-    best = ranks[low]
-    for offset in range(1, int((high - low).max()) + 1):
-        longer = np.flatnonzero(low + offset <= high)
-        best[longer] = np.maximum(best[longer], ranks[low[longer] + offset])
-    return mix(best)
+    bounds, heads_before = np.append(np.flatnonzero(is_head), len(symbols)), bounds_of(is_head)
+    parents, seconds = symbols[bounds[:-1]], np.flatnonzero(~is_head)
+    parents[heads_before[seconds] - 1] = pair_hash(symbols[seconds - 1], symbols[seconds])
+    safe = heads_before[1:] - is_left
+    lows, ends = np.append(safe, len(parents)), np.append(0, safe)
+    return _Step(number, symbols, parents, bounds, lows, ends)
+
+
+def _only_interiors(
+    names: np.ndarray, low: np.ndarray, end: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The symbols that lie in some slice, and the slices among just these."""
+    end = np.maximum(low, end)
+    opened, closed = (np.bincount(each, minlength=len(names) + 1) for each in (low, end))
+    needed = np.cumsum(opened - closed)[:-1] > 0
+    places = bounds_of(needed).astype(np.int32)
+    return names[needed], places[low], places[end]

@@ -1,10 +1,10 @@
 """Removing long passages that an earlier document already holds.
 
-1. Recompression gives every window an *anchor*, a high-level symbol that equal windows share.
-2. The anchors of all documents meet by name. A window is a candidate if its anchor is also one in
-   another document, so no repeat is missed and most new text goes no further.
-3. The candidates are verified: their 128-bit fingerprints meet, and each learns the smallest
-   ``doc_id`` that holds the whole window.
+1. Rounds of ``recompression`` name the runs and pairs of the whole corpus. Shared symbols reveal
+   the repeats: a window stays in only while every symbol of its interior occurs elsewhere too.
+2. The same symbols verify them. The windows that are left meet by the signature of their interior
+   and peeled symbols, and each learns the smallest ``doc_id`` that holds it.
+3. The words of the windows that a smaller id holds are cut out.
 
 Documents are never paired, so a passage costs the same per copy however many share it.
 """
@@ -13,23 +13,22 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from plangauge.llm import blocks, cells
-from plangauge.llm.arrays import bounds_of, mix, pair_hash, run_heads
+from plangauge.llm.arrays import bounds_of, run_heads
+from plangauge.llm.bloom import with_findings
 from plangauge.llm.cells import MAX_FAN, Route
-from plangauge.llm.documents import BATCH_BYTES, Words, as_bytes, texts_of, unwrapped
-from plangauge.llm.recompression import anchors
+from plangauge.llm.documents import BATCH_BYTES, Words, as_bytes, texts_of, unwrapped, whole_row
+from plangauge.llm.recompression import SIGNATURE, Parse, levels_for, recompress
+from plangauge.runtime.workspace import materialize_alone
 
 WINDOW = 50
 
-_FINGERPRINT = "S16"
-_NO_ID = np.iinfo(np.int64).max
 _RESULT = (
     "doc_id long, n_words long, n_removed long, "
-    "spans array<struct<start: long, end: long>>, text string"
+    "spans array<struct<start: long, end: long>>, text string, original long"
 )
 
 
@@ -43,13 +42,14 @@ def find_repeats(
 
     Words are compared exactly, and windows are judged on the input, not on what is left. Repeats
     within a document, or between rows with the same id, stay. A null id comes after all others.
-    A null text is empty, and a text shorter than the window is never touched.
+    A null text is empty, a text shorter than the window is never touched, and an empty table gives
+    no rows.
 
     Returns for each row ``doc_id, n_words, n_removed``, the removed ``spans`` of word positions
     (from 0, end excluded) and the remaining ``text``, with its white space as it was.
     ``block_bytes`` and ``max_fan`` bound a task's memory and do not affect the result.
     """
-    return _cut_repeats(texts_of(documents), window, block_bytes, max_fan)
+    return _cut_repeats(documents, window, block_bytes, max_fan).drop("original")
 
 
 def without_repeats(
@@ -58,109 +58,67 @@ def without_repeats(
     block_bytes: int = BATCH_BYTES,
     max_fan: int = MAX_FAN,
 ) -> DataFrame:
-    """The documents with the cuts of ``find_repeats`` made, less those that lost every word."""
-    # Only the rare texts without a byte are kept in the row, to tell null from empty afterwards.
-    rest = F.struct("*").withField("text", F.when(F.col("text") == "", F.lit("")))
-    cut = _cut_repeats(texts_of(documents, rest.alias("row")), window, block_bytes, max_fan)
-    left = cut.where("n_removed = 0 OR n_removed < n_words").withColumn(
-        "row", F.col("row").withField("text", F.coalesce(F.nullif("text", F.lit("")), "row.text"))
-    )
-    return unwrapped(left, F.when(F.col("n_removed") > 0, F.col("text")))
+    """The documents with the cuts of ``find_repeats`` made, less those that lost every word.
+
+    The changed texts are joined back, so the other columns, of whatever type, never leave Spark.
+    """
+
+    def changed_texts() -> DataFrame:
+        cut = _cut_repeats(documents, window, block_bytes, max_fan).where("n_removed > 0")
+        return cut.selectExpr("doc_id", "original", "text AS remainder").distinct()
 
+    changes = materialize_alone(documents.sparkSession, changed_texts, blocks.LARGE_ROWS)
+    rows = _keyed(documents, whole_row()).drop("text")
+    edited = with_findings(rows, changes, ["doc_id", "original"])
+    return unwrapped(edited.where("remainder IS DISTINCT FROM ''"), F.col("remainder"))
 
-def _cut_repeats(texts: DataFrame, window: int, block_bytes: int, max_fan: int) -> DataFrame:
-    """``find_repeats``, passing on any columns after ``doc_id`` and ``text``."""
+
+def _keyed(documents: DataFrame, *others: Column) -> DataFrame:
+    """The texts with a hash of the ``original``, which tells apart rows that share an id."""
+    return texts_of(documents, *others).withColumn("original", F.xxhash64("text"))
+
+
+def _cut_repeats(documents: DataFrame, window: int, block_bytes: int, max_fan: int) -> DataFrame:
     if window < 1:
         raise ValueError("window must be at least one word")
-    stored = blocks.store_blocks(
-        texts, lambda batch: _parse(batch, window), "anchors binary, parse binary", block_bytes
-    )
-    route = Route.of(stored.count(), max_fan)
 
-    def anchor_cells(block: dict) -> blocks.Columns:
-        names, holders = (column.to_numpy() for column in blocks.thaw(block["anchors"]).columns)
-        return cells.cut_into_cells(block["block"], names, holders, route.fan)
-
-    def candidate_cells(block: dict, holders: np.ndarray) -> blocks.Columns:
-        found = _Candidates(block, holders, window)
-        return cells.cut_into_cells(block["block"], found.distinct, found.first_ids, route.fan)
-
-    def cut(block: dict, holders: np.ndarray, first_ids: np.ndarray) -> blocks.Columns:
-        found = _Candidates(block, holders, window)
-        repeats = first_ids[found.slots] < found.ids
-        return _cut(found.batch, found.n_words, found.rows[repeats], found.places[repeats], window)
-
-    named = blocks.map_blocks(stored.select("block", "anchors"), anchor_cells, cells.CELLS)
-    holders = blocks.store_and_release(cells.combine_per_key(named, route, np.add))
-    parsed = stored.drop("anchors")
-    candidates = blocks.map_blocks(parsed, candidate_cells, cells.CELLS, [holders])
-    first_ids = cells.combine_per_key(candidates, route, np.minimum, _FINGERPRINT)
-    schema = StructType([*StructType.fromDDL(_RESULT), *texts.schema.toNullable()[2:]])
-    return blocks.map_blocks(parsed, cut, schema, [holders, first_ids])
-
-
-def _parse(batch: pa.RecordBatch, window: int) -> blocks.Columns:
-    """A block's distinct anchors with how many rows hold each, and which windows have which."""
-    words = Words.of(batch["text"])
-    starts, rows = words.windows(window)
-    names = anchors(words.hashes(), starts, window)
-    heads = np.flatnonzero(run_heads(names, rows))
-    distinct, slots = np.unique(names[heads], return_inverse=True)
-    held = np.sort(slots * len(batch) + rows[heads])
-    holders = np.bincount(held[run_heads(held)] // len(batch), minlength=len(distinct))
-    parse = {
-        "n_words": [words.lengths],
-        "slots": [slots.astype(np.int32)],
-        "n_windows": [np.diff(heads, append=len(names)).astype(np.int32)],
-    }
-    return {
-        "anchors": blocks.freeze(pa.record_batch({"name": distinct, "holders": holders})),
-        "parse": blocks.freeze(pa.record_batch(parse)),
-    }
+    def cut(block: dict, starts: np.ndarray) -> blocks.Columns:
+        return _cut(blocks.thaw(block["documents"]), starts, window)
 
+    stored = blocks.store_blocks(_keyed(documents), block_bytes)
+    repeats = materialize_alone(
+        stored.sparkSession, lambda: _repeated_windows(stored, window, max_fan), blocks.LARGE_ROWS
+    )
+    return blocks.map_blocks(stored, cut, _RESULT, [repeats])
 
-class _Candidates:
-    """The windows of a block whose anchor is shared, given the corpus-wide holders of each anchor.
 
-    Attributes:
-        rows, places, ids: each window's row of ``batch``, first word in that row, and ``doc_id``.
-        distinct, first_ids: the windows' sorted fingerprints, each with its smallest id here.
-        slots: each window's index in ``distinct``.
-    """
+def _repeated_windows(stored: DataFrame, window: int, max_fan: int) -> DataFrame:
+    """Answer each block with the first words of its windows that a smaller id holds too."""
+    route = Route.of(stored.count(), max_fan)
 
-    def __init__(self, block: dict, holders: np.ndarray, window: int) -> None:
-        self.batch = blocks.thaw(block["documents"])
-        parse = blocks.thaw(block["parse"]).columns
-        self.n_words, slots, n_windows = (column.flatten().to_numpy() for column in parse)
-        numbers = np.flatnonzero(np.repeat(holders[slots] > 1, n_windows))
-        row_starts = bounds_of(np.maximum(self.n_words - window + 1, 0))
-        self.rows = np.searchsorted(row_starts, numbers, "right") - 1
-        self.places = numbers - row_starts[self.rows]
-        self.ids = self.batch["doc_id"].fill_null(_NO_ID).to_numpy()[self.rows]
-
-        new_row = run_heads(self.rows)
-        words = Words.of(self.batch["text"].take(self.rows[new_row]))
-        starts = bounds_of(words.lengths)[np.cumsum(new_row) - 1] + self.places
-        keys = _fingerprints(words.hashes(), starts, window)
-        self.distinct, self.first_ids, self.slots = cells.group_by_key(keys, self.ids, np.minimum)
-
-
-def _fingerprints(words: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
-    """Two 64-bit hashes of each window, each made by doubling the width that is hashed."""
-    halves = []
-    for hashes in (words, mix(words)):
-        width = 1
-        while width < window:
-            step = min(width, window - width)
-            hashes, width = pair_hash(hashes[:-step], hashes[step:]), width + step
-        halves.append(hashes[starts])
-    return np.stack(halves, axis=1).view(_FINGERPRINT).ravel()
-
-
-def _cut(
-    batch: pa.RecordBatch, n_words: np.ndarray, rows: np.ndarray, places: np.ndarray, window: int
-) -> blocks.Columns:
-    """The result for a block in which the windows at ``rows`` and ``places`` are repeats."""
+    def signed(block: dict) -> blocks.Columns:
+        parse = Parse.of(block, window)
+        distinct, first_ids, _ = cells.group_by_key(parse.signatures(), parse.ids, np.minimum)
+        return cells.cut_into_cells(block["block"], distinct, first_ids, route.fan)
+
+    def repeated(block: dict, first_ids: np.ndarray) -> blocks.Columns:
+        parse = Parse.of(block, window)
+        _, _, slots = cells.group_by_key(parse.signatures(), parse.ids, np.minimum)
+        starts = parse.starts[first_ids[slots] < parse.ids].astype(np.int64)
+        return {"bucket": [0], "block": [block["block"]], "values": [starts.tobytes()]}
+
+    parsed = recompress(stored, route, window, levels_for(window))
+    asked = blocks.map_blocks(parsed, signed, cells.CELLS)
+    first_ids = blocks.store_and_release(cells.combine_per_key(asked, route, np.minimum, SIGNATURE))
+    return blocks.map_blocks(parsed, repeated, cells.ANSWERS, [first_ids])
+
+
+def _cut(batch: pa.RecordBatch, repeats: np.ndarray, window: int) -> blocks.Columns:
+    """The result for a block in which the windows from these of its words are repeats."""
+    n_words = Words.of(batch["text"]).lengths
+    bounds = bounds_of(n_words)
+    rows = np.searchsorted(bounds, repeats, "right") - 1
+    places = repeats - bounds[rows]
     opens = run_heads(rows)
     opens[1:] |= np.diff(places) > window
     starts, ends, rows = places[opens], places[np.roll(opens, -1)] + window, rows[opens]
@@ -176,7 +134,7 @@ def _cut(
         "n_removed": np.diff(bounds_of(ends - starts)[of_row]),
         "spans": pa.ListArray.from_arrays(of_row.astype(np.int32), spans),
         "text": pa.array(texts, pa.binary()).view(pa.string()),
-        **{name: batch[name] for name in batch.column_names[2:]},
+        "original": batch["original"],
     }
 
 

@@ -1,14 +1,15 @@
 """Repeated passages, against a dictionary of all windows."""
 
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from plangauge.llm import queries
-from plangauge.llm.arrays import mix
+from plangauge.llm import blocks, cells, queries
 from plangauge.llm.cells import MAX_FAN
-from plangauge.llm.recompression import anchors
+from plangauge.llm.recompression import Parse, levels_for
 from plangauge.llm.substrings import find_repeats, without_repeats
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import odd_rows, prose, table, words_of
@@ -38,21 +39,45 @@ def assert_cuts(session, rows, window, **settings):
     assert_same_rows(found, expected_cuts(rows, window))
 
 
-@pytest.mark.parametrize("width", [1, 2, 7, 50])
+def parsed(texts, width, levels):
+    """The texts' parse, with the names given as a round would give them."""
+    batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
+    parse = Parse.of({"documents": blocks.freeze(batch)}, width)
+    for level in range(1, levels + 1):
+        _, counts = np.unique(parse.proposals(level), return_counts=True)
+        parse = parse.risen(level, np.arange(1, len(counts) + 1, dtype=np.uint64) * (counts > 1))
+    return parse
+
+
+@pytest.mark.parametrize(("width", "levels"), [(1, 1), (2, 2), (7, 1), (7, 5), (50, 3), (50, 8)])
 @pytest.mark.parametrize("alphabet", [1, 2, 3, 1000])
-def test_equal_windows_get_equal_anchors_in_any_context(alphabet, width):
-    draw, anchor_of = np.random.default_rng(alphabet), {}
-    source = np.append(draw.integers(alphabet, size=300), np.tile([0, 1, 0], 40))
-    for _ in range(30):
-        text = np.concatenate([source[at : at + 90] for at in draw.integers(420, size=8)])
-        starts = np.flatnonzero(draw.random(len(text) - width + 1) < 0.9)
-        for start, anchor in zip(starts, anchors(mix(text.astype(np.uint64) + 1), starts, width)):
-            assert anchor_of.setdefault(text[start : start + width].tobytes(), anchor) == anchor
-
-
-def test_neighbouring_windows_share_their_anchor():
-    words = mix(np.arange(20_000, dtype=np.uint64))
-    assert len(np.unique(anchors(words, np.arange(19_951), 50))) < 2_500
+def test_windows_have_equal_symbols_exactly_if_they_are_equal(alphabet, width, levels):
+    draw = np.random.default_rng(alphabet)
+    source = np.append(draw.integers(alphabet, size=300), np.tile([0, 1, 0], 40)).astype(str)
+    cuts = draw.integers(420, size=(20, 8))
+    texts = [" ".join(word for at in each for word in source[at : at + 90]) for each in cuts]
+    words, parse = " ".join(texts).split(), parsed(texts, width, levels)
+    left = [tuple(words[start : start + width]) for start in parse.starts]
+    signatures = parse.signatures().tolist()
+    assert len(set(left)) == len(set(signatures)) == len(set(zip(left, signatures)))
+    everywhere = Counter(
+        window for text in texts for window in zip(*(text.split()[at:] for at in range(width)))
+    )
+    assert all(everywhere[window] == 1 for window in everywhere - Counter(left))
+
+
+def test_new_text_drops_out_and_a_repeat_shrinks_to_few_symbols():
+    parse = parsed([prose(1, 20_000), prose(2, 1000), prose(2, 1000)], 50, levels_for(50))
+    assert set(parse.ids) == {1, 2} and len(parse.starts) == 2 * 951 and len(parse.names) < 500
+
+
+def test_nothing_is_found_without_the_names_that_the_rounds_give(spark, monkeypatch):
+    def no_names(asked, route):
+        return cells.answer_per_bucket(asked, route, lambda bucket, keys, counts: 0 * counts)
+
+    monkeypatch.setattr(cells, "name_repeated_keys", no_names)
+    copies = table(spark, [(1, prose(1, 40)), (2, prose(1, 40))])
+    assert [row.n_removed for row in find_repeats(copies, 16).collect()] == [0, 0]
 
 
 def test_passages_at_the_window_length_periodic_texts_and_odd_rows(cluster_like):
