@@ -2,7 +2,8 @@
 
 Every rule becomes a regular expression and is filed under one literal token that any URL it fits
 must contain: the one that is rarest among the URLs at hand. A URL's tokens fetch the rules filed
-under them, and only these run.
+under them, and only these run. Tokens that no rule has are dropped before any shuffle, and only the
+URLs that some rule fits are grouped and joined back.
 
 A rule is a row of ``kind, pattern, verdict`` (``allow`` or ``block``), of one of two kinds:
 
@@ -20,7 +21,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plangauge.operators.joins import lookup
+from plangauge.llm.bloom import BloomFilter
+from plangauge.operators.joins import fits_broadcast_decoded, join_hot
 from plangauge.runtime.workspace import materialize
 
 SITE, WILDCARD = "site", "wildcard"
@@ -66,42 +68,31 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     patterns a block wins. Repeated pages are repeated, a null id is an id like any other, and rules
     with a null or an unknown kind are ignored.
     """
-    urls = counted_per_reader(pages).withColumns(
-        {
-            "host": _lower(F.regexp_extract("url", r"://([^/?#]*)", 1)),
-            "path": F.regexp_extract("url", r"://[^/?#]*([^?#]*)", 1),
-        }
-    )
-    index = materialize(_index(_compile(rules), pages.select(_url_tokens())))
-    candidates = lookup(urls.select("*", _url_tokens()), index, "token", "left", spread_by="url")
+    # Even copies of one page differ in the task that read them, so a hot URL can be split.
+    spread = F.hash("page_id", F.spark_partition_id()).alias("spread")
+    urls = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"))
+    host = _lower(F.regexp_extract("url", r"://([^/?#]*)", 1))
+    path = F.regexp_extract("url", r"://[^/?#]*([^?#]*)", 1)
+    candidates = _fetched(urls, materialize(_index(_compile(rules), urls)))
 
     is_site = F.col("kind") == SITE
-    subject = F.when(is_site, F.concat("host", "path")).otherwise(_lower(F.col("url")))
-    ranked = F.struct(F.length("pattern"), "verdict", "pattern")
-    fitting = F.when(F.regexp_like(subject, F.col("regex")), ranked)
-    best = candidates.groupBy(*urls.columns).agg(
-        F.max(F.when(is_site, fitting)).alias("site"),
-        F.max(F.when(~is_site, fitting)).alias("wildcard"),
+    subject = F.when(is_site, F.concat(host, path)).otherwise(_lower(F.col("url")))
+    ranked = F.struct(F.length("pattern").alias("length"), "verdict", "pattern")
+    best = candidates.where(F.regexp_like(subject, F.col("regex"))).groupBy("url").agg(
+        F.max(F.when(is_site, ranked)).alias("site"),
+        F.max(F.when(~is_site, ranked)).alias("wildcard"),
     )
-    return best.withColumn("copy", F.explode(F.sequence(F.lit(1), "count"))).select(
+    everyone = urls.select("*", spread)
+    return join_hot(everyone, materialize(best), "url", "left", spread_by="spread").select(
         "page_id",
-        "host",
-        "path",
+        host.alias("host"),
+        path.alias("path"),
         F.col("site.pattern").alias("rule"),
         F.coalesce("site.verdict", "wildcard.verdict", F.lit(default)).alias("verdict"),
         F.col("wildcard.pattern").alias("wildcard"),
     )
 
 
-def counted_per_reader(pages: DataFrame) -> DataFrame:
-    """Each ``page_id, url`` with its ``count`` in each task that read it, the ``reader``.
-
-    However often a row is repeated, no group then stands for more copies than one task has read.
-    """
-    url, reader = F.coalesce("url", F.lit("")).alias("url"), F.spark_partition_id().alias("reader")
-    return pages.select("page_id", url, reader).groupBy("page_id", "url", "reader").count()
-
-
 def _compile(rules: DataFrame) -> DataFrame:
     """Add each rule's ``regex`` and the ``tokens`` that stand whole in every URL that it fits."""
     pattern, is_site = F.col("pattern"), F.col("kind") == SITE
@@ -124,20 +115,33 @@ def _compile(rules: DataFrame) -> DataFrame:
     )
 
 
-def _index(compiled: DataFrame, url_tokens: DataFrame) -> DataFrame:
+def _index(compiled: DataFrame, urls: DataFrame) -> DataFrame:
     """Each rule once, under the ``token`` of its own that the fewest URLs have."""
     rule = ["kind", "pattern", "verdict", "regex"]
     offered = compiled.select(*rule, F.explode_outer("tokens").alias("token")).fillna(_ANY, "token")
-    usage = url_tokens.groupBy("token").count().join(offered.select("token").distinct(), "token")
-    counted = lookup(offered, materialize(usage), "token", "left", spread_by="pattern")
+    usage = materialize(_usage(urls, materialize(offered.select("token").distinct())))
+    counted = join_hot(offered, usage, "token", "left", spread_by="pattern")
     rarest = F.min(F.struct(F.coalesce("count", F.lit(0)), "token"))["token"]
     return counted.groupBy(*rule).agg(rarest.alias("token"))
 
 
-def _url_tokens() -> Column:
-    """One ``token`` per distinct run of ASCII letters and digits in ``url``, and the catch-all."""
-    tokens = F.split(_lower(F.coalesce("url", F.lit(""))), "[^a-z0-9]+")
-    return F.explode(F.array_union(tokens, F.array(F.lit(_ANY)))).alias("token")
+def _usage(urls: DataFrame, tokens: DataFrame) -> DataFrame:
+    """How many URLs have each of some stored tokens."""
+    return _fetched(urls, tokens).groupBy("token").count()
+
+
+def _fetched(urls: DataFrame, filed: DataFrame) -> DataFrame:
+    """Each ``url`` beside the stored rows filed under one of its tokens, or under the catch-all.
+
+    A token is a run of ASCII letters and digits.
+    """
+    tokens = F.array_union(F.split(_lower(F.col("url")), "[^a-z0-9]+"), F.array(F.lit(_ANY)))
+    asked = urls.select("url", F.explode(tokens).alias("token"))
+    if fits_broadcast_decoded(filed):
+        return asked.join(F.broadcast(filed), "token")
+    likely = BloomFilter(filed, ["token"]).passing(asked)
+    spread = likely.withColumn("spread", F.hash("url", F.spark_partition_id()))
+    return join_hot(spread, filed, "token", "inner", spread_by="spread")
 
 
 def _lower(text: Column) -> Column:

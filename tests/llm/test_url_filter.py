@@ -3,12 +3,16 @@
 import random
 import re
 
+import pytest
+
 from plangauge.llm import queries, url_filter
 from plangauge.llm.url_filter import ALLOW, BLOCK, SITE, WILDCARD, judge_urls, rule_table
+from plangauge.runtime.workspace import materialize
 from tests.comparison import assert_same_rows, plan_of
 from tests.llm.corpus import table
 
 PAGES = "page_id long, url string"
+RULE_COLUMNS = "kind string, pattern string, verdict string"
 RULES = (
     *queries.SITE_RULES,
     (SITE, "Whole.test", BLOCK),
@@ -76,10 +80,53 @@ def test_the_index_loses_no_rule(spark):
         assert row.rule == max(fitting, key=lambda rule: (len(rule), rule), default=None)
 
 
+def fits(pattern, url, at):
+    if not pattern:
+        return True
+    if pattern[0] == "*":
+        return any(fits(pattern[1:], url, later) for later in range(at, len(url) + 1))
+    if pattern[0] == "^":
+        in_token = 0 < at < len(url) and url[at - 1 : at + 1].isalnum()
+        return not in_token and fits(pattern[1:], url, at)
+    return url[at : at + 1].lower() == pattern[0].lower() and fits(pattern[1:], url, at + 1)
+
+
+def test_wildcards_against_trying_every_place(spark):
+    draw = random.Random(2)
+    patterns = {"".join(draw.choices("aaBb1./*^^", k=draw.randint(5, 8))) for _ in range(200)}
+    urls = ["".join(draw.choices("aAb1./-", k=draw.randint(0, 14))) for _ in range(300)]
+    rules = table(spark, [(WILDCARD, each, BLOCK) for each in patterns], RULE_COLUMNS)
+    rows = judge_urls(table(spark, enumerate(urls), PAGES), rules).collect()
+    assert len({row.wildcard for row in rows}) > 20
+    for row in rows:
+        fitting = [each for each in patterns if fits(f"*{each}", urls[row.page_id], 0)]
+        assert row.wildcard == max(fitting, key=lambda rule: (len(rule), rule), default=None)
+
+
+def test_a_hundred_thousand_rules(cluster_like):
+    rules = cluster_like.range(0, 200_000, 2).selectExpr(
+        f"'{SITE}' AS kind", "concat('host', id, '.test/') AS pattern", f"'{BLOCK}' AS verdict"
+    )
+    pages = cluster_like.range(190_000, 210_000).selectExpr(
+        "id AS page_id", "concat('https://www.host', id, '.test/page') AS url"
+    )
+    blocked = judge_urls(pages, rules).where(f"verdict = '{BLOCK}'").collect()
+    assert sorted(row.page_id for row in blocked) == list(range(190_000, 200_000, 2))
+
+
+@pytest.mark.parametrize("session", ["spark", "cluster_like"])
+def test_tokens_that_no_rule_has_are_dropped_before_any_shuffle(request, session):
+    spark = request.getfixturevalue(session)
+    tokens = materialize(spark.sql("SELECT 'org' AS token"))
+    plan = plan_of(url_filter._usage(table(spark, [(1, "x://a.org")], PAGES), tokens))
+    above_tokens = re.split(r"Generate explode\(array_union", plan)[0]
+    assert re.findall("Exchange|BroadcastHashJoin", above_tokens)[-1] == "BroadcastHashJoin"
+
+
 def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
     pages = table(spark, enumerate(["x://example.org/en/", "x://example.org/", "x://org"]), PAGES)
     rules = rule_table(spark, [(SITE, "example.org/en/1", BLOCK), (WILDCARD, "*ad*", BLOCK)])
-    index = url_filter._index(url_filter._compile(rules), pages.select(url_filter._url_tokens()))
+    index = url_filter._index(url_filter._compile(rules), pages)
     filed_under = dict(index.select("pattern", "token").collect())
     assert filed_under == {"example.org/en/1": "en", "*ad*": ""}
 
@@ -94,9 +141,9 @@ def test_query_matches_its_definition(assert_matches_definition):
     assert_matches_definition(queries.url_verdicts)
 
 
-def test_a_much_repeated_page_is_split_over_its_readers_and_comes_back_whole(spark):
-    copies = spark.range(0, 6000, numPartitions=6)
+def test_a_much_repeated_page_is_salted_and_comes_back_whole(cluster_like):
+    copies = cluster_like.range(0, 6000, numPartitions=6)
     pages = copies.selectExpr("7L AS page_id", "'https://example.org/es/a' AS url")
-    assert [row["count"] for row in url_filter.counted_per_reader(pages).collect()] == [1000] * 6
-    judged = judge_urls(pages, rule_table(spark, [(SITE, "example.org/es/", BLOCK)]))
+    judged = judge_urls(pages, rule_table(cluster_like, [(SITE, "example.org/es/", BLOCK)]))
+    assert re.search(r"(?s)hashpartitioning\([^)]*_salt.*SPARK_PARTITION_ID", plan_of(judged))
     assert judged.groupBy("page_id", "verdict").count().collect() == [(7, BLOCK, 6000)]
