@@ -16,7 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plangauge.llm.arrays import bounds_of, to_cells
@@ -100,7 +100,7 @@ def read_token_range(spark: SparkSession, path: str, start: int, end: int) -> Da
             ids = _decode(frame, code, first, last)
             yield pa.record_batch({"start": [origin + first], "ids": [ids.tobytes()]})
 
-    frames = _read_frames(spark, path)
+    frames = _read_frames(spark, path).where(_around(spark, path, max(start, 0), end))
     touched = frames.where(f"greatest(start, {start}) < least(start + n_ids, {end})")
     return touched.mapInArrow(decode, "start long, ids binary")
 
@@ -178,6 +178,23 @@ def _read_frames(spark: SparkSession, path: str) -> DataFrame:
     return join_parents(frames, shards, "shard").withColumn("start", F.expr("start + first"))
 
 
+def _around(spark: SparkSession, path: str, start: int, end: int) -> Column:
+    """The frames that hold a range, by literals on their stored columns, so a scan skips others."""
+    shards = spark.read.schema(_SHARDS).parquet(f"{path}/shards")
+    holding = (f"max(struct(shard, start)) FILTER (WHERE start <= {at})" for at in (start, end - 1))
+    low, high = shards.selectExpr(*holding).first()
+    if low is None or high is None:
+        return F.lit(False)
+    frames = spark.read.schema(_FRAMES).parquet(f"{path}/frames")
+    earlier = frames.where(f"shard = {low.shard} AND first <= {start - low.start}")
+    (opening,) = earlier.agg(F.max("first")).first()
+    return F.expr(
+        f"shard BETWEEN {low.shard} AND {high.shard}"
+        f" AND (shard > {low.shard} OR first >= {opening})"
+        f" AND (shard < {high.shard} OR first < {end - high.start})"
+    )
+
+
 def _by_id(table: pa.Table) -> np.ndarray:
     """A table of ids and values, no longer than the vocabulary, as an array indexed by id."""
     ids, values = (column.to_numpy() for column in table.columns)

@@ -2,6 +2,7 @@
 
 import heapq
 import random
+import re
 import zlib
 from collections import Counter
 from itertools import accumulate, product
@@ -94,7 +95,7 @@ def test_rows_that_share_an_id_fill_several_shards(cluster_like, doc_id, text):
     assert sizes.total() == 3000 and max(sizes.values()) < 1600
 
 
-def test_files_round_trip_in_id_order(cluster_like, plain_ids, tmp_path):
+def test_files_round_trip_in_id_order(cluster_like, plain_ids, tmp_path, capsys):
     rows = [*odd_rows(0), *((n * 7919 % 101 - 50, prose(n, n)) for n in range(60))]
     path = str(tmp_path / "tokens")
     write_token_files(table(cluster_like, rows), path, tokens.default_tokenizer(), block_ids=16)
@@ -105,8 +106,14 @@ def test_files_round_trip_in_id_order(cluster_like, plain_ids, tmp_path):
     assert [ids_in(row.ids) for row in read] == ids
     assert [row.start + row.n_tokens for row in read] == list(accumulate(map(len, ids)))
 
-    runs = read_token_range(cluster_like, path, 37, 5001).orderBy("start").collect()
-    assert [each for run in runs for each in ids_in(run.ids)] == sum(ids, [])[37:5001]
+    stream = sum(ids, [])
+    for start, end in [(9, 9), (0, 1), (len(stream) - 3, 10**12), (37, 5001)]:
+        runs = read_token_range(cluster_like, path, start, end)
+        found = [each for run in sorted(runs.collect()) for each in ids_in(run.ids)]
+        assert found == stream[start:end]
+    runs.explain("formatted")
+    pushed = r"PushedFilters: .*GreaterThanOrEqual\(first,\d+\).*LessThan\(first,\d+\)"
+    assert re.search(pushed, capsys.readouterr().out)
 
 
 def test_no_documents(spark, tmp_path):
