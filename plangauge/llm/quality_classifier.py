@@ -142,6 +142,7 @@ def score_quality(documents: DataFrame, network: ByteNetwork) -> DataFrame:
     """For each row, ``doc_id`` and its ``score`` from 0 to 1, with no shuffle.
 
     Every byte of a text is read. A null text scores as an empty one, and equal texts score alike.
+    Repeated rows and null ids are scored each on its own, and an empty table gives no rows.
     """
 
     def score(batch: pa.RecordBatch) -> dict:

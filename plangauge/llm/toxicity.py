@@ -120,7 +120,8 @@ def score_toxicity(documents: DataFrame, model: OrdinalModel) -> DataFrame:
     """For each row: ``doc_id, expected_severity``, the median ``grade``, and whether it is toxic.
 
     ``toxic_probability`` is that of any grade above 0, and ``toxic`` says that it is over one half.
-    Null and empty texts have no terms and get the lowest severity. Nothing is shuffled.
+    Null and empty texts have no terms and get the lowest severity. Repeated rows and null ids are
+    scored each on its own, and an empty table gives no rows. Nothing is shuffled.
     """
 
     def score(batch: pa.RecordBatch) -> dict:

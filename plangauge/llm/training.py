@@ -32,9 +32,10 @@ class SampleBound:
 def labelled_sample(
     documents: DataFrame, labels: DataFrame, label: str, bound: SampleBound
 ) -> tuple[pa.Array, np.ndarray]:
-    """Whole texts and their integer labels, drawn by a hash of ``doc_id`` until a bound is met.
+    """Whole texts and their integer labels, drawn by a hash of ``doc_id`` within both bounds.
 
-    Null ids and null labels are skipped, and a document with several labels gets the highest. The
+    A text that no longer fits the bytes is passed over for later ones. Null ids and null labels are
+    skipped; an id with several labels gets the highest, and with several texts the least. The
     sample and its order do not depend on how the tables are partitioned.
     """
     given = labels.select(F.col("doc_id").cast("long"), F.col(label).cast("int").alias("label"))
@@ -45,21 +46,28 @@ def labelled_sample(
         .orderBy(F.xxhash64("doc_id"))
         .limit(bound.documents)
     )
-    texts = texts_of(documents).join(F.broadcast(drawn), "doc_id").withColumns(
-        {"draw": F.xxhash64("doc_id"), "size": F.octet_length("text")}
-    )
-    order = "draw", "size"
-    with temporary_stages(documents.sparkSession):
-        texts = materialize(texts.where(F.col("size") <= bound.text_bytes))
-        sizes = texts.select(*order).orderBy(*order).limit(bound.documents).toArrow()
-        fitting = np.count_nonzero(np.cumsum(sizes["size"].to_numpy()) <= bound.text_bytes)
-        last = sizes["draw"][fitting - 1].as_py() if fitting else None
-        within = texts.where(F.col("draw") <= F.lit(last))
-        chosen = within.orderBy(*order, "text").limit(int(fitting))
-        sample = chosen.select("text", "label").toArrow()
+    labelled = texts_of(documents).join(F.broadcast(drawn), "doc_id")
+    usable = labelled.where(F.octet_length("text") <= bound.text_bytes)
+    texts = usable.groupBy(F.xxhash64("doc_id").alias("draw"), "label")
+    spark = documents.sparkSession
+    with temporary_stages(spark):
+        texts = materialize(texts.agg(F.min("text").alias("text")))
+        sizes = texts.select("draw", F.octet_length("text")).toArrow().sort_by("draw")
+        chosen = sizes.filter(_fitting(sizes[1].to_numpy(), bound.text_bytes)).select(["draw"])
+        within = texts.join(F.broadcast(spark.createDataFrame(chosen)), "draw", "left_semi")
+        sample = within.toArrow().sort_by("draw")
     return sample["text"].combine_chunks(), sample["label"].to_numpy()
 
 
+def _fitting(sizes: np.ndarray, room: int) -> np.ndarray:
+    """Whether each size fits into what the earlier ones that fitted have left."""
+    fits = np.zeros(len(sizes), bool)
+    for at, size in enumerate(sizes.tolist()):
+        if size <= room:
+            fits[at], room = True, room - size
+    return fits
+
+
 class Adam:
     """Adam (Kingma and Ba, 2015), changing arrays in place at a rate that falls to zero."""
 

@@ -74,6 +74,14 @@ def test_the_sample_keeps_its_bounds_whatever_the_order(spark):
     assert len(by_rows) == 7 and by_rows == by_bytes
 
 
+def test_a_text_that_does_not_fit_does_not_end_the_sample(spark):
+    draws = [row.id for row in spark.range(300).selectExpr("xxhash64(id)", "id").sort(1).collect()]
+    rows = [(n, "long " * 999 if n == draws[1] else "short") for n in [*draws, *draws[:5]]]
+    labels = table(spark, [(n, 1) for n in draws], LABELS)
+    texts, _ = labelled_sample(table(spark, rows), labels, "quality", SampleBound(300, 4999))
+    assert texts.to_pylist() == ["short"] * 299
+
+
 def test_held_out_accuracy(spark, medium_dir):
     labels = queries.read_table(spark, medium_dir, "labels")
     rows = queries.quality_scores(spark, medium_dir).join(labels, "doc_id").collect()

@@ -1,5 +1,8 @@
 """Ordinal severity: ordered grades are recovered, and held-out toxic documents are caught."""
 
+import math
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -32,6 +35,42 @@ def test_four_grades_are_recovered_on_unseen_documents(spark):
         assert row.expected_severity == pytest.approx(grade, abs=0.4)
 
 
+def plain_features(text):
+    words = [word.strip("(),!").lower() for word in text.split()]
+    terms = Counter([*words, *(f"{word[:4]}-" for word in words)])
+    return {term: math.sqrt(100 * count / (len(words) + 20)) for term, count in terms.items()}
+
+
+def plain_probabilities(features, weights, thresholds):
+    score = sum(weight * features.get(term, 0) for term, weight in weights.items())
+    above = [1, *(1 / (1 + math.exp(threshold - score)) for threshold in thresholds), 0]
+    return [one - following for one, following in zip(above, above[1:])]
+
+
+def test_the_fit_maximises_the_likelihood_as_a_plain_loop_computes_it(spark):
+    draw, rows = np.random.default_rng(1), graded(range(400))
+    grades = np.clip(np.arange(400) % 4 + draw.choice([-1, 0, 0, 0, 0, 1], 400), 0, 3)
+    training = Training(steps=2000)
+    model = fit_ordinal_model(pa.array([text for _, text in rows]), grades, training)
+    terms, features = model.terms.to_pylist(), [plain_features(text) for _, text in rows]
+
+    def probabilities(parameters):
+        weights, thresholds = dict(zip(terms, parameters)), parameters[len(terms) :]
+        return [plain_probabilities(each, weights, thresholds) for each in features]
+
+    def loss(parameters):
+        surprise = -sum(math.log(of[grade]) for of, grade in zip(probabilities(parameters), grades))
+        return surprise + training.sparsity * sum(abs(parameters[: len(terms)]))
+
+    fitted = np.append(model.weights, model.thresholds)
+    assert {"roar", "snar-"} <= set(terms)
+    for nudge in 0.02 * np.eye(len(fitted)):
+        assert loss(fitted) < min(loss(fitted + nudge), loss(fitted - nudge))
+    scored = sorted(score_toxicity(table(spark, rows), model).collect())
+    expected = np.array(probabilities(fitted)) @ np.arange(4)
+    assert [row.expected_severity for row in scored] == pytest.approx(expected)
+
+
 def test_thresholds_alone_give_the_share_of_each_grade():
     grades = np.repeat([0, 1, 2, 3], [50, 25, 15, 10])
     model = fit_ordinal_model(pa.array([""] * 100), grades, Training())
