@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plangauge.llm import (
+    collocations,
     decontamination,
     language_model,
+    licenses,
     packing,
     quality_classifier,
     quality_rules,
@@ -20,6 +22,7 @@ from plangauge.llm import (
     toxicity,
     url_filter,
 )
+from plangauge.llm.license_templates import MENTION
 from plangauge.llm.tokens import default_tokenizer
 from plangauge.llm.training import is_held_out
 from plangauge.llm.url_filter import ALLOW, BLOCK, SITE, WILDCARD
@@ -107,11 +110,30 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds benchmark text, how much of it, and the first item found."""
+    """Whether each document holds benchmark text, how much of it, and of how many items."""
     documents = read_table(spark, data_dir, "documents")
-    found = decontamination.contamination(documents, read_table(spark, data_dir, "benchmark"))
-    items = {"n_items": F.size("item_ids").cast("long"), "first_item_id": F.get("item_ids", 0)}
-    return found.withColumns(items).drop("item_ids")
+    return decontamination.contamination(documents, read_table(spark, data_dir, "benchmark"))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licences; the ``base`` columns count and place just the plain mentions."""
+    scanned = licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+    mentions = F.filter("matches", lambda match: match["kind"] == MENTION)
+    return scanned.withColumn("base", mentions).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.start").alias("first_word"),
+        F.array_max("base.start").alias("last_word"),
+        F.array_join(licenses.labels_of(F.col("base")), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 most cohesive phrases of two or three words in each language."""
+    return collocations.find_collocations(read_table(spark, data_dir, "documents"))
 
 
 def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
