@@ -2,7 +2,8 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with
 ``documents.parquet`` and ``benchmark.parquet``. All but the last return the columns that they were
-given, with ``text`` and ``n_chars`` updated where text was cut.
+given, whatever their names and types, with ``text`` and ``n_chars`` updated where text was cut.
+Only ``doc_id`` and ``text`` are required. Texts are read whole, and no rows give no rows.
 """
 
 from __future__ import annotations
@@ -13,36 +14,52 @@ from pyspark.sql import functions as F
 from plangauge.llm import decontamination, packing, quality_rules, simhash, substrings
 from plangauge.llm.queries import read_table
 from plangauge.llm.tokens import default_tokenizer
-from plangauge.runtime.filesystem import FileSystem
 from plangauge.runtime.workspace import new_folder, releasing_shuffles, temporary_stages
+from plangauge.sources.store import Store
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short, repetitive and depleted documents, and the frequent lines of each source."""
+    """Drop short, repetitive and depleted documents, and the frequent lines of each source.
+
+    Null and empty texts are short. A null or missing source is one source. Repeated rows count once
+    towards a line's frequency and get the same verdict; a null id changes nothing.
+    """
     return quality_rules.without_low_quality(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash group."""
+    """Keep the document with the smallest id of each SimHash group.
+
+    Null and wordless texts form one group. Of several rows with the smallest id, one with the least
+    text stays. Rows without an id go, since a group is named by the id that it keeps.
+    """
     return simhash.without_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 50 words or more that an earlier document has; drop what is left empty."""
+    """Cut passages of 50 words or more that an earlier document has; drop what is left empty.
+
+    Null, empty and short texts stay as they are. Rows that share an id cut nothing from each other,
+    and a null id comes after all others.
+    """
     return substrings.without_repeats(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that overlap an item of the benchmark."""
+    """Drop the documents that overlap an item of the benchmark.
+
+    Null and empty texts stay. Rows that share an id, or have none, stay or go together.
+    """
     return decontamination.without_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document: its token ids and its place in a training sequence."""
-    pieces = packing.cut_pieces(docs, default_tokenizer()).withColumn("ids_crc32", F.crc32("ids"))
-    return packing.pack_pieces(pieces).select(
-        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"
-    )
+    """One row per piece of a document: its ids, its place in a sequence, and the certificate.
+
+    A null or empty text is the end id alone. Repeated rows and null ids get pieces of their own.
+    """
+    pieces = packing.cut_pieces(docs, default_tokenizer())
+    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [
@@ -57,15 +74,15 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the documents, each written as Parquet and read by the next.
 
-    The results go to ``output_dir/<stage>``, by default in a new part of the shared folder. A run
-    with the ``output_dir`` of an earlier one on the same input skips the stages finished there.
+    The results are the tables of a ``Store`` in ``output_dir``, by default a new part of the shared
+    folder. Every attempt at a stage writes a folder of its own, so after a failure a run with the
+    same ``output_dir`` and input goes on from the last stage that finished.
     """
-    output_dir = output_dir or new_folder(spark, "corpus")
+    store = Store(spark, output_dir or new_folder(spark, "corpus"))
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        path = f"{output_dir}/{name}"
-        if not FileSystem(spark, path).exists(f"{path}/_SUCCESS"):
-            with temporary_stages(spark), releasing_shuffles(spark):
-                stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        if name not in store.latest().names:
+            with temporary_stages(spark), releasing_shuffles(spark), store.change() as draft:
+                draft.replace(name, stage(spark, docs, sf_dir))
+        docs = store.latest().read(name)
     return docs
