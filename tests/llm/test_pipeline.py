@@ -1,8 +1,10 @@
 """The whole pipeline on a made-up corpus with one planted case for each stage."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from plangauge.sources.store import Store
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, ids_in, prose, table
 
@@ -18,7 +20,7 @@ def write_corpus(spark, folder, texts):
     benchmark.write.parquet(f"{folder}/benchmark.parquet")
 
 
-def test_each_stage_takes_effect_and_a_rerun_resumes(spark, plain_ids, tmp_path, monkeypatch):
+def test_each_stage_takes_effect_and_a_failed_run_resumes(spark, plain_ids, tmp_path, monkeypatch):
     planted = {
         30: CLEAN[20].upper(),
         31: f"{CLEAN[20]} more",
@@ -28,7 +30,19 @@ def test_each_stage_takes_effect_and_a_rerun_resumes(spark, plain_ids, tmp_path,
     with_footer = [(n, f"{text}\nAll rights reserved") for n, text in CLEAN.items()]
     odd = [*enumerate(ODD_TEXTS, 60), with_footer[0]]
     write_corpus(spark, tmp_path, [*with_footer, *planted.items(), *odd])
-    pieces = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").collect()
+    stages = corpus_pipeline.STAGES
+    finished = [(name, lambda *_: pytest.fail("ran again")) for name, _ in stages]
+
+    def run(listed):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", listed)
+        return corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").collect()
+
+    def failing_while_written(_spark, docs, _folder):
+        return docs.withColumn("text", F.expr("IF(doc_id = 40, raise_error('lost'), text)"))
+
+    with pytest.raises(Exception, match="lost"):
+        run([*stages[:2], (stages[2][0], failing_while_written)])
+    pieces = run([*finished[:2], *stages[2:]])
 
     final = CLEAN | {40: prose(40, 300)}
     after = {
@@ -38,7 +52,7 @@ def test_each_stage_takes_effect_and_a_rerun_resumes(spark, plain_ids, tmp_path,
         "decontamination": final.items(),
     }
     for name, texts in after.items():
-        written = spark.read.parquet(f"{tmp_path}/out/{name}")
+        written = Store(spark, f"{tmp_path}/out").latest().read(name)
         expected = table(spark, [(n, text, None, "site", len(text)) for n, text in texts], SCHEMA)
         assert written.dtypes == expected.dtypes
         assert_same_rows(written.collect(), expected.collect())
@@ -46,10 +60,29 @@ def test_each_stage_takes_effect_and_a_rerun_resumes(spark, plain_ids, tmp_path,
     for piece in sorted(pieces):
         packed[piece.doc_id] += ids_in(piece.ids)
     assert packed == {n: plain_ids(text) for n, text in final.items()}
+    assert_same_rows(run(finished), pieces)
+
 
-    finished = [(name, lambda *_: pytest.fail("ran again")) for name, _ in corpus_pipeline.STAGES]
-    monkeypatch.setattr(corpus_pipeline, "STAGES", finished)
-    assert_same_rows(corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").collect(), pieces)
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_a_stage_takes_columns_of_any_type_and_no_source(cluster_like, tmp_path, name):
+    texts = [f"{PASSAGE} {prose(1, 60)}", f"{prose(2, 60)} {PASSAGE}", f"{prose(3, 60)} {ITEM}"]
+    texts += ["too short", texts[0].upper()]
+    docs = cluster_like.range(5, numPartitions=2).select(
+        F.col("id").alias("doc_id"),
+        F.coalesce(F.lit(texts)[F.col("id")], F.lit("")).alias("text"),
+        F.timestamp_seconds(F.col("id") * 10**8).alias("crawled"),
+        F.expr("struct(array(timestamp_seconds(id)) AS seen, map('n', 1.5) AS tags) AS nested"),
+    )
+    write_corpus(cluster_like, tmp_path, [])
+    result = dict(corpus_pipeline.STAGES)[name](cluster_like, docs, str(tmp_path))
+    gone = {"quality_rules": 3, "near_duplicates": 4, "decontamination": 2}.get(name)
+    expected = [list(row) for row in docs.collect() if row.doc_id != gone]
+    if name == "repeated_passages":
+        expected[1][1] = prose(2, 60)
+    if name == "packing":
+        assert {row.doc_id for row in result.collect()} == set(range(5))
+    else:
+        assert result.dtypes == docs.dtypes and sorted(map(list, result.collect())) == expected
 
 
 def test_no_documents(spark, tmp_path):
