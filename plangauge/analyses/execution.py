@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from plangauge.functions.arithmetic import percentage
 from plangauge.functions.bands import band_up_to, first_match
 from plangauge.functions.periods import label_at, month_position, on_or_before
-from plangauge.operators.periods import POSITION, side_by_side
+from plangauge.operators.periods import POSITION, period_key, side_by_side
 from plangauge.params import Params, Period
 from plangauge.plans.deliveries import (
     cycle_totals,
@@ -42,8 +42,9 @@ def execution_diagnosis(tables: Tables, params: Params) -> DataFrame:
         "Distribuicao bimodal": (rate >= 50) & (rate < 70) & (score >= 90),
     }
     diagnosis = first_match(patterns, "Sem padrao").alias("diagnostico")
-    units = rated_units(tables, params)
-    return units.select("unidade_sigla", "total_no_ciclo", _RATE, _SCORE, diagnosis)
+    return rated_units(tables, params).select(
+        *period_key(params), "unidade_sigla", "total_no_ciclo", _RATE, _SCORE, diagnosis
+    )
 
 
 def coverage_alerts(
@@ -53,7 +54,8 @@ def coverage_alerts(
     registered, eligible = F.col("total_cadastradas"), F.col("total_no_ciclo")
     due_share = F.col("proporcao_vence_no_periodo_perc")
     totals = cycle_totals(tables, params)
-    return totals.withColumn("perc_sem_meta", percentage(registered - eligible, registered)).select(
+    return totals.withColumn("perc_sem_meta", missing_target_percentage()).select(
+        *period_key(params),
         "unidade_sigla",
         registered,
         eligible,
@@ -65,10 +67,15 @@ def coverage_alerts(
     )
 
 
+def missing_target_percentage() -> Column:
+    """The percentage of a sigla's registered deliveries that have no target to measure against."""
+    return percentage(F.expr("total_cadastradas - total_no_ciclo"), "total_cadastradas")
+
+
 def execution_drilldown(tables: Tables, params: Params) -> DataFrame:
     """Due deliveries to look at: unmet ones in weak units, overshot ones where targets are low."""
     extreme = rated_units(tables, params).where(_mostly_unmet() | _targets_look_low())
-    figures = extreme.select("unidade_sigla", _RATE, _SCORE)
+    figures = extreme.select(*period_key(params), "unidade_sigla", _RATE, _SCORE)
     attained = F.col("taxa_atingimento_perc")
     reasons = {
         "Nao cumprida": _mostly_unmet() & (attained < 100),
@@ -78,7 +85,9 @@ def execution_drilldown(tables: Tables, params: Params) -> DataFrame:
         with_unit_figures(due_deliveries(tables, params), figures, tables, params, "id_entrega")
         .withColumn("motivo", first_match(reasons, None))
         .where(F.col("motivo").isNotNull())
-        .select("id_entrega", "unidade_sigla", attained, _RATE, _SCORE, "motivo")
+        .select(
+            *period_key(params), "id_entrega", "unidade_sigla", attained, _RATE, _SCORE, "motivo"
+        )
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from plangauge.functions.bands import first_match
 from plangauge.functions.periods import label_at
 from plangauge.indicators.evaluation import both_sides
-from plangauge.operators.periods import POSITION, change_from_previous, side_by_side
+from plangauge.operators.periods import POSITION, change_from_previous, period_key, side_by_side
 from plangauge.params import Params, Period
 from plangauge.plans.evaluations import (
     GRADE_COUNTS,
@@ -41,6 +41,7 @@ def scale_profiles(
         {"perc_inadequado": inadequate_percentage(), "perc_excepcional": exceptional_percentage()}
     )
     return shares.select(
+        *period_key(params),
         *UNIT,
         F.col(TOTAL).alias("total_avaliacoes_pt"),
         "perc_inadequado",
@@ -65,7 +66,8 @@ def grading_diagnosis(tables: Tables, params: Params) -> DataFrame:
     }
     diagnosis = first_match(patterns, "Sem padrao").alias("diagnostico")
     sides = both_sides(tables, params).withColumn("perc_excepcional", exceptional_percentage())
-    return sides.select("unidade_id", "unidade_sigla", mean, top, gap, diagnosis)
+    key = [*period_key(params), "unidade_id"]
+    return sides.select(*key, "unidade_sigla", mean, top, gap, diagnosis)
 
 
 def grades_by_period(tables: Tables, params: Params, periods: Sequence[Period]) -> DataFrame:

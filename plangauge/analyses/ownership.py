@@ -19,7 +19,7 @@ from plangauge.indicators.workload import (
 )
 from plangauge.operators.components import connected_groups
 from plangauge.operators.joins import lookup
-from plangauge.operators.periods import POSITION, change_from_previous, side_by_side
+from plangauge.operators.periods import POSITION, change_from_previous, period_key, side_by_side
 from plangauge.params import Params, Period
 from plangauge.plans.deliveries import attainment_percentage, described, is_eligible
 from plangauge.plans.hours import hours, link_effort, unit_capacity, unit_worked_plans
@@ -31,14 +31,12 @@ from plangauge.sources.tables import Tables
 
 def single_owner_share(tables: Tables, params: Params) -> DataFrame:
     """The share of each sigla's deliveries that only one of its people works on."""
-    return _single_owner_counts(unit_assignments(tables, params))
+    return _single_owner_counts(unit_assignments(tables, params), period_key(params))
 
 
 def single_owner_trend(tables: Tables, params: Params, cycles: Sequence[Period]) -> DataFrame:
     """``single_owner_share`` in consecutive cycles, with the change from the one before."""
-    assignments = unit_assignments(tables, side_by_side(params, cycles))
-    shares = _single_owner_counts(assignments, [POSITION])
-    return shares.select(
+    return single_owner_share(tables, side_by_side(params, cycles)).select(
         label_at(POSITION, cycles).alias("ciclo"),
         "unidade_sigla",
         "total_entregas",
@@ -140,7 +138,7 @@ def _staffed_effort(tables: Tables, params: Params) -> DataFrame:
     )
 
 
-def _single_owner_counts(assignments: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def _single_owner_counts(assignments: DataFrame, keys: Sequence[str]) -> DataFrame:
     counts = (
         unit_teams(assignments, keys)
         .groupBy(*keys, "unidade_sigla")

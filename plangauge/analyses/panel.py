@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plangauge.functions.arithmetic import difference, percentage, quotient
 from plangauge.functions.text import NOT_INFORMED
 from plangauge.indicators.regime import regime_share_by_unit
-from plangauge.indicators.workload import mean_loads, person_loads
+from plangauge.indicators.workload import UNIT_MEAN, mean_loads, person_loads
 from plangauge.operators.correlation import correlations
 from plangauge.operators.joins import sum_by
-from plangauge.params import Params
+from plangauge.operators.periods import change_from_previous, labelled, period_key, side_by_side
+from plangauge.params import Params, Period
 from plangauge.plans.deliveries import described, rated_units
 from plangauge.plans.evaluations import (
     delivery_plan_grades,
@@ -36,37 +39,55 @@ CORRELATED_FIGURES = (
     "taxa_cumprimento_perc",
 )
 
+# The changes that a panel over several periods shows, and the figure behind each.
+_CHANGES = {
+    "variacao_cumprimento": "taxa_cumprimento_perc",
+    "variacao_entregas": "media_entregas",
+    "variacao_nota_pt": "media_nota_pt",
+}
+
 
 def unit_panel(tables: Tables, params: Params) -> DataFrame:
     """Main regime, execution, workload and grades of every sigla that has staff or deliveries.
 
     A figure without data is null, never 0. Each part is reduced to one row per sigla first.
     """
-    loads = person_loads(unit_assignments(tables, params))
-    return _panel(tables, params, mean_loads(loads).toDF(_SIGLA, "media_entregas"))
+    key = period_key(params)
+    means = mean_loads(person_loads(unit_assignments(tables, params), key), key)
+    return _panel(tables, params, means.withColumnRenamed(UNIT_MEAN, "media_entregas"))
+
+
+def unit_panel_by_period(tables: Tables, params: Params, periods: Sequence[Period]) -> DataFrame:
+    """The panel of consecutive periods, with how completion, load and grades moved together.
+
+    A change is null unless the sigla has the figure in that period and in the one just before.
+    """
+    changes = {name: change_from_previous(figure, _SIGLA) for name, figure in _CHANGES.items()}
+    return labelled(unit_panel(tables, side_by_side(params, periods)).withColumns(changes), periods)
 
 
 def _panel(tables: Tables, params: Params, workload: DataFrame) -> DataFrame:
     """The figures of the other axes around the given workload figures per sigla."""
+    key = [*period_key(params), _SIGLA]
     execution = rated_units(tables, params).select(
-        _SIGLA, "taxa_cumprimento_perc", "score_atingimento_perc"
+        *key, "taxa_cumprimento_perc", "score_atingimento_perc"
     )
     individual = pooled(work_plan_grades(tables, params), tables, params, [_SIGLA]).select(
-        _SIGLA,
+        *key,
         mean_grade().alias("media_nota_pt"),
         inadequate_percentage().alias("perc_inadequado"),
         exceptional_percentage().alias("perc_excepcional"),
     )
     collective = pooled(delivery_plan_grades(tables, params), tables, params, [_SIGLA]).select(
-        _SIGLA, mean_grade().alias("media_nota_pe")
+        *key, mean_grade().alias("media_nota_pe")
     )
     return (
         _main_regimes(tables, params)
-        .join(execution, _SIGLA, "full")
+        .join(execution, key, "full")
         .where(F.col(_SIGLA) != NOT_INFORMED)
-        .join(workload, _SIGLA, "left")
-        .join(individual, _SIGLA, "left")
-        .join(collective, _SIGLA, "left")
+        .join(workload, key, "left")
+        .join(individual, key, "left")
+        .join(collective, key, "left")
         .withColumn("diferenca_direcional", difference("media_nota_pt", "media_nota_pe"))
     )
 
@@ -74,7 +95,7 @@ def _panel(tables: Tables, params: Params, workload: DataFrame) -> DataFrame:
 def regime_performance(tables: Tables, params: Params) -> DataFrame:
     """Mean panel figures by main regime. Every sigla weighs the same, whatever its size."""
     staffed = unit_panel(tables, params).where(F.col("regime_predominante").isNotNull())
-    return staffed.groupBy("regime_predominante").agg(
+    return staffed.groupBy(*period_key(params), "regime_predominante").agg(
         F.count("*").alias("total_unidades"),
         _mean("taxa_cumprimento_perc").alias("media_cumprimento"),
         _mean("score_atingimento_perc").alias("media_score"),
@@ -116,7 +137,7 @@ def _main_regimes(tables: Tables, params: Params) -> DataFrame:
     people = F.col("total_servidores")
     return (
         regime_share_by_unit(tables, params)
-        .groupBy(_SIGLA)
+        .groupBy(*period_key(params), _SIGLA)
         .agg(
             F.min(F.struct(-people, "modalidade"))["modalidade"].alias("regime_predominante"),
             percentage(F.max(people), F.sum(people)).alias("regime_predominante_perc"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plangauge.analyses import (
+    alerts,
     deletions,
     execution,
     grading,
@@ -181,6 +182,18 @@ def unit_panel(spark: SparkSession, data_dir: str, params: Params = STANDARD) ->
     return panel.unit_panel(Tables.read(spark, data_dir), params)
 
 
+def unit_panel_by_cycle(spark: SparkSession, data_dir: str, params: Params = STANDARD) -> DataFrame:
+    """Each unit's panel in every planning cycle, with how completion, load and grades moved."""
+    cycles = planning_cycles(params.period)
+    return panel.unit_panel_by_period(Tables.read(spark, data_dir), params, cycles)
+
+
+def persistent_alerts(spark: SparkSession, data_dir: str, params: Params = STANDARD) -> DataFrame:
+    """The warning signs that stayed with a unit for two or more planning cycles in a row."""
+    cycles = planning_cycles(params.period)
+    return alerts.persistent_alerts(Tables.read(spark, data_dir), params, cycles)
+
+
 def regime_performance(spark: SparkSession, data_dir: str, params: Params = STANDARD) -> DataFrame:
     """Units compared by their main work regime."""
     return panel.regime_performance(Tables.read(spark, data_dir), params)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from plangauge.functions.arithmetic import percentage, rounded
 from plangauge.functions.bands import first_match
 from plangauge.functions.periods import before
+from plangauge.operators.periods import period_key
 from plangauge.params import Params
 from plangauge.plans.deliveries import DELIVERY_PLAN, with_plan
 from plangauge.plans.hours import (
@@ -19,6 +20,7 @@ from plangauge.plans.hours import (
     unit_delivery_effort,
     unit_worked_plans,
     with_daily_effort,
+    worked_in_each_period,
     worked_plans,
 )
 from plangauge.plans.scope import whole_organisation, with_unit
@@ -45,15 +47,16 @@ def capacity_balance(tables: Tables, params: Params, low_below: float = 40) -> D
 
     Above 100 percent, effort shares add up to too much; far below, many were left unfilled.
     """
+    key = [*period_key(params), "unidade_sigla"]
     plans = with_daily_effort(unit_worked_plans(tables, params), tables)
-    totals = plans.groupBy("unidade_sigla").agg(
+    totals = worked_in_each_period(plans, params).groupBy(*key).agg(
         (F.sum("dias_uteis") * params.hours_per_day).alias("horas_disponiveis"),
         hours(F.sum(F.col("dias_uteis") * F.col("esforco_diario")), params).alias("horas"),
     )
     used = F.col("perc_alocado")
     situations = {"Acima da capacidade": used > 100, "Baixa alocacao": used < low_below}
     return totals.select(
-        "unidade_sigla",
+        *key,
         "horas_disponiveis",
         rounded("horas").alias("horas_alocadas"),
         percentage("horas", "horas_disponiveis").alias("perc_alocado"),

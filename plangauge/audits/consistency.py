@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from plangauge.functions.bands import first_match
 from plangauge.functions.text import ignoring_spelling
 from plangauge.indicators.catalog import EXECUTION_AXIS
 from plangauge.operators.joins import sum_by
+from plangauge.operators.periods import in_each_period, period_key
 from plangauge.operators.reshape import stack
 from plangauge.params import Params
 from plangauge.plans.deliveries import cycle_deliveries
@@ -17,11 +20,14 @@ from plangauge.sources.tables import Tables
 
 def execution_consistency(tables: Tables, params: Params) -> DataFrame:
     """``reconcile_execution`` of freshly computed indicators, without exporting them."""
-    return reconcile_execution(*(each.compute(tables, params) for each in EXECUTION_AXIS))
+    results = (each.compute(tables, params) for each in EXECUTION_AXIS)
+    return reconcile_execution(*results, keys=period_key(params))
 
 
-def reconcile_execution(rates: DataFrame, deliveries: DataFrame, scores: DataFrame) -> DataFrame:
-    """Compare completion rates, delivery attainments and attainment scores per sigla.
+def reconcile_execution(
+    rates: DataFrame, deliveries: DataFrame, scores: DataFrame, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Compare completion rates, delivery attainments and attainment scores per ``keys`` and sigla.
 
     Rate and score must cover the same deliveries, and the score can never be below the rate. The
     due counts differ, legitimately, where a delivery falls due outside its own plan's dates.
@@ -32,10 +38,10 @@ def reconcile_execution(rates: DataFrame, deliveries: DataFrame, scores: DataFra
     parts = [
         rates.withColumnsRenamed(renamed),
         scores.withColumnRenamed("total_no_ciclo", "ciclo_i04"),
-        deliveries.select("unidade_sigla", F.lit(1).alias("linhas_i03")),
+        deliveries.select(*keys, "unidade_sigla", F.lit(1).alias("linhas_i03")),
     ]
     # Grouping, unlike joining, lets the null sigla match itself.
-    per_sigla = sum_by(stack(parts), ["unidade_sigla"], [*counts, rate, score])
+    per_sigla = sum_by(stack(parts), [*keys, "unidade_sigla"], [*counts, rate, score])
     return per_sigla.fillna(0, counts).withColumns(
         {
             "ciclo_confere": F.col("ciclo_i02") == F.col("ciclo_i04"),
@@ -50,9 +56,8 @@ def deliveries_without_target(tables: Tables, params: Params) -> DataFrame:
     target = F.col("meta_planejada")
     defect = first_match({"Meta negativa": target < 0, "Meta zero": target == 0}, "Meta ausente")
     ineligible = cycle_deliveries(tables, params).where(target.isNull() | (target <= 0))
-    return ineligible.select(
-        "id_entrega", "unidade_sigla", "nome_entrega", "meta_executada", defect.alias("motivo")
-    )
+    shown = "id_entrega", "unidade_sigla", "nome_entrega", "meta_executada", defect.alias("motivo")
+    return in_each_period(ineligible, params).select(*period_key(params), *shown)
 
 
 def shared_siglas(tables: Tables) -> DataFrame:

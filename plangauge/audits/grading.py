@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from plangauge.functions.grades import grade_value, json_unquote
 from plangauge.operators.joins import lookup, sum_by
+from plangauge.operators.periods import period_key
 from plangauge.operators.reshape import stack
 from plangauge.params import Params
 from plangauge.plans.deliveries import DELIVERY_PLAN
@@ -16,10 +17,9 @@ from plangauge.plans.evaluations import (
     TOTAL,
     graded_evaluations,
     pooled,
-    sum_over_work_plans,
+    sum_over_units,
 )
 from plangauge.plans.scope import UNIT
-from plangauge.plans.work import PLAN, plans_in_period
 from plangauge.sources.tables import Tables, undeleted
 
 _TYPE = "tipo_avaliacao_id"
@@ -73,19 +73,19 @@ def undecoded_grades(tables: Tables, params: Params) -> DataFrame:
     """The labels off the scale that make a unit's histogram fall short of its evaluation count."""
     off_scale = F.when(F.col("valor_nota").isNull(), F.col(GRADE_ROW))
     evaluations = graded_evaluations(tables, params).withColumn("id_nota", off_scale)
-    plans = plans_in_period(tables, params).select(PLAN, "unidade_id")
-    counts = sum_over_work_plans(evaluations, plans, tables, keys=["id_nota"])
+    counts = sum_over_units(evaluations, tables, params, keys=["id_nota"])
+    key = [*period_key(params), *UNIT]
     # The window holds at most one row per entry of the grade catalog.
-    unit_total = F.sum(TOTAL).over(Window.partitionBy(*UNIT))
+    unit_total = F.sum(TOTAL).over(Window.partitionBy(*key))
     per_label = pooled(counts, tables, params, [*UNIT, "id_nota"]).select(
-        *UNIT,
+        *key,
         "id_nota",
         F.col(TOTAL).alias("qtd_avaliacoes"),
         unit_total.alias("total_avaliacoes_pt"),
     )
     labels = tables.grade_rows.selectExpr("id AS id_nota", "nota")
     return lookup(per_label, labels, "id_nota", "inner", spread_by="unidade_sigla").select(
-        *UNIT, "id_nota", "nota", "qtd_avaliacoes", "total_avaliacoes_pt"
+        *key, "id_nota", "nota", "qtd_avaliacoes", "total_avaliacoes_pt"
     )
 
 

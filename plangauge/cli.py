@@ -16,7 +16,7 @@ from plangauge.analyses import queries as analyses
 from plangauge.audits import queries as audits
 from plangauge.functions.business_days import movable_holidays
 from plangauge.indicators import queries as indicators
-from plangauge.jobs import assignments, axes, history, quarantine, report, snapshot
+from plangauge.jobs import assignments, axes, comparison, history, quarantine, report, snapshot
 from plangauge.models import queries as models
 from plangauge.params import Params, Period, half_years, planning_cycles
 from plangauge.plans.scope import refuse_unit_filter
@@ -98,6 +98,10 @@ def _axis(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """export any variant, audit, analysis or model"""
+    if args.by:
+        periods = _SPLITS[args.by](Period(args.start, args.end))
+        tables, params = Tables.read(spark, args.data), _params(args, periods)
+        return comparison.export_by_period(args.name, tables, params, periods, args.output)
     query, params = _QUERIES[args.name], _params(args)
     accepted = _accepted_by(query, params=params, output=args.output)
     with temporary_stages(spark):
@@ -206,7 +210,7 @@ def _parser() -> argparse.ArgumentParser:
     computing = (_data_option, _period_options, _view_options)
     add(_report, *computing)
     add(_axis, *computing).add_argument("name", choices=_AXES)
-    add(_query, _data_option, _period_options).add_argument(
+    add(_query, _data_option, _period_options, _split_option).add_argument(
         "name", choices=_QUERIES, metavar="name", help=", ".join(_QUERIES)
     )
     add(_history, *computing)
@@ -224,9 +228,8 @@ def _parser() -> argparse.ArgumentParser:
         help="a further period, which may overlap the others; may be repeated",
     )
 
-    indicator = add(_indicator, *computing)
+    indicator = add(_indicator, *computing, _split_option)
     indicator.add_argument("name", help="a code such as i05, or a full name")
-    indicator.add_argument("--by", choices=_SPLITS, help="show parts of the period side by side")
     indicator.add_argument("--format", choices=FORMATS, default="csv")
 
     stream = add(_stream, *computing)
@@ -277,6 +280,10 @@ def _period_options(parser: argparse.ArgumentParser) -> None:
     option("--movable-holidays", action="store_true", help="Good Friday and Corpus Christi are off")
 
 
+def _split_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--by", choices=_SPLITS, help="show parts of the period side by side")
+
+
 def _view_options(parser: argparse.ArgumentParser) -> None:
     option = parser.add_argument
     option("--strict-deletes", action="store_true", help="drop soft-deleted rows of every table")

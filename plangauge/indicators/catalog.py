@@ -8,9 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plangauge.functions.periods import label_at
 from plangauge.indicators import evaluation, execution, hours, regime, workload
-from plangauge.operators.periods import POSITION, period_key, side_by_side
+from plangauge.operators.periods import POSITION, labelled, period_key, side_by_side
 from plangauge.params import Params, Period
 from plangauge.plans.deliveries import cycle_totals
 from plangauge.plans.evaluations import work_plan_grades
@@ -52,8 +51,7 @@ class Indicator:
         The tables are scanned and joined as often as for a single period.
         """
         rows = self.compute(tables, side_by_side(params, periods))
-        in_order = rows.orderBy(POSITION, *self._sort_keys())
-        return in_order.select(label_at(POSITION, periods).alias("periodo"), "*").drop(POSITION)
+        return labelled(rows.orderBy(POSITION, *self._sort_keys()), periods)
 
     def headlines(self, tables: Tables, params: Params) -> DataFrame:
         """Each row in the columns that all indicators share; null where this one has none."""

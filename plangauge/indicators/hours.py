@@ -15,6 +15,7 @@ from plangauge.plans.hours import (
     unit_capacity,
     unit_delivery_effort,
     unit_worked_plans,
+    worked_in_each_period,
     worked_plans,
 )
 from plangauge.plans.scope import UNIT, with_unit_figures
@@ -32,7 +33,8 @@ _SHARE_FIGURES = (
 def plan_hours(tables: Tables, params: Params) -> DataFrame:
     """Business days and hours of each work plan within the period."""
     plans = unit_worked_plans(tables, params) if params.siglas else worked_plans(tables, params)
-    return plans.select(
+    return worked_in_each_period(plans, params).select(
+        *period_key(params),
         PLAN,
         "unidade_id",
         "dias_uteis",
@@ -84,7 +86,8 @@ def hours_share_by_delivery(tables: Tables, params: Params) -> DataFrame:
     """``hours_share`` per delivery id, which keeps apart deliveries with equal or missing names."""
     effort = _with_delivery(unit_delivery_effort(tables, params, ["unidade_sigla"]), tables)
     shares = _with_capacity_share(effort, "id_entrega", tables, params)
-    return shares.select("unidade_sigla", "id_entrega", "nome_entrega", *_SHARE_FIGURES)
+    key = [*period_key(params), "unidade_sigla", "id_entrega"]
+    return shares.select(*key, "nome_entrega", *_SHARE_FIGURES)
 
 
 def _with_delivery(effort: DataFrame, tables: Tables) -> DataFrame:

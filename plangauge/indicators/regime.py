@@ -34,10 +34,7 @@ def regime_share(tables: Tables, params: Params) -> DataFrame:
     """
     key = period_key(params)
     plans = in_each_period(with_regime(staffed_plans(tables, params), tables), params)
-    counts = plans.groupBy(*key, "modalidade").agg(_people())
-    if key:
-        return counts.withColumn("proporcao_perc", _share_within(*key))
-    return _with_overall_share(counts)
+    return _with_overall_share(plans.groupBy(*key, "modalidade").agg(_people()), key)
 
 
 def regime_share_by_unit(tables: Tables, params: Params) -> DataFrame:
@@ -80,24 +77,26 @@ def latest_regime_share(tables: Tables, params: Params) -> DataFrame:
 
     Among plans that start at the same moment, the least id decides.
     """
+    key = period_key(params)
     age = F.lit("9999-12-31").cast("timestamp_ntz") - F.col("data_inicio")
     latest = (
-        staffed_plans(tables, params)
-        .groupBy("id_servidor")
+        in_each_period(staffed_plans(tables, params), params)
+        .groupBy(*key, "id_servidor")
         .agg(F.min(F.struct(age.alias("idade"), PLAN, "tipo_modalidade_id")).alias("plano"))
-        .select("plano.*")
+        .select(*key, "plano.*")
     )
-    counts = with_regime(latest, tables).groupBy("modalidade")
-    return _with_overall_share(counts.agg(F.count("*").alias("total_servidores")))
+    counts = with_regime(latest, tables).groupBy(*key, "modalidade")
+    return _with_overall_share(counts.agg(F.count("*").alias("total_servidores")), key)
 
 
 @whole_organisation
 def regime_share_of_headcount(tables: Tables, params: Params) -> DataFrame:
     """People per regime as a share of distinct people; regime changers lift the sum over 100."""
-    plans = with_regime(staffed_plans(tables, params), tables)
-    counts = plans.rollup("modalidade").agg(_people())
+    key = period_key(params)
+    plans = in_each_period(with_regime(staffed_plans(tables, params), tables), params)
+    counts = plans.groupingSets([[*key, "modalidade"], key], *key, "modalidade").agg(_people())
     return (
-        with_overall(counts, "total_distintos", F.max("total_servidores"))
+        _with_overall(counts, key, "total_distintos", F.max("total_servidores"))
         .where(F.col("modalidade").isNotNull())
         .withColumn("proporcao_perc", percentage("total_servidores", "total_distintos"))
     )
@@ -142,7 +141,14 @@ def _share_within(*key: str) -> Column:
     return percentage("total_servidores", F.sum("total_servidores").over(Window.partitionBy(*key)))
 
 
-def _with_overall_share(counts: DataFrame) -> DataFrame:
-    return with_overall(counts, "soma", F.sum("total_servidores")).select(
+def _with_overall(counts: DataFrame, key: Sequence[str], name: str, total: Column) -> DataFrame:
+    """Put a total over all regimes beside each; with a period ``key``, one for each period."""
+    if key:
+        return counts.withColumn(name, total.over(Window.partitionBy(*key)))
+    return with_overall(counts, name, total)
+
+
+def _with_overall_share(counts: DataFrame, key: Sequence[str]) -> DataFrame:
+    return _with_overall(counts, key, "soma", F.sum("total_servidores")).select(
         *counts.columns, percentage("total_servidores", "soma").alias("proporcao_perc")
     )

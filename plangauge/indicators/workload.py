@@ -36,9 +36,10 @@ def deliveries_per_person(tables: Tables, params: Params) -> DataFrame:
 
 def deliveries_per_person_with_unlinked(tables: Tables, params: Params) -> DataFrame:
     """The same, but people whose plans name no delivery show with 0 and lower the mean."""
-    loads = person_loads(unit_assignments(tables, params, keep_unlinked=True))
-    compared = against_unit_mean(loads, mean_loads(loads), tables, params)
-    return with_person_name(compared, tables).select("unidade_sigla", *_PERSON_FIGURES)
+    key = period_key(params)
+    loads = person_loads(unit_assignments(tables, params, keep_unlinked=True), key)
+    compared = against_unit_mean(loads, mean_loads(loads, key), tables, params)
+    return with_person_name(compared, tables).select(*key, "unidade_sigla", *_PERSON_FIGURES)
 
 
 def responsibility_size(tables: Tables, params: Params) -> DataFrame:

@@ -9,9 +9,8 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plangauge.functions.periods import label_at
 from plangauge.indicators.catalog import INDICATORS, REGIME_SHARE, Indicator, find_indicator
-from plangauge.operators.periods import POSITION, side_by_side
+from plangauge.operators.periods import POSITION, labelled, side_by_side
 from plangauge.operators.reshape import one_row, stack
 from plangauge.params import Params, Period
 from plangauge.plans.scope import UNIT, focused, for_all_units
@@ -62,8 +61,7 @@ def compare_periods(
     settings = side_by_side(params, periods)
     with _planned(INDICATORS, Indicator.headlines, tables, settings) as results:
         rows = stack(results.values()).orderBy("indicador", *UNIT, "item", POSITION)
-        labelled = rows.select(label_at(POSITION, periods).alias("periodo"), "*").drop(POSITION)
-        return export({BY_PERIOD: labelled}, settings, output).read(BY_PERIOD)
+        return export({BY_PERIOD: labelled(rows, periods)}, settings, output).read(BY_PERIOD)
 
 
 def answer_request(

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plangauge.functions.arithmetic import difference
+from plangauge.functions.periods import label_at
 from plangauge.params import Params, Period
 
 POSITION = "posicao_periodo"
@@ -24,7 +25,7 @@ POSITION = "posicao_periodo"
 
 @dataclass(frozen=True)
 class SideBySide(Params):
-    """Settings for the official indicators and their row sets; ``period`` spans the ``periods``."""
+    """Settings for the results that keep periods apart; ``period`` spans the ``periods``."""
 
     periods: tuple[Period, ...] = ()
 
@@ -78,3 +79,19 @@ def change_from_previous(figure: str, *key: str) -> Column:
     """A figure minus the same key's in the period just before; null if it has no row there."""
     just_before = Window.partitionBy(*key).orderBy(POSITION).rangeBetween(-1, -1)
     return difference(figure, F.first(figure).over(just_before))
+
+
+def labelled(rows: DataFrame, periods: Sequence[Period]) -> DataFrame:
+    """The rows with their period's label first, as ``periodo``, in place of its ``POSITION``."""
+    return rows.select(label_at(POSITION, periods).alias("periodo"), "*").drop(POSITION)
+
+
+def unbroken_runs(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Each key's runs of consecutive periods, with their ``first`` and ``last`` position.
+
+    A key has at most one row per period, so no window holds more rows than there are periods.
+    """
+    skipped = F.col(POSITION) - F.row_number().over(Window.partitionBy(*key).orderBy(POSITION))
+    runs = rows.withColumn("_skipped", skipped).groupBy(*key, "_skipped")
+    ends = F.min(POSITION).alias("first"), F.max(POSITION).alias("last")
+    return runs.agg(*ends, *aggregates).drop("_skipped")

@@ -78,10 +78,17 @@ def sum_over_work_plans(
     return sum_by(rows, [name for name in rows.columns if name not in HISTOGRAM], HISTOGRAM)
 
 
+def sum_over_units(
+    evaluations: DataFrame, tables: Tables, params: Params, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Histograms per ``keys`` of the evaluations and ``unidade_id`` of the period's work plans."""
+    at_plans = _at_work_plans(evaluations, plans_in_period(tables, params), tables, keys)
+    return _per_unit(at_plans, params, keys)
+
+
 def work_plan_grades(tables: Tables, params: Params) -> DataFrame:
     """The histogram of the period's work plans per ``unidade_id``, null included."""
-    plans = plans_in_period(tables, params)
-    return _per_unit(_at_work_plans(graded_evaluations(tables, params), plans, tables), params)
+    return sum_over_units(graded_evaluations(tables, params), tables, params)
 
 
 def delivery_plan_grades(tables: Tables, params: Params) -> DataFrame:
@@ -114,5 +121,6 @@ def _at_work_plans(
     return roll_up(rows, plans, PLAN, HISTOGRAM)
 
 
-def _per_unit(at_plans: DataFrame, params: Params) -> DataFrame:
-    return sum_by(in_each_period(at_plans, params), [*period_key(params), "unidade_id"], HISTOGRAM)
+def _per_unit(at_plans: DataFrame, params: Params, keys: Sequence[str] = ()) -> DataFrame:
+    key = [*period_key(params), "unidade_id", *keys]
+    return sum_by(in_each_period(at_plans, params), key, HISTOGRAM)

@@ -52,6 +52,21 @@ def unit_worked_plans(tables: Tables, params: Params) -> DataFrame:
     return by_unit(worked_plans(tables, params), tables, params)
 
 
+def worked_in_each_period(rows: DataFrame, params: Params) -> DataFrame:
+    """Rows of worked plans, once per period that they have ``dias_uteis`` in.
+
+    A period is a range of the span's numbered business days, just as a plan is.
+    """
+    if not period_key(params):
+        return rows
+    calendar = calendar_of(params)
+    first = of_own_period(params, lambda period: calendar.numbers_in(period).start, "int")
+    limit = of_own_period(params, lambda period: calendar.numbers_in(period).stop, "int")
+    days = F.least("dia_limite", limit) - F.greatest("dia_inicial", first)
+    in_periods = in_each_period(rows, params).withColumn("dias_uteis", days.cast("long"))
+    return in_periods.where("dias_uteis > 0")
+
+
 def link_effort(plans: DataFrame, tables: Tables, keep_unlinked: bool = False) -> DataFrame:
     """``with_links`` of the given worked plans, each link with its ``esforco``."""
     return with_links(plans, tables, keep_unlinked).withColumn("esforco", _effort())
@@ -65,7 +80,7 @@ def with_daily_effort(plans: DataFrame, tables: Tables) -> DataFrame:
 
 def unit_delivery_effort(tables: Tables, params: Params, unit: Sequence[str] = UNIT) -> DataFrame:
     """``esforco`` per delivery and unit of the work plan, by default told by sigla and name."""
-    links = _worked_in_each_period(with_links(unit_worked_plans(tables, params), tables), params)
+    links = worked_in_each_period(with_links(unit_worked_plans(tables, params), tables), params)
     per_delivery = links.groupBy(*period_key(params), *unit, "id_entrega")
     return per_delivery.agg(F.sum(_effort()).alias("esforco"))
 
@@ -85,7 +100,7 @@ def effort_per_delivery(plans: DataFrame, tables: Tables) -> DataFrame:
 def unit_capacity(tables: Tables, params: Params) -> DataFrame:
     """``horas_disponiveis`` per sigla: the hours of all its plans, linked to deliveries or not."""
     available = F.sum("dias_uteis") * params.hours_per_day
-    plans = _worked_in_each_period(unit_worked_plans(tables, params), params)
+    plans = worked_in_each_period(unit_worked_plans(tables, params), params)
     per_sigla = plans.groupBy(*period_key(params), "unidade_sigla")
     return per_sigla.agg(available.alias("horas_disponiveis"))
 
@@ -126,21 +141,6 @@ def _effort() -> Column:
     return F.col("dias_uteis") * daily_effort()
 
 
-def _worked_in_each_period(rows: DataFrame, params: Params) -> DataFrame:
-    """Rows of worked plans, once per period that they have ``dias_uteis`` in.
-
-    A period is a range of the span's numbered business days, just as a plan is.
-    """
-    if not period_key(params):
-        return rows
-    calendar = calendar_of(params)
-    first = of_own_period(params, lambda period: calendar.numbers_in(period).start, "int")
-    limit = of_own_period(params, lambda period: calendar.numbers_in(period).stop, "int")
-    days = F.least("dia_limite", limit) - F.greatest("dia_inicial", first)
-    in_periods = in_each_period(rows, params).withColumn("dias_uteis", days.cast("long"))
-    return in_periods.where("dias_uteis > 0")
-
-
 def _with_business_days(plans: DataFrame, params: Params) -> DataFrame:
     calendar = calendar_of(params)
     bounds = {

@@ -54,6 +54,14 @@ def test_queries_with_and_without_settings_share_an_output(run):
     assert exports.names == ["coverage_alerts", "i02_completion_rate", "link_quality"]
 
 
+def test_a_query_is_split_by_period(run):
+    exports = run("query", "capacity_balance", *YEAR, "--by", "cycle", "--sigla", "CENTRAL")
+    rows = exports.read("capacity_balance_by_period").collect()
+    assert sorted(row[:2] for row in rows) == [(f"2025-Q{n}", "CENTRAL") for n in (1, 2, 3)]
+    year = run("query", "capacity_balance", *YEAR, "--sigla", "CENTRAL").read("capacity_balance")
+    assert sum(row.horas_disponiveis for row in rows) == year.first().horas_disponiveis
+
+
 def test_history_records_the_cycles_that_the_period_touches(run):
     stored = run("history", "--start", "2025-04-30", "--end", "2025-05-01")
     assert [name[-7:] for name in stored.names] == ["2025-Q1", "2025-Q2"]
@@ -85,6 +93,7 @@ def test_a_stream_catches_up_and_stops(run):
         (("indicator", "i99", *YEAR), "unknown indicator"),
         (("indicator", "i02", "--start", "2025-02-01", "--end", "2025-01-01"), "before it starts"),
         (("axis", "regime", *YEAR, "--strict-deletes", "--include-deleted"), "exclude each other"),
+        (("query", "unit_paths", *YEAR, "--by", "month"), "cannot be split by period"),
         (("report", *YEAR), "table unidades is missing"),
     ],
 )

@@ -12,6 +12,7 @@ import pytest
 
 from plangauge import Params, Period, Tables
 from plangauge.indicators.catalog import INDICATORS
+from plangauge.jobs.comparison import ROW_KEYS, by_period
 from plangauge.jobs.report import BY_PERIOD, compare_periods
 from plangauge.operators.periods import side_by_side
 from plangauge.params import STANDARD
@@ -25,18 +26,22 @@ UNRULY_PERIODS = (
     Period(date(2025, 2, 15), date(2025, 2, 16), "weekend"),
     Period(date(2024, 7, 1), date(2025, 2, 15), "winter"),
 )
+UNUSUAL = Params(Period.year(2030), True, Decimal("7.5"), (date(2025, 4, 18), date(2024, 7, 9)))
+DAYS = [Period(day, day) for day in (date(2025, 1, 1) + timedelta(days=n) for n in range(365))]
 
 
-def test_each_period_equals_a_run_of_its_own(cluster_like, spark, odd_dir):
-    params = Params(Period.year(2030), True, Decimal("7.5"), (date(2025, 4, 18), date(2024, 7, 9)))
+def steps(rows):
+    return Counter(re.findall("FileScan|Join|Union|Broadcast|Cartesian", plan_of(rows)))
+
 
+def test_each_period_equals_a_run_of_its_own(cluster_like, spark, odd_dir):
     def compare(indicator):
-        together = indicator.by_period(Tables.read(cluster_like, odd_dir), params, UNRULY_PERIODS)
+        together = indicator.by_period(Tables.read(cluster_like, odd_dir), UNUSUAL, UNRULY_PERIODS)
         tables = Tables.read(spark, odd_dir)
         apart = [
             (period.label, *row)
             for period in UNRULY_PERIODS
-            for row in indicator.ordered(tables, replace(params, period=period)).collect()
+            for row in indicator.ordered(tables, replace(UNUSUAL, period=period)).collect()
         ]
         assert apart and together.collect() == apart, indicator.name
 
@@ -46,15 +51,36 @@ def test_each_period_equals_a_run_of_its_own(cluster_like, spark, odd_dir):
 
 @pytest.mark.parametrize("indicator", INDICATORS, ids=lambda each: each.name)
 def test_scans_and_joins_do_not_grow_with_the_periods(cluster_like, small_dir, indicator):
-    def steps(rows):
-        return Counter(re.findall("FileScan|Join|Union|Broadcast|Cartesian", plan_of(rows)))
-
     tables = Tables.read(cluster_like, small_dir)
-    days = (date(2025, 1, 1) + timedelta(days=number) for number in range(365))
-    daily = indicator.by_period(tables, STANDARD, [Period(day, day) for day in days])
+    daily = indicator.by_period(tables, STANDARD, DAYS)
     assert steps(daily) == steps(indicator.ordered(tables, STANDARD))
 
 
+def test_variants_audits_and_readings_equal_their_own_runs_too(cluster_like, spark, odd_dir):
+    def compare(compute):
+        name, tables = compute.__name__, Tables.read(spark, odd_dir)
+        together = by_period(name, Tables.read(cluster_like, odd_dir), UNUSUAL, UNRULY_PERIODS)
+        rows = together.collect()
+        apart = [
+            (period.label, *row)
+            for period in UNRULY_PERIODS
+            for row in compute(tables, replace(UNUSUAL, period=period)).collect()
+        ]
+        assert apart and Counter(map(tuple, rows)) == Counter(apart), name
+        keys = {tuple(row[column] for column in ("periodo", *ROW_KEYS[compute])) for row in rows}
+        assert len(keys) == len(rows), name
+
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(compare, ROW_KEYS))
+
+
+@pytest.mark.parametrize("compute", ROW_KEYS, ids=lambda each: each.__name__)
+def test_neither_do_their_scans_and_joins_grow(cluster_like, small_dir, compute):
+    tables = Tables.read(cluster_like, small_dir)
+    daily = by_period(compute.__name__, tables, STANDARD, DAYS)
+    assert steps(daily) == steps(compute(tables, STANDARD))
+
+
 def test_two_months_worked_by_hand(tables_of, spark, tmp_path):
     def plan(name, first, last, **columns):
         return {"id": name, "unidade_id": "u", "data_inicio": first, "data_fim": last, **columns}
