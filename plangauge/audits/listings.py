@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from plangauge.functions.bands import first_match
 from plangauge.functions.text import delivery_name
 from plangauge.operators.joins import lookup
+from plangauge.operators.reshape import stack
 from plangauge.plans.scope import UNIT, unit_names
 from plangauge.sources.tables import Tables, undeleted
 
+# Each catalog of names, with the table and column that refer to it.
+_CATALOG_USERS = {
+    "tipos_modalidades": ("planos_trabalhos", "tipo_modalidade_id"),
+    "tipos_avaliacoes": ("avaliacoes", "tipo_avaliacao_id"),
+}
+
 
 def regime_catalog(tables: Tables) -> DataFrame:
     """The regimes as this installation names them, deleted ones included."""
@@ -21,6 +29,37 @@ def evaluation_types(tables: Tables) -> DataFrame:
     return undeleted(tables.evaluation_types).select("id", "nome", "descricao")
 
 
+def catalog_usage(tables: Tables) -> DataFrame:
+    """Every regime and evaluation type, with how many undeleted rows use it, and since when.
+
+    The first and last use are days on which such a row was entered. ``total_homonimos`` counts the
+    other entries with exactly the same name, or likewise none, which the results merge with it.
+    """
+    used, deleted = F.col("total_usos") > 0, F.isnotnull("deleted_at")
+    states = {"Excluido em uso": deleted & used, "Excluido": deleted, "Em uso": used}
+
+    def entries(catalog: str, table: str, reference: str) -> DataFrame:
+        uses = undeleted(tables[table]).groupBy(F.col(reference).alias("id"))
+        counts = uses.agg(
+            F.count("*").alias("total_usos"),
+            F.min("created_at").cast("date").alias("primeiro_uso"),
+            F.max("created_at").cast("date").alias("ultimo_uso"),
+        )
+        rows = tables[catalog].join(counts, "id", "left").fillna(0, "total_usos")
+        return rows.select(
+            F.lit(catalog).alias("catalogo"),
+            "id",
+            "nome",
+            "total_usos",
+            "primeiro_uso",
+            "ultimo_uso",
+            (F.count("*").over(Window.partitionBy("nome")) - 1).alias("total_homonimos"),
+            first_match(states, "Sem uso").alias("situacao"),
+        )
+
+    return stack(entries(catalog, *user) for catalog, user in _CATALOG_USERS.items())
+
+
 def delivery_sample(tables: Tables, size: int = 200) -> DataFrame:
     """The deliveries with the least ids and the name each resolves to; always the same ones."""
     first = tables.deliveries.select("id", "descricao", "descricao_entrega").orderBy("id")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plangauge.audits import (
     allocation,
+    causes,
     completeness,
     consistency,
     follow_up,
@@ -185,3 +186,30 @@ def progress_reconciliation(
 def work_plan_gaps(spark: SparkSession, data_dir: str, params: Params = STANDARD) -> DataFrame:
     """The stretches in which a person has no work plan."""
     return follow_up.work_plan_gaps(Tables.read(spark, data_dir), params)
+
+
+def catalog_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every regime and evaluation type, with how much it is used."""
+    return listings.catalog_usage(Tables.read(spark, data_dir))
+
+
+def allocation_causes(spark: SparkSession, data_dir: str, params: Params = STANDARD) -> DataFrame:
+    """How much of each unit's allocated hours comes from deleted, repeated or excessive links."""
+    return causes.allocation_causes(Tables.read(spark, data_dir), params)
+
+
+def merged_delivery_names(
+    spark: SparkSession, data_dir: str, params: Params = STANDARD
+) -> DataFrame:
+    """The delivery names whose share of capacity merges several deliveries, and why."""
+    return causes.merged_delivery_names(Tables.read(spark, data_dir), params)
+
+
+def deadline_mismatches(spark: SparkSession, data_dir: str, params: Params = STANDARD) -> DataFrame:
+    """The deliveries whose deadline and plan disagree on whether they belong to the period."""
+    return causes.deadline_mismatches(Tables.read(spark, data_dir), params)
+
+
+def status_sensitivity(spark: SparkSession, data_dir: str, params: Params = STANDARD) -> DataFrame:
+    """How many of each unit's due deliveries would change status under other thresholds."""
+    return causes.status_sensitivity(Tables.read(spark, data_dir), params)

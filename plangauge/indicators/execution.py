@@ -21,6 +21,9 @@ PERFORMANCE_GROUPS = {
 }
 LOWEST_GROUP = "D - Baixo desempenho"
 
+# The attainment from which an unmet delivery officially counts as partly met.
+PARTIAL_FROM = 70
+
 
 def completion_rate(tables: Tables, params: Params) -> DataFrame:
     """The share of each sigla's eligible deliveries that reached their target.
@@ -65,7 +68,9 @@ def weighted_attainment(tables: Tables, params: Params) -> DataFrame:
     )
 
 
-def delivery_attainment(tables: Tables, params: Params, partial_from: float = 70) -> DataFrame:
+def delivery_attainment(
+    tables: Tables, params: Params, partial_from: float = PARTIAL_FROM
+) -> DataFrame:
     """Attainment and status of every eligible delivery that falls due in the period."""
     return due_deliveries(tables, params).select(
         *period_key(params),

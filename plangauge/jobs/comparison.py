@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from plangauge.analyses import execution as execution_readings
 from plangauge.analyses import grading as grade_readings
 from plangauge.analyses import ownership, panel
-from plangauge.audits import allocation, consistency
+from plangauge.audits import allocation, causes, consistency
 from plangauge.audits import grading as grade_audits
 from plangauge.indicators import evaluation, execution, hours, regime, workload
 from plangauge.indicators.catalog import INDICATORS
@@ -34,6 +34,9 @@ ROW_KEYS: dict[Callable[[Tables, Params], DataFrame], tuple[str, ...]] = {
     hours.hours_share_by_delivery: (_SIGLA, "id_entrega"),
     evaluation.one_sided_units: (_SIGLA, "unidade_id"),
     allocation.capacity_balance: (_SIGLA,),
+    causes.allocation_causes: (_SIGLA,),
+    causes.merged_delivery_names: (_SIGLA, "nome_entrega"),
+    causes.status_sensitivity: (_SIGLA, "limiar"),
     consistency.execution_consistency: (_SIGLA,),
     consistency.deliveries_without_target: (_SIGLA, "id_entrega"),
     grade_audits.undecoded_grades: (*UNIT, "id_nota"),

@@ -54,10 +54,10 @@ def with_person_name(rows: DataFrame, tables: Tables) -> DataFrame:
     return rows.join(people, "id_servidor", "left").fillna(NOT_INFORMED, "nome_servidor")
 
 
-def delivery_links(tables: Tables) -> DataFrame:
-    """The links that name a delivery."""
+def delivery_links(tables: Tables, *others: str) -> DataFrame:
+    """The links that name a delivery, with any other expressions over their stored columns."""
     links = tables.links.selectExpr(
-        PLAN, "plano_entrega_entrega_id AS id_entrega", "forca_trabalho"
+        PLAN, "plano_entrega_entrega_id AS id_entrega", "forca_trabalho", *others
     )
     return links.where("id_entrega IS NOT NULL")
 
