@@ -9,7 +9,8 @@ A template is wording in the markup of the SPDX licence list:
 
 All other wording is mandatory and must match word for word. A word is a run of ASCII letters,
 digits and characters beyond ASCII, with A to Z lower-cased, so layout, comment marks and ASCII
-punctuation never matter.
+punctuation never matter. Neither does typesetting: before matching, words are cut further at curly
+quotes, dashes, bullets, non-breaking spaces and other such marks beyond ASCII.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from plangauge.llm.documents import Words, recoded
 MAX_FREE_WORDS = 30
 
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
+# Unicode punctuation, symbols, spaces and invisible format characters.
+_TYPOGRAPHY = r"[\p{P}\p{S}\p{Z}\p{Cf}]"
 _TAG = re.compile(r"<<(beginOptional|endOptional|var)\b(.*?)>>", re.DOTALL)
 _PATTERN = re.compile(r'match="(.*?)"(?:;|$)', re.DOTALL)
 _PLAIN_PHRASES = re.compile(r"[\w\s|,-]+")
@@ -44,6 +47,38 @@ def license_words(texts: pa.Array) -> Words:
     return Words.of(recoded(texts, _SEPARATORS, b" "))
 
 
+@dataclass(frozen=True)
+class Wording:
+    """What the automaton reads: the written words, cut at typographic marks and rid of them.
+
+    Attributes:
+        places: for each of the ``words``, the place of the written word that it was cut from.
+        marked: the places of the written words that have a mark, in order.
+    """
+
+    words: Words
+    places: np.ndarray
+    marked: np.ndarray
+
+    @classmethod
+    def of(cls, written: Words) -> Wording:
+        """Cut each distinct word once. A word made of marks alone leaves nothing."""
+        spaced = pc.replace_substring_regex(written.distinct, _TYPOGRAPHY, " ")
+        has_mark = pc.not_equal(spaced, written.distinct).to_numpy(zero_copy_only=False)
+        parts = Words.of(spaced)
+        counts = parts.lengths[written.codes]
+        codes = parts.codes[ranges(bounds_of(parts.lengths)[written.codes], counts)]
+        lengths = np.diff(bounds_of(counts)[bounds_of(written.lengths)])
+        places = np.repeat(np.arange(len(counts)), counts)
+        marked = np.flatnonzero(has_mark[written.codes])
+        return cls(Words(parts.distinct, codes, lengths), places, marked)
+
+    def as_written(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Where stretches start and end among the written words, and whether they have no mark."""
+        starts, ends = self.places[starts], self.places[ends - 1] + 1
+        return starts, ends, self.marked.searchsorted(starts) == self.marked.searchsorted(ends)
+
+
 @dataclass(frozen=True)
 class Automaton:
     """The edges of all templates from one start state.
@@ -139,7 +174,7 @@ class _Builder:
         return reached
 
     def _wording(self, ends: set[int], text: str) -> set[int]:
-        words = license_words(pa.array([text]))
+        words = Wording.of(license_words(pa.array([text]))).words
         spelled = words.distinct.take(words.codes).to_pylist()
         symbols = (self.symbols.setdefault(word, len(self.symbols) + 2) for word in spelled)
         return self._chain(ends, symbols)

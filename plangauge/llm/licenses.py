@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from plangauge.llm.arrays import bounds_of, run_heads
 from plangauge.llm.bloom import with_findings
 from plangauge.llm.documents import map_batches, texts_of, whole_row
-from plangauge.llm.license_automaton import MAX_FREE_WORDS, Automaton, license_words
+from plangauge.llm.license_automaton import MAX_FREE_WORDS, Automaton, Wording, license_words
 from plangauge.llm.license_templates import TEMPLATES, Template
 from plangauge.runtime.workspace import materialize
 
 _SCANNED = (
     "doc_id long, n_words long, "
-    "matches array<struct<start: long, end: long, label: string, kind: string>>"
+    "matches array<struct<start: long, end: long, label: string, kind: string, verbatim: boolean>>"
 )
 
 
@@ -36,7 +36,8 @@ def scan_licenses(
     A match has the ``start`` (from 0) and ``end`` (excluded) of its words, and its template's
     ``label`` and ``kind``. Matches are in that order and may overlap, but of one template's matches
     with the same start, or else the same end, only the longest is given. The score is the share of
-    the words that lie in a match: near 1 for a bare licence, near 0 for a footer.
+    the words that lie in a match: near 1 for a bare licence, near 0 for a footer. A match is
+    ``verbatim`` unless typographic marks had to be passed over, as in a typeset copy.
 
     A null or wordless text has no match and scores 0. Repeated rows and null ids get a result each,
     and an empty table gives none.
@@ -47,12 +48,20 @@ def scan_licenses(
 
     def scan(batch: pa.RecordBatch) -> dict:
         words = license_words(batch["text"])
-        numbers, starts, ends = _longest(automaton.search(words)).T
+        wording = Wording.of(words)
+        numbers, *stretches = _longest(automaton.search(wording.words)).T
+        starts, ends, verbatim = wording.as_written(*stretches)
         bounds = bounds_of(words.lengths)
         of_row = np.searchsorted(starts, bounds).astype(np.int32)
         origins = np.repeat(bounds[:-1], np.diff(of_row))
-        fields = starts - origins, ends - origins, labels.take(numbers), kinds.take(numbers)
-        matches = pa.StructArray.from_arrays(fields, ["start", "end", "label", "kind"])
+        fields = {
+            "start": starts - origins,
+            "end": ends - origins,
+            "label": labels.take(numbers),
+            "kind": kinds.take(numbers),
+            "verbatim": verbatim,
+        }
+        matches = pa.record_batch(fields).to_struct_array()
         return {
             "doc_id": batch["doc_id"],
             "n_words": words.lengths,

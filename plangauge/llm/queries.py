@@ -116,9 +116,9 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's licences; the ``base`` columns count and place just the plain mentions."""
+    """Each document's licences; the ``base`` columns count and place the verbatim mentions."""
     scanned = licenses.scan_licenses(read_table(spark, data_dir, "documents"))
-    mentions = F.filter("matches", lambda match: match["kind"] == MENTION)
+    mentions = F.filter("matches", lambda match: (match["kind"] == MENTION) & match["verbatim"])
     return scanned.withColumn("base", mentions).select(
         "doc_id",
         "n_words",

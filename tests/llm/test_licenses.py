@@ -86,10 +86,27 @@ def test_regions_may_vary_but_mandatory_wording_may_not(spark):
     scanned = scan_licenses(table(spark, enumerate(LABELLED)).coalesce(1))
     rows = sorted(scanned.collect())
     assert [row.labels for row in rows] == list(LABELLED.values())
-    assert rows[0][1:] == (42, [(0, 42, "isc", "grant")], ["isc"], 1)
+    assert rows[0][1:] == (42, [(0, 42, "isc", "grant", True)], ["isc"], 1)
     assert "Exchange" not in plan_of(scanned)
 
 
+def test_typeset_copies_match_at_the_places_of_their_written_words(spark):
+    typeset = BSD.format("").replace("*", "•").replace('"AS IS"', "“AS IS”")
+    expected = {
+        "— • —": [],
+        typeset: [(0, 81, "bsd-2-clause", "grant", False)],
+        "See • «CC\u00a0BY\u2011NC» or CC BY-NC": [
+            (2, 3, "cc-by-nc", "mention", False),
+            (4, 7, "cc-by-nc", "mention", True),
+        ],
+        "© All rights reserved —": [(1, 4, "all-rights-reserved", "notice", True)],
+        "All rights —": [],
+        "— reserved, all rights réserved": [],
+    }
+    rows = sorted(scan_licenses(table(spark, enumerate(expected)).coalesce(1)).collect())
+    assert [row.matches for row in rows] == list(expected.values())
+
+
 def test_odd_rows_and_a_notice_at_the_end_of_a_long_text(cluster_like):
     notice = f"{prose(1, 59_994)} Copyright 2031 Ada. ALL RIGHTS RESERVED"
     rows = [*odd_rows(0), (20, notice), (21, "copyright under " * 60_000)]
@@ -118,6 +135,8 @@ def test_no_documents_no_templates_or_an_unknown_label(spark):
 def test_query_counts_and_places_every_mention(spark, medium_dir, tmp_path):
     given = queries.read_table(spark, medium_dir, "documents").select("doc_id", "text").collect()
     texts = dict(given) | {-1: None, -2: "cc_by_nc CC-BY-NC\x00under the\nMIT license `cc by nc`"}
+    draw, parts = random.Random(2), ["cc by nc", "cc", "by nc", " ", " ", "“", "—", "\u00a0", "é"]
+    texts |= {-number: "".join(draw.choices(parts, k=12)) for number in range(3, 400)}
     table(spark, texts.items()).write.parquet(f"{tmp_path}/documents.parquet")
     rows = queries.license_labels(spark, str(tmp_path)).collect()
     assert len(rows) == len(texts) and any("gpl-3" in row.labels for row in rows)
