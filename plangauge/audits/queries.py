@@ -13,7 +13,9 @@ from plangauge.audits import (
     grading,
     listings,
     references,
+    timeliness,
 )
+from plangauge.operators.periods import labelled, side_by_side
 from plangauge.params import STANDARD, Params
 from plangauge.sources.schemas import SNAPSHOT_TABLES
 from plangauge.sources.tables import Tables
@@ -213,3 +215,10 @@ def deadline_mismatches(spark: SparkSession, data_dir: str, params: Params = STA
 def status_sensitivity(spark: SparkSession, data_dir: str, params: Params = STANDARD) -> DataFrame:
     """How many of each unit's due deliveries would change status under other thresholds."""
     return causes.status_sensitivity(Tables.read(spark, data_dir), params)
+
+
+def entry_delays(spark: SparkSession, data_dir: str, params: Params = STANDARD) -> DataFrame:
+    """How late each unit entered each month's records, and the wait until nearly all were in."""
+    months = params.period.months()
+    delays = timeliness.entry_delays(Tables.read(spark, data_dir), side_by_side(params, months))
+    return labelled(delays, months)

@@ -16,7 +16,16 @@ from plangauge.analyses import queries as analyses
 from plangauge.audits import queries as audits
 from plangauge.functions.business_days import movable_holidays
 from plangauge.indicators import queries as indicators
-from plangauge.jobs import assignments, axes, comparison, history, quarantine, report, snapshot
+from plangauge.jobs import (
+    assignments,
+    axes,
+    comparison,
+    history,
+    ledger,
+    quarantine,
+    report,
+    snapshot,
+)
 from plangauge.models import queries as models
 from plangauge.params import Params, Period, half_years, planning_cycles
 from plangauge.plans.scope import refuse_unit_filter
@@ -82,6 +91,14 @@ def _compare(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return report.compare_periods(tables, _params(args, periods), periods, args.output)
 
 
+def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """store all indicators for the parts of a period as an edition, and show what it revised"""
+    periods = _SPLITS[args.by](Period(args.start, args.end))
+    store, tables = Store(spark, args.output), _tables(spark, args, check=report.REPORT_TABLES)
+    changes = ledger.publish_edition(store, tables, _params(args, periods), periods)
+    return ledger.revision_summary(changes).orderBy("periodo", "indicador")
+
+
 def _indicator(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """export one indicator for a period and, optionally, some units"""
     periods = _SPLITS[args.by](Period(args.start, args.end)) if args.by else ()
@@ -167,6 +184,8 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _tables(spark: SparkSession, args: argparse.Namespace, check: Sequence[str] = ()) -> Tables:
     tables = Tables.read(spark, args.data, check)
+    if args.as_known_on:
+        tables = tables.as_known_on(args.as_known_on)
     if args.released:
         tables = quarantine.only_released(tables, Store(spark, args.released))
     if args.strict_deletes:
@@ -214,6 +233,7 @@ def _parser() -> argparse.ArgumentParser:
         "name", choices=_QUERIES, metavar="name", help=", ".join(_QUERIES)
     )
     add(_history, *computing)
+    add(_publish, *computing).add_argument("--by", choices=_SPLITS, default="month")
     add(_quarantine, _data_option)
     add(_assignments, _data_option)
 
@@ -288,4 +308,5 @@ def _view_options(parser: argparse.ArgumentParser) -> None:
     option = parser.add_argument
     option("--strict-deletes", action="store_true", help="drop soft-deleted rows of every table")
     option("--ignore-spelling", action="store_true", help="merge variants of siglas and regimes")
+    option("--as-known-on", type=date.fromisoformat, help="undo later entries and deletions")
     option("--released", metavar="STORE", help="use only the rows that a quarantine run released")

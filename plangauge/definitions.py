@@ -2,7 +2,8 @@
 
 Each package keeps them in its ``sql`` folder, one file per query, in DuckDB's dialect. They say
 what a query returns in the most direct way, however slow, and the tests hold the Spark code to
-them. A line ``-- uses: a, b`` makes other definitions available as tables.
+them. A line ``-- uses: a, b`` makes other definitions available as tables. A line
+``-- includes: a`` stands for that whole definition, which then reads the tables defined around it.
 """
 
 from __future__ import annotations
@@ -13,12 +14,12 @@ from functools import cache
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_INCLUDES = re.compile(r"^-- includes: (\w+)$", re.MULTILINE)
 
 
 def definition_of(query: Callable) -> str | None:
     """One self-contained SQL statement for a query; ``None`` if SQL cannot state its result."""
-    name = query.__name__
-    return with_definitions(f"SELECT * FROM {name}", [name]) if name in _files() else None
+    return _whole(query.__name__) if query.__name__ in _files() else None
 
 
 def with_definitions(statement: str, names: Iterable[str]) -> str:
@@ -30,6 +31,10 @@ def with_definitions(statement: str, names: Iterable[str]) -> str:
     return f"WITH {tables}\n{statement}"
 
 
+def _whole(name: str) -> str:
+    return with_definitions(f"SELECT * FROM {name}", [name])
+
+
 @cache
 def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
@@ -42,4 +47,4 @@ def _add_in_order(name: str, found: dict[str, str]) -> None:
         for names in _USES.findall(sql):
             for used in names.split(", "):
                 _add_in_order(used, found)
-        found[name] = sql
+        found[name] = _INCLUDES.sub(lambda line: _whole(line[1]), sql)

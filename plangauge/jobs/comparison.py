@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from plangauge.analyses import execution as execution_readings
 from plangauge.analyses import grading as grade_readings
 from plangauge.analyses import ownership, panel
-from plangauge.audits import allocation, causes, consistency
+from plangauge.audits import allocation, causes, consistency, timeliness
 from plangauge.audits import grading as grade_audits
 from plangauge.indicators import evaluation, execution, hours, regime, workload
 from plangauge.indicators.catalog import INDICATORS
@@ -39,6 +39,7 @@ ROW_KEYS: dict[Callable[[Tables, Params], DataFrame], tuple[str, ...]] = {
     causes.status_sensitivity: (_SIGLA, "limiar"),
     consistency.execution_consistency: (_SIGLA,),
     consistency.deliveries_without_target: (_SIGLA, "id_entrega"),
+    timeliness.entry_delays: (_SIGLA, "tabela"),
     grade_audits.undecoded_grades: (*UNIT, "id_nota"),
     execution_readings.execution_diagnosis: (_SIGLA,),
     execution_readings.coverage_alerts: (_SIGLA,),

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plangauge.jobs import assignments, axes, history, quarantine, report, snapshot
+from plangauge.jobs import assignments, axes, history, ledger, quarantine, report, snapshot
 from plangauge.params import STANDARD, TWO_YEARS, Params, Period, planning_cycles
 from plangauge.runtime.workspace import new_folder
 from plangauge.sources.store import Store
@@ -44,6 +44,20 @@ def compare_periods(
     return report.compare_periods(tables, params, periods, output)
 
 
+def indicator_revisions(
+    spark: SparkSession, data_dir: str, params: Params = STANDARD, output: str | None = None
+) -> DataFrame:
+    """How late entries and deletions have revised each month's figures since the period ended.
+
+    Two editions are stored: the figures as known on the period's last day, and as they are now.
+    """
+    store = Store(spark, output or new_folder(spark, "ledger"))
+    tables = Tables.read(spark, data_dir, check=report.REPORT_TABLES)
+    months = params.period.months()
+    ledger.publish_edition(store, tables.as_known_on(params.period.end), params, months)
+    return ledger.publish_edition(store, tables, params, months)
+
+
 def answer_request(
     spark: SparkSession,
     data_dir: str,

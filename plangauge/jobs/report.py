@@ -59,11 +59,18 @@ def compare_periods(
     The periods of one item follow each other in the order given.
     """
     settings = side_by_side(params, periods)
-    with _planned(INDICATORS, Indicator.headlines, tables, settings) as results:
-        rows = stack(results.values()).orderBy("indicador", *UNIT, "item", POSITION)
+    with all_headlines(tables, settings) as headlines:
+        rows = headlines.orderBy("indicador", *UNIT, "item", POSITION)
         return export({BY_PERIOD: labelled(rows, periods)}, settings, output).read(BY_PERIOD)
 
 
+@contextmanager
+def all_headlines(tables: Tables, params: Params) -> Iterator[DataFrame]:
+    """The ``headlines`` of all indicators as one table, to be written within the block."""
+    with _planned(INDICATORS, Indicator.headlines, tables, params) as results:
+        yield stack(results.values())
+
+
 def answer_request(
     tables: Tables,
     params: Params,

@@ -75,6 +75,13 @@ def of_own_period(params: Params, value: Callable[[Period], object], kind: str)
     return F.get(F.split(listed, ",").cast(f"array<{kind}>"), POSITION)
 
 
+def last_day(params: Params) -> Column:
+    """The last day of the row's period, which under plain settings is the run's."""
+    if not period_key(params):
+        return F.lit(params.period.end)
+    return of_own_period(params, lambda period: period.end, "date")
+
+
 def change_from_previous(figure: str, *key: str) -> Column:
     """A figure minus the same key's in the period just before; null if it has no row there."""
     just_before = Window.partitionBy(*key).orderBy(POSITION).rangeBetween(-1, -1)

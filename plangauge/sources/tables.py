@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
+from datetime import date
 from functools import cache, lru_cache, partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from plangauge.functions.periods import on_or_before
 from plangauge.operators.spelling import unify_spelling
 from plangauge.runtime.concurrency import map_concurrently
 from plangauge.runtime.filesystem import FileSystem
@@ -113,6 +116,24 @@ class Tables:
 
         return Tables(open_table)
 
+    def as_known_on(self, day: date) -> Tables:
+        """A view without the rows entered after a day, and with those deleted after it restored.
+
+        A row without an entry time was always there. The tables keep no earlier values, so a row
+        that has been edited since shows as it is now.
+        """
+
+        def open_table(name: str) -> DataFrame:
+            rows, columns = self[name], SCHEMAS[name].names
+            if "created_at" in columns:
+                rows = rows.where(F.isnull("created_at") | on_or_before("created_at", day))
+            if "deleted_at" in columns:
+                by_then = F.when(on_or_before("deleted_at", day), F.col("deleted_at"))
+                rows = rows.withColumn("deleted_at", by_then)
+            return rows
+
+        return Tables(open_table)
+
     def with_unified_spelling(self) -> Tables:
         """A view in which siglas and regime names merge as in the operational database.
 
