@@ -3,9 +3,10 @@
 A template is wording in the markup of the SPDX licence list:
 
 * ``<<beginOptional>>`` and ``<<endOptional>>`` enclose a region that may be absent. They nest.
-* ``<<var;match="...">>`` is a replaceable region. If ``match`` lists plain phrases, divided by
-  ``|``, one of them must stand there. Any other pattern takes up to ``max_free_words`` words of any
-  kind, and none only if it matches the empty text. Other attributes are ignored.
+* ``<<var;match="...">>`` is a replaceable region; other attributes are ignored. Its pattern may
+  have wording, ``|``, groups, ``?`` and wildcards. ``.{m,n}`` takes as many words as n characters
+  can hold, and ``.+`` and ``.*`` up to ``max_free_words``. A pattern with any other syntax counts
+  as one such open wildcard.
 
 All other wording is mandatory and must match word for word. A word is a run of ASCII letters,
 digits and characters beyond ASCII, with A to Z lower-cased, so layout, comment marks and ASCII
@@ -33,7 +34,11 @@ _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 _TYPOGRAPHY = r"[\p{P}\p{S}\p{Z}\p{Cf}]"
 _TAG = re.compile(r"<<(beginOptional|endOptional|var)\b(.*?)>>", re.DOTALL)
 _PATTERN = re.compile(r'match="(.*?)"(?:;|$)', re.DOTALL)
-_PLAIN_PHRASES = re.compile(r"[\w\s|,-]+")
+_WORD_BREAK = re.compile(r"\\s\+?|\\[^\w\s]")
+_LAZY_MARK = re.compile(r"(?<=[*+}])\?")
+_CHOICE = re.compile(r"\((?:\?:)?([^()?]*)\)(\??)|([^()|])(\?)")
+_WILDCARD = re.compile(r"(\.(?:[*+]|\{\d*,(\d*)\}))")
+_OTHER_SYNTAX = re.compile(r"[\\.^$*+?()\[\]{}]")
 
 _START = 0
 # The symbol of the edges that take any word, and of the words that no template has.
@@ -164,11 +169,24 @@ class _Builder:
         return ends
 
     def _replaceable(self, ends: set[int], pattern: str) -> set[int]:
-        if _PLAIN_PHRASES.fullmatch(pattern):
-            return set().union(*(self._wording(ends, phrase) for phrase in pattern.split("|")))
+        spellings = sorted(_spellings(_LAZY_MARK.sub("", _WORD_BREAK.sub(" ", pattern))))
+        if any(_OTHER_SYNTAX.search(_WILDCARD.sub("", each)) for each in spellings):
+            return self._free_words(ends, pattern)
+        return set().union(*(self._spelling(ends, each) for each in spellings))
+
+    def _spelling(self, ends: set[int], spelling: str) -> set[int]:
+        opening, *parts = _WILDCARD.split(spelling)
+        ends = self._wording(ends, opening)
+        for wildcard, characters, wording in zip(parts[::3], parts[1::3], parts[2::3]):
+            ends = self._wording(self._free_words(ends, wildcard, characters), wording)
+        return ends
+
+    def _free_words(self, ends: set[int], pattern: str, characters: str | None = None) -> set[int]:
         # A match may begin anywhere, so free words before its first fixed one need no edges.
+        if ends == {_START}:
+            return ends
         reached = set(ends) if re.fullmatch(pattern, "") else ends & {_START}
-        for _ in range(self._max_free_words):
+        for _ in range((int(characters) + 1) // 2 if characters else self._max_free_words):
             ends = self._chain(ends - {_START}, [_ANY])
             reached |= ends
         return reached
@@ -184,3 +202,14 @@ class _Builder:
             self.edges.extend((state, symbol, self.n_states) for state in ends)
             ends, self.n_states = {self.n_states}, self.n_states + 1
         return ends
+
+
+def _spellings(pattern: str) -> set[str]:
+    """A pattern with its alternatives and optional parts written out, innermost first."""
+    choice = _CHOICE.search(pattern)
+    if not choice:
+        return set(pattern.split("|"))
+    body, optional = (part for part in choice.groups() if part is not None)
+    before, after = pattern[: choice.start()], pattern[choice.end() :]
+    options = [*body.split("|"), *([""] if optional else [])]
+    return set().union(*(_spellings(before + option + after) for option in options))

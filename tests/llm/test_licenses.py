@@ -57,7 +57,8 @@ MENTIONS = {
 def random_template(draw, depth=2):
     """Markup over the words a, b and c, and a pattern for those words written without spaces."""
     parts = [("a", "a"), ("b, c", "bc"), ('<<var;name="n";match="a b|c|">>', "(?:ab|c|)")]
-    parts += [('<<var;original="x";match=".+">>', ".{1,3}"), ('<<var;match=".{0,9}">>', ".{0,3}")]
+    parts += [('<<var;original="x";match=".+">>', ".{1,3}"), ('<<var;match=".{0,9}">>', ".{0,5}")]
+    parts += [('<<var;match="(a (b|c) )?c|b .+ a">>', "(?:(?:a[bc])?c|b.{1,3}a)")]
     if depth:
         markup, pattern = random_template(draw, depth - 1)
         parts += [(f"<<beginOptional>>{markup}<<endOptional>>", f"(?:{pattern})?")] * 2
@@ -82,6 +83,26 @@ def test_the_automaton_accepts_exactly_what_a_regular_expression_does():
     assert len(expected) > 1000 and set(map(tuple, found.tolist())) == expected
 
 
+@pytest.mark.parametrize(
+    ("pattern", "accepted", "refused"),
+    [
+        ("EXPRESS(ED)?", ["express", "Expressed"], ["", "implied", "express ed"]),
+        (r"(?:The\s+)?(authors?|owner)", ["the authors", "author", "owner"], ["the", "owners"]),
+        (r"MIT( \(Expat\))?", ["MIT", "MIT (Expat)"], ["Expat", "MIT (altered)"]),
+        ("non-?commercial", ["noncommercial", "non-commercial"], ["commercial"]),
+        ("(name of .+? may)|names may", ["name of A B may", "names may"], ["name of may", "A may"]),
+        (".{0,4}", ["", "1.", "1.1."], ["not for profit"]),
+        (".{1,200}", ["a", "a " * 100], ["", "a " * 101]),
+        (r"[A-Z]\d+", ["B52", "a " * 30], ["", "a " * 31]),
+    ],
+)
+def test_a_replaceable_region_takes_only_what_its_pattern_allows(pattern, accepted, refused):
+    automaton = Automaton.of([f'opening <<var;match="{pattern}">> closing'])
+    for filling in (*accepted, *refused):
+        found = automaton.search(license_words(pa.array([f"opening {filling} closing"])))
+        assert len(found) == (filling in accepted), filling
+
+
 def test_regions_may_vary_but_mandatory_wording_may_not(spark):
     scanned = scan_licenses(table(spark, enumerate(LABELLED)).coalesce(1))
     rows = sorted(scanned.collect())
