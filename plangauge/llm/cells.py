@@ -20,7 +20,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from plangauge.llm.arrays import from_cells, run_heads, to_cells
@@ -33,7 +33,9 @@ TABLE = "bucket long, keys binary, values binary"
 # With blocks of 4 MB, one hop serves 32 GB of text and two serve 256 TB.
 MAX_FAN = 8192
 
-_GROUP = ("bucket", "relay")
+# Tasks grow in number with the corpus, and only beyond so many of them in size.
+GROUPS_PER_TASK = 4
+MAX_TASKS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -56,6 +58,16 @@ class Route:
         """Among how many groups the cells of a bucket are dealt on a hop, counted from 1."""
         return max(math.ceil(self.n_blocks / self.fan**hop), 1)
 
+    def grouped(self, rows: DataFrame, hop: int) -> GroupedData:
+        """A hop's rows by ``bucket`` and ``relay``, the groups dealt to tasks by their numbers.
+
+        Hashing so few, large groups would overload some tasks.
+        """
+        relays = self.relays(hop)
+        tasks = min(math.ceil(self.fan**hop * relays / GROUPS_PER_TASK), MAX_TASKS)
+        dealt = rows.selectExpr("*", f"int((bucket * {relays} + relay) % {tasks}) AS task")
+        return dealt.repartitionById(tasks, "task").groupBy("task", "bucket", "relay")
+
 
 def cut_into_cells(block: int, keys: np.ndarray, values: np.ndarray, buckets: int) -> Columns:
     """The cells of a block's sorted, distinct keys: 64-bit hashes, or longer ones as bytes.
@@ -78,7 +90,7 @@ def cut_into_cells(block: int, keys: np.ndarray, values: np.ndarray, buckets: in
 
 def sum_per_key(cells: DataFrame, route: Route) -> DataFrame:
     """The table of each 64-bit key's total: one row per bucket, keys sorted."""
-    return _add_up(cells_by_hop(cells, route)[-1], shared_only=False)
+    return _add_up(cells_by_hop(cells, route)[-1], route, shared_only=False)
 
 
 def join_table(cells: DataFrame, table: DataFrame, route: Route) -> DataFrame:
@@ -94,7 +106,7 @@ def join_table(cells: DataFrame, table: DataFrame, route: Route) -> DataFrame:
 def join_totals(cells: DataFrame, route: Route) -> DataFrame:
     """Answer each key with its total, from a table of the keys that are in several cells."""
     *earlier, last = cells_by_hop(cells, route)
-    answers = _join(last, _add_up(last, shared_only=True), route, own_if_missing=True)
+    answers = _join(last, _add_up(last, route, shared_only=True), route, own_if_missing=True)
     return _handed_back(answers, earlier, route)
 
 
@@ -138,7 +150,7 @@ def answer_per_bucket(
         return _answer(group, reply(group["bucket"][0].as_py(), *asked).astype(np.int64))
 
     *earlier, last = cells_by_hop(cells, route, combine, key_type)
-    answers = last.groupBy(*_GROUP).applyInArrow(answer, ANSWERS)
+    answers = route.grouped(last, route.hops).applyInArrow(answer, ANSWERS)
     return _handed_back(answers, earlier, route, key_type)
 
 
@@ -150,16 +162,18 @@ def cells_by_hop(
     def addressed(rows: DataFrame, hop: int) -> DataFrame:
         return rows.withColumn("relay", F.pmod(F.xxhash64("block"), F.lit(route.relays(hop))))
 
-    def relayed(rows: DataFrame, buckets: int) -> DataFrame:
+    def relayed(rows: DataFrame, hop: int) -> DataFrame:
+        buckets = route.fan**hop
+
         def pass_on(group: pa.Table) -> pa.Table:
             keys, combined, _ = _merged(group, combine, key_type)
             return pa.table(cut_into_cells(group["relay"][0].as_py(), keys, combined, buckets))
 
-        return rows.groupBy(*_GROUP).applyInArrow(pass_on, CELLS)
+        return route.grouped(rows, hop - 1).applyInArrow(pass_on, CELLS)
 
     hops = [addressed(cells, 1)]
     for hop in range(2, route.hops + 1):
-        hops.append(addressed(relayed(hops[-1], route.fan**hop), hop))
+        hops.append(addressed(relayed(hops[-1], hop), hop))
     return hops
 
 
@@ -184,23 +198,23 @@ def _handed_back(
         values = from_cells(finer.sort_by("part")["values"], np.int64)[0]
         return _answer(group, values[_merged(group, np.minimum, key_type)[2]])
 
-    for asked in reversed(earlier):
+    for hop, asked in reversed(list(enumerate(earlier, start=1))):
         finer = answers.toDF("part", "relay", "values").selectExpr(
             "*", f"part DIV {route.fan} AS bucket"
         )
-        both = asked.groupBy(*_GROUP).cogroup(finer.groupBy(*_GROUP))
+        both = route.grouped(asked, hop).cogroup(route.grouped(finer, hop))
         answers = both.applyInArrow(hand_back, ANSWERS)
     return answers
 
 
-def _add_up(cells: DataFrame, shared_only: bool) -> DataFrame:
+def _add_up(cells: DataFrame, route: Route, shared_only: bool) -> DataFrame:
     def add_up(group: pa.Table) -> pa.Table:
         keys, totals, slots = _merged(group, np.add, "uint64")
         kept = np.bincount(slots) > (1 if shared_only else 0)
         packed = {"keys": [keys[kept].tobytes()], "values": [totals[kept].tobytes()]}
         return pa.table({"bucket": group["bucket"][:1], **packed})
 
-    return cells.groupBy(*_GROUP).applyInArrow(add_up, TABLE)
+    return route.grouped(cells, route.hops).applyInArrow(add_up, TABLE)
 
 
 def _join(cells: DataFrame, table: DataFrame, route: Route, own_if_missing: bool) -> DataFrame:
@@ -216,7 +230,8 @@ def _join(cells: DataFrame, table: DataFrame, route: Route, own_if_missing: bool
 
     relays = f"sequence(0L, {route.relays(route.hops) - 1}L)"
     copies = table.selectExpr("*", f"explode({relays}) AS relay")
-    return cells.groupBy(*_GROUP).cogroup(copies.groupBy(*_GROUP)).applyInArrow(join, ANSWERS)
+    both = route.grouped(cells, route.hops).cogroup(route.grouped(copies, route.hops))
+    return both.applyInArrow(join, ANSWERS)
 
 
 def _merged(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from plangauge.llm import cells
 from plangauge.llm.arrays import mix
 from plangauge.llm.cells import Route
+from tests.comparison import plan_of
 
 N_BLOCKS, DRAWN_KEYS = 120, 400
 
@@ -88,3 +89,22 @@ def assert_small_groups(asked, route):
         groups = hop.groupBy("bucket", "relay").agg(F.count("*"), F.sum(F.octet_length("keys") / 8))
         for *_, n_cells, n_keys in groups.collect():
             assert n_cells <= 6 * route.fan and n_keys <= 6 * DRAWN_KEYS
+
+
+@pytest.mark.parametrize(("n_blocks", "max_fan"), [(12, 64), (48, 64), (36, 6)])
+def test_every_task_gets_the_same_few_groups_at_any_size(spark, n_blocks, max_fan):
+    route = cells.Route.of(n_blocks, max_fan)
+    numbers = f"id % {route.fan} AS bucket", f"id DIV {route.fan} AS relay"
+    groups = route.grouped(spark.range(n_blocks).selectExpr(*numbers), hop=1).count()
+    tasks = [row[0] for row in groups.selectExpr("spark_partition_id()").collect()]
+    assert set(np.bincount(tasks)) == {cells.GROUPS_PER_TASK}
+
+
+def test_cells_are_shuffled_once_for_both_their_table_and_their_join(spark):
+    packed = "unhex(lpad(hex(id), 16, '0'))"
+    asked = spark.range(48).selectExpr(
+        "id % 12 AS bucket", "id DIV 12 AS block", f"{packed} AS keys", f"{packed} AS values"
+    )
+    answers = cells.join_totals(asked, Route.of(12))
+    assert len(answers.collect()) == 48
+    assert plan_of(answers).count("ReusedExchange") == 1
