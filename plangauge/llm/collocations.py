@@ -37,8 +37,8 @@ UNKNOWN_LANGUAGE = "und"
 # No phrase reaches across one of these characters.
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 
-# A language's phrases are first ranked in so many parts, so that no task sorts them all.
-_RANKING_PARTS = 1024
+# A language's phrases are ranked in ever fewer parts, each taking the best of some parts before.
+_RANKING_PARTS = (4096, 64, 4)
 
 
 @dataclass(frozen=True)
@@ -79,8 +79,9 @@ def find_collocations(
     counts = frequent_ngrams(documents, mining, block_bytes, max_fan)
     candidates = counts.where("phrase LIKE '% %'").withColumnRenamed("count", "a")
     scored = _weakest_cuts(materialize(_outermost(candidates, mining)), counts)
-    part = F.pmod(F.xxhash64("phrase"), F.lit(_RANKING_PARTS))
-    best = _ranked(_ranked(scored, mining.top, "lang", part), mining.top, "lang")
+    for parts in _RANKING_PARTS:
+        scored = _ranked(scored, mining.top, "lang", F.pmod(F.xxhash64("phrase"), F.lit(parts)))
+    best = _ranked(scored, mining.top, "lang")
     totals = counts.where("phrase = ''").select("lang", F.col("count").alias("n"))
     return best.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
