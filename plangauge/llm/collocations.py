@@ -34,6 +34,9 @@ from plangauge.runtime.workspace import materialize, materialize_alone
 
 UNKNOWN_LANGUAGE = "und"
 
+# An n-gram's words are packed into one number, and renumbered only if it would pass this.
+_MAX_GROUPS = 2**63
+
 # No phrase reaches across one of these characters.
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 
@@ -192,8 +195,9 @@ class _Ngrams:
         codes, vocabulary = self._words.codes, self._words.distinct
         groups = self._language_at[places]
         for step in range(order):
-            numbers = np.unique(groups, return_inverse=True)[1] if step else groups
-            groups = numbers * len(vocabulary) + codes[places + step]
+            if (int(groups.max(initial=0)) + 1) * len(vocabulary) > _MAX_GROUPS:
+                groups = np.unique(groups, return_inverse=True)[1]
+            groups = groups * len(vocabulary) + codes[places + step]
         _, firsts, slots = cells.group_by_key(groups.view(np.uint64), places, np.minimum)
         words = vocabulary.take(codes[(firsts[:, None] + np.arange(order)).ravel()])
         lists = pa.ListArray.from_arrays(np.arange(len(firsts) + 1, dtype=np.int32) * order, words)

@@ -76,6 +76,14 @@ def test_many_blocks_and_odd_rows_against_dictionaries(request, session, mining,
     assert_same_rows(found.collect(), expected_phrases(rows, mining))
 
 
+def test_long_phrases_stay_apart_where_their_words_pass_64_bits(spark):
+    # With 256 distinct words, the first of nine would be shifted out of a 64-bit number.
+    ending, others = "c d e f g h i j", " ".join(f"w{number}" for number in range(246))
+    rows, mining = [(1, f"a {ending}. b {ending}. " * 2 + others, "en")], Mining(9, 2)
+    found = find_collocations(table(spark, rows, SCHEMA), mining)
+    assert_same_rows(found.collect(), expected_phrases(rows, mining))
+
+
 def test_scores_are_exact_where_products_pass_64_bits(spark):
     a = 3 * 10**15
     rows = [("en", "a b", a), ("en", "a", a + 1), ("en", "b", a)]
