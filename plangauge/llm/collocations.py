@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plangauge.llm import blocks, cells
-from plangauge.llm.arrays import pair_hash
+from plangauge.llm.arrays import pair_hash, run_heads
 from plangauge.llm.cells import MAX_FAN, Route
 from plangauge.llm.documents import (
     BATCH_BYTES,
@@ -27,6 +27,7 @@ from plangauge.llm.documents import (
     ngram_hashes,
     optional_column,
     recoded,
+    small_transfers,
     texts_of,
 )
 from plangauge.operators.joins import join_hot
@@ -127,7 +128,8 @@ def frequent_ngrams(
         totals = per_block.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
         return totals.where(F.col("count") >= mining.min_count)
 
-    return materialize_alone(documents.sparkSession, both_passes)
+    with small_transfers(documents.sparkSession):
+        return materialize_alone(documents.sparkSession, both_passes)
 
 
 @dataclass(frozen=True)
@@ -174,14 +176,21 @@ class _Ngrams:
         self._words, languages = Words.of(pieces.flatten()), batch["lang"].dictionary_encode()
         of_piece = languages.indices.take(pc.list_parent_indices(pieces)).to_numpy()
         self._languages = languages.dictionary
-        self._language_at = np.repeat(of_piece, self._words.lengths).astype(np.int64)
+        self._language_at = np.repeat(of_piece, self._words.lengths)
+        # Arrow would keep the memory of the split texts, which NumPy cannot reuse.
+        del batch, pieces
+        pa.default_memory_pool().release_unused()
         hashes = pair_hash(hash_strings(self._languages)[self._language_at], self._words.hashes())
-        self._places = {order: self._words.windows(order)[0] for order in range(1, max_words + 1)}
+        orders = range(1, max_words + 1)
+        self._places = {order: self._words.windows(order)[0].astype(np.int32) for order in orders}
         self._hashes = {n: ngram_hashes(hashes, n)[places] for n, places in self._places.items()}
 
     def distinct(self) -> tuple[np.ndarray, np.ndarray]:
         """The sorted hashes of all orders, and how often each occurs."""
-        return np.unique(np.concatenate(list(self._hashes.values())), return_counts=True)
+        hashes = np.concatenate(list(self._hashes.values()))
+        hashes.sort()
+        bounds = np.flatnonzero(np.append(run_heads(hashes), True)).astype(np.int32)
+        return hashes[bounds[:-1]], np.diff(bounds)
 
     def counted(self, wanted: np.ndarray) -> blocks.Columns:
         """The ``lang, phrase, count`` of the n-grams with these hashes, and of the empty phrase."""
@@ -193,7 +202,7 @@ class _Ngrams:
     def _spelled(self, places: np.ndarray, order: int) -> tuple[pa.Array, pa.Array, pa.Array]:
         """Group the n-grams at some places by their very words."""
         codes, vocabulary = self._words.codes, self._words.distinct
-        groups = self._language_at[places]
+        groups = self._language_at[places].astype(np.int64)
         for step in range(order):
             if (int(groups.max(initial=0)) + 1) * len(vocabulary) > _MAX_GROUPS:
                 groups = np.unique(groups, return_inverse=True)[1]
