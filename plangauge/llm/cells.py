@@ -20,16 +20,22 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from plangauge.llm.arrays import from_cells, run_heads, to_cells
-from plangauge.llm.blocks import Columns
+from plangauge.llm.blocks import Columns, store_and_release
+from plangauge.llm.documents import hash_strings
 
 CELLS = "bucket long, block long, keys binary, values binary"
 ANSWERS = "bucket long, block long, values binary"
 TABLE = "bucket long, keys binary, values binary"
 
+# The type of keys that are Arrow strings without a space. They are sorted by their hashes.
+TEXT = "text"
+Keys = np.ndarray | pa.Array
+
 # With blocks of 4 MB, one hop serves 32 GB of text and two serve 256 TB.
 MAX_FAN = 8192
 
@@ -69,12 +75,14 @@ class Route:
         return dealt.repartitionById(tasks, "task").groupBy("task", "bucket", "relay")
 
 
-def cut_into_cells(block: int, keys: np.ndarray, values: np.ndarray, buckets: int) -> Columns:
-    """The cells of a block's sorted, distinct keys: 64-bit hashes, or longer ones as bytes.
+def cut_into_cells(block: int, keys: Keys, values: np.ndarray, buckets: int) -> Columns:
+    """The cells of a block's sorted, distinct keys: 64-bit hashes, longer ones as bytes, or texts.
 
     To set out on a route, ``buckets`` is its fan.
     """
-    if keys.dtype == np.uint64:
+    if isinstance(keys, pa.Array):
+        leading = (hash_strings(keys) >> np.uint64(32)).astype(np.int64)
+    elif keys.dtype == np.uint64:
         leading = (keys >> np.uint64(32)).astype(np.int64)
     else:
         leading = keys.view(">u4")[:: keys.itemsize // 4].astype(np.int64)
@@ -83,7 +91,7 @@ def cut_into_cells(block: int, keys: np.ndarray, values: np.ndarray, buckets: in
     return {
         "bucket": bucket[bounds[:-1]],
         "block": np.full(len(bounds) - 1, block, np.int64),
-        "keys": to_cells(keys, bounds),
+        "keys": _packed(keys, bounds),
         "values": to_cells(values.astype(np.int64, copy=False), bounds),
     }
 
@@ -133,6 +141,51 @@ def name_repeated_keys(cells: DataFrame, route: Route) -> DataFrame:
     return answer_per_bucket(cells, route, numbered)
 
 
+def name_frequent_keys(
+    cells: DataFrame,
+    route: Route,
+    shortlist: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    min_count: int,
+    key_type: str = "uint64",
+    answered: bool = True,
+) -> tuple[DataFrame, DataFrame | None]:
+    """Count some keys exactly, and give each that reaches ``min_count`` a small number of its own.
+
+    ``shortlist(keys, counts)`` picks, in order, those of a bucket's keys that are worth counting.
+    Returns the stored table of the frequent keys, whose ``values`` are their names and then their
+    totals. If ``answered``, the stored answers come with it: each key's name, or 0.
+    """
+
+    def named(group: pa.Table) -> pa.Table:
+        bucket, keys = group["bucket"][0].as_py(), keys_in(group["keys"], key_type)
+        counts = from_cells(group["values"], np.int64)[0]
+        if key_type == TEXT:
+            texts = keys.dictionary_encode()
+            keys = texts.indices.to_numpy().astype(np.uint64)
+        listed = shortlist(keys, counts)
+        slots, totals = _slots_among(listed, keys), np.zeros(len(listed) + 1, np.int64)
+        np.add.at(totals, slots, counts)
+        frequent, names = np.flatnonzero(totals[:-1] >= min_count), np.zeros_like(totals)
+        names[frequent] = np.arange(1, len(frequent) + 1) * route.fan**route.hops + bucket
+        kept = texts.dictionary.take(listed[frequent]) if key_type == TEXT else listed[frequent]
+        own = {
+            "bucket": [bucket],
+            "block": pa.nulls(1, pa.int64()),
+            "keys": _packed(kept, np.array([0, len(kept)])),
+            "values": [np.append(names[frequent], totals[frequent]).tobytes()],
+        }
+        answers = [_answer(group, names[slots])] if answered else []
+        return pa.concat_tables([pa.table(own), *answers], promote_options="default")
+
+    *earlier, last = cells_by_hop(cells, route, np.add, key_type)
+    both = store_and_release(route.grouped(last, route.hops).applyInArrow(named, CELLS))
+    table = both.where("block IS NULL AND length(keys) > 0").drop("block")
+    if not answered:
+        return table, None
+    answers = _handed_back(both.where("block IS NOT NULL").drop("keys"), earlier, route, key_type)
+    return table, store_and_release(answers) if earlier else answers
+
+
 def answer_per_bucket(
     cells: DataFrame,
     route: Route,
@@ -177,10 +230,21 @@ def cells_by_hop(
     return hops
 
 
+def keys_in(cells: pa.Array | pa.ChunkedArray, key_type: str) -> Keys:
+    """The keys of some cells, laid end to end."""
+    if key_type != TEXT:
+        return from_cells(cells, key_type)[0]
+    texts = pc.list_flatten(pc.split_pattern(pa.chunked_array([cells]), " "))
+    return texts.combine_chunks().view(pa.string())
+
+
 def group_by_key(
-    keys: np.ndarray, values: np.ndarray, combine: np.ufunc
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    keys: Keys, values: np.ndarray, combine: np.ufunc
+) -> tuple[Keys, np.ndarray, np.ndarray]:
     """The sorted distinct keys, their combined values, and each entry's index among them."""
+    if isinstance(keys, pa.Array):
+        distinct, ranks = _ranked_texts(keys)
+        return distinct, *group_by_key(ranks, values, combine)[1:]
     order = _sorting_order(keys)
     keys = keys[order]
     heads = run_heads(keys)
@@ -236,12 +300,40 @@ def _join(cells: DataFrame, table: DataFrame, route: Route, own_if_missing: bool
 
 def _merged(
     group: pa.Table, combine: np.ufunc, key_type: str
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+) -> tuple[Keys, np.ndarray, np.ndarray]:
     """``group_by_key`` over all the cells of a group."""
-    keys = from_cells(group["keys"], key_type)[0]
+    keys = keys_in(group["keys"], key_type)
     return group_by_key(keys, from_cells(group["values"], np.int64)[0], combine)
 
 
+def _packed(keys: Keys, bounds: np.ndarray) -> pa.Array:
+    """The keys as the cells that ``keys_in`` reads."""
+    if not isinstance(keys, pa.Array):
+        return to_cells(keys, bounds)
+    lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), keys)
+    return pc.binary_join(lists, " ").view(pa.binary())
+
+
+def _ranked_texts(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The distinct texts by hash, those of one hash by their bytes, and each entry's index."""
+    encoded = texts.dictionary_encode()
+    hashes = hash_strings(encoded.dictionary)
+    order = np.argsort(hashes)
+    if not run_heads(hashes[order]).all():
+        order = np.lexsort((pc.rank(encoded.dictionary).to_numpy(), hashes))
+    ranks = np.empty(len(order), np.uint64)
+    ranks[order] = np.arange(len(order))
+    return encoded.dictionary.take(order), ranks[encoded.indices.to_numpy()]
+
+
+def _slots_among(listed: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Each key's index among the sorted ``listed`` ones; the rest get the index after the last."""
+    slots = np.searchsorted(listed, keys)
+    if len(listed):
+        slots[listed.take(slots, mode="clip") != keys] = len(listed)
+    return slots
+
+
 def _sorting_order(keys: np.ndarray) -> np.ndarray:
     """Byte strings sort slowly unless nearly in order, which their first eight bytes achieve."""
     if keys.dtype == np.uint64:

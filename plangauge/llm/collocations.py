@@ -1,10 +1,15 @@
 """Phrases whose words belong together, found among all the n-grams of a corpus, per language.
 
 Most n-grams are rare, and counting them all as strings would shuffle many times the corpus. So
-the first pass sends only hashes to their hash partitions, each of which merges what it gets into a
-Misra-Gries summary (Misra and Gries, 1982; Agarwal et al., 2012). A summary's capacity exceeds its
-partition's mass divided by the threshold, so no frequent n-gram can be missing from it. The second
-pass spells out the survivors and counts them exactly; hashes play no part in the result.
+they are counted one length after the other, and each frequent one gets a number, its *name*. A
+phrase can only be frequent if it is so without its first word and without its last. Only such
+phrases are sent on, each as the names of its start and of its last word.
+
+Each hash partition merges what it gets into a Misra-Gries summary (Misra and Gries, 1982; Agarwal
+et al., 2012). A summary's capacity exceeds its partition's mass divided by the threshold, so no
+frequent n-gram can be missing from it. A second pass counts the survivors exactly. Keys stand for
+their n-grams one to one, so hashes play no part in the result, and a phrase is spelled out only
+once, however many blocks hold it.
 """
 
 from __future__ import annotations
@@ -18,25 +23,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plangauge.llm import blocks, cells
-from plangauge.llm.arrays import pair_hash, run_heads
+from plangauge.llm.arrays import bounds_of, run_heads
 from plangauge.llm.cells import MAX_FAN, Route
 from plangauge.llm.documents import (
     BATCH_BYTES,
     Words,
-    hash_strings,
-    ngram_hashes,
     optional_column,
     recoded,
     small_transfers,
     texts_of,
 )
-from plangauge.operators.joins import join_hot
+from plangauge.operators.joins import join_hot, lookup
+from plangauge.operators.reshape import stack
 from plangauge.runtime.workspace import materialize, materialize_alone
 
 UNKNOWN_LANGUAGE = "und"
 
-# An n-gram's words are packed into one number, and renumbered only if it would pass this.
-_MAX_GROUPS = 2**63
+# Two names share one number while there are at most so many pairs of them; beyond, they take two.
+_MAX_PAIRS = 2**64
+
+# Multiplying by this odd number spreads pairs over the hash partitions, and can be undone.
+_SPREAD = 0x9E3779B97F4A7C15
 
 # No phrase reaches across one of these characters.
 BREAKS = b".,;:!?\n\x0b\x0c\r"
@@ -80,9 +87,10 @@ def find_collocations(
     descending, then by the phrase's bytes. ``frequent_ngrams`` says how texts are read. A language
     without candidates has no rows, and so has an empty table.
     """
-    counts = frequent_ngrams(documents, mining, block_bytes, max_fan)
+    counts = frequent_ngrams(documents, mining, block_bytes, max_fan, with_ceiling=True)
     candidates = counts.where("phrase LIKE '% %'").withColumnRenamed("count", "a")
-    scored = _weakest_cuts(materialize(_outermost(candidates, mining)), counts)
+    contenders = _contenders(materialize(_outermost(candidates, mining)), mining.top)
+    scored = _weakest_cuts(materialize(contenders), counts)
     for parts in _RANKING_PARTS:
         scored = _ranked(scored, mining.top, "lang", F.pmod(F.xxhash64("phrase"), F.lit(parts)))
     best = _ranked(scored, mining.top, "lang")
@@ -95,41 +103,40 @@ def frequent_ngrams(
     mining: Mining = Mining(),
     block_bytes: int = BATCH_BYTES,
     max_fan: int = MAX_FAN,
+    with_ceiling: bool = False,
 ) -> DataFrame:
     """The stored, exact ``lang, phrase, count`` of every word and phrase that is frequent enough.
 
     A to Z are lower-cased, texts are cut at ``BREAKS``, and words end at spaces and tabs.
     Overlapping occurrences all count, and so do repeated rows. The empty phrase counts all words. A
     null text is empty, and a null or missing ``lang`` is ``und``. ``block_bytes`` and ``max_fan``
-    bound a task's memory and do not affect the result.
+    bound a task's memory and do not affect the result. ``with_ceiling`` adds each phrase's
+    ``ceiling``: the score of the cut before its last word.
     """
-    lang = F.coalesce(optional_column(documents, "lang"), F.lit(UNKNOWN_LANGUAGE)).alias("lang")
+    lang = F.coalesce(optional_column(documents, "lang"), F.lit(UNKNOWN_LANGUAGE))
+    texts = texts_of(documents, F.hex(lang).alias("lang")).drop("doc_id")
 
-    def survives(_bucket: int, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    def survivors(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
         summary = Summary.of(keys, counts, capacity=int(counts.sum()) // mining.min_count + 1)
-        return _among(keys, summary.possibly_reaching(mining.min_count))
-
-    def spell_out(block: dict, survived: np.ndarray) -> blocks.Columns:
-        ngrams = _Ngrams(block, mining.max_words)
-        return ngrams.counted(ngrams.distinct()[0][survived > 0])
+        return summary.possibly_reaching(mining.min_count)
 
-    def both_passes() -> DataFrame:
-        stored = blocks.store_blocks(texts_of(documents, lang).drop("doc_id"), block_bytes)
+    def all_lengths() -> DataFrame:
+        stored = blocks.store_blocks(texts, block_bytes, _coded, "terms binary, places binary")
         route = Route.of(stored.count(), max_fan)
-
-        def hashed(block: dict) -> blocks.Columns:
-            keys, counts = _Ngrams(block, mining.max_words).distinct()
-            return cells.cut_into_cells(block["block"], keys, counts, route.fan)
-
-        asked = blocks.map_blocks(stored, hashed, cells.CELLS)
-        survivors = blocks.store_and_release(cells.answer_per_bucket(asked, route, survives))
-        schema = "lang string, phrase string, count long"
-        per_block = blocks.map_blocks(stored, spell_out, schema, [survivors])
-        totals = per_block.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
-        return totals.where(F.col("count") >= mining.min_count)
+        counting = route, survivors, mining.min_count
+        table, names = cells.name_frequent_keys(_word_cells(stored, route), *counting, cells.TEXT)
+        found, rounds = [_spelled_words(table)], []
+        for length in range(2, mining.max_words + 1):
+            found[-1] = materialize(found[-1])
+            pairing = _Pairing.of(found[-1], found[0])
+            rounds.append((names, pairing))
+            asked, longer = _phrase_cells(stored, rounds, route), length < mining.max_words
+            table, names = cells.name_frequent_keys(asked, *counting, pairing.key_type, longer)
+            found.append(_spelled_phrases(table, pairing, found[-1], found[0]))
+        return stack(found).select("lang", "phrase", "count", *["ceiling"] * with_ceiling)
 
     with small_transfers(documents.sparkSession):
-        return materialize_alone(documents.sparkSession, both_passes)
+        return materialize_alone(documents.sparkSession, all_lengths)
 
 
 @dataclass(frozen=True)
@@ -167,55 +174,138 @@ class Summary:
         return self.keys[self.counts + self.error >= threshold]
 
 
-class _Ngrams:
-    """The n-grams of a stored block: for each order, their places and hashes within a language."""
-
-    def __init__(self, block: dict, max_words: int) -> None:
-        batch = blocks.thaw(block["documents"])
-        pieces = pc.split_pattern(recoded(batch["text"], BREAKS, b"\n"), "\n")
-        self._words, languages = Words.of(pieces.flatten()), batch["lang"].dictionary_encode()
-        of_piece = languages.indices.take(pc.list_parent_indices(pieces)).to_numpy()
-        self._languages = languages.dictionary
-        self._language_at = np.repeat(of_piece, self._words.lengths)
-        # Arrow would keep the memory of the split texts, which NumPy cannot reuse.
-        del batch, pieces
-        pa.default_memory_pool().release_unused()
-        hashes = pair_hash(hash_strings(self._languages)[self._language_at], self._words.hashes())
-        orders = range(1, max_words + 1)
-        self._places = {order: self._words.windows(order)[0].astype(np.int32) for order in orders}
-        self._hashes = {n: ngram_hashes(hashes, n)[places] for n, places in self._places.items()}
-
-    def distinct(self) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted hashes of all orders, and how often each occurs."""
-        hashes = np.concatenate(list(self._hashes.values()))
-        hashes.sort()
-        bounds = np.flatnonzero(np.append(run_heads(hashes), True)).astype(np.int32)
-        return hashes[bounds[:-1]], np.diff(bounds)
-
-    def counted(self, wanted: np.ndarray) -> blocks.Columns:
-        """The ``lang, phrase, count`` of the n-grams with these hashes, and of the empty phrase."""
-        parts = [self._spelled(self._places[1], 0)]
-        for order, places in self._places.items():
-            parts.append(self._spelled(places[_among(self._hashes[order], wanted)], order))
-        return dict(zip(("lang", "phrase", "count"), map(pa.concat_arrays, zip(*parts))))
-
-    def _spelled(self, places: np.ndarray, order: int) -> tuple[pa.Array, pa.Array, pa.Array]:
-        """Group the n-grams at some places by their very words."""
-        codes, vocabulary = self._words.codes, self._words.distinct
-        groups = self._language_at[places].astype(np.int64)
-        for step in range(order):
-            if (int(groups.max(initial=0)) + 1) * len(vocabulary) > _MAX_GROUPS:
-                groups = np.unique(groups, return_inverse=True)[1]
-            groups = groups * len(vocabulary) + codes[places + step]
-        _, firsts, slots = cells.group_by_key(groups.view(np.uint64), places, np.minimum)
-        words = vocabulary.take(codes[(firsts[:, None] + np.arange(order)).ravel()])
-        lists = pa.ListArray.from_arrays(np.arange(len(firsts) + 1, dtype=np.int32) * order, words)
-        languages = self._languages.take(self._language_at[firsts])
-        return languages, pc.binary_join(lists, " "), pa.array(np.bincount(slots))
-
-
-def _among(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    return pc.is_in(pa.array(keys), pa.array(wanted)).to_numpy(zero_copy_only=False)
+@dataclass(frozen=True)
+class _Pairing:
+    """One key for the names of a phrase's start and last word. A word's is below ``base``."""
+
+    base: int
+    key_type: str
+
+    @classmethod
+    def of(cls, starts: DataFrame, words: DataFrame) -> _Pairing:
+        """The shortest keys that keep all pairs of these names apart."""
+        limit, base = ((named.agg(F.max("name")).first()[0] or 0) + 1 for named in (starts, words))
+        return cls(base, "uint64" if limit * base <= _MAX_PAIRS else "S16")
+
+    def keys(self, starts: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """The key of each pair of names."""
+        spread = (starts * np.uint64(self.base) + words) * np.uint64(_SPREAD)
+        if self.key_type == "uint64":
+            return spread
+        return np.column_stack([spread, starts]).astype(">u8").view(self.key_type).ravel()
+
+    def names(self, keys: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs behind some keys."""
+        undo, base = np.uint64(pow(_SPREAD, -1, 2**64)), np.uint64(self.base)
+        if self.key_type == "uint64":
+            return np.divmod(np.frombuffer(keys, np.uint64) * undo, base)
+        spread, starts = np.frombuffer(keys, ">u8").astype(np.uint64).reshape(-1, 2).T
+        return starts, spread * undo - starts * base
+
+
+def _coded(batch: pa.RecordBatch) -> blocks.Columns:
+    """A block's counted ``terms``, and its ``places``: which term each is, and if it opens a piece.
+
+    A term is a language in hexadecimal, a colon and a word. The empty word counts all the others.
+    """
+    pieces = pc.split_pattern(recoded(batch["text"], BREAKS, b"\n"), "\n")
+    words, languages = Words.of(pieces.flatten()), batch["lang"].dictionary_encode()
+    of_piece = languages.indices.take(pc.list_parent_indices(pieces)).to_numpy()
+    # Arrow would keep the memory of the split texts, which NumPy cannot reuse.
+    del pieces
+    pa.default_memory_pool().release_unused()
+    language_at = np.repeat(of_piece.astype(np.int64), words.lengths)
+    pairs = pa.array(language_at << 32 | words.codes).dictionary_encode()
+    codes, (language, word) = pairs.indices.to_numpy(), np.divmod(pairs.dictionary, 2**32)
+    labels = languages.dictionary
+    terms = [
+        pc.binary_join_element_wise(labels.take(language), words.distinct.take(word), ":"),
+        pc.binary_join_element_wise(labels, "", ":"),
+    ]
+    counts = np.append(np.bincount(codes), np.bincount(language_at, minlength=len(labels)))
+    terms, counts, slots = cells.group_by_key(pa.concat_arrays(terms), counts, np.add)
+    opens = np.zeros(len(codes) + 1, np.uint8)
+    opens[bounds_of(words.lengths)] = 1
+    return {
+        "terms": blocks.freeze(pa.record_batch({"term": terms, "count": counts})),
+        "places": blocks.freeze_arrays(terms=slots.astype(np.int32)[codes], opens=opens[:-1]),
+    }
+
+
+def _word_cells(stored: DataFrame, route: Route) -> DataFrame:
+    """The cells of each block's terms and their counts."""
+
+    def cut(block: dict) -> blocks.Columns:
+        terms, counts = blocks.thaw(block["terms"]).columns
+        return cells.cut_into_cells(block["block"], terms, counts.to_numpy(), route.fan)
+
+    return blocks.map_blocks(stored.drop("places"), cut, cells.CELLS)
+
+
+def _phrase_cells(
+    stored: DataFrame, rounds: list[tuple[DataFrame, _Pairing]], route: Route
+) -> DataFrame:
+    """The cells of the phrases of the next length that may be frequent, and their counts.
+
+    ``rounds`` has, for each shorter length, the answers with its names and how these pair up.
+    """
+    answers, pairings = zip(*rounds)
+
+    def cut(block: dict, of_terms: np.ndarray, *of_phrases: np.ndarray) -> blocks.Columns:
+        places = blocks.thaw_arrays(block["places"])
+        words, goes_on = of_terms.view(np.uint64)[places["terms"]], places["opens"][1:] == 0
+
+        def extended(names: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+            at = np.flatnonzero((names[:-1] > 0) & (names[1:] > 0) & goes_on)
+            return at, pairings[length - 1].keys(names[at], words[at + length])
+
+        at, keys = extended(words, 1)
+        for length, answer in enumerate(of_phrases, start=2):
+            names = np.zeros_like(words)
+            names[at] = answer[cells.group_by_key(keys, at, np.minimum)[2]]
+            at, keys = extended(names, length)
+        keys.sort()
+        bounds = np.flatnonzero(np.append(run_heads(keys), True))
+        return cells.cut_into_cells(block["block"], keys[bounds[:-1]], np.diff(bounds), route.fan)
+
+    return blocks.map_blocks(stored.drop("terms"), cut, cells.CELLS, answers)
+
+
+def _spelled_words(table: DataFrame) -> DataFrame:
+    """The ``name, count, lang, phrase`` of each term in a table of frequent ones."""
+
+    def unpacked(bucket: dict) -> blocks.Columns:
+        names, counts = np.frombuffer(bucket["values"], np.int64).reshape(2, -1)
+        terms = cells.keys_in(pa.array([bucket["keys"]]), cells.TEXT)
+        return {"name": names, "count": counts, "term": terms}
+
+    return blocks.map_blocks(table, unpacked, "name long, count long, term string").selectExpr(
+        "name",
+        "count",
+        "string(unhex(substring_index(term, ':', 1))) AS lang",
+        "substring_index(term, ':', -1) AS phrase",
+    )
+
+
+def _spelled_phrases(
+    table: DataFrame, pairing: _Pairing, starts: DataFrame, words: DataFrame
+) -> DataFrame:
+    """The same for frequent phrases, from their spelled parts. Common ones are salted."""
+
+    def unpacked(bucket: dict) -> blocks.Columns:
+        names, counts = np.frombuffer(bucket["values"], np.int64).reshape(2, -1)
+        start, word = (part.astype(np.int64) for part in pairing.names(bucket["keys"]))
+        return {"name": names, "count": counts, "start": start, "word": word}
+
+    schema = "name long, count long, start long, word long"
+    spelled = pairs = materialize(blocks.map_blocks(table, unpacked, schema))
+    for key, parts in (
+        ("word", words.selectExpr("name AS word", "phrase AS ending", "count AS r")),
+        ("start", starts.selectExpr("name AS start", "lang", "phrase", "count AS l")),
+    ):
+        spelled = join_hot(spelled, parts, key, "inner", spread_by="name", hot_in=pairs)
+    phrase = F.concat_ws(" ", "phrase", "ending").alias("phrase")
+    return spelled.select("name", "count", "lang", phrase, _score("count").alias("ceiling"))
 
 
 def _outermost(candidates: DataFrame, mining: Mining) -> DataFrame:
@@ -232,6 +322,20 @@ def _outermost(candidates: DataFrame, mining: Mining) -> DataFrame:
     return beside.where(f"longer IS NULL OR 100 * longer < {mining.nested_percent} * a")
 
 
+def _contenders(candidates: DataFrame, top: int) -> DataFrame:
+    """The candidates but for those that ``top`` others of their language are sure to beat.
+
+    No phrase scores above its ceiling, and one of two words scores just that. Scores go up to a
+    million, so no language has more rows in the window.
+    """
+    pairs = candidates.where("phrase NOT LIKE '% % %'").groupBy("lang", "ceiling").count()
+    as_good = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("ceiling")))
+    enough = pairs.withColumn("as_good", as_good).where(F.col("as_good") >= top)
+    bars = materialize(enough.groupBy("lang").agg(F.max("ceiling").alias("bar")))
+    beside = lookup(candidates, bars, "lang", "left", spread_by="phrase")
+    return beside.where("bar IS NULL OR ceiling >= bar").select("lang", "phrase", "a")
+
+
 def _weakest_cuts(candidates: DataFrame, counts: DataFrame) -> DataFrame:
     """Each candidate with the ``score, l, r`` of its weakest cut. Common words are salted."""
     cuts = candidates.selectExpr("*", "size(split(phrase, ' ')) AS n_words").selectExpr(
@@ -243,11 +347,18 @@ def _weakest_cuts(candidates: DataFrame, counts: DataFrame) -> DataFrame:
         known = counts.select(_term(F.col("phrase")), F.col("count").alias(side))
         hints = {"spread_by": "phrase", "hot_in": cuts.select(part)}
         counted = join_hot(counted.select("*", part), known, "term", "inner", **hints).drop("term")
-    score = F.expr("1000000 * CAST(a AS DECIMAL(19)) * a DIV (CAST(l AS DECIMAL(19)) * r) AS score")
-    weakest = F.min(F.struct(score, "k", "l", "r")).alias("cut")
+    weakest = F.min(F.struct(_score("a").alias("score"), "k", "l", "r")).alias("cut")
     return counted.groupBy("lang", "phrase", "a").agg(weakest).select("*", "cut.*").drop("cut")
 
 
+def _score(a: str) -> Column:
+    """The score of a cut. Decimals are slow, so they serve only where a product may overflow."""
+    return F.expr(
+        f"IF({a} < {2**21} AND greatest(l, r) < {2**31}, 1000000 * {a} * {a} DIV (l * r),"
+        f" 1000000 * CAST({a} AS DECIMAL(19)) * {a} DIV (CAST(l AS DECIMAL(19)) * r))"
+    )
+
+
 def _term(phrase: Column) -> Column:
     """One key for a phrase and its language; no phrase holds a line feed."""
     return F.concat_ws("\n", phrase, "lang").alias("term")

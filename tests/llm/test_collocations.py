@@ -6,10 +6,11 @@ from collections import Counter, defaultdict
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from plangauge.llm import collocations, queries
-from plangauge.llm.collocations import Mining, Summary, find_collocations
+from plangauge.llm import blocks, cells, collocations, queries
+from plangauge.llm.collocations import Mining, Summary, find_collocations, frequent_ngrams
 from plangauge.runtime.workspace import materialize
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import odd_rows, prose, table
@@ -84,6 +85,49 @@ def test_long_phrases_stay_apart_where_their_words_pass_64_bits(spark):
     assert_same_rows(found.collect(), expected_phrases(rows, mining))
 
 
+def test_a_phrase_is_spelled_once_however_many_blocks_hold_it(spark, monkeypatch):
+    spelled, map_blocks = spark.sparkContext.accumulator(0), blocks.map_blocks
+
+    def watched(stored, work, *others):
+        def tallied(*given):
+            columns = work(*given)
+            spelled.add(len(columns.get("count", ())))
+            return columns
+
+        return map_blocks(stored, tallied, *others)
+
+    monkeypatch.setattr(blocks, "map_blocks", watched)
+    text = " ".join(f"w{number}" for number in range(50))
+    counts = frequent_ngrams(table(spark, [(n, text) for n in range(30)]), block_bytes=100)
+    assert Counter(row["count"] for row in counts.collect()) == {30: 50 + 49 + 48, 1500: 1}
+    assert spelled.value == counts.count()
+
+
+def test_pairs_of_names_that_pass_64_bits_stay_apart(spark, monkeypatch):
+    pairing = collocations._Pairing(2**40, "S16")
+    starts, words = np.array([[1, 2**24 + 1, 2**50], [7, 7, 2**40 - 1]], np.uint64)
+    assert np.array_equal(pairing.names(pairing.keys(starts, words).tobytes()), [starts, words])
+
+    monkeypatch.setattr(collocations, "_MAX_PAIRS", 0)
+    rows = [(n, prose(n, 150, 5), "en") for n in range(12)]
+    found = find_collocations(table(spark, rows, SCHEMA), block_bytes=3000, max_fan=3)
+    assert_same_rows(found.collect(), expected_phrases(rows, Mining()))
+
+
+def test_words_with_one_hash_stay_apart_and_in_one_order(monkeypatch):
+    monkeypatch.setattr(cells, "hash_strings", lambda texts: np.zeros(len(texts), np.uint64))
+    words, totals, slots = cells.group_by_key(pa.array([*"cabc"]), np.array([1, 2, 3, 4]), np.add)
+    assert (words.to_pylist(), list(totals), list(slots)) == ([*"abc"], [2, 3, 5], [2, 0, 1, 2])
+
+
+def test_only_phrases_that_are_surely_beaten_go_unscored(spark):
+    ceilings = {"a b": 9, "c d": 5, "e f": 5, "g h": 4, "i j k": 8, "l m n": 5, "o p q": 4}
+    rows = [("en", phrase, 10, most) for phrase, most in ceilings.items()] + [("pt", "r s", 10, 0)]
+    candidates = spark.createDataFrame(rows, "lang string, phrase string, a long, ceiling long")
+    left = sorted(row.phrase for row in collocations._contenders(candidates, top=2).collect())
+    assert left == ["a b", "c d", "e f", "i j k", "l m n", "r s"]
+
+
 def test_scores_are_exact_where_products_pass_64_bits(spark):
     a = 3 * 10**15
     rows = [("en", "a b", a), ("en", "a", a + 1), ("en", "b", a)]
