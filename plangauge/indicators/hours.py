@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from plangauge.functions.arithmetic import percentage, rounded
 from plangauge.functions.text import NOT_INFORMED
-from plangauge.operators.periods import period_key
+from plangauge.operators.periods import per_period, period_key
 from plangauge.params import Params
 from plangauge.plans.deliveries import DELIVERY_PLAN, described
 from plangauge.plans.hours import (
@@ -73,10 +73,12 @@ def hours_share(tables: Tables, params: Params) -> DataFrame:
     Deliveries with the same name merge, which joins the copies that recur from cycle to cycle.
     """
     effort = _with_delivery(unit_delivery_effort(tables, params), tables)
-    by_name = effort.groupBy(*period_key(params), "unidade_sigla", "nome_entrega").agg(
-        F.min("unidade_nome").alias("unidade_nome"),
-        F.min("descricao_entrega").alias("descricao_entrega"),
-        F.sum("esforco").alias("esforco"),
+    by_name = per_period(
+        effort,
+        [*period_key(params), "unidade_sigla", "nome_entrega"],
+        unidade_nome="min(unidade_nome)",
+        descricao_entrega="min(descricao_entrega)",
+        esforco="sum(esforco)",
     )
     shares = _with_capacity_share(by_name, "nome_entrega", tables, params)
     return shares.select(*period_key(params), *UNIT, *_DELIVERY_TEXTS, *_SHARE_FIGURES)

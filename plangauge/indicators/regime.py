@@ -14,6 +14,7 @@ from plangauge.operators.periods import (
     POSITION,
     change_from_previous,
     in_each_period,
+    per_period,
     period_key,
     side_by_side,
 )
@@ -34,16 +35,18 @@ def regime_share(tables: Tables, params: Params) -> DataFrame:
     """
     key = period_key(params)
     plans = in_each_period(with_regime(staffed_plans(tables, params), tables), params)
-    return _with_overall_share(plans.groupBy(*key, "modalidade").agg(_people()), key)
+    people = per_period(plans, [*key, "modalidade", "id_servidor"])
+    counts = people.groupBy(*key, "modalidade").agg(F.count("*").alias("total_servidores"))
+    return _with_overall_share(counts, key)
 
 
 def regime_share_by_unit(tables: Tables, params: Params) -> DataFrame:
     """People per regime within each sigla, to spot units unlike the organisation as a whole."""
     key = [*period_key(params), "unidade_sigla"]
     plans = with_regime(by_unit(staffed_plans(tables, params), tables, params), tables)
-    counts = in_each_period(plans, params).groupBy(*key, "modalidade").agg(
-        F.min("unidade_nome").alias("unidade_nome"), _people()
-    )
+    regime, name = [*key, "modalidade"], {"unidade_nome": "min(unidade_nome)"}
+    people = per_period(in_each_period(plans, params), [*regime, "id_servidor"], **name)
+    counts = per_period(people, regime, **name, total_servidores="count(*)")
     return counts.select(
         *key,
         "unidade_nome",

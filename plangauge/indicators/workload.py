@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from plangauge.functions.arithmetic import quotient
 from plangauge.functions.bands import band_up_to, first_match
-from plangauge.operators.periods import period_key
+from plangauge.operators.periods import per_period, period_key
 from plangauge.params import Params
 from plangauge.plans.scope import NAME_RANK, UNIT, with_name_of_rank, with_unit_figures
 from plangauge.plans.work import unit_assignments, with_person_name
@@ -18,6 +18,7 @@ from plangauge.sources.tables import Tables
 LOAD = "qtd_entregas_por_servidor"
 UNIT_MEAN = "media_entregas_por_servidor_unidade"
 _PERSON_FIGURES = ("id_servidor", "nome_servidor", LOAD, UNIT_MEAN, "posicao_relativa_media")
+_LEAST_NAME = {NAME_RANK: f"min({NAME_RANK})"}
 
 # Team size bands and the most people that each holds.
 TEAM_SIZES = {"0 servidores": 0, "1 servidor": 1, "2 servidores": 2, "3 servidores": 3}
@@ -49,9 +50,11 @@ def responsibility_size(tables: Tables, params: Params) -> DataFrame:
     """
     key = period_key(params)
     teams = unit_teams(unit_assignments(tables, params), key)
-    bands = teams.groupBy(*key, "unidade_sigla", team_size_band()).agg(
-        F.min(NAME_RANK).alias(NAME_RANK),
-        F.count("*").alias("total_entregas_na_categoria"),
+    bands = per_period(
+        teams.select("*", team_size_band()),
+        [*key, "unidade_sigla", "tamanho_grupo_responsavel"],
+        **_LEAST_NAME,
+        total_entregas_na_categoria="count(*)",
     )
     named = with_name_of_rank(bands, tables, spread_by="tamanho_grupo_responsavel")
     return named.select(*key, *UNIT, "tamanho_grupo_responsavel", "total_entregas_na_categoria")
@@ -59,15 +62,15 @@ def responsibility_size(tables: Tables, params: Params) -> DataFrame:
 
 def person_loads(assignments: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The number of assigned deliveries per ``keys``, sigla and person."""
-    return assignments.groupBy(*keys, "unidade_sigla", "id_servidor").agg(
-        F.min(NAME_RANK).alias(NAME_RANK), F.count("id_entrega").alias(LOAD)
-    )
+    person = [*keys, "unidade_sigla", "id_servidor"]
+    return per_period(assignments, person, **_LEAST_NAME, **{LOAD: "count(id_entrega)"})
 
 
 def mean_loads(loads: DataFrame, keys: Sequence[str] = (), counting: str = "*") -> DataFrame:
     """The mean load per ``keys`` and sigla. People count as rows, or by a column without nulls."""
-    mean = quotient(F.sum(LOAD), F.count(counting))
-    return loads.groupBy(*keys, "unidade_sigla").agg(mean.alias(UNIT_MEAN))
+    key = [*keys, "unidade_sigla"]
+    sums = per_period(loads, key, carried=f"sum({LOAD})", people=f"count({counting})")
+    return sums.select(*key, quotient(F.col("carried"), F.col("people")).alias(UNIT_MEAN))
 
 
 def against_unit_mean(
@@ -82,9 +85,8 @@ def against_unit_mean(
 
 def unit_teams(assignments: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The number of assigned people, ``qtd_servidores``, per ``keys``, sigla and delivery."""
-    return assignments.groupBy(*keys, "unidade_sigla", "id_entrega").agg(
-        F.min(NAME_RANK).alias(NAME_RANK), F.count("*").alias("qtd_servidores")
-    )
+    team = [*keys, "unidade_sigla", "id_entrega"]
+    return per_period(assignments, team, **_LEAST_NAME, qtd_servidores="count(*)")
 
 
 def team_size_band() -> Column:

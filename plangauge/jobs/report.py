@@ -14,6 +14,7 @@ from plangauge.operators.periods import POSITION, labelled, side_by_side
 from plangauge.operators.reshape import one_row, stack
 from plangauge.params import Params, Period
 from plangauge.plans.scope import UNIT, focused, for_all_units
+from plangauge.plans.work import unit_links
 from plangauge.runtime.concurrency import map_concurrently
 from plangauge.runtime.workspace import cached, temporary_stages
 from plangauge.sources.exports import export
@@ -66,8 +67,12 @@ def compare_periods(
 
 @contextmanager
 def all_headlines(tables: Tables, params: Params) -> Iterator[DataFrame]:
-    """The ``headlines`` of all indicators as one table, to be written within the block."""
-    with _planned(INDICATORS, Indicator.headlines, tables, params) as results:
+    """The ``headlines`` of all indicators as one table, to be written within the block.
+
+    Loads and hours share one join of the links to their plans.
+    """
+    links = cached(unit_links(tables, params))
+    with links, _planned(INDICATORS, Indicator.headlines, tables, params) as results:
         yield stack(results.values())
 
 

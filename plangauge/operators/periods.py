@@ -22,6 +22,9 @@ from plangauge.params import Params, Period
 
 POSITION = "posicao_periodo"
 
+# So many periods of a key cross a shuffle in one row.
+ABREAST = 12
+
 
 @dataclass(frozen=True)
 class SideBySide(Params):
@@ -62,6 +65,38 @@ def in_each_period(
     return repeated.where(touches_own_period(params, first, last))
 
 
+def per_period(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
+    """The distinct ``keys``, each with some SQL aggregates, such as ``total="sum(hours)"``.
+
+    Ids and names weigh far more than figures. So if ``POSITION`` is among the keys, the periods are
+    pivoted into columns for the shuffle, and the other keys cross it once instead of per period.
+    A key's periods come out next to each other, so they also compress well in later shuffles.
+    """
+    if POSITION not in keys:
+        named = [F.expr(call).alias(name) for name, call in aggregates.items()]
+        return rows.groupBy(*keys).agg(*named) if named else rows.select(*keys).distinct()
+    slots, others = range(ABREAST), [key for key in keys if key != POSITION]
+    pivoted = [
+        F.expr(f"{call} FILTER (WHERE _slot = {slot}) AS _{name}_{slot}")
+        for name, call in aggregates.items()
+        for slot in slots
+    ]
+
+    def own(name: str) -> str:
+        cases = " ".join(f"WHEN {slot} THEN _{name}_{slot}" for slot in slots)
+        return f"CASE _slot {cases} END AS {name}"
+
+    return (
+        rows.withColumn("_slot", F.col(POSITION) % ABREAST)
+        .groupBy(F.expr(f"{POSITION} - _slot AS _first"), *others)
+        .agg(F.expr("bit_or(shiftleft(1, _slot)) AS _filled"), *pivoted)
+        .selectExpr("*", f"explode(sequence(0, {ABREAST - 1})) AS _slot")
+        .where("getbit(_filled, _slot) = 1")
+        .withColumn(POSITION, F.expr("_first + _slot"))
+        .selectExpr(*keys, *map(own, aggregates))
+    )
+
+
 def touches_own_period(params: Params, first: str, last: str) -> Column:
     """``first`` is by the last day of the row's period, and ``last`` not before its first day."""
     opens = of_own_period(params, lambda period: period.start, "timestamp_ntz")

@@ -14,10 +14,17 @@ from pyspark.sql import functions as F
 
 from plangauge.functions.arithmetic import as_column
 from plangauge.functions.business_days import BusinessCalendar
-from plangauge.operators.periods import in_each_period, of_own_period, period_key
+from plangauge.operators.periods import in_each_period, of_own_period, per_period, period_key
 from plangauge.params import Params
 from plangauge.plans.scope import UNIT
-from plangauge.plans.work import PLAN, by_unit, delivery_links, plans_in_period, with_links
+from plangauge.plans.work import (
+    PLAN,
+    by_unit,
+    delivery_links,
+    plans_in_period,
+    unit_links,
+    with_links,
+)
 from plangauge.sources.tables import Tables
 
 EFFORT_PER_DAY = 10_000
@@ -80,9 +87,10 @@ def with_daily_effort(plans: DataFrame, tables: Tables) -> DataFrame:
 
 def unit_delivery_effort(tables: Tables, params: Params, unit: Sequence[str] = UNIT) -> DataFrame:
     """``esforco`` per delivery and unit of the work plan, by default told by sigla and name."""
-    links = worked_in_each_period(with_links(unit_worked_plans(tables, params), tables), params)
-    per_delivery = links.groupBy(*period_key(params), *unit, "id_entrega")
-    return per_delivery.agg(F.sum(_effort()).alias("esforco"))
+    worked = _with_business_days(unit_links(tables, params), params).where("dias_uteis > 0")
+    links = worked_in_each_period(worked, params)
+    key = [*period_key(params), *unit, "id_entrega"]
+    return per_period(links.withColumn("esforco", _effort()), key, esforco="sum(esforco)")
 
 
 def delivery_effort(tables: Tables, params: Params) -> DataFrame:
@@ -99,10 +107,10 @@ def effort_per_delivery(plans: DataFrame, tables: Tables) -> DataFrame:
 
 def unit_capacity(tables: Tables, params: Params) -> DataFrame:
     """``horas_disponiveis`` per sigla: the hours of all its plans, linked to deliveries or not."""
-    available = F.sum("dias_uteis") * params.hours_per_day
+    key = [*period_key(params), "unidade_sigla"]
     plans = worked_in_each_period(unit_worked_plans(tables, params), params)
-    per_sigla = plans.groupBy(*period_key(params), "unidade_sigla")
-    return per_sigla.agg(available.alias("horas_disponiveis"))
+    available = (F.col("dias_uteis") * params.hours_per_day).alias("horas_disponiveis")
+    return per_period(plans, key, dias_uteis="sum(dias_uteis)").select(*key, available)
 
 
 def workload_facts(tables: Tables, params: Params) -> DataFrame:

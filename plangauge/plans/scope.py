@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from plangauge.functions.text import NOT_INFORMED, or_not_informed
 from plangauge.operators.joins import fits_broadcast, lookup, narrowed
-from plangauge.operators.periods import period_key, periods_of
+from plangauge.operators.periods import POSITION, period_key, periods_of
 from plangauge.params import Params
 from plangauge.runtime.workspace import materialize
 from plangauge.sources.tables import Tables, undeleted
@@ -78,13 +78,12 @@ def with_unit(
 
 
 def with_name_rank(rows: DataFrame, tables: Tables, spread_by: str) -> DataFrame:
-    """``with_unit``, but with ``NAME_RANK``, an integer that sorts like the name within a sigla.
+    """``with_unit``, and also ``NAME_RANK``, an integer that sorts like the name within a sigla.
 
     Spark takes the least of integers by hashing, whereas the least of texts makes it sort.
     """
-    ranks = _ranked_names(tables).drop("unidade_nome")
-    ranked = lookup(rows, ranks, "unidade_id", "left", spread_by=spread_by)
-    return ranked.fillna({"unidade_sigla": NOT_INFORMED, NAME_RANK: 0})
+    ranked = lookup(rows, _ranked_names(tables), "unidade_id", "left", spread_by=spread_by)
+    return ranked.fillna({**dict.fromkeys(UNIT, NOT_INFORMED), NAME_RANK: 0})
 
 
 def with_name_of_rank(rows: DataFrame, tables: Tables, spread_by: str) -> DataFrame:
@@ -142,8 +141,15 @@ def with_unit_figures(
     """Put figures with one row per sigla and period beside that sigla's rows of the period.
 
     A window over the sigla would pull the largest unit into one task. There are no more siglas
-    than units, so the size of the unit table decides whether the figures can be broadcast.
+    than units, so the size of the unit table decides whether the figures can be broadcast. All
+    periods of a sigla share one row for the join, which would otherwise scatter an item's periods.
     """
-    key = [*period_key(params), "unidade_sigla"]
     bound = {"no_larger_than": tables.units, "times": len(periods_of(params))}
-    return lookup(rows, figures, key, "inner", spread_by=spread_by, **bound)
+    if not period_key(params):
+        return lookup(rows, figures, "unidade_sigla", "inner", spread_by=spread_by, **bound)
+    entry = F.struct(POSITION, F.struct(*figures.drop(POSITION, "unidade_sigla").columns))
+    by_period = F.map_from_entries(F.collect_list(entry)).alias("_by_period")
+    per_sigla = figures.groupBy("unidade_sigla").agg(by_period)
+    beside = lookup(rows, per_sigla, "unidade_sigla", "inner", spread_by=spread_by, **bound)
+    own = beside.withColumn("_own", F.try_element_at("_by_period", POSITION))
+    return own.where("_own IS NOT NULL").select(*rows.columns, "_own.*")

@@ -15,7 +15,7 @@ from plangauge.operators.joins import join_hot, join_parents, lookup
 from plangauge.operators.periods import in_each_period, period_key
 from plangauge.operators.reshape import stack
 from plangauge.params import Params
-from plangauge.plans.scope import NAME_RANK, in_chosen_units, live, with_name_rank, with_unit
+from plangauge.plans.scope import NAME_RANK, UNIT, in_chosen_units, live, with_name_rank, with_unit
 from plangauge.sources.tables import Tables, undeleted
 
 PLAN = "plano_trabalho_id"
@@ -79,17 +79,23 @@ def with_delivery_facts(
     return join_hot(rows, facts, "id_entrega", "left", **hints)
 
 
-def sigla_plans(tables: Tables, params: Params) -> DataFrame:
-    """``staffed_plans`` of the chosen units, with their sigla and ``NAME_RANK``."""
-    return in_chosen_units(with_name_rank(staffed_plans(tables, params), tables, PLAN), params)
+def unit_links(tables: Tables, params: Params, keep_unlinked: bool = False) -> DataFrame:
+    """``with_links`` of the chosen units' plans in the period: the source of loads and hours."""
+    plans = in_chosen_units(with_name_rank(plans_in_period(tables, params), tables, PLAN), params)
+    return with_links(plans, tables, keep_unlinked).select(
+        *UNIT, NAME_RANK, "id_servidor", "id_entrega", "forca_trabalho", "data_inicio", "data_fim"
+    )
 
 
 def unit_assignments(tables: Tables, params: Params, keep_unlinked: bool = False) -> DataFrame:
     """Who is linked to which delivery in which sigla during the period, each once.
 
-    Each row has the least ``NAME_RANK`` of the plans behind it.
+    Each row has the least ``NAME_RANK`` of the plans behind it. A person's links in a sigla are
+    brought together before they are repeated for several periods, so the repeats need no shuffle.
     """
-    links = in_each_period(with_links(sigla_plans(tables, params), tables, keep_unlinked), params)
+    links = unit_links(tables, params, keep_unlinked).where("id_servidor IS NOT NULL")
+    if period_key(params):
+        links = in_each_period(links.repartition("unidade_sigla", "id_servidor"), params)
     repeats = links.groupBy(*period_key(params), "unidade_sigla", "id_servidor", "id_entrega")
     return repeats.agg(F.min(NAME_RANK).alias(NAME_RANK))
 

@@ -45,3 +45,19 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
 def plan_of(rows):
     """The physical plan as text; after a run, the one that adaptive execution ended with."""
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def shuffled(rows: DataFrame, metric: str) -> int:
+    """Run the rows, and add up a metric of their shuffles, such as ``shuffleBytesWritten``."""
+
+    def total(node) -> int:
+        name, children = node.nodeName(), node.children()
+        if name == "AdaptiveSparkPlan":
+            return total(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return total(node.plan())
+        own = node.metrics().apply(metric).value() if name == "Exchange" else 0
+        return own + sum(total(children.apply(at)) for at in range(children.size()))
+
+    rows.collect()
+    return total(rows._jdf.queryExecution().executedPlan())

@@ -11,14 +11,14 @@ from pathlib import Path
 import pytest
 
 from plangauge import Params, Period, Tables
-from plangauge.indicators.catalog import INDICATORS
+from plangauge.indicators.catalog import INDICATORS, find_indicator
 from plangauge.jobs.comparison import ROW_KEYS, by_period
 from plangauge.jobs.report import BY_PERIOD, compare_periods
-from plangauge.operators.periods import side_by_side
+from plangauge.operators.periods import POSITION, per_period, side_by_side
 from plangauge.params import STANDARD
 from plangauge.sources.store import Store
-from tests.comparison import assert_same_rows, plan_of
-from tests.sample_data import link
+from tests.comparison import assert_same_rows, plan_of, shuffled
+from tests.sample_data import link, whole_year
 
 # Out of order, overlapping and with a gap; one is a weekend, and one crosses a year end.
 UNRULY_PERIODS = (
@@ -81,6 +81,31 @@ def test_neither_do_their_scans_and_joins_grow(cluster_like, small_dir, compute)
     assert steps(daily) == steps(compute(tables, STANDARD))
 
 
+@pytest.mark.parametrize("code", ["i01", "i05", "i06", "i07", "i08"])
+def test_people_and_deliveries_are_not_shuffled_once_per_month(tables_of, code):
+    ids = [str(number) for number in range(40)]
+    tables = tables_of(
+        planos_trabalhos=[whole_year(id=each, usuario_id=each) for each in ids],
+        planos_trabalhos_entregas=[link(each, each, 50) for each in ids],
+    )
+    compute, months = find_indicator(code).compute, STANDARD.period.months()
+    one, twelve = (
+        shuffled(compute(tables, side_by_side(STANDARD, periods)), "shuffleRecordsWritten")
+        for periods in (months[:1], months)
+    )
+    # Only the unit's own total may go once for each further month.
+    assert 0 < twelve < one + len(months)
+
+
+def test_pivoted_periods_add_up_like_plain_groups(spark):
+    rows = spark.range(200).selectExpr(
+        f"int(id * id % 41) AS {POSITION}", "nullif(id % 3, 0) AS k", "IF(id < 60, id, NULL) AS v"
+    )
+    pivoted = per_period(rows, [POSITION, "k"], total="sum(v)")
+    assert pivoted.dtypes == [(POSITION, "int"), ("k", "bigint"), ("total", "bigint")]
+    assert_same_rows(pivoted.collect(), rows.groupBy(POSITION, "k").sum("v").collect())
+
+
 def test_two_months_worked_by_hand(tables_of, spark, tmp_path):
     def plan(name, first, last, **columns):
         return {"id": name, "unidade_id": "u", "data_inicio": first, "data_fim": last, **columns}
