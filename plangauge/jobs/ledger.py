@@ -25,7 +25,8 @@ from plangauge.sources.tables import Tables
 ADDED, CHANGED, WITHDRAWN = "Incluido", "Alterado", "Retirado"
 
 _EDITION = "edicao"
-_KEY = ("periodo", "indicador", *UNIT, "item")
+_SERIES = ("indicador", *UNIT, "item")
+_KEY = ("periodo", *_SERIES)
 
 # Elsewhere the name is only the least of a sigla's, and a change of it revises no figure.
 _SPLIT_BY_NAME = [indicator.name for indicator in INDICATORS if "unidade_nome" in indicator.order]
@@ -52,7 +53,8 @@ def publish_edition(
             name = F.when(F.col("indicador").isin(_SPLIT_BY_NAME), F.col("unidade_nome"))
             own = {"unidade_nome": name, _EDITION: F.lit(edition), "mudanca": F.lit(ADDED)}
             fresh = labelled(headlines, periods).withColumns(own)
-            draft.replace(_table(edition), _changes(stack([fresh, *earlier]), edition))
+            changes = _changes(stack([fresh, *earlier]), edition) if earlier else _all_added(fresh)
+            draft.replace(_table(edition), changes)
     return store.latest().read(_table(edition))
 
 
@@ -83,12 +85,28 @@ def revision_summary(changes: DataFrame) -> DataFrame:
     )
 
 
+def _all_added(fresh: DataFrame) -> DataFrame:
+    """The changes of periods that were never published; with nothing to compare, no shuffle."""
+    return fresh.selectExpr(
+        _EDITION,
+        *_KEY,
+        "mudanca",
+        "double(NULL) AS valor_anterior",
+        "valor",
+        "string(NULL) AS classe_anterior",
+        "classe",
+    )
+
+
 def _changes(rows: DataFrame, edition: int) -> DataFrame:
     """How an edition's figures differ from the newest earlier change of each.
 
     One shuffle both finds that change and compares it. A figure has at most a row per edition.
+    The periods of an item stay together, so its long key compresses in the shuffle. Adaptive
+    execution would go by those few bytes and give a task more than it can sort in memory.
     """
-    sides = rows.groupBy(*_KEY).agg(
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sides = rows.repartition(tasks, *_SERIES).groupBy(*_SERIES, "periodo").agg(
         _newest_where(F.col(_EDITION) < edition).alias("old"),
         _newest_where(F.col(_EDITION) == edition).alias("new"),
     )

@@ -9,11 +9,13 @@ import pytest
 from plangauge import Period, Tables
 from plangauge.audits.timeliness import entry_delays
 from plangauge.cli import main
+from plangauge.jobs import ledger
 from plangauge.jobs.ledger import publish_edition, published_figures, revision_summary
 from plangauge.params import STANDARD
+from plangauge.runtime.workspace import materialize
 from plangauge.sources.schemas import SourceError
 from plangauge.sources.store import Store
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, shuffled
 from tests.sample_data import link, named_units, one_week, write_tables
 
 MARCH, APRIL = Period(date(2025, 3, 1), date(2025, 4, 30)).months()
@@ -147,3 +149,21 @@ def test_the_wait_is_the_first_delay_that_reaches_the_coverage(tables_of, covera
     ]
     delays = entry_delays(tables, replace(STANDARD, period=MARCH), coverage)
     assert_same_rows(delays.collect(), expected)
+
+
+def test_comparing_editions_sends_an_items_key_about_once(spark):
+    def sent(months):
+        figures = spark.range(2000, numPartitions=1).selectExpr(
+            f"'{HOURS}' AS indicador",
+            "'U' AS unidade_sigla",
+            "'Unit' AS unidade_nome",
+            "sha2(string(id), 512) AS item",
+            f"explode(sequence(1, {months})) AS periodo",
+            "1 AS edicao",
+            f"'{ledger.ADDED}' AS mudanca",
+            "8D AS valor",
+            "string(NULL) AS classe",
+        )
+        return shuffled(ledger._changes(materialize(figures), 2), "shuffleBytesWritten")
+
+    assert sent(months=12) < 3 * sent(months=1)
